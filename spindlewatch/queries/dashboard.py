@@ -1,0 +1,98 @@
+"""Queries on the present and past health of the machines."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spindlewatch.operators import recent
+from spindlewatch.plans import health, summaries, timelines, what_if
+from spindlewatch.queries.fleet import Fleet
+
+
+def recent_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest 100 predictions with their sensors and their rule-based alert reason."""
+    return recent.recent_predictions(Fleet(spark, data_dir).log())
+
+
+def recent_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many predictions the recent view holds."""
+    return recent.recent_count(Fleet(spark, data_dir).log())
+
+
+def risk_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fleet's failure-probability chart: the newest 100 predictions, oldest first."""
+    return recent.risk_series(Fleet(spark, data_dir).log())
+
+
+def machine_risk_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every machine's failure-probability chart."""
+    return recent.risk_series(Fleet(spark, data_dir).log(), by="machine_id")
+
+
+def latest_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every machine's newest log row."""
+    return recent.latest_prediction(Fleet(spark, data_dir).log(), by="machine_id")
+
+
+def health_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One dashboard refresh: the newest prediction's status, alert and impact per feature."""
+    fleet = Fleet(spark, data_dir)
+    return health.refresh_dashboard(spark, fleet.log_path, fleet.nodes_path)
+
+
+def machine_health_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every machine's recent risk, latest status, alert reason, main cause of risk and silence."""
+    fleet = Fleet(spark, data_dir)
+    return health.health_board(fleet.log(), fleet.model())
+
+
+def log_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged prediction that calls for attention, with its status, message and reason."""
+    return health.alert_feed(Fleet(spark, data_dir).log())
+
+
+def risk_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions and statuses by day and product type, with subtotals."""
+    return health.risk_rollup(Fleet(spark, data_dir).log())
+
+
+def riskiest_machines_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ten riskiest machines, as a maintenance work list."""
+    return health.riskiest_machines(Fleet(spark, data_dir).log())
+
+
+def approx_distinct_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many machines and workpieces were at risk each day and in the trailing week."""
+    fleet = Fleet(spark, data_dir)
+    summaries.summarize_alerts(fleet.log(), fleet.output("summaries"))
+    return summaries.distinct_at_risk(spark, fleet.output("summaries"))
+
+
+def rolling_machine_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each machine's risk over the trailing hour, which tells sustained risk from spikes."""
+    return timelines.rolling_risk(Fleet(spark, data_dir).log())
+
+
+def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each machine's consecutive alerts, merged into episodes."""
+    return timelines.alert_episodes(Fleet(spark, data_dir).log())
+
+
+def failure_warning_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every real failure, whether and how early the model warned in the hour before."""
+    return timelines.warning_lead(Fleet(spark, data_dir).log())
+
+
+def tool_life_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each machine's tool lives, and which of them ran into critical wear or failed."""
+    return timelines.tool_lives(Fleet(spark, data_dir).readings())
+
+
+def score_dropped_wear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that lost their wear, scored with the last known wear and with zero."""
+    fleet = Fleet(spark, data_dir)
+    return timelines.score_with_carried_wear(fleet.readings(), fleet.model())
+
+
+def wear_until_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many more minutes of tool wear each machine can take before the model alerts."""
+    fleet = Fleet(spark, data_dir)
+    return what_if.wear_until_alert(fleet.log(), fleet.model())
