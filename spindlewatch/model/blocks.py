@@ -20,6 +20,8 @@ ROWS_PER_BLOCK = 50_000
 MIN_ROWS_PER_TASK = 8_000
 MAX_ROWS_PER_TASK = 5_000_000
 MAX_PARTIAL_SUMS = 32
+# Storing the margins costs about as much as taking this many rows through one tree.
+ROW_STEPS_PER_STORE = 20_000_000
 
 _OBJECTS_OF_LOADED_MODULES = 10_000
 _BLOCK_COLUMNS = schema(fit=BIGINT, bins=BINARY, failed=BINARY, margins=BINARY)
@@ -124,7 +126,7 @@ class ExampleBlocks:
             self._tasks += share
         # Trees are applied anew in every pass until their effect is stored. Storing takes a job
         # of its own, which pays off sooner the more rows a task has.
-        self._store_after = max(5, round(math.sqrt(1e7 / per_task)))
+        self._store_after = max(5, round(math.sqrt(2 * ROW_STEPS_PER_STORE / per_task)))
         self._unstored: dict[int, list[BinnedTree]] = {fit: [] for fit in sizes}
         spread = examples.select(task.alias("task"), "fit", LABEL, *FEATURES)
         spread = spread.repartitionById(self._tasks, "task").drop("task")

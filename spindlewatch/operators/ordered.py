@@ -104,7 +104,7 @@ def running(
         {name: _within(fold, reach, ["_slice", *by], order) for name, (reach, fold) in folds.items()}
     )
     merged = {
-        name: F.coalesce(f"_{name}", name)
+        name: fold.merge(F.coalesce(f"_{name}", name), F.lit(None))
         if reach == "overall"
         else fold.merge(F.col(name), F.col(f"_{name}"))
         for name, (reach, fold) in folds.items()

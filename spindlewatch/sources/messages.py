@@ -101,10 +101,9 @@ def quarantine_messages(decoded: DataFrame, path: str, write_id: str | None = No
 
 
 def _typed(value: Column, column_type: DataType) -> Column:
-    json_text = F.to_json(value)
     if column_type not in (STRING, TIMESTAMP):
-        return parse_number(json_text, column_type)
-    text = F.when(json_text.startswith('"'), value.cast(STRING))
+        return parse_number(F.to_json(value), column_type)
+    text = F.when(F.schema_of_variant(value) == "STRING", value.cast(STRING))
     return parse_instant(text) if column_type == TIMESTAMP else text
 
 

@@ -41,7 +41,7 @@ class Table:
     ):
         self.spark = spark
         self.root = Location(spark, path)
-        self.columns = columns
+        self.columns = columns.toNullable()
         self.partition = partition
         self.file_format = file_format
 
@@ -132,7 +132,7 @@ class Table:
             return
         work = self.root / "_pending" / uuid.uuid4().hex
         layout = [self.partition] if self.partition else []
-        rows = rows.select(*[name for name in self.columns.names if name in rows.columns])
+        rows = rows.to(StructType([field for field in self.columns if field.name in rows.columns]))
         if layout:
             # Rebalancing gathers a small partition into one file and splits a large one.
             rows = rows.hint("rebalance", *layout)

@@ -58,6 +58,8 @@ def monitor_health(
     updates = with_health(newest).withColumn("machine_id", F.col("covered"))
 
     def handle(batch: Batch) -> None:
+        # The state advances only if the batch is computed, also when a replay writes nothing.
+        batch.rows.count()
         statuses.upsert(batch.rows, batch.number)
 
     return start(updates, handle, checkpoint_path, pace, output_mode="update")

@@ -82,7 +82,7 @@ def _files(draw: random.Random) -> list[dict]:
         plain = quoted if '"' in text or "," in text else text
         return _mostly(draw, [plain, quoted], [plain, f" {text} ", "1.5e2", "12d", '"4,2"', 'a"b'])
 
-    contents = ["", "﻿", "\n" + HEADER, HEADER, HEADER + ",UDI\n1,a,L,1,2,3,4,5,0,1", "udi\n1"]
+    contents = ["", "\ufeff", "\n" + HEADER, HEADER, HEADER + ",UDI\n1,a,L,1,2,3,4,5,0,1", "udi\n1"]
     for _ in range(8):
         columns = draw.sample([*schemas.CSV_HEADERS, "note"], 10)
         lines = [",".join(f'"{schemas.CSV_HEADERS.get(name, name)}"' for name in columns)]
@@ -91,7 +91,7 @@ def _files(draw: random.Random) -> list[dict]:
             line = ",".join(field(row.get(name)) for name in columns)
             lines.append(_mostly(draw, [line], ["", " ", lines[0], lines[-1], line + ",", line[:9]]))
         ending = draw.choice(["\n", "\r\n"])
-        contents.append(draw.choice(["", "﻿"]) + ending.join(lines) + draw.choice(["", ending]))
+        contents.append(draw.choice(["", "\ufeff"]) + ending.join(lines) + draw.choice(["", ending]))
     return [
         {"file_id": n - 2, "file_name": "x.csv", "landed_at": at(draw.randrange(3)), "content": text}
         for n, text in enumerate([*contents, contents[-1], ""])

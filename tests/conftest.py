@@ -6,7 +6,8 @@ from spindlewatch.model.ensemble import Node, TreeEnsemble
 from spindlewatch.operators.ordered import MIN_SLICE_ROWS_SETTING
 from spindlewatch.session import build_session
 from spindlewatch.sources.models import load_model
-from tests.support import SMALL_MODEL
+from tests.awkward_fleet import write_awkward_fleet
+from tests.support import SMALL_MODEL, setting, write_fleet
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +38,16 @@ def medium_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory):
+    return write_awkward_fleet(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    return write_fleet(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(scope="session")
 def stored_model(spark, small_data):
     return load_model(spark, f"{small_data}/model_nodes.parquet")
@@ -50,6 +61,5 @@ def small_model():
 @pytest.fixture
 def thin_slices(spark):
     """Have ordered calculations split even a few rows, as they do with a large input."""
-    spark.conf.set(MIN_SLICE_ROWS_SETTING, "3")
-    yield
-    spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+    with setting(spark, MIN_SLICE_ROWS_SETTING, "3"):
+        yield

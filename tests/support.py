@@ -1,17 +1,23 @@
 """Builders of small inputs, and a comparison of tables that ignores the order of rows."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from spindlewatch import schemas
 from spindlewatch.queries.statements import expand, statement
+from spindlewatch.sources.locations import Location
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
 HEADER = ",".join(schemas.CSV_HEADERS.values())
@@ -83,6 +89,47 @@ def write_fleet(folder: Path, **rows_by_table: list[dict]) -> str:
     return str(folder)
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Use a setting that the session otherwise leaves at its default."""
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
+class Stopped(Exception):
+    """Stands for the loss of the application in the middle of a job."""
+
+
+@contextmanager
+def stopped_at_move(number: int) -> Iterator[None]:
+    """Make the given file move fail, counting from 0. Every step of a commit is a move."""
+    moves, move_to = count(), Location.move_to
+
+    def failing(source: Location, target: Location) -> None:
+        if next(moves) == number:
+            raise Stopped(f"stopped before moving {source}")
+        move_to(source, target)
+
+    with patch.object(Location, "move_to", failing):
+        yield
+
+
+def data_files(folder: Path | str) -> set[str]:
+    """The Parquet files that any reader of the folder sees."""
+    found = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))
+    return {str(path) for path in found if not path.parts[0].startswith("_")}
+
+
+def exact_auc(labels, scores) -> float:
+    """The share of all failure-normal pairs that are ranked rightly, ties counting half."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    gaps = scores[labels == 1][:, None] - scores[labels == 0]
+    return float(((gaps > 0) + (gaps == 0) / 2).mean())
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLES:

@@ -4,22 +4,11 @@ import pytest
 
 from spindlewatch.queries import catalog
 from spindlewatch.queries.statements import stated_queries
-from tests.awkward_fleet import write_awkward_fleet
-from tests.support import assert_same_rows, stated, write_fleet
+from tests.support import assert_same_rows, stated
 
 every_stated_query = pytest.mark.parametrize("name", stated_queries())
 
 
-@pytest.fixture(scope="module")
-def awkward_data(tmp_path_factory):
-    return write_awkward_fleet(tmp_path_factory.mktemp("awkward"))
-
-
-@pytest.fixture(scope="module")
-def empty_data(tmp_path_factory):
-    return write_fleet(tmp_path_factory.mktemp("empty"))
-
-
 @every_stated_query
 def test_on_sample_tables(spark, small_data, name):
     expected = stated(small_data, name)
