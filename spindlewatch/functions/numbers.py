@@ -11,8 +11,7 @@ from spindlewatch.schemas import DOUBLE
 MEASUREMENT_PLACES = 2
 PROBABILITY_PLACES = 4
 
-_DECIMAL = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
-_PLAIN_DECIMAL = r"^ *[+-]?\d+(\.\d*)? *\z"
+_DECIMAL = r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 
 
 def finite(value: Column) -> Column:
@@ -42,12 +41,17 @@ def floored(value: Column) -> Column:
 
 def parse_number(text: Column, number_type: DataType) -> Column:
     """Read decimal text, truncating for integer types. Any other text gives null."""
-    value = F.when(text.rlike(_DECIMAL), finite(text.try_cast(DOUBLE)))
+    return F.when(text.rlike(_DECIMAL), cast_number(text, number_type))
+
+
+def cast_number(text: Column, number_type: DataType) -> Column:
+    """Like `parse_number`, for text that cannot hold Java's other notations, such as 12d."""
+    value = text.try_cast(DOUBLE)
     if number_type == DOUBLE:
-        return value
-    # Reading the digits directly keeps identifiers above 2^53 exact.
-    digits = F.substring_index(text, ".", 1).try_cast(number_type)
-    return F.when(text.rlike(_PLAIN_DECIMAL), digits).otherwise(truncated(value, number_type))
+        return finite(value)
+    # A double would lose the last digits of a large identifier.
+    exact = text.try_cast("decimal(38, 18)").try_cast(number_type)
+    return F.when(F.abs(value) < 2.0**53, value.try_cast(number_type)).otherwise(exact)
 
 
 def whole_quotient(dividend: Column, divisor: Column) -> Column:

@@ -37,7 +37,7 @@ def null_missing(df: DataFrame) -> DataFrame:
 
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that later filters cannot copy its expression and run it again."""
-    return df.withColumn(name, F.explode(F.array(value)))
+    return df.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def typed_reading(texts: Mapping[str, Column]) -> list[Column]:

@@ -1,16 +1,17 @@
 """Order-dependent calculations that stay parallel when one group holds much of the data.
 
-A window over a machine puts all its rows into one task. Here the sort order is first cut into
-slices of similar size, at rows drawn from the data, so a large group spans many slices. Windows
-run within a slice. Only the groups at a slice's two ends continue in other slices, and what
-they need from there is aggregated separately and joined in.
+A window over a machine puts all its rows into one task. Here a sample of bounded size first
+finds the groups that are too large for that, and the rows at which to cut them into slices of
+similar size. Windows run within a slice. What a slice needs from the rest of its group comes
+from one aggregated row per slice. The sample decides how work is divided, never the result.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -20,7 +21,7 @@ from spindlewatch.functions.times import ISO_TIMES, MICROS_PER_SECOND
 from spindlewatch.session import materialize
 
 MIN_SLICE_ROWS_SETTING = "spindlewatch.minSliceRows"
-MIN_SLICE_ROWS = 20_000
+MIN_SLICE_ROWS = 125_000
 MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 16
 
@@ -74,44 +75,32 @@ def running(
     }
     rows = materialize(df)
     group = F.struct(*by) if by else F.lit(0)
-    position = F.struct(group.alias("group"), *order)
-    cuts = _slice_cuts(rows, position)
-    if cuts is None:
-        return rows.withColumns(
-            {
-                name: fold.merge(_within(fold, reach, by, order), F.lit(None))
-                for name, (reach, fold) in folds.items()
-            }
-        )
-
-    cut_list, cut_count = cuts
-    sliced = rows.withColumns({"_group": group, "_slice": _search(cut_list, cut_count, position)})
-    piece = ["_group", "_slice"]
-    groups_at_ends = [F.get(cut_list["group"], F.col("_slice") - back) for back in (0, 1)]
-    summaries = (
-        sliced.where(F.col("_group").isin(groups_at_ends))
-        .groupBy(*piece)
-        .agg(*[_summary(fold, reach, order).alias(name) for name, (reach, fold) in folds.items()])
+    position = F.struct(*by, *order)
+    large_groups, cuts = _slice_cuts(rows, F.xxhash64(group), position)
+    piece = [*by, "_slice"] if cuts else by
+    local = {name: _over(fold, reach, piece, order) for name, (reach, fold) in folds.items()}
+    if not cuts:
+        return rows.withColumns(local)
+
+    is_large = F.xxhash64(group).isin(large_groups)
+    large = _with_slice(rows.where(is_large), position, cuts)
+    summaries = large.groupBy(group.alias("_group"), "_slice").agg(
+        *[_summary(fold, reach, order).alias(name) for name, (reach, fold) in folds.items()]
     )
-    carried = summaries.select(
-        *piece,
-        *[
-            _within(replace(fold, value=F.col(name)), reach, piece[:1], piece[1:]).alias(f"_{name}")
-            for name, (reach, fold) in folds.items()
-        ],
+    elsewhere, merged = {}, {}
+    for name, (reach, fold) in folds.items():
+        own, other = F.col(name), F.col(f"_{name}")
+        elsewhere[f"_{name}"] = _over(replace(fold, value=own), reach, ["_group"], ["_slice"])
+        merged[name] = F.coalesce(other, own) if reach == "overall" else fold.merge(own, other)
+    # There is one row per slice of a large group, which MAX_SLICES bounds.
+    carried = F.broadcast(summaries.withColumns(elsewhere).drop(*folds))
+    return (
+        large.unionByName(rows.where(~is_large).withColumn("_slice", F.lit(0)))
+        .withColumns({**local, "_group": group})
+        .join(carried, ["_group", "_slice"], "left")
+        .withColumns(merged)
+        .select(*df.columns, *folds)
     )
-    local = sliced.withColumns(
-        {name: _within(fold, reach, ["_slice", *by], order) for name, (reach, fold) in folds.items()}
-    )
-    merged = {
-        name: fold.merge(F.coalesce(f"_{name}", name), F.lit(None))
-        if reach == "overall"
-        else fold.merge(F.col(name), F.col(f"_{name}"))
-        for name, (reach, fold) in folds.items()
-    }
-    # `carried` has at most two rows for each of at most MAX_SLICES slices.
-    joined = local.join(F.broadcast(carried), piece, "left")
-    return joined.withColumns(merged).select(*df.columns, *folds)
 
 
 def trailing(
@@ -182,16 +171,13 @@ def _last_present(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 
 
-def _frame(reach: str, by: Sequence[str], order: Sequence[str]) -> WindowSpec:
+def _over(fold: Fold, reach: str, by: Sequence[str], order: Sequence[str]) -> Column:
     # Spark extends a frame that starts at the first row in constant time, so the rows after the
     # current one are taken as the rows before it in the opposite order.
     window = Window.partitionBy(*by).orderBy(*map(F.desc if reach == "after" else F.asc, order))
     end = Window.unboundedFollowing if reach == "overall" else -1
-    return window.rowsBetween(Window.unboundedPreceding, end)
-
-
-def _within(fold: Fold, reach: str, by: Sequence[str], order: Sequence[str]) -> Column:
-    return fold.aggregate(fold.value).over(_frame(reach, by, order))
+    found = fold.aggregate(fold.value).over(window.rowsBetween(Window.unboundedPreceding, end))
+    return F.zeroifnull(found) if fold.aggregate is F.sum else found
 
 
 def _summary(fold: Fold, reach: str, order: Sequence[str]) -> Column:
@@ -201,8 +187,8 @@ def _summary(fold: Fold, reach: str, order: Sequence[str]) -> Column:
     return outermost(fold.value, F.when(fold.value.isNotNull(), F.struct(*order)))
 
 
-def _slice_cuts(rows: DataFrame, position: Column) -> tuple[Column, int] | None:
-    """The sorted positions at which slices begin, and their number; None for a small input."""
+def _slice_cuts(rows: DataFrame, group: Column, position: Column) -> tuple[list[int], list[str]]:
+    """The groups that are larger than a slice, and the sorted positions, as JSON, to cut them at."""
     settings = rows.sparkSession.conf
     count = rows.count()
     slices = min(
@@ -211,21 +197,25 @@ def _slice_cuts(rows: DataFrame, position: Column) -> tuple[Column, int] | None:
         MAX_SLICES,
     )
     if slices < 2:
-        return None
-    drawn = rows.sample(min(1.0, slices * _SAMPLES_PER_SLICE / count), SEED)
-    sample = drawn.agg(F.sort_array(F.collect_list(position)).alias("positions"))
-    step = F.ceil(F.size("positions") / slices)
-    spaced = F.filter("positions", lambda _, index: (index > 0) & (index % step == 0))
-    text, size = sample.select(F.to_json(spaced, ISO_TIMES), F.size(spaced)).first()
-    kind = ArrayType(sample.schema[0].dataType.elementType)
-    return F.from_json(F.lit(text), kind, ISO_TIMES), size
-
-
-def _search(cuts: Column, size: int, position: Column) -> Column:
-    """How many of the sorted `cuts` are at or before `position`, by binary search."""
-    steps = [2**power for power in range(math.ceil(math.log2(size + 2)))][::-1]
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+        return [], []
+    drawn = rows.sample(min(1.0, slices * _SAMPLES_PER_SLICE / count), SEED).repartition(1)
+    sample = drawn.sortWithinPartitions(position).select(group, F.to_json(position, ISO_TIMES))
+    large_groups, cuts = [], []
+    for key, members in groupby(sample.collect(), itemgetter(0)):
+        if own := list(members)[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]:
+            large_groups.append(key)
+            cuts += [cut for _, cut in own]
+    return large_groups, cuts
+
+
+def _with_slice(rows: DataFrame, position: Column, cuts: list[str]) -> DataFrame:
+    """Add `_slice`: how many of the cuts lie at or before the row's position."""
+    rows = rows.withColumns({"_position": position, "_slice": F.lit(0)})
+    kind = ArrayType(rows.schema["_position"].dataType)
+    # A binary search, unrolled so that it runs in generated code. Each step finds one more bit.
+    for bit in reversed(range(len(cuts).bit_length())):
+        middles = ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        middle = F.get(F.from_json(F.lit(f"[{middles}]"), kind, ISO_TIMES), "_slice")
+        passed = F.when(middle <= F.col("_position"), 1).otherwise(0)
+        rows = rows.withColumn("_slice", 2 * F.col("_slice") + passed)
+    return rows.drop("_position")

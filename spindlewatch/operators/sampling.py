@@ -41,13 +41,17 @@ def stratified_split(
     """
     if not 0 <= test_share <= 1:
         raise ValueError(f"The test share must lie between 0 and 1, not {test_share}")
-    share = Fraction(test_share).limit_denominator(10**6)
-    size, failures = (F.col(name).cast("decimal(18)") for name in ("_size", "_failures"))
-    places = whole_quotient(size * share.numerator + share.denominator - 1, F.lit(share.denominator))
-    failure_places = whole_quotient(2 * places * failures + size - 1, 2 * size)
-    quota = F.when(F.col(LABEL) == 1, failure_places).otherwise(places - failure_places)
-    split = F.when(F.col("_rank") < quota, TEST).otherwise(TRAIN)
-    return _ranked_within_label(examples, key, by, seed).select(*examples.columns, split.alias("split"))
+    part, whole = Fraction(test_share).limit_denominator(10_000).as_integer_ratio()
+    size, failed = F.col("_size"), F.col(LABEL) == 1
+    places = whole_quotient(size * part + whole - 1, F.lit(whole))
+    label_size = F.when(failed, F.col("_failures")).otherwise(size - F.col("_failures"))
+    # With two labels, the larger remainder is the one above a half. So a label's quota is
+    # places * label_size / size, rounded. Decimals compare a rank with that without overflow.
+    own = (2 * F.col("_rank") + 1).cast("decimal(18)") * size.cast("decimal(18)")
+    due = (2 * places).cast("decimal(18)") * label_size.cast("decimal(18)")
+    split = F.when(F.when(failed, own < due).otherwise(own <= due), TEST).otherwise(TRAIN)
+    ranked = _ranked_within_label(examples, key, by, seed)
+    return ranked.select(*examples.columns, split.alias("split"))
 
 
 def stratified_folds(

@@ -23,8 +23,8 @@ from spindlewatch.sources.exports import (
     QUARANTINE,
     accepted,
     empty_exports,
-    parse_export_lines,
-    read_export_lines,
+    parse_export_text,
+    read_export_text,
     rejected,
 )
 from spindlewatch.sources.readings import read_history
@@ -122,11 +122,11 @@ def write_training_sets(
 
 def _screen_exports(spark: SparkSession, exports_path: str, quarantine_path: str) -> DataFrame:
     """Parse the exports once, quarantine what is rejected, and return the readings."""
-    lines = read_export_lines(spark, exports_path)
-    parsed = parse_export_lines(lines)
+    text = read_export_text(spark, exports_path)
+    parsed = parse_export_text(text)
     parsed = materialize(parsed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
     quarantine = Table(spark, quarantine_path, QUARANTINE)
-    _append_new_files(quarantine, rejected(parsed).unionByName(empty_exports(lines)))
+    _append_new_files(quarantine, rejected(parsed).unionByName(empty_exports(text)))
     return accepted(parsed)
 
 

@@ -133,34 +133,34 @@ def warning_lead(log: DataFrame, seconds: int = HOUR) -> DataFrame:
 def tool_lives(readings: DataFrame) -> DataFrame:
     """Each machine's history, cut into the lives of its tools wherever the wear drops."""
     wear, time = F.col("tool_wear_min"), F.col("event_ts")
+    failed = F.when(F.col("machine_failure") == 1, 1).otherwise(0)
     worn = on_timeline(readings).where(wear.isNotNull())
-    paired = running(
+    counted = running(
         once_per_udi(worn, *MACHINE, "event_ts", "tool_wear_min", "machine_failure"),
         MACHINE,
         READING_ORDER,
-        before={"wear_before": nearest(wear)},
+        before={"wear_before": nearest(wear), "place": total(F.lit(1)), "failed": total(failed)},
+        after={"wear_after": nearest(wear)},
     )
-    is_change = F.when(wear < F.col("wear_before"), 1).otherwise(0)
-    counted = running(
-        paired,
+    # With the running counts, a life is described by its first, first critical and last reading.
+    is_first = F.coalesce(wear < F.col("wear_before"), F.lit(True))
+    is_last = F.coalesce(wear > F.col("wear_after"), F.lit(True))
+    turns_critical = (wear >= CRITICAL_WEAR_MIN) & (F.col("wear_before") < CRITICAL_WEAR_MIN)
+    milestones = running(
+        counted.where(is_first | turns_critical | is_last),
         MACHINE,
-        READING_ORDER,
-        before={"changes_before": total(is_change)},
-        overall={"changes": total(is_change)},
+        ["place"],
+        before={"tools_before": total(is_first.cast("int"))},
     )
-    cycle_no = F.col("changes_before") + is_change + 1
-    return (
-        counted.withColumn("cycle_no", cycle_no)
-        .groupBy(*MACHINE, "cycle_no")
-        .agg(
-            F.min(time).alias("started_at"),
-            F.max(time).alias("ended_at"),
-            F.count("*").alias("readings"),
-            F.count_if(F.col("machine_failure") == 1).alias("failures"),
-            F.max(wear).alias("max_wear_min"),
-            F.min(F.when(wear >= CRITICAL_WEAR_MIN, time)).alias("critical_at"),
-            (F.col("cycle_no") <= F.max("changes")).alias("replaced"),
-        )
+    cycle_no = F.col("tools_before") + is_first.cast("int")
+    return milestones.groupBy(*MACHINE, cycle_no.alias("cycle_no")).agg(
+        F.min(time).alias("started_at"),
+        F.max(time).alias("ended_at"),
+        (F.max("place") - F.min("place") + 1).alias("readings"),
+        (F.max(F.col("failed") + failed) - F.min("failed")).alias("failures"),
+        F.max(wear).alias("max_wear_min"),
+        F.min(F.when(wear >= CRITICAL_WEAR_MIN, time)).alias("critical_at"),
+        F.bool_and(F.isnotnull("wear_after")).alias("replaced"),
     )
 
 

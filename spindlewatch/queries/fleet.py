@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spindlewatch.model.ensemble import TreeEnsemble
 from spindlewatch.plans.log_writers import store_log
 from spindlewatch.schemas import EXPORT_FILE, LOG_INSERT, MODEL_NODE
-from spindlewatch.session import work_folder
+from spindlewatch.session import spread, work_folder
 from spindlewatch.sources.exports import land_exports
 from spindlewatch.sources.log import read_log
 from spindlewatch.sources.messages import read_deliveries
@@ -31,7 +31,7 @@ class Fleet:
         return read_history(self.spark, self.readings_path)
 
     def files(self) -> DataFrame:
-        return self.spark.read.schema(EXPORT_FILE).parquet(self.files_path)
+        return spread(self.spark.read.schema(EXPORT_FILE).parquet(self.files_path))
 
     def log(self) -> DataFrame:
         return read_log(self.spark, self.log_path)

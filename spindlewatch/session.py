@@ -70,6 +70,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a scan of too few files over all cores, before costly work on each of its rows."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Mapping[str, object]], columns: StructType | str
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """Sensor exports: CSV files whose columns are found by the header of each file.
 
-Spark's CSV reader binds all files to one column order, so the files are read as lines, which
-also lets many tasks share a large file. Each line is then joined to the layout of its file.
+Spark's CSV reader binds all files to one column order, so the files are read as text. A small
+file is read whole and carries its header with it. A large one is shared between tasks, and its
+lines are joined to its header.
 """
 
 import re
@@ -22,7 +23,9 @@ from spindlewatch.sources.locations import Location
 # Together these identify a line, and order the lines of a file.
 LINE_KEY = ("file_id", "block_start", "line_no")
 QUARANTINE = schema(file_id=BIGINT, reason=STRING, line=STRING)
+WHOLE_FILE_BYTES = 16 * 2**20
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _BYTE_ORDER_MARK = "\ufeff"
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _PROPERLY_QUOTED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
@@ -31,55 +34,45 @@ _LANDED_NAME = r"/export_(-?\d+)_at_(-?\d+)\.csv\z"
 
 def read_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The readings in a folder of exports: nine typed columns, `landed_at` and the line's key."""
-    return accepted(parse_export_lines(read_export_lines(spark, folder)))
+    return accepted(parse_export_text(read_export_text(spark, folder)))
 
 
-def read_export_lines(
+def read_export_text(
     spark: SparkSession, folder: str, stream_reader: DataStreamReader | None = None
 ) -> DataFrame:
-    """The text lines of all exports in a folder; as a stream if given a reader for one."""
+    """One row per small export and per line of a large one; a stream if given a reader for one."""
     Location(spark, folder).require("sensor exports")
     reader = (stream_reader or spark.read).option("recursiveFileLookup", True)
-    return reader.text(folder, lineSep="\n").select(
+    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
+    origin = (
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        _without_carriage_return(F.col("value")).alias("line"),
+    )
+    lines = reader.text(folder, lineSep="\n").where(~is_small)
+    files = reader.format("binaryFile").schema(_BINARY_FILE).load(folder).where(is_small)
+    return files.select(*origin, F.col("content").cast(STRING), F.lit(True).alias("whole")).union(
+        lines.select(*origin, "value", F.lit(False))
     )
 
 
-def parse_export_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Parse a batch of `read_export_lines` that holds whole files.
+def parse_export_text(text: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Parse a batch of `read_export_text`.
 
     Every data line gives one row, whose `reason` is null for a reading and otherwise says why
     the line is rejected. An unusable file also gives a rejected row for its header.
     """
-    numbered = lines.withColumn("serial", F.monotonically_increasing_id())
-    first = F.min(F.struct("serial", "line", "modified_at")).alias("first")
-    headers = numbered.where(F.col("block_start") == 0).groupBy("path").agg(first)
-    landed = F.timestamp_micros(F.regexp_extract("path", _LANDED_NAME, 2).try_cast(BIGINT))
-    files = headers.select(
-        "path",
-        _file_id(F.col("path")).alias("file_id"),
-        F.coalesce(landed, "first.modified_at").alias("landed_at"),
-        F.col("first.serial").alias("header_serial"),
-        F.col("first.line").alias("header"),
-    )
-    layouts = materialize(with_layout(files).withColumn("header", F.xxhash64("header")))
-    located = numbered.join(layouts, "path").withColumn(
-        "line_no", F.col("serial") - F.col("header_serial")
-    )
-    is_header = (F.col("line_no") == 0) & (F.xxhash64("line") == F.col("header"))
-    wanted = F.when(is_header, ~F.col("usable")).otherwise(F.col("line") != "")
-    return _parse(located.where(wanted), *LINE_KEY, "landed_at", "line", *keep)
+    lines = _lines_of_whole_files(_identified(text.where("whole")))
+    if not (pieces := text.where("not whole")).isEmpty():
+        lines = lines.unionByName(_lines_of_shared_files(pieces), allowMissingColumns=True)
+    wanted = F.when(F.col("is_header"), ~F.col("usable")).otherwise(F.col("line") != "")
+    return _parse(lines.where(wanted), *LINE_KEY, "landed_at", "line", *keep)
 
 
 def parse_export_files(files: DataFrame) -> DataFrame:
     """Parse exports held in a table: `file_id`, `reason` and nine columns for each data line."""
-    pieces = F.split("content", "\n")
-    lines = with_layout(with_header(files)).select("*", F.posexplode(pieces))
-    lines = lines.withColumn("line", _without_carriage_return(F.col("col")))
-    return _parse(lines.where((F.col("pos") > 0) & (F.col("line") != "")), "file_id")
+    lines = _lines_of_whole_files(files)
+    return _parse(lines.where(~F.col("is_header") & (F.col("line") != "")), "file_id")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -92,16 +85,16 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("reason")).select(*QUARANTINE.names)
 
 
-def empty_exports(lines: DataFrame) -> DataFrame:
-    """Quarantine rows for the files behind `read_export_lines` that have no line at all."""
-    paths = ({"path": path.replace(":///", ":/", 1)} for path in lines.inputFiles())
-    listed = small_table(lines.sparkSession, paths, schema(path=STRING))
-    started = lines.where(F.col("block_start") == 0).select("path").distinct()
-    started = started.select(F.regexp_replace("path", "^(\\w+):///", "$1:/").alias("path"))
-    return listed.join(started, "path", "left_anti").select(
-        _file_id(F.col("path")).alias("file_id"),
-        F.lit("empty_file").alias("reason"),
-        F.lit("").alias("line"),
+def empty_exports(text: DataFrame) -> DataFrame:
+    """Quarantine rows for the files behind `read_export_text` that Spark skipped for being empty."""
+    listed = small_table(text.sparkSession, ({"path": p} for p in text.inputFiles()), "path string")
+    # The listing writes an address without a host as file:///a, and the scan as file:/a.
+    path = F.regexp_replace("path", r"^(\w+):///", "$1:/").alias("path")
+    return (
+        listed.select(path)
+        .join(text.select(path).distinct(), "path", "left_anti")
+        .select(_file_id(F.col("path")), F.lit("empty_file"), F.lit(""))
+        .toDF(*QUARANTINE.names)
     )
 
 
@@ -153,6 +146,38 @@ def land_exports(files: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
+def _identified(files: DataFrame) -> DataFrame:
+    landed = F.timestamp_micros(_number_in_name(F.col("path"), 2))
+    return files.withColumns(
+        {"file_id": _file_id(F.col("path")), "landed_at": F.coalesce(landed, "modified_at")}
+    )
+
+
+def _lines_of_whole_files(files: DataFrame) -> DataFrame:
+    pieces = F.posexplode(F.split("content", "\n")).alias("line_no", "line")
+    lines = with_layout(with_header(files)).select("*", pieces).drop("content")
+    return lines.withColumns(
+        {"line": _without_carriage_return(F.col("line")), "is_header": F.col("line_no") == 0}
+    )
+
+
+def _lines_of_shared_files(pieces: DataFrame) -> DataFrame:
+    lines = pieces.withColumns(
+        {"line": _without_carriage_return(F.col("content")), "serial": F.monotonically_increasing_id()}
+    )
+    headers = (
+        lines.where(F.col("block_start") == 0)
+        .groupBy("path", "modified_at")
+        .agg(F.min("serial").alias("first_serial"), F.min_by("line", "serial").alias("header"))
+    )
+    line_no = F.col("serial") - F.col("first_serial")
+    return (
+        lines.drop("modified_at", "content")
+        .join(materialize(with_layout(_identified(headers))), "path")
+        .withColumns({"line_no": line_no, "is_header": (line_no == 0) & F.expr("line = header")})
+    )
+
+
 def _parse(lines: DataFrame, *keep: str) -> DataFrame:
     split = with_column_once(lines, "fields", _split_fields(F.col("line")))
     texts = {
@@ -187,4 +212,8 @@ def _without_carriage_return(line: Column) -> Column:
 
 
 def _file_id(path: Column) -> Column:
-    return F.coalesce(F.regexp_extract(path, _LANDED_NAME, 1).try_cast(BIGINT), F.xxhash64(path))
+    return F.coalesce(_number_in_name(path, 1), F.xxhash64(path))
+
+
+def _number_in_name(path: Column, place: int) -> Column:
+    return F.regexp_extract(path, _LANDED_NAME, place).try_cast(BIGINT)

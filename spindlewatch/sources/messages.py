@@ -1,13 +1,16 @@
 """Telemetry as JSON messages: encoding, publishing, and strict decoding of what others sent."""
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
-from spindlewatch.functions.numbers import parse_number
+from spindlewatch.functions.numbers import cast_number
 from spindlewatch.functions.times import ISO_TIMES, parse_instant, utc_day
 from spindlewatch.operators.cleaning import null_missing, with_column_once
 from spindlewatch.schemas import DATE, DELIVERY, LOG, STRING, TIMESTAMP, schema
+from spindlewatch.session import spread
 from spindlewatch.sources.locations import Location
 from spindlewatch.sources.tables import Table
 
@@ -24,8 +27,17 @@ def encode_messages(records: DataFrame) -> DataFrame:
 
 
 def publish_messages(records: DataFrame, sink: str, write_id: str | None = None) -> None:
-    """Add one UTF-8 JSON line per record to a folder. A retried write adds nothing."""
-    _sink(records.sparkSession, sink).append(encode_messages(records), write_id)
+    """Publish one UTF-8 JSON message per record, to a folder or to `kafka://servers/topic`.
+
+    A folder gets one message per line, and nothing from a retried write. Kafka needs Spark's
+    connector on the class path, and gets the messages of a retried write again.
+    """
+    messages, address = encode_messages(records), urlsplit(sink)
+    if address.scheme == "kafka":
+        options = {"kafka.bootstrap.servers": address.netloc, "topic": address.path.strip("/")}
+        messages.toDF("value").write.save(format="kafka", **options)
+    else:
+        _sink(records.sparkSession, sink).append(messages, write_id)
 
 
 def read_messages(spark: SparkSession, sink: str, record: StructType) -> DataFrame:
@@ -37,7 +49,7 @@ def read_messages(spark: SparkSession, sink: str, record: StructType) -> DataFra
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """Deliveries from the topic, stored as Parquet. A redelivery repeats the whole row."""
     Location(spark, path).require("message deliveries")
-    return spark.read.schema(DELIVERY).parquet(path)
+    return spread(spark.read.schema(DELIVERY).parquet(path))
 
 
 def decode_messages(deliveries: DataFrame) -> DataFrame:
@@ -54,15 +66,17 @@ def decode_messages(deliveries: DataFrame) -> DataFrame:
     wrapped = F.concat(F.lit("["), "payload", F.lit(',{"end_of_payload":"'), mark, F.lit('"}]'))
     objects = F.from_json(wrapped, _OBJECTS, {"allowSingleQuotes": "false"})
     sent, last = F.get("objects", 0), F.get("objects", 1)
-    typed = F.struct(
+    texts = with_column_once(deliveries, "objects", objects).select(
+        *deliveries.columns,
         (sent.isNotNull() & last["end_of_payload"].eqNullSafe(mark)).alias("is_object"),
-        *[_typed(sent[field.name], field.dataType).alias(field.name) for field in LOG],
+        *[_as_text(sent[field.name], field.dataType).alias(field.name) for field in LOG],
     )
-    parsed = with_column_once(with_column_once(deliveries, "objects", objects), "fields", typed)
+    typed = [_typed(F.col(field.name), field.dataType).alias(field.name) for field in LOG]
+    parsed = with_column_once(texts, "fields", F.struct(*typed))
 
     fields = F.col("fields")
     reason = (
-        F.when(~fields["is_object"], "not_a_json_object")
+        F.when(~F.col("is_object"), "not_a_json_object")
         .when(fields["timestamp_utc"].isNull(), "invalid_time")
         .when(fields["machine_id"].isNull(), "no_machine")
     )
@@ -100,11 +114,17 @@ def quarantine_messages(decoded: DataFrame, path: str, write_id: str | None = No
     quarantine.append(quarantine.unseen(rows, "message_id"), write_id)
 
 
-def _typed(value: Column, column_type: DataType) -> Column:
-    if column_type not in (STRING, TIMESTAMP):
-        return parse_number(F.to_json(value), column_type)
-    text = F.when(F.schema_of_variant(value) == "STRING", value.cast(STRING))
-    return parse_instant(text) if column_type == TIMESTAMP else text
+def _as_text(value: Column, column_type: DataType) -> Column:
+    """The content of a JSON string where text is due; else the JSON, quotes and all."""
+    if column_type in (STRING, TIMESTAMP):
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast(STRING))
+    return F.to_json(value)
+
+
+def _typed(text: Column, column_type: DataType) -> Column:
+    if column_type == STRING:
+        return text
+    return parse_instant(text) if column_type == TIMESTAMP else cast_number(text, column_type)
 
 
 def _sink(spark: SparkSession, path: str) -> Table:

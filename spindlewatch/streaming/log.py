@@ -55,14 +55,16 @@ def monitor_health(
         .agg(F.max(F.struct(*LOG.names)).alias("newest"))
         .select("covered", "newest.*")
     )
-    updates = with_health(newest).withColumn("machine_id", F.col("covered"))
+
+    def prepare(rows: DataFrame) -> DataFrame:
+        return with_health(rows).withColumn("machine_id", F.col("covered")).select(*_STATUS.names)
 
     def handle(batch: Batch) -> None:
         # The state advances only if the batch is computed, also when a replay writes nothing.
         batch.rows.count()
         statuses.upsert(batch.rows, batch.number)
 
-    return start(updates, handle, checkpoint_path, pace, output_mode="update")
+    return start(newest, handle, checkpoint_path, pace, prepare, output_mode="update")
 
 
 def read_statuses(spark: SparkSession, status_path: str) -> DataFrame:

@@ -21,7 +21,7 @@ from spindlewatch.schemas import (
     schema,
 )
 from spindlewatch.session import materialize
-from spindlewatch.sources.exports import accepted, parse_export_lines, read_export_lines
+from spindlewatch.sources.exports import accepted, parse_export_text, read_export_text
 from spindlewatch.sources.log import append_log
 from spindlewatch.sources.messages import publish_messages
 from spindlewatch.sources.models import CURRENT, load_model
@@ -66,16 +66,16 @@ def score_exports(
 ) -> StreamingQuery:
     """Score CSV exports as they land, and send each reading to the message sink and the log."""
     model = load_model(spark, model_path, model_name)
-    lines = read_export_lines(spark, exports_path, file_reader(spark, pace))
+    text = read_export_text(spark, exports_path, file_reader(spark, pace))
 
     def handle(batch: Batch) -> None:
-        readings = accepted(parse_export_lines(batch.rows, keep=["processed_at"]))
+        readings = accepted(parse_export_text(batch.rows, keep=["processed_at"]))
         scored = materialize(predict(to_telemetry(readings, time_column="processed_at"), model))
         publish_messages(scored, sink_path, batch.write_id)
         append_log(scored, log_path, batch.write_id)
 
     # Spark keeps a micro-batch's time in the checkpoint, so a replay stamps both outputs alike.
-    stamped = lines.withColumn("processed_at", F.current_timestamp())
+    stamped = text.withColumn("processed_at", F.current_timestamp())
     return start(stamped, handle, checkpoint_path, pace)
 
 

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from spindlewatch.operators.cleaning import null_missing
 from spindlewatch.sources.locations import Location
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -35,6 +37,9 @@ class Batch(NamedTuple):
 
 def file_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
     """A reader of arriving files that, unlike the default one, skips none for being old."""
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        # By default Spark looks up a micro-batch's files with one task per file.
+        spark.conf.set(_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
     reader = spark.readStream.option("maxFileAge", "36500d")
     if pace.files_per_batch:
         return reader.option("maxFilesPerTrigger", pace.files_per_batch)
@@ -53,14 +58,17 @@ def start(
     handle: Callable[[Batch], None],
     checkpoint_path: str,
     pace: Pace,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a stream whose micro-batches are computed once, however often `handle` reads them."""
+    """Start a stream. What `prepare` makes of a micro-batch is cached while `handle` runs."""
 
     def run(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if prepare:
+            rows = prepare(rows).persist()
         try:
-            handle(Batch(rows.persist(), number, f"{stream_id}-{number}"))
+            handle(Batch(rows, number, f"{stream_id}-{number}"))
         finally:
             rows.unpersist()
 

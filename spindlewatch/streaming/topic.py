@@ -13,6 +13,7 @@ from spindlewatch.functions.times import MINUTE, seconds_between, time_slot, utc
 from spindlewatch.operators.ordered import nearest, running
 from spindlewatch.operators.scoring import predict
 from spindlewatch.schemas import BIGINT, BOOLEAN, DATE, DELIVERY, DOUBLE, LOG, STRING, TIMESTAMP, schema
+from spindlewatch.session import spread
 from spindlewatch.sources.log import log_table, with_log_date
 from spindlewatch.sources.messages import (
     MALFORMED,
@@ -62,7 +63,8 @@ def archive_topic(
         archive.append(archive.unseen(messages, "message_id"), batch.write_id)
         quarantine_messages(batch.rows, quarantine_path, batch.write_id)
 
-    return start(_follow_topic(spark, deliveries_path, pace), handle, checkpoint_path, pace)
+    deliveries = follow_table(spark, deliveries_path, DELIVERY, pace)
+    return start(deliveries, handle, checkpoint_path, pace, _decoded)
 
 
 def read_archive(spark: SparkSession, archive_path: str, quarantine_path: str) -> DataFrame:
@@ -91,7 +93,8 @@ def score_topic(
         log.append(predict(log.unseen(messages, "message_id"), model), batch.write_id)
         quarantine_messages(batch.rows, quarantine_path, batch.write_id)
 
-    return start(_follow_topic(spark, deliveries_path, pace), handle, checkpoint_path, pace)
+    deliveries = follow_table(spark, deliveries_path, DELIVERY, pace)
+    return start(deliveries, handle, checkpoint_path, pace, _decoded)
 
 
 def track_scoring_latency(
@@ -128,9 +131,12 @@ def track_scoring_latency(
         found = pair_messages(nearby.drop("place").distinct(), within_seconds)
         pairs.upsert(found.where("may_change"), batch.number)
 
-    decoded = _follow_topic(spark, deliveries_path, pace).where(F.col("kind") != MALFORMED)
-    stream = with_log_date(decoded).withColumn("is_scored", F.col("kind") == SCORED)
-    return start(stream.select(*_PAIRABLE.names), handle, checkpoint_path, pace)
+    def prepare(rows: DataFrame) -> DataFrame:
+        decoded = with_log_date(_decoded(rows).where(F.col("kind") != MALFORMED))
+        return decoded.withColumn("is_scored", F.col("kind") == SCORED).select(*_PAIRABLE.names)
+
+    deliveries = follow_table(spark, deliveries_path, DELIVERY, pace)
+    return start(deliveries, handle, checkpoint_path, pace, prepare)
 
 
 def pair_messages(messages: DataFrame, within_seconds: int) -> DataFrame:
@@ -186,14 +192,17 @@ def watch_topic(
         # Messages are marked as counted last, so a replay that still needs them finds them fresh.
         counted.append(fresh, batch.write_id)
 
-    stream = with_published_date(_follow_topic(spark, deliveries_path, pace)).select(
-        *ids.names,
-        "kind",
-        "tool_wear_min",
-        utc_hour(F.col("published_at")).alias("hour_start"),
-        seconds_between(F.col("timestamp_utc"), F.col("published_at")).alias("delay"),
-    )
-    return start(stream, handle, checkpoint_path, pace)
+    def prepare(rows: DataFrame) -> DataFrame:
+        return with_published_date(_decoded(rows)).select(
+            *ids.names,
+            "kind",
+            "tool_wear_min",
+            utc_hour(F.col("published_at")).alias("hour_start"),
+            seconds_between(F.col("timestamp_utc"), F.col("published_at")).alias("delay"),
+        )
+
+    deliveries = follow_table(spark, deliveries_path, DELIVERY, pace)
+    return start(deliveries, handle, checkpoint_path, pace, prepare)
 
 
 def read_topic_health(spark: SparkSession, hours_path: str) -> DataFrame:
@@ -201,8 +210,8 @@ def read_topic_health(spark: SparkSession, hours_path: str) -> DataFrame:
     return _hour_table(spark, hours_path).read()
 
 
-def _follow_topic(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
-    return decode_messages(follow_table(spark, path, DELIVERY, pace))
+def _decoded(deliveries: DataFrame) -> DataFrame:
+    return decode_messages(spread(deliveries))
 
 
 def _archive_table(spark: SparkSession, path: str) -> Table:

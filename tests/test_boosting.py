@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from spindlewatch.model import blocks
@@ -14,7 +15,9 @@ from spindlewatch.model.boosting import (
     train_classifiers,
 )
 from spindlewatch.model.ensemble import TreeEnsemble
-from spindlewatch.operators.features import labelled_readings, to_examples
+from spindlewatch.model.mllib import from_mllib, mllib_pipeline
+from spindlewatch.operators.features import class_weights, labelled_readings, to_examples
+from spindlewatch.operators.scoring import score
 from spindlewatch.schemas import FEATURES, LABEL
 from spindlewatch.session import materialize
 from spindlewatch.sources.readings import read_history
@@ -135,6 +138,13 @@ def test_refitting_keeps_the_splits_and_takes_exact_steps(examples, arrays, stor
     _assert_leaves_take_newton_steps(refitted, arrays, 0.05, tolerance=1e-12)
 
 
+def test_a_converted_mllib_model_scores_as_it_did(examples):
+    fitted = mllib_pipeline(FEW_TREES).fit(class_weights(examples))
+    theirs = fitted.transform(examples).withColumn("theirs", vector_to_array("probability")[1])
+    both = score(theirs, from_mllib(examples.sparkSession, fitted.stages[-1]))
+    assert both.agg(F.max(F.abs(F.col("probability") - F.col("theirs")))).first()[0] < 1e-12
+
+
 def test_a_single_example_gives_lone_leaves(examples):
     assert train_classifier(examples.limit(1), FEW_TREES).depth == 0
 

@@ -3,6 +3,7 @@
 import pytest
 
 from spindlewatch.plans import ingestion
+from spindlewatch.queries import preparation
 from spindlewatch.queries.fleet import Fleet
 from spindlewatch.schemas import FEATURES, READING
 from spindlewatch.sources.exports import LINE_KEY, land_exports, read_readings
@@ -33,7 +34,9 @@ def test_landed_files_are_exact_copies(spark, awkward_data, tmp_path):
     assert landed == sorted(content.encode() for content in values(files, "content"))
 
 
-def test_every_line_is_stored_or_quarantined_with_a_reason(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [0, 20, 10**6])
+def test_every_line_is_stored_or_quarantined(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr("spindlewatch.sources.exports.WHOLE_FILE_BYTES", whole_file_bytes)
     # The broken lines are made up, one for each reason.
     lines = [HEADER, _line(1), "", HEADER, "2,L2", _line(3).replace("L3", 'L"3'), _line("n/a")]
     exports = tmp_path / "landing zone"
@@ -57,7 +60,8 @@ def test_every_line_is_stored_or_quarantined_with_a_reason(spark, tmp_path):
     ]
 
 
-def test_a_large_file_is_shared_between_tasks_and_keeps_its_order(spark, tmp_path):
+def test_a_large_file_is_shared_between_tasks_and_keeps_its_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("spindlewatch.sources.exports.WHOLE_FILE_BYTES", 20000)
     note = '"' + 'a ""long"" note, ' * 3000 + '"'
     lines = [f"Note,{HEADER}", f"{note},{_line(0)}", *(f",{_line(n)}" for n in range(1, 5000))]
     (tmp_path / "large.csv").write_text("\n".join(lines))
@@ -67,6 +71,12 @@ def test_a_large_file_is_shared_between_tasks_and_keeps_its_order(spark, tmp_pat
     assert len({row[1] for row in readings}) > 5
 
 
+def test_shared_files_are_read_like_whole_ones(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr("spindlewatch.sources.exports.WHOLE_FILE_BYTES", 0)
+    merged = preparation.upsert_readings_from_files(spark, awkward_data)
+    assert_same_rows(merged, stated(awkward_data, "upsert_readings_from_files"))
+
+
 def test_exports_can_be_upserted_in_any_order_twice_and_across_stops(spark, awkward_data, tmp_path):
     fleet = Fleet(spark, awkward_data)
     table, quarantine = str(tmp_path / "table"), str(tmp_path / "quarantine")

@@ -3,8 +3,10 @@
 import json
 import math
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from spindlewatch.queries import log_jobs, streams
 from spindlewatch.schemas import DELIVERY, LOG
@@ -29,6 +31,13 @@ def test_published_lines_are_plain_json_with_explicit_nulls(spark, tmp_path):
     assert_same_rows([json.loads(line)], [expected])
 
 
+def test_a_kafka_address_is_handed_to_the_connector(spark):
+    with patch.object(DataFrameWriter, "save") as save:
+        publish_messages(small_table(spark, [logged(0)], LOG), "kafka://a:9092,b:9092/telemetry")
+    servers = {"kafka.bootstrap.servers": "a:9092,b:9092"}
+    save.assert_called_once_with(format="kafka", topic="telemetry", **servers)
+
+
 def test_only_one_whole_json_object_is_a_message(spark):
     # These payloads are made up, and broken on purpose.
     endings = ["", "} x", "}{}", "},{}", "}]", ",}", ', "a": 01}', ', "a": tru}', ', "type": "\\q"}']

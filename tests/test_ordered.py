@@ -79,7 +79,7 @@ def test_a_value_is_carried_across_slices_that_have_none(spark, thin_slices):
 
 
 def test_one_machine_with_a_stuck_clock_is_spread_over_many_tasks(spark):
-    rows = spark.range(600_000).withColumns({"machine": F.lit(1), "time": F.lit(at(0))})
+    rows = spark.range(2_000_000).withColumns({"machine": F.lit(1), "time": F.lit(at(0))})
     ranked = running(rows, ["machine"], ["time", "id"], before={"rank": total(F.lit(1))})
     tasks = ranked.groupBy(F.spark_partition_id()).agg(
         F.count("*").alias("rows"), F.count_if(F.col("rank") != F.col("id")).alias("wrong")

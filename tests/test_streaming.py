@@ -110,8 +110,10 @@ def test_batches_stops_and_replays_change_nothing(spark, awkward_data, tmp_path,
     assert_same_rows(read(spark, f"{tmp_path}/out"), stated(awkward_data, name))
 
 
-def test_each_exported_reading_reaches_the_sink_and_the_log_once(spark, awkward_data, tmp_path):
+def test_each_exported_reading_reaches_both_outputs_once(spark, awkward_data, tmp_path, monkeypatch):
     fleet = Fleet(spark, awkward_data)
+    sizes = values(fleet.files().selectExpr("octet_length(content) as size"), "size")
+    monkeypatch.setattr("spindlewatch.sources.exports.WHOLE_FILE_BYTES", sizes[-5])
     exports, sink, table, checkpoint = (f"{tmp_path}/{n}" for n in ("in", "sink", "log", "checkpoint"))
 
     def start():
