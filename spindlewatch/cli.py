@@ -49,6 +49,7 @@ JOBS = (
     model_selection.tune,
     model_selection.backtest,
     model_updates.import_models,
+    model_updates.import_xgboost_model,
     model_updates.retrain_and_promote,
     model_updates.refresh_leaves,
     model_updates.recalibrate,

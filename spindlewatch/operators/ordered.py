@@ -188,7 +188,7 @@ def _summary(fold: Fold, reach: str, order: Sequence[str]) -> Column:
 
 
 def _slice_cuts(rows: DataFrame, group: Column, position: Column) -> tuple[list[int], list[str]]:
-    """The groups that are larger than a slice, and the sorted positions, as JSON, to cut them at."""
+    """The groups that exceed a slice, and the sorted positions, as JSON, to cut them at."""
     settings = rows.sparkSession.conf
     count = rows.count()
     slices = min(
@@ -198,8 +198,9 @@ def _slice_cuts(rows: DataFrame, group: Column, position: Column) -> tuple[list[
     )
     if slices < 2:
         return [], []
-    drawn = rows.sample(min(1.0, slices * _SAMPLES_PER_SLICE / count), SEED).repartition(1)
-    sample = drawn.sortWithinPartitions(position).select(group, F.to_json(position, ISO_TIMES))
+    size = slices * _SAMPLES_PER_SLICE
+    drawn = rows.sample(min(1.0, size / count), SEED).orderBy(position).limit(2 * size)
+    sample = drawn.select(group, F.to_json(position, ISO_TIMES))
     large_groups, cuts = [], []
     for key, members in groupby(sample.collect(), itemgetter(0)):
         if own := list(members)[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]:

@@ -36,7 +36,9 @@ def newest_rows(log: DataFrame, count: int = RECENT_ROWS, by: str | None = None)
     return ranked.where(F.col("position") <= count)
 
 
-def recent_predictions(log: DataFrame, count: int = RECENT_ROWS, by: str | None = None) -> DataFrame:
+def recent_predictions(
+    log: DataFrame, count: int = RECENT_ROWS, by: str | None = None
+) -> DataFrame:
     """The newest predictions with their sensors and the sensor rule that they break."""
     differential = "temperature_differential_c"
     return newest_rows(log, count, by).select(

@@ -103,7 +103,7 @@ def mask_values(
 def _ranked_within_label(
     examples: DataFrame, key: Sequence[str], by: Sequence[str], seed: int
 ) -> DataFrame:
-    """Add a random `_rank` from 0 within group and label, and the group's `_size` and `_failures`."""
+    """Add a random `_rank` from 0 per group and label, and the group's `_size` and `_failures`."""
     ranked = running(
         examples.withColumn("_bits", random_bits(key, "split", seed)),
         by,

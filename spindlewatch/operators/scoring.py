@@ -109,7 +109,8 @@ def leaf_counts(labelled: DataFrame, model: TreeEnsemble) -> DataFrame:
 
 def staged_errors(labelled: DataFrame, models: Mapping[str, TreeEnsemble]) -> DataFrame:
     """Per model, label and number of `trees` used: `readings`, summed `loss` and `mistakes`."""
-    routers = {name: broadcast_lookup(labelled.sparkSession, m.router) for name, m in models.items()}
+    spark = labelled.sparkSession
+    routers = {name: broadcast_lookup(spark, model.router) for name, model in models.items()}
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
@@ -134,7 +135,8 @@ def staged_errors(labelled: DataFrame, models: Mapping[str, TreeEnsemble]) -> Da
             )
 
     columns = (
-        "model_name string, has_failed int, trees int, readings bigint, loss double, mistakes bigint"
+        "model_name string, has_failed int, trees int, "
+        "readings bigint, loss double, mistakes bigint"
     )
     partial_sums = to_examples(labelled).mapInArrow(measure, columns)
     return _sum_by(partial_sums, "model_name", "has_failed", "trees")

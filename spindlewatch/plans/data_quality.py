@@ -26,7 +26,7 @@ _SMALLEST_SHARE = 0.0001
 
 
 def label_summary(readings: DataFrame, failure_weight: float = FAILURE_WEIGHT) -> DataFrame:
-    """Records and failures per product type and in total, and how the class weight balances them."""
+    """Records and failures per product type and in total, and their balance under the weight."""
     label = F.col("machine_failure")
     counts = {
         "records": F.isnotnull("udi"),
@@ -156,7 +156,9 @@ def feature_drift(readings: DataFrame, log: DataFrame, bins: int = 10) -> DataFr
         feature_values(live, ["log_date"], MEASURED_FEATURES)
         .join(baseline, "feature_index")
         .groupBy("log_date", "feature_index")
-        .agg(F.count("*").alias("predictions"), F.avg(value).alias("day_mean"), up_to.alias("up_to"))
+        .agg(
+            F.count("*").alias("predictions"), F.avg(value).alias("day_mean"), up_to.alias("up_to")
+        )
     )
 
     def shares(rows_up_to: str, rows: str) -> list[Column]:

@@ -110,13 +110,16 @@ def daily_quality(log: DataFrame) -> DataFrame:
     """Per day, how the logged flags and probabilities fared against the logged labels."""
     label, flag = F.col("failure_target"), F.col("ml_prediction_lead")
     probability = F.col("ml_failure_probability")
-    judged = with_log_date(log.where(is_labelled(label) & flag.isin(0, 1) & probability.isNotNull()))
+    has_verdict = flag.isin(0, 1) & probability.isNotNull()
+    judged = with_log_date(log.where(is_labelled(label) & has_verdict))
     return binary_metrics(judged, ["log_date"], label, flag, probability).select(
         "log_date", "tp", "fp", "fn", "tn", "precision", "recall", "f1", "roc_auc"
     )
 
 
-def compare_models(readings: DataFrame, current: TreeEnsemble, candidate: TreeEnsemble) -> DataFrame:
+def compare_models(
+    readings: DataFrame, current: TreeEnsemble, candidate: TreeEnsemble
+) -> DataFrame:
     """How statuses would shift, and which failures it concerns, if the candidate took over."""
     before, after = F.col("current_probability"), F.col("probability")
     scored = score(complete_readings(readings, "fleet_machine_id"), current)
@@ -172,7 +175,7 @@ def rules_versus_model(log: DataFrame) -> DataFrame:
 
 
 def node_traffic(readings: DataFrame, model: TreeEnsemble) -> DataFrame:
-    """Each node's share of today's readings beside its share in training, to find stale branches."""
+    """Each node's share of the readings beside its share in training, to find stale branches."""
     tree = Window.partitionBy("tree_no")
     return node_counts(labelled_readings(readings), model).select(
         "tree_no",

@@ -102,7 +102,7 @@ def risk_rollup(log: DataFrame) -> DataFrame:
     levels = [["log_date", "type"], ["log_date"], ["type"], []]
     scored = F.sum("predictions") - F.sum("unscored")
     totals = per_machine.groupingSets(levels, "log_date", "type").agg(
-        F.get(F.lit(["day_type", "day", "type", "all"]), F.grouping_id().cast("int")).alias("level"),
+        F.lit(["day_type", "day", "type", "all"])[F.grouping_id()].alias("level"),
         F.sum("predictions").alias("predictions"),
         F.count_distinct("machine_id").alias("machines"),
         *[F.sum(name).alias(name) for name in statuses],

@@ -21,7 +21,10 @@ from spindlewatch.sources.messages import (
 from spindlewatch.sources.models import CANDIDATE, load_model
 from spindlewatch.sources.tables import Table
 
-_PREDICTION = {"ml_failure_probability": "previous_probability", "ml_prediction_lead": "previous_lead"}
+_PREDICTION = {
+    "ml_failure_probability": "previous_probability",
+    "ml_prediction_lead": "previous_lead",
+}
 _RESCORED_LOG = schema(
     LOG, previous_probability=DOUBLE, previous_lead=INT, rescored=BOOLEAN, log_date=DATE
 )
@@ -69,7 +72,7 @@ def repair_log(
     messages = scored.groupBy(record).agg(
         F.min_by(F.struct(*LOG.names, "log_date"), "message_id").alias("message")
     )
-    stored = null_missing(log.read_partitions_of(scored))
+    stored = null_missing(log.read(log.partitions_of(scored)))
     lacks_probability = F.isnull("ml_failure_probability")
     logged = stored.groupBy(record).agg(F.bool_or(lacks_probability).alias("has_gap"))
     action = F.when(F.isnull("has_gap"), "inserted").when(F.col("has_gap"), "filled")

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ logger = logging.getLogger(__name__)
 
 SPOT_CHECK_SIZE = 10
 
-_SPOT_CHECK = schema(schema(draw=INT), LOG, request_id=STRING)
+_SPOT_CHECK = schema(schema(draw=INT), LOG)
 # One row per attempt and day that it wrote to, and one per row that was rejected.
 _LEDGER = schema(write_id=BIGINT, attempt=INT, log_date=DATE, row_no=INT, reason=STRING)
 
@@ -72,7 +73,7 @@ def log_readings(
 
 def undated_predictions(spark: SparkSession, log_path: str) -> Table:
     """The scored readings that a backfill set aside because they have no time."""
-    return Table(spark, f"{log_path}/_undated", schema(LOG, udi=BIGINT))
+    return Table(spark, f"{log_path}/_set_aside/undated", schema(LOG, udi=BIGINT))
 
 
 def spot_check(
@@ -96,11 +97,13 @@ def spot_check(
         drawn = candidates.withColumn("draw", F.lit(None).cast(INT))
     else:
         drawn = sample_rows(candidates, size, ["request_id", *LINE_KEY])
-    records = to_telemetry(drawn, keep=["draw", "request_id"], round_torque=False)
-    requests = Table(spark, f"{log_path}/_spot_checks", _SPOT_CHECK)
-    requests.append(predict(records, model), request_id)
-    rows = requests.read().where(F.col("request_id") == request_id).drop("request_id")
-    append_log(rows, log_path, f"spot-check-{request_id}")
+    # The draw is stored first, so that a retry finds the same rows with the same times.
+    write_id = f"spot-check-{sha256(request_id.encode()).hexdigest()}"
+    stored_draw = Table(spark, f"{log_path}/_spot_checks/{write_id}", _SPOT_CHECK)
+    records = to_telemetry(drawn, keep=["draw"], round_torque=False)
+    stored_draw.append(predict(records, model), write_id)
+    rows = stored_draw.read()
+    append_log(rows, log_path, write_id)
     return rows
 
 
@@ -113,9 +116,10 @@ def append_requests(spark: SparkSession, requests_path: str, log_path: str) -> D
     """
     Location(spark, requests_path).require("insert requests")
     log = log_table(spark, log_path).recover()
-    ledger = Table(spark, f"{log_path}/_requests", _LEDGER).recover()
+    ledger = Table(spark, f"{log_path}/_requests/ledger", _LEDGER).recover()
     sent = spark.read.schema(LOG_INSERT).parquet(requests_path)
-    rows = materialize(with_log_date(conform_log(sent, ["write_id", "attempt", "row_no"])).distinct())
+    conformed = conform_log(sent, keep=["write_id", "attempt", "row_no"])
+    rows = materialize(with_log_date(conformed).distinct())
     is_rejected = F.isnull("timestamp_utc")
     entries = rows.select(
         "write_id",
@@ -125,7 +129,7 @@ def append_requests(spark: SparkSession, requests_path: str, log_path: str) -> D
         F.when(is_rejected, "invalid_time").alias("reason"),
     ).distinct()
 
-    earlier = ledger.read().join(entries, "write_id", "left_semi")
+    earlier = ledger.read().join(rows.select("write_id").distinct(), "write_id", "left_semi")
     retried_days = log.partitions_of(earlier.where(F.isnotnull("log_date")))
     highest = F.max("attempt").alias("final_attempt")
     final_attempts = materialize(entries.unionByName(earlier).groupBy("write_id").agg(highest))
@@ -147,6 +151,6 @@ def append_requests(spark: SparkSession, requests_path: str, log_path: str) -> D
         log.replace(others.unionByName(without_outdated(requested), True), retried_days)
     log.append(without_outdated(rows.where(~is_rejected & ~on_retried_day)))
 
-    refused = entries.where(F.isnotnull("reason")).drop("log_date")
-    logger.info("Rewrote %d days for retried requests", len(retried_days))
-    return refused
+    rejected = entries.where(F.isnotnull("reason")).drop("log_date")
+    logger.info("Rejected %d rows; retries rewrote %d days", rejected.count(), len(retried_days))
+    return rejected

@@ -63,7 +63,8 @@ def tune(
     best.save(spark, model_path, TUNED)
 
     rows = [{**vars(fit.settings), **fit.summary(), "is_best": fit is best} for fit in fits]
-    columns = schema(schema(max_depth=INT, failure_weight=INT), FIT_SUMMARY, f1=DOUBLE, is_best=BOOLEAN)
+    tried = schema(max_depth=INT, failure_weight=INT)
+    columns = schema(tried, FIT_SUMMARY, f1=DOUBLE, is_best=BOOLEAN)
     return small_table(spark, rows, columns).withColumnsRenamed(
         {"test_records": "validation_records", "test_failures": "validation_failures"}
     )

@@ -4,12 +4,13 @@ from collections.abc import Mapping
 from dataclasses import asdict
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewatch.functions.numbers import sigmoid, softplus
 from spindlewatch.functions.times import utc_day
 from spindlewatch.model.boosting import BoostingSettings, refit_leaves
+from spindlewatch.model.xgboost_json import from_xgboost_json
 from spindlewatch.operators.features import labelled_readings, labelled_rows, to_examples
 from spindlewatch.operators.sampling import TEST, TRAIN
 from spindlewatch.operators.scoring import leaf_counts, score, score_each
@@ -17,6 +18,7 @@ from spindlewatch.plans.evaluation import scored_metrics
 from spindlewatch.plans.training import TEST_DAYS, fit_and_test
 from spindlewatch.schemas import BIGINT, BOOLEAN, DOUBLE, LABEL, STRING, schema
 from spindlewatch.session import materialize, small_table
+from spindlewatch.sources.locations import Location
 from spindlewatch.sources.log import read_log
 from spindlewatch.sources.models import (
     CURRENT,
@@ -60,6 +62,14 @@ def import_models(spark: SparkSession, nodes_path: str, model_path: str) -> None
         save_model(spark, model, model_path, name)
 
 
+def import_xgboost_model(
+    spark: SparkSession, json_path: str, model_path: str, model_name: str = CURRENT
+) -> None:
+    """Save a classifier that XGBoost wrote as JSON to a model store."""
+    text = Location(spark, json_path).require("XGBoost model").read_text()
+    save_model(spark, from_xgboost_json(text), model_path, model_name, {"imported_from": json_path})
+
+
 def retrain_and_promote(
     spark: SparkSession,
     log_path: str,
@@ -76,10 +86,8 @@ def retrain_and_promote(
     day = utc_day(F.col("timestamp_utc"))
     last_day = F.lit(labelled.agg(F.max(day)).first()[0]).cast("date")
     split = F.when(F.date_diff(last_day, day) < TEST_DAYS, TEST).otherwise(TRAIN)
-    examples = to_examples(
-        labelled.distinct(), "timestamp_utc", "machine_id", F.lit(0).alias("fit"), split.alias("split")
-    )
-    fit = fit_and_test(examples, {0: settings})[0]
+    examples = to_examples(labelled.distinct(), "timestamp_utc", "machine_id", split.alias("split"))
+    fit = fit_and_test(examples.withColumn("fit", F.lit(0)), {0: settings})[0]
     test_set = examples.where(F.col("split") == TEST)
     current_auc = scored_metrics(score(test_set, current)).first().roc_auc
     retrained_auc = fit.meaningful_summary()["roc_auc"]
@@ -112,7 +120,8 @@ def refresh_leaves(
     if new_name == model_name:
         raise ValueError("The refreshed model needs a name of its own")
     model = load_model(spark, model_path, model_name)
-    examples = materialize(to_examples(labelled_readings(read_history(spark, readings_path)), "udi"))
+    labelled = labelled_readings(read_history(spark, readings_path))
+    examples = materialize(to_examples(labelled, "udi"))
     refreshed = refit_leaves(examples, model, settings)
     details = {"refreshed_from": model_name, "settings": asdict(settings)}
     save_model(spark, refreshed, output_path, new_name, details)
@@ -173,7 +182,7 @@ def recalibrate(
     return small_table(spark, rows.values(), _CALIBRATION)
 
 
-def _mean_loss(log_odds):
+def _mean_loss(log_odds: Column) -> Column:
     failures, normals = F.col("failures"), F.col("normals")
     losses = failures * softplus(-log_odds) + normals * softplus(log_odds)
     return F.sum(losses) / F.sum(failures + normals)

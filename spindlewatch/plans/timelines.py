@@ -1,6 +1,6 @@
 """What happened on each machine over time. None of these puts a whole machine into one task."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindlewatch.functions.features import CRITICAL_WEAR_MIN
@@ -68,7 +68,7 @@ def alert_episodes(log: DataFrame) -> DataFrame:
         before={"calm_rows": total((~is_alert).cast("int"))},
     )
 
-    def alerts_where(condition):
+    def alerts_where(condition: Column) -> Column:
         return F.sum(F.when(is_alert & condition, copies).otherwise(0))
 
     episodes = marked.groupBy("machine_id", "calm_rows").agg(
@@ -105,9 +105,7 @@ def warning_lead(log: DataFrame, seconds: int = HOUR) -> DataFrame:
     time = F.col("timestamp_utc")
     failed, warned = F.col("failure_target") == 1, F.col("ml_prediction_lead") == 1
     # A warning counts from one microsecond after it was given, so never for its own instant.
-    events = F.array_compact(
-        F.array(F.when(failed, F.lit(False)), F.when(warned, F.lit(True)))
-    )
+    events = F.array_compact(F.array(F.when(failed, False), F.when(warned, True)))
     moment = F.timestamp_micros(F.unix_micros(time) + F.col("is_warning").cast("int"))
     moments = (
         log.where(F.isnotnull("machine_id") & (failed | warned))

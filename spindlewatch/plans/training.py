@@ -222,7 +222,7 @@ def train_per_grade(
 
 
 def early_warning_examples(readings: DataFrame, horizon_seconds: int) -> DataFrame:
-    """The complete readings without a failure, labelled by whether one follows within the horizon."""
+    """The complete, healthy readings, labelled by whether a failure follows within the horizon."""
     healthy = (F.col("machine_failure") == 0) & all_present(RAW_SENSORS)
     relevant = on_timeline(readings).where(healthy | (F.col("machine_failure") == 1))
     # At equal times failures come first, so that only strictly later ones follow an example.
@@ -235,7 +235,8 @@ def early_warning_examples(readings: DataFrame, horizon_seconds: int) -> DataFra
         after={"next_failure": lowest(F.when(~F.col("healthy"), F.col("event_ts")))},
     )
     wait = seconds_between(F.col("event_ts"), F.col("next_failure"))
-    labelled = followed.where("healthy").withColumn(LABEL, F.when(wait <= horizon_seconds, 1).otherwise(0))
+    fails_soon = F.when(wait <= horizon_seconds, 1).otherwise(0)
+    labelled = followed.where("healthy").withColumn(LABEL, fails_soon)
     return to_examples(labelled, "udi", *MACHINE, "event_ts")
 
 

@@ -63,7 +63,7 @@ def degraded_statuses(readings: DataFrame, model: TreeEnsemble, seed: int = SEED
         F.count("*").alias("readings"),
         F.count_if(F.col(LABEL) == 1).alias("failures"),
         F.count_if("masked").alias("unscored"),
-        *[F.count_if(status == to).alias(f"to_{to.lower()}") for to in (HEALTHY, WARNING, CRITICAL)],
+        *[F.count_if(status == s).alias(f"to_{s.lower()}") for s in (HEALTHY, WARNING, CRITICAL)],
     )
 
 

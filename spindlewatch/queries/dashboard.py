@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spindlewatch.operators import recent
 from spindlewatch.plans import health, summaries, timelines, what_if
 from spindlewatch.queries.fleet import Fleet
+from spindlewatch.schemas import SENSORS
 
 
 def recent_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +39,18 @@ def health_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.refresh_dashboard(spark, fleet.log_path, fleet.nodes_path)
 
 
+def machine_health_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `health_snapshot` of every machine."""
+    fleet = Fleet(spark, data_dir)
+    return health.health_snapshot(fleet.log(), fleet.model(), by="machine_id")
+
+
+def health_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every log row as a dashboard shows it: zero-filled, with its status, alert and reason."""
+    shown = recent.with_health(Fleet(spark, data_dir).log())
+    return shown.select("machine_id", *SENSORS, *health.HEALTH_COLUMNS, "alert_reason")
+
+
 def machine_health_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every machine's recent risk, latest status, alert reason, main cause of risk and silence."""
     fleet = Fleet(spark, data_dir)

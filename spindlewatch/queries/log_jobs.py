@@ -44,7 +44,9 @@ def append_log_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_table(spark, log).read().select("write_id", "row_no", "log_date", *LOG.names)
 
 
-def replay_log_since(spark: SparkSession, data_dir: str, since: datetime = REPLAY_FROM) -> DataFrame:
+def replay_log_since(
+    spark: SparkSession, data_dir: str, since: datetime = REPLAY_FROM
+) -> DataFrame:
     """Publish the log again from a given time on, for a consumer that fell behind."""
     fleet = Fleet(spark, data_dir)
     sink = fleet.output("messages")

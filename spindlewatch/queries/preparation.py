@@ -65,7 +65,9 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten readings drawn at random, the same ones on every run."""
-    return sampling.sample_rows(Fleet(spark, data_dir).readings().distinct(), 10, ["udi"])
+    readings = Fleet(spark, data_dir).readings()
+    drawn = sampling.sample_rows(cleaning.once_per_udi(readings), 10, ["udi"])
+    return drawn.join(readings, "udi").select("draw", *readings.columns).distinct()
 
 
 def jitter_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ reading_counts AS (
 SELECT file_id,
     CASE WHEN content IN ('', chr(65279)) THEN 'empty'
         WHEN usable THEN 'usable' ELSE 'bad_header' END AS verdict,
-    missing_headers::INT AS missing_headers, data_lines, readings, data_lines - readings AS rejected,
+    missing_headers::INT AS missing_headers, data_lines, readings,
+    data_lines - readings AS rejected,
     incomplete, failures, distinct_udis,
     nullif(min(file_id) OVER (PARTITION BY content), file_id) AS copy_of
 FROM reading_files JOIN csv_headers USING (file_id) JOIN line_counts USING (file_id)

@@ -5,7 +5,8 @@ SELECT log_date, count(*) AS predictions, count(*) - count(DISTINCT ($log_column
     count(*) FILTER (NOT complete) AS incomplete,
     count(*) FILTER (failure_target IS NULL OR failure_target NOT IN (0, 1)) AS unlabelled,
     count(*) FILTER (ml_failure_probability IS NULL) AS no_probability,
-    count(*) FILTER (ml_prediction_lead = 1 AND ml_failure_probability = 0.5) AS flagged_but_healthy,
+    count(*) FILTER (ml_prediction_lead = 1 AND ml_failure_probability = 0.5)
+        AS flagged_but_healthy,
     count(*) FILTER (ml_prediction_lead = 1 AND ml_failure_probability < 0.5
         OR ml_prediction_lead = 0 AND ml_failure_probability > 0.5) AS contradictions
 FROM log GROUP BY log_date

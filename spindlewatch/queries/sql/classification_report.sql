@@ -13,14 +13,16 @@ counts AS (
     FROM range(2) AS classes(class)
 ),
 classes AS (
-    SELECT *, coalesce(hits / nullif(claims, 0), 0) AS p, coalesce(hits / nullif(support, 0), 0) AS r,
+    SELECT *, coalesce(hits / nullif(claims, 0), 0) AS p,
+        coalesce(hits / nullif(support, 0), 0) AS r,
         coalesce(2 * p * r / nullif(p + r, 0), 0) AS f,
         coalesce(support / nullif(sum(support) OVER (), 0), 0) AS weight
     FROM counts
 )
 SELECT class::VARCHAR AS line, p AS "precision", r AS recall, f AS f1, support FROM classes
 UNION ALL
-SELECT 'accuracy', NULL, NULL, coalesce(sum(hits) / nullif(sum(support), 0), 0), sum(support)::BIGINT
+SELECT 'accuracy', NULL, NULL, coalesce(sum(hits) / nullif(sum(support), 0), 0),
+    sum(support)::BIGINT
 FROM classes
 UNION ALL
 SELECT 'macro avg', avg(p), avg(r), avg(f), sum(support)::BIGINT FROM classes

@@ -6,7 +6,8 @@ inputs AS (
 $explained,
 paired AS (
     SELECT *, lag(udi) OVER timeline AS previous_udi,
-        lag(probability) OVER timeline AS previous_probability, lag(phi) OVER timeline AS previous_phi
+        lag(probability) OVER timeline AS previous_probability,
+        lag(phi) OVER timeline AS previous_phi
     FROM explained WINDOW timeline AS (PARTITION BY fleet_machine_id ORDER BY event_ts, udi)
 )
 SELECT udi, fleet_machine_id, event_ts, probability, previous_udi, previous_probability,

@@ -21,6 +21,7 @@ profiles AS (
         GROUP BY log_date, feature)
 )
 SELECT d.log_date, feature, d.predictions, d.mean AS day_mean, b.mean AS baseline_mean,
-    list_sum([(d.shares[i] - b.shares[i]) * ln(d.shares[i] / b.shares[i]) FOR i IN range(1, 11)]) AS psi
+    list_sum([(d.shares[i] - b.shares[i]) * ln(d.shares[i] / b.shares[i]) FOR i IN range(1, 11)])
+        AS psi
 FROM profiles d JOIN profiles b USING (feature)
 WHERE d.log_date IS NOT NULL AND b.log_date IS NULL

@@ -13,5 +13,6 @@ totals AS (
 SELECT totals.*, timestamp_utc, logged AS probability, imputed, status, alert_reason,
     $feature_names[list_position(phi, list_max(phi))] AS top_driver,
     list_max(phi) AS top_attribution,
-    (epoch_us((SELECT max(timestamp_utc) FROM log)) - epoch_us(timestamp_utc)) / 1e6 AS silent_seconds
+    (epoch_us((SELECT max(timestamp_utc) FROM log)) - epoch_us(timestamp_utc)) / 1e6
+        AS silent_seconds
 FROM totals JOIN explained USING (machine_id)

@@ -9,7 +9,8 @@ visits AS (
     FROM visits JOIN nodes USING (tree_no, node_no) WHERE feature_index >= 0
 ),
 counts AS (
-    SELECT tree_no, node_no, cover, count(label) AS readings, count(*) FILTER (label = 1) AS failures,
+    SELECT tree_no, node_no, cover, count(label) AS readings,
+        count(*) FILTER (label = 1) AS failures,
         readings + 14 * failures AS new_cover
     FROM nodes LEFT JOIN visits USING (tree_no, node_no) GROUP BY 1, 2, 3
 )

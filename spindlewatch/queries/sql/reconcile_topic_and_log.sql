@@ -1,5 +1,6 @@
 WITH $log, $messages,
-published AS (SELECT DISTINCT timestamp_utc, machine_id, product_id FROM messages WHERE kind = 'scored'),
+published AS (SELECT DISTINCT timestamp_utc, machine_id, product_id
+    FROM messages WHERE kind = 'scored'),
 logged AS (
     SELECT DISTINCT timestamp_utc, machine_id, product_id FROM log
     WHERE machine_id IS NOT NULL AND log_date IN (SELECT timestamp_utc::DATE FROM published)

@@ -1,6 +1,7 @@
 WITH RECURSIVE $log,
 inputs AS (
-    SELECT * RENAME (ml_failure_probability AS previous_probability, ml_prediction_lead AS previous_lead),
+    SELECT * RENAME (ml_failure_probability AS previous_probability,
+        ml_prediction_lead AS previous_lead),
         'candidate' AS model_name, $features AS x
     FROM log
 ),

@@ -11,7 +11,8 @@ outages AS (
             'rotational_speed_rpm', 'torque_nm', 'tool_wear_min']) AS sensor
         FROM unique_readings WHERE complete)
 ),
-inputs AS (SELECT udi, machine_failure, sensor, 'current' AS model_name, $features AS x FROM outages),
+inputs AS (SELECT udi, machine_failure, sensor, 'current' AS model_name, $features AS x
+    FROM outages),
 $scored
 SELECT b.sensor, count(*) AS readings,
     count(*) FILTER (a.probability > 0.5 AND b.probability <= 0.5) AS alerts_lost,

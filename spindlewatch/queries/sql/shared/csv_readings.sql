@@ -7,7 +7,8 @@ csv_lines AS (
     FROM (
         SELECT file_id, landed_at, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
         FROM (
-            SELECT *, regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n') AS lines
+            SELECT *, regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n')
+                AS lines
             FROM reading_files))
 ),
 csv_headers AS (

@@ -1,10 +1,12 @@
 message_values AS (
     SELECT message_id, published_at,
-        if(json_type(body, 'timestamp_utc') = 'VARCHAR', body ->> 'timestamp_utc', NULL) AS time_text,
+        if(json_type(body, 'timestamp_utc') = 'VARCHAR', body ->> 'timestamp_utc', NULL)
+            AS time_text,
         [if(json_type(body, key) = 'VARCHAR', body ->> key, NULL)
             FOR key IN ['product_id', 'type']] AS texts,
         [if(json_type(body, key) IN ('UBIGINT', 'BIGINT', 'DOUBLE')
-                AND isfinite(try_cast(body ->> key AS DOUBLE)), try_cast(body ->> key AS DOUBLE), NULL)
+                AND isfinite(try_cast(body ->> key AS DOUBLE)), try_cast(body ->> key AS DOUBLE),
+                NULL)
             FOR key IN [
                 'machine_id', 'air_temperature_c', 'process_temperature_c', 'rotational_speed_rpm',
                 'torque_nm', 'tool_wear_min', 'failure_target', 'ml_failure_probability',

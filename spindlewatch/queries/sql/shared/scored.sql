@@ -2,7 +2,8 @@
 $boxes,
 points AS MATERIALIZED (
     SELECT *, row_number() OVER () AS point,
-        x[1] AS x1, x[2] AS x2, x[3] AS x3, x[4] AS x4, x[5] AS x5, x[6] AS x6, x[7] AS x7, x[8] AS x8
+        x[1] AS x1, x[2] AS x2, x[3] AS x3, x[4] AS x4, x[5] AS x5, x[6] AS x6, x[7] AS x7,
+        x[8] AS x8
     FROM (SELECT DISTINCT model_name, x FROM inputs WHERE list_count(x) = 8)
 ),
 -- Bit f of `failed_tests` is set if a point is outside a leaf's bounds for feature f.

@@ -6,7 +6,8 @@ delays AS (
 )
 SELECT date_trunc('hour', published_at) AS hour_start, sum(times)::BIGINT AS deliveries,
     count(*) AS messages, count(*) FILTER (kind = 'scored') AS scored,
-    count(*) FILTER (kind = 'unscored') AS unscored, count(*) FILTER (kind = 'malformed') AS malformed,
+    count(*) FILTER (kind = 'unscored') AS unscored,
+    count(*) FILTER (kind = 'malformed') AS malformed,
     count(*) FILTER (kind != 'malformed' AND tool_wear_min IS NULL) AS wear_dropped,
     count(*) FILTER (delay > 600) AS late, max(delay) AS max_delay_seconds
 FROM delays GROUP BY 1

@@ -15,7 +15,8 @@ inputs AS (
     FROM prepared
 ),
 $scored
-SELECT b.variant, count(*) AS readings, count(*) FILTER (abs(a.margin - b.margin) > 1e-9) AS changed,
+SELECT b.variant, count(*) AS readings,
+    count(*) FILTER (abs(a.margin - b.margin) > 1e-9) AS changed,
     count(*) FILTER ((a.probability > 0.5) != (b.probability > 0.5)) AS flag_flips,
     avg(abs(a.probability - b.probability)) AS mean_abs_change,
     max(abs(a.probability - b.probability)) AS max_abs_change

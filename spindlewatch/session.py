@@ -1,8 +1,9 @@
 """Spark sessions, and the shared folder in which jobs keep intermediate results."""
 
 import tempfile
-import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,15 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -48,11 +52,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession) -> str:
     """A new folder inside the shared folder. It lasts until the application ends."""
-    folder = Location(spark, shared_folder(spark)) / f"spindlewatch-{uuid.uuid4().hex}"
-    folder.make_temporary()
+    folder, remove = Location(spark, shared_folder(spark)).new_temporary_folder()
+    if cleanup := _cleanup.get():
+        cleanup.callback(remove)
     return str(folder)
 
 
+@contextmanager
+def short_lived_work() -> Iterator[None]:
+    """Remove the work folders made inside this block when it ends, as an endless stream must."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write `df` to the shared folder and read it back.
 

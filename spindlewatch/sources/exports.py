@@ -86,7 +86,7 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 
 def empty_exports(text: DataFrame) -> DataFrame:
-    """Quarantine rows for the files behind `read_export_text` that Spark skipped for being empty."""
+    """Quarantine rows for the empty files behind `read_export_text`, which Spark skips."""
     listed = small_table(text.sparkSession, ({"path": p} for p in text.inputFiles()), "path string")
     # The listing writes an address without a host as file:///a, and the scan as file:/a.
     path = F.regexp_replace("path", r"^(\w+):///", "$1:/").alias("path")
@@ -163,7 +163,10 @@ def _lines_of_whole_files(files: DataFrame) -> DataFrame:
 
 def _lines_of_shared_files(pieces: DataFrame) -> DataFrame:
     lines = pieces.withColumns(
-        {"line": _without_carriage_return(F.col("content")), "serial": F.monotonically_increasing_id()}
+        {
+            "line": _without_carriage_return(F.col("content")),
+            "serial": F.monotonically_increasing_id(),
+        }
     )
     headers = (
         lines.where(F.col("block_start") == 0)

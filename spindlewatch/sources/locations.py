@@ -1,7 +1,10 @@
 """Paths on any file system that the Spark session can reach."""
 
 import copy
+import uuid
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +24,10 @@ class Location:
     def __str__(self) -> str:
         return self._text
 
+    @property
+    def name(self) -> str:
+        return self._text.rpartition("/")[2]
+
     @property
     def _path(self):
         return self._path_class(self._text)
@@ -43,24 +50,41 @@ class Location:
 
     def names(self) -> list[str]:
         """The folder's entries in order, without those that Spark treats as hidden."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._path))
+        try:
+            entries = self._system.listStatus(self._path) if self.exists() else []
+        except Py4JJavaError:
+            if self.exists():
+                raise
+            entries = []
+        names = (status.getPath().getName() for status in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def make(self) -> "Location":
         self._system.mkdirs(self._path)
         return self
 
-    def make_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(str(self))
-        self._system.deleteOnExit(self.make()._path)
+    def new_temporary_folder(self) -> tuple["Location", Callable[[], None]]:
+        """Make a folder in this one for as long as the application runs.
+
+        Returns it, and a function that removes it earlier.
+        """
+        folder = (self / f"spindlewatch-{uuid.uuid4().hex}").make()
+        self._system.deleteOnExit(folder._path)
+
+        def remove() -> None:
+            self._system.delete(folder._path, True)
+            self._system.cancelDeleteOnExit(folder._path)
+
+        return folder, remove
 
     def move_to(self, target: "Location") -> None:
-        if not self._system.rename(self._path, target._path):
-            raise OSError(f"Could not move {self} to {target}")
+        """Rename this entry. It is no error if another job has just made the same move."""
+        try:
+            if not self._system.rename(self._path, target._path):
+                raise OSError(f"Could not move {self} to {target}")
+        except (OSError, Py4JJavaError):
+            if self.exists() or not target.exists():
+                raise
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

@@ -53,7 +53,7 @@ def read_log(spark: SparkSession, path: str, since: datetime | None = None) -> D
         since = since.astimezone(UTC) if since.tzinfo else since.replace(tzinfo=UTC)
     table = log_table(spark, path)
     days = table.partitions()
-    if all(days):
+    if days or table.is_empty():
         rows = table.read([day for day in days if since is None or day >= str(since.date())])
     else:
         rows = spark.read.schema(LOG).parquet(path)

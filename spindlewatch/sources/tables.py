@@ -1,15 +1,16 @@
 """Ordinary Parquet folders, written so that a job can be stopped and run again.
 
 Spark's append doubles rows when it is repeated, and its overwrite can lose a partition when it
-is interrupted. So Spark writes to `_pending/` inside the table, the write is sealed, and only
-then do its files move into place. The next writer completes a sealed write that was interrupted.
-A completed write leaves a folder in `_history/`, which is its receipt and keeps whatever it
-replaced. Spark and other readers skip both folders.
+is interrupted. So Spark writes to a hidden folder inside the table, the write is sealed, and
+only then do its files move into place. The next writer completes a sealed write that was
+interrupted. A completed write leaves a folder in `_history/`, which is its receipt and keeps
+whatever it replaced. Nothing is ever deleted.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import quote
 
@@ -17,17 +18,21 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spindlewatch.schemas import BIGINT, BOOLEAN, schema
 from spindlewatch.session import small_table
 from spindlewatch.sources.locations import Location
 
 MAX_ROWS_PER_FILE = 5_000_000
+
+_APPENDING, _REPLACING, _HISTORY = "_appending", "_replacing", "_history"
+_SEAL = "replaces.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PARALLEL_MOVES = 32
 
 
 class Table:
-    """A folder of rows, optionally partitioned by one column, with one writer at a time.
+    """A folder of rows, optionally partitioned by one column.
 
+    Several jobs may append at once, but a job that replaces rows needs the table to itself.
     Partitions are named by their value as text, such as "2025-03-03".
     """
 
@@ -50,7 +55,8 @@ class Table:
 
     def partitions(self) -> list[str]:
         """The stored partitions, in text order."""
-        return sorted({_value(name) for _, names in self._contents() for name in names})
+        entries = (name for _, names in self._contents() for name in names)
+        return sorted({_value(name) for name in entries if name.startswith(f"{self.partition}=")})
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions to which `rows` belong."""
@@ -62,25 +68,23 @@ class Table:
         first = stored and rows.agg(F.min(day).cast("string")).first()[0]
         return [name for name in stored if first and name >= first]
 
+    def file_count(self, partition: str) -> int:
+        return len((self.root / f"{self.partition}={partition}").names())
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions. The files of the others are not even listed."""
         scans = []
         for folder, names in self._contents():
-            if wanted := _among(names, partitions):
-                reader = self._reader()
-                if self.partition:
-                    reader = reader.option("basePath", str(folder))
+            wanted = _among(names, partitions)
+            if wanted and wanted == folder.names():
+                scans.append(self._reader().load(str(folder)))
+            elif wanted:
+                reader = self._reader().option("basePath", str(folder))
                 scans.append(reader.load([str(folder / name) for name in wanted]))
         if not scans:
             return small_table(self.spark, [], self.columns)
         return reduce(DataFrame.unionByName, scans).select(*self.columns.names)
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a partition with any of `rows`."""
-        if self.partition is None or self.is_empty():
-            return self.read()
-        return self.read(self.partitions_of(rows))
-
     def unseen(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose key is not stored yet, once each. Rows that share a key must be copies.
 
@@ -97,7 +101,8 @@ class Table:
 
     def append(self, rows: DataFrame, write_id: str | None = None) -> None:
         """Add rows. A `write_id` that was used before adds nothing."""
-        self._write(rows, write_id, partitions=(), check=None)
+        if work := self._stage(rows, _APPENDING, write_id):
+            self._commit(work, replaces=[])
 
     def replace(
         self,
@@ -109,14 +114,19 @@ class Table:
         """Put `rows` in place of some partitions, or of everything.
 
         `rows` may be derived from this table. `check` sees the rows as written, and can raise
-        to leave the table as it was.
+        to leave the table as it was. After a stop, `read` gives all old rows or all new ones.
         """
-        self._write(rows, write_id, partitions, check)
+        if work := self._stage(rows, _REPLACING, write_id):
+            if check:
+                check(self._reader().load(str(work / "new")))
+            self._commit(work, replaces=_among(self.root.names(), partitions))
 
     def recover(self) -> "Table":
-        """Complete interrupted writes. A job calls this before it reads what it will rewrite."""
-        for work, seal in self._sealed():
-            self._complete(work, seal)
+        """Complete interrupted writes. A job calls this before it reads what it will build on."""
+        for work in self._sealed(_REPLACING):
+            self._complete(work, _still_to_replace(work))
+        for work in self._sealed(_APPENDING):
+            self._complete(work, [])
         return self
 
     def _partition_name(self) -> Column:
@@ -125,12 +135,12 @@ class Table:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format(self.file_format).schema(self.columns)
 
-    def _write(self, rows, write_id, partitions, check) -> None:
-        self.recover()
+    def _stage(self, rows: DataFrame, kind: str, write_id: str | None) -> Location | None:
+        """Write the rows to a new hidden folder, unless this write has a receipt already."""
         receipt = f"write-{quote(write_id or uuid.uuid4().hex, safe='')}"
-        if (self.root / "_history" / receipt).exists():
-            return
-        work = self.root / "_pending" / uuid.uuid4().hex
+        if (self.recover().root / _HISTORY / receipt).exists():
+            return None
+        work = self.root / kind / f"{receipt}.{uuid.uuid4().hex}"
         layout = [self.partition] if self.partition else []
         rows = rows.to(StructType([field for field in self.columns if field.name in rows.columns]))
         if layout:
@@ -138,118 +148,29 @@ class Table:
             rows = rows.hint("rebalance", *layout)
         writer = rows.write.format(self.file_format).option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         writer.partitionBy(*layout).save(str(work / "new"))
-        if check:
-            check(self._reader().load(str(work / "new")))
-        seal = {"receipt": receipt, "replaces": _among(self.root.names(), partitions)}
-        (work / "seal.json").write_text(json.dumps(seal))
-        self._complete(work, seal)
-
-    def _complete(self, work: Location, seal: dict) -> None:
-        for name in _still_to_replace(work, seal):
-            (self.root / name).move_to((work / "old").make() / name)
-        _move_contents(work / "new", self.root)
-        work.move_to((self.root / "_history").make() / seal["receipt"])
-
-    def _sealed(self) -> list[tuple[Location, dict]]:
-        pending = self.root / "_pending"
-        return [
-            (pending / name, json.loads((pending / name / "seal.json").read_text()))
-            for name in pending.names()
-            if (pending / name / "seal.json").exists()
-        ]
+        return work
 
-    def _contents(self) -> list[tuple[Location, list[str]]]:
-        """The folders and entries that hold the rows, as if sealed writes were complete."""
-        sealed = self._sealed()
-        replaced = {name for work, seal in sealed for name in _still_to_replace(work, seal)}
-        contents = [(self.root, [name for name in self.root.names() if name not in replaced])]
-        contents += [(work / "new", (work / "new").names()) for work, _ in sealed]
-        return [(folder, names) for folder, names in contents if names]
+    def _commit(self, work: Location, replaces: list[str]) -> None:
+        (work / _SEAL).write_text(json.dumps(replaces))
+        self._complete(work, replaces)
 
+    def _complete(self, work: Location, replaces: list[str]) -> None:
+        if replaces:
+            _move(replaces, self.root, (work / "old").make())
+        _move((work / "new").names(), work / "new", self.root)
+        work.move_to((self.root / _HISTORY).make() / work.name.rpartition(".")[0])
 
-class KeyedTable:
-    """A table with one current row per key, which a stream updates.
+    def _sealed(self, kind: str) -> list[Location]:
+        folders = (self.root / kind / name for name in (self.root / kind).names())
+        return [work for work in folders if (work / _SEAL).exists()]
 
-    An update appends the changed rows under a rising version, so its cost does not depend on
-    the size of the table, and readers take each key's highest version. Now and then, partitions
-    that have gathered many files are rewritten without their outdated rows. The key must
-    determine the partition.
-    """
-
-    FILES_BEFORE_COMPACTION = 50
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        columns: StructType,
-        key: Sequence[str],
-        partition: str | None = None,
-    ):
-        self.columns = columns
-        self.key = list(key)
-        self.versions = Table(
-            spark, path, schema(columns, version=BIGINT, withdrawn=BOOLEAN), partition
-        )
-
-    def read(
-        self, partitions: Collection[str] | None = None, matching: DataFrame | None = None
-    ) -> DataFrame:
-        """The current rows, optionally only those that agree with a row of key columns."""
-        versions = self.versions.read(partitions)
-        if matching is not None:
-            versions = versions.join(matching, matching.columns, "left_semi")
-        values = [name for name in self.columns.names if name not in self.key]
-        latest = F.max_by(F.struct(*values, "withdrawn"), "version").alias("latest")
-        rows = versions.groupBy(*self.key).agg(latest).select(*self.key, "latest.*")
-        return rows.where(~F.col("withdrawn")).select(*self.columns.names)
-
-    def accumulate(self, partial: DataFrame, summed: Collection[str], version: int) -> None:
-        """Merge partial aggregates into the stored ones: `summed` by sum, the others by maximum."""
-        table, rows = self.versions.recover(), partial.select(*self.columns.names)
-        if not table.is_empty():
-            partitions = table.partitions_of(rows) if table.partition else None
-            rows = rows.unionByName(self.read(partitions, matching=rows.select(*self.key)))
-        values = [name for name in self.columns.names if name not in self.key]
-        merged = [(F.sum if name in summed else F.max)(name).alias(name) for name in values]
-        self.upsert(rows.groupBy(*self.key).agg(*merged), version)
-
-    def upsert(self, rows: DataFrame, version: int, replacing: DataFrame | None = None) -> None:
-        """Store `rows` under their keys. Repeating a version changes nothing.
-
-        `replacing` holds the stored rows that `rows` were recomputed for: those that are equal
-        are not written again, and those whose key is gone are withdrawn.
-        """
-        rows = rows.select(*self.columns.names)
-        if replacing is None or self.versions.is_empty():
-            changes = rows.withColumn("withdrawn", F.lit(False))
-        else:
-            whole = F.struct(*self.columns.names)
-            new = rows.select(*self.key, whole.alias("new"))
-            old = replacing.select(*self.key, whole.alias("old"))
-            changes = (
-                new.join(old, self.key, "full")
-                .where(~F.col("new").eqNullSafe(F.col("old")))
-                .select(F.coalesce("new", "old").alias("row"), F.isnull("new").alias("withdrawn"))
-                .select("row.*", "withdrawn")
-            )
-        stamped = changes.withColumn("version", F.lit(version).cast(BIGINT))
-        self.versions.append(stamped, f"version-{version}")
-        if (version + 1) % self.FILES_BEFORE_COMPACTION == 0:
-            self._compact(version)
-
-    def _compact(self, version: int) -> None:
-        table, crowded = self.versions, None
-        if table.partition:
-            crowded = [
-                _value(name)
-                for name in table.root.names()
-                if len((table.root / name).names()) >= self.FILES_BEFORE_COMPACTION
-            ]
-        rows = self.read(crowded).withColumns(
-            {"version": F.lit(version).cast(BIGINT), "withdrawn": F.lit(False)}
-        )
-        table.replace(rows, crowded, f"compaction-{version}")
+    def _contents(self) -> list[tuple[Location, list[str]]]:
+        """The folders and entries that hold the rows, as if a sealed replacement were complete."""
+        sealed = self._sealed(_REPLACING)
+        replaced = {name for work in sealed for name in _still_to_replace(work)}
+        contents = [(self.root, [name for name in self.root.names() if name not in replaced])]
+        contents += [(work / "new", (work / "new").names()) for work in sealed]
+        return [(folder, names) for folder, names in contents if names]
 
 
 def _value(entry: str) -> str:
@@ -260,13 +181,25 @@ def _among(entries: list[str], partitions: Collection[str] | None) -> list[str]:
     return [entry for entry in entries if partitions is None or _value(entry) in partitions]
 
 
-def _still_to_replace(work: Location, seal: dict) -> list[str]:
-    return sorted(set(seal["replaces"]) - set((work / "old").names()))
+def _still_to_replace(work: Location) -> list[str]:
+    return sorted(set(json.loads((work / _SEAL).read_text())) - set((work / "old").names()))
+
+
+def _move(names: Sequence[str], source: Location, target: Location) -> None:
+    """Move files, and move or merge partition folders."""
 
+    def move(name: str) -> None:
+        entry, place = source / name, target / name
+        if not place.exists():
+            entry.move_to(place)
+            # If another writer has just made the same partition, ours has landed inside it.
+            entry = place / name
+        if _value(name):
+            _move(entry.names(), entry, place)
 
-def _move_contents(source: Location, target: Location) -> None:
-    for name in source.names():
-        if (target / name).exists():
-            _move_contents(source / name, target / name)
-        else:
-            (source / name).move_to(target / name)
+    if len(names) <= _PARALLEL_MOVES:
+        for name in names:
+            move(name)
+    else:
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(move, names))

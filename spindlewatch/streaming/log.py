@@ -10,8 +10,9 @@ from spindlewatch.operators.recent import RECENT_ROWS, newest_rows, risk_series,
 from spindlewatch.plans.timelines import machine_predictions, status_changes
 from spindlewatch.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, LOG, STRING, TIMESTAMP, schema
 from spindlewatch.session import materialize
+from spindlewatch.sources.keyed_tables import KeyedTable
 from spindlewatch.sources.log import with_log_date
-from spindlewatch.sources.tables import KeyedTable, Table
+from spindlewatch.sources.tables import Table
 from spindlewatch.streaming.runner import Batch, Pace, follow_table, start
 
 REFRESH_SECONDS = 5
@@ -107,33 +108,21 @@ def track_status_changes(
     A micro-batch recomputes each of its machines from that machine's earliest new time on.
     """
     changes = _change_table(spark, changes_path)
-    points = Table(spark, f"{changes_path}/_points", schema(_POINT, log_date=DATE), "log_date")
-    is_affected = F.col("timestamp_utc") >= F.col("since")
+    dated_point = schema(_POINT, log_date=DATE)
+    points = Table(spark, f"{changes_path}/_state/points", dated_point, "log_date")
 
     def handle(batch: Batch) -> None:
         changes.versions.recover()
         points.append(with_log_date(batch.rows), batch.write_id)
-        since = batch.rows.groupBy("machine_id").agg(F.min("timestamp_utc").alias("since"))
-        since = materialize(since)
-        days = points.partitions_from(since, F.date_sub(utc_day(F.col("since")), 1))
-        recent = points.read(days).join(since, "machine_id")
-        earlier = recent.where(~is_affected)
-        if older_days := set(points.partitions()) - set(days):
-            # Only a machine that was silent for a day needs the older days searched.
-            silent = materialize(since.join(earlier.select("machine_id").distinct(), "machine_id", "left_anti"))
-            if not silent.isEmpty():
-                earlier = earlier.unionByName(points.read(older_days).join(silent, "machine_id"))
-        last_earlier = F.max(F.struct("timestamp_utc", "probability")).alias("point")
-        entries = earlier.groupBy("machine_id", "since").agg(last_earlier)
-        timeline = (
-            recent.where(is_affected)
-            .groupBy("machine_id", "since", "timestamp_utc")
-            .agg(F.max("probability").alias("probability"))
-            .unionByName(entries.select("machine_id", "since", "point.*"))
+        earliest = F.min("timestamp_utc").alias("since")
+        machines = materialize(batch.rows.groupBy("machine_id").agg(earliest))
+        days = points.partitions_from(machines, F.date_sub(utc_day(F.col("since")), 1))
+        found = status_changes(_timelines(points, days, machines))
+        stored = changes.read(days, machines.select("machine_id")).join(machines, "machine_id")
+        is_affected = F.col("timestamp_utc") >= F.col("since")
+        changes.upsert(
+            with_log_date(found.where(is_affected)), batch.number, stored.where(is_affected)
         )
-        stored = changes.read(days, matching=since.select("machine_id")).join(since, "machine_id")
-        found = with_log_date(status_changes(timeline).where(is_affected))
-        changes.upsert(found, batch.number, replacing=stored.where(is_affected))
 
     predictions = machine_predictions(follow_table(spark, log_path, LOG, pace))
     stream = predictions.withColumnRenamed("ml_failure_probability", "probability")
@@ -191,7 +180,38 @@ def track_sliding_risk(
 def read_sliding_risk(spark: SparkSession, windows_path: str) -> DataFrame:
     """The current state of the table that `track_sliding_risk` maintains."""
     mean = F.try_divide("probability_sum", "scored").alias("mean_probability")
-    return _window_table(spark, windows_path).read().select(*_WINDOW.names[:6], mean, *_WINDOW.names[8:11])
+    windows = _window_table(spark, windows_path).read()
+    return windows.select(
+        "machine_id",
+        "window_start",
+        "window_end",
+        "predictions",
+        "alerts",
+        "criticals",
+        mean,
+        "max_probability",
+        "max_torque_nm",
+        "max_tool_wear_min",
+    )
+
+
+def _timelines(points: Table, recent_days: list[str], machines: DataFrame) -> DataFrame:
+    """Each machine's highest probability per time, from the last time before its `since` on."""
+    is_earlier = F.col("timestamp_utc") < F.col("since")
+    recent = points.read(recent_days).join(machines, "machine_id")
+    if older_days := set(points.partitions()) - set(recent_days):
+        # Only a machine that was silent for a day needs the older days searched.
+        heard = recent.where(is_earlier).select(F.struct("machine_id").alias("key")).distinct()
+        silent = materialize(machines.join(heard.select("key.*"), "machine_id", "left_anti"))
+        if not silent.isEmpty():
+            recent = recent.unionByName(points.read(older_days).join(silent, "machine_id"))
+    # All of a machine's earlier points form one group, of which only the last point remains.
+    own_time = F.when(~is_earlier, F.col("timestamp_utc"))
+    return (
+        recent.groupBy(F.struct("machine_id", "since", own_time).alias("key"))
+        .agg(F.max(F.struct("timestamp_utc", "probability")).alias("point"))
+        .select("key.machine_id", "key.since", "point.*")
+    )
 
 
 def _status_table(spark: SparkSession, path: str) -> KeyedTable:

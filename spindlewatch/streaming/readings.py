@@ -21,11 +21,18 @@ from spindlewatch.schemas import (
     schema,
 )
 from spindlewatch.session import materialize
-from spindlewatch.sources.exports import accepted, parse_export_text, read_export_text
+from spindlewatch.sources.exports import (
+    QUARANTINE,
+    accepted,
+    parse_export_text,
+    read_export_text,
+    rejected,
+)
+from spindlewatch.sources.keyed_tables import KeyedTable
 from spindlewatch.sources.log import append_log
 from spindlewatch.sources.messages import publish_messages
 from spindlewatch.sources.models import CURRENT, load_model
-from spindlewatch.sources.tables import KeyedTable, Table
+from spindlewatch.sources.tables import Table
 from spindlewatch.streaming.runner import Batch, Pace, file_reader, follow_table, start
 
 IDLE_SECONDS = 30 * MINUTE
@@ -61,18 +68,25 @@ def score_exports(
     sink_path: str,
     log_path: str,
     checkpoint_path: str,
+    quarantine_path: str | None = None,
     model_name: str = CURRENT,
     pace: Pace = Pace(),
 ) -> StreamingQuery:
-    """Score CSV exports as they land, and send each reading to the message sink and the log."""
+    """Score CSV exports as they land, and send each reading to the message sink and the log.
+
+    Lines that are no readings are kept in a quarantine if one is named.
+    """
     model = load_model(spark, model_path, model_name)
     text = read_export_text(spark, exports_path, file_reader(spark, pace))
 
     def handle(batch: Batch) -> None:
-        readings = accepted(parse_export_text(batch.rows, keep=["processed_at"]))
-        scored = materialize(predict(to_telemetry(readings, time_column="processed_at"), model))
+        parsed = parse_export_text(batch.rows, keep=["processed_at"])
+        records = to_telemetry(accepted(parsed), time_column="processed_at")
+        scored = materialize(predict(records, model))
         publish_messages(scored, sink_path, batch.write_id)
         append_log(scored, log_path, batch.write_id)
+        if quarantine_path:
+            Table(spark, quarantine_path, QUARANTINE).append(rejected(parsed), batch.write_id)
 
     # Spark keeps a micro-batch's time in the checkpoint, so a replay stamps both outputs alike.
     stamped = text.withColumn("processed_at", F.current_timestamp())
@@ -137,7 +151,8 @@ def track_runs(
     on which they end, so a micro-batch reads only the days that its readings can reach.
     """
     runs = _run_table(spark, runs_path)
-    counted = Table(spark, f"{runs_path}/_counted", schema(udi=BIGINT, reading_date=DATE), "reading_date")
+    serial_numbers = schema(udi=BIGINT, reading_date=DATE)
+    counted = Table(spark, f"{runs_path}/_state/counted", serial_numbers, "reading_date")
 
     def handle(batch: Batch) -> None:
         unique = once_per_udi(batch.rows, *MACHINE, "event_ts", "machine_failure", *RAW_SENSORS)
@@ -162,7 +177,12 @@ def read_runs(spark: SparkSession, runs_path: str) -> DataFrame:
         _run_table(spark, runs_path)
         .read()
         .select(
-            *_RUN.names[:6],
+            *MACHINE,
+            "started_at",
+            "ended_at",
+            "readings",
+            "incomplete",
+            "failures",
             F.try_divide("torque_sum", "torque_count").alias("mean_torque_nm"),
             "max_tool_wear_min",
         )

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from spindlewatch.operators.cleaning import null_missing
+from spindlewatch.session import short_lived_work
 from spindlewatch.sources.locations import Location
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -68,7 +69,8 @@ def start(
         if prepare:
             rows = prepare(rows).persist()
         try:
-            handle(Batch(rows, number, f"{stream_id}-{number}"))
+            with short_lived_work():
+                handle(Batch(rows, number, f"{stream_id}-{number}"))
         finally:
             rows.unpersist()
 

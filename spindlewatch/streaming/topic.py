@@ -12,8 +12,19 @@ from pyspark.sql.streaming import StreamingQuery
 from spindlewatch.functions.times import MINUTE, seconds_between, time_slot, utc_day, utc_hour
 from spindlewatch.operators.ordered import nearest, running
 from spindlewatch.operators.scoring import predict
-from spindlewatch.schemas import BIGINT, BOOLEAN, DATE, DELIVERY, DOUBLE, LOG, STRING, TIMESTAMP, schema
+from spindlewatch.schemas import (
+    BIGINT,
+    BOOLEAN,
+    DATE,
+    DELIVERY,
+    DOUBLE,
+    LOG,
+    STRING,
+    TIMESTAMP,
+    schema,
+)
 from spindlewatch.session import spread
+from spindlewatch.sources.keyed_tables import KeyedTable
 from spindlewatch.sources.log import log_table, with_log_date
 from spindlewatch.sources.messages import (
     MALFORMED,
@@ -25,7 +36,7 @@ from spindlewatch.sources.messages import (
     with_published_date,
 )
 from spindlewatch.sources.models import CURRENT, load_model
-from spindlewatch.sources.tables import KeyedTable, Table
+from spindlewatch.sources.tables import Table
 from spindlewatch.streaming.runner import Batch, Pace, follow_table, start
 
 LATE_SECONDS = 10 * MINUTE
@@ -44,7 +55,9 @@ _PAIR = schema(
     log_date=DATE,
 )
 _HOUR_COUNTS = ("deliveries", "messages", SCORED, UNSCORED, MALFORMED, "wear_dropped", "late")
-_HOUR = schema(hour_start=TIMESTAMP, **dict.fromkeys(_HOUR_COUNTS, BIGINT), max_delay_seconds=DOUBLE)
+_HOUR = schema(
+    hour_start=TIMESTAMP, **dict.fromkeys(_HOUR_COUNTS, BIGINT), max_delay_seconds=DOUBLE
+)
 
 
 def archive_topic(
@@ -69,7 +82,8 @@ def archive_topic(
 
 def read_archive(spark: SparkSession, archive_path: str, quarantine_path: str) -> DataFrame:
     """Every message that `archive_topic` has seen, the malformed ones with null fields."""
-    malformed = message_quarantine(spark, quarantine_path).read().withColumn("kind", F.lit(MALFORMED))
+    quarantined = message_quarantine(spark, quarantine_path).read()
+    malformed = quarantined.withColumn("kind", F.lit(MALFORMED))
     archived = _archive_table(spark, archive_path).read()
     return archived.unionByName(malformed, allowMissingColumns=True).select(*_ARCHIVED.names)
 
@@ -111,7 +125,7 @@ def track_scoring_latency(
     slot and of the one before, and those pairs depend on nothing beyond the slot after.
     """
     pairs = _pair_table(spark, pairs_path)
-    messages = Table(spark, f"{pairs_path}/_messages", _PAIRABLE, "log_date")
+    messages = Table(spark, f"{pairs_path}/_state/messages", _PAIRABLE, "log_date")
     slot = time_slot(F.col("timestamp_utc"), within_seconds)
 
     def place(shift: Column) -> Column:
@@ -126,7 +140,8 @@ def track_scoring_latency(
         )
         ends = F.explode(F.lit([0, within_seconds - 1])).alias("second")
         moment = F.timestamp_seconds(F.col("place.slot") * within_seconds + F.col("second"))
-        days = messages.partitions_of(touched.select("place", ends).withColumn("log_date", utc_day(moment)))
+        slot_ends = touched.select("place", ends).withColumn("log_date", utc_day(moment))
+        days = messages.partitions_of(slot_ends)
         nearby = messages.read(days).select("*", place(F.lit(0))).join(touched, "place")
         found = pair_messages(nearby.drop("place").distinct(), within_seconds)
         pairs.upsert(found.where("may_change"), batch.number)
@@ -175,7 +190,7 @@ def watch_topic(
     """Count each hour's redeliveries, malformed payloads, dropped wear values and late messages."""
     hours = _hour_table(spark, hours_path)
     ids = schema(message_id=BIGINT, published_date=DATE)
-    counted = Table(spark, f"{hours_path}/_counted", ids, "published_date")
+    counted = Table(spark, f"{hours_path}/_state/counted", ids, "published_date")
     kind, delay = F.col("kind"), F.col("delay")
 
     def handle(batch: Batch) -> None:

@@ -89,11 +89,13 @@ def _files(draw: random.Random) -> list[dict]:
         for _ in range(40):
             row = _reading(draw, draw.randrange(350, 480))
             line = ",".join(field(row.get(name)) for name in columns)
-            lines.append(_mostly(draw, [line], ["", " ", lines[0], lines[-1], line + ",", line[:9]]))
+            broken = ["", " ", lines[0], lines[-1], line + ",", line[:9]]
+            lines.append(_mostly(draw, [line], broken))
         ending = draw.choice(["\n", "\r\n"])
-        contents.append(draw.choice(["", "\ufeff"]) + ending.join(lines) + draw.choice(["", ending]))
+        mark = draw.choice(["", "\N{BYTE ORDER MARK}"])
+        contents.append(mark + ending.join(lines) + draw.choice(["", ending]))
     return [
-        {"file_id": n - 2, "file_name": "x.csv", "landed_at": at(draw.randrange(3)), "content": text}
+        dict(file_id=n - 2, file_name="x.csv", landed_at=at(draw.randrange(3)), content=text)
         for n, text in enumerate([*contents, contents[-1], ""])
     ]
 

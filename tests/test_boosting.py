@@ -128,7 +128,8 @@ def test_fits_that_share_passes_do_not_influence_each_other(examples):
     together = train_classifiers(halves, settings)
     assert list(together) == [0, 1]
     for fit, model in together.items():
-        assert model.nodes == train_classifier(halves.where(F.col("fit") == fit), settings[fit]).nodes
+        alone = train_classifier(halves.where(F.col("fit") == fit), settings[fit])
+        assert model.nodes == alone.nodes
 
 
 def test_refitting_keeps_the_splits_and_takes_exact_steps(examples, arrays, stored_model):

@@ -29,14 +29,15 @@ def test_only_sensors_decide_whether_a_row_is_complete(spark):
 
 def test_telemetry_defaults_to_the_serial_number_and_the_processing_time(spark):
     before = datetime.now(UTC)
-    [row] = records(cleaning.to_telemetry(small_table(spark, [reading(9, torque_nm=40.126)], READING)))
+    readings = small_table(spark, [reading(9, torque_nm=40.126)], READING)
+    [row] = records(cleaning.to_telemetry(readings))
     assert list(row) == TELEMETRY.names
     assert before <= row["timestamp_utc"] <= datetime.now(UTC)
     assert (row["machine_id"], row["air_temperature_c"], row["torque_nm"]) == (9, 24.95, 40.13)
 
 
 def test_a_short_row_is_conformed_to_the_log(spark):
-    columns = "timestamp_utc string, ml_failure_probability double, tool_wear_min double, note string"
+    columns = ["timestamp_utc", "ml_failure_probability", "tool_wear_min", "note"]
     short = spark.createDataFrame([("2025-03-03T01:00:00+01:00", 0.50004, 9.9, "extra")], columns)
     given = {"timestamp_utc": at(0), "ml_failure_probability": 0.5, "tool_wear_min": 9}
     conformed = cleaning.conform_log(short)
@@ -47,7 +48,8 @@ def test_a_short_row_is_conformed_to_the_log(spark):
 def test_filling_marks_the_rows_it_changes_and_leaves_labels_alone(spark):
     rows = [logged(1, failure_target=None), logged(2, None), logged(3, tool_wear_min=None)]
     filled = cleaning.fill_missing(small_table(spark, rows, LOG))
-    assert values(filled, "imputed", "ml_failure_probability", "tool_wear_min", "failure_target") == [
+    columns = "imputed", "ml_failure_probability", "tool_wear_min", "failure_target"
+    assert values(filled, *columns) == [
         (False, 0.1, 0, None),
         (True, 0.0, 0, 0),
         (True, 0.1, 0, 0),

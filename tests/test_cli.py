@@ -21,7 +21,8 @@ def test_options_take_the_types_of_the_parameters():
     parse = cli.build_parser().parse_args
     tuning = parse("tune --readings-path a --model-path b --depths 2 4 --no-overlap".split())
     assert (tuning.depths, tuning.overlap, tuning.trees) == ([2, 4], False, 150)
-    days = parse("backfill-log --readings-path a --model-path b --log-path c --last-day 2025-03-04".split())
+    backfill = "backfill-log --readings-path a --model-path b --log-path c"
+    days = parse(f"{backfill} --last-day 2025-03-04".split())
     assert (days.first_day, days.last_day) == (None, date(2025, 3, 4))
     monitor = "monitor-health --log-path a --status-path b --checkpoint-path c"
     assert parse(monitor.split()).interval_seconds == 5
@@ -46,5 +47,5 @@ def test_a_query_result_can_be_saved(spark, small_data, tmp_path):
 
 def test_a_missing_input_ends_with_a_short_message(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
-        cli.main(f"train-and-evaluate --exports-path {tmp_path}/absent --model-path {tmp_path}".split())
+        cli.main(f"train-and-evaluate --exports-path {tmp_path}/absent --model-path b".split())
     assert "No sensor exports" in capsys.readouterr().err

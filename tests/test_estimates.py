@@ -31,7 +31,8 @@ def _readings(data_dir, condition):
 def _features(sensors):
     air, process, speed, torque, wear = (np.asarray(sensors[name], float) for name in SENSORS)
     air, process = air.round(2), process.round(2)
-    return np.array([air, process, (process - air).round(2), speed, torque, wear, speed > 2500, wear >= 200])
+    flags = speed > 2500, wear >= 200
+    return np.array([air, process, (process - air).round(2), speed, torque, wear, *flags])
 
 
 def test_quantiles_are_values_near_the_right_rank(spark, data_dir):
@@ -104,7 +105,8 @@ def test_small_days_are_attributed_exactly(spark, data_dir):
 
 def test_a_sampled_day_weighs_a_stuck_gauge_rightly(spark, medium_data, stored_model):
     stuck = small_table(spark, [logged(0, torque_nm=70.0, tool_wear_min=250)] * 5000, LOG)
-    log = Fleet(spark, medium_data).log().withColumn("timestamp_utc", F.lit(at(0))).unionByName(stuck)
+    one_day = Fleet(spark, medium_data).log().withColumn("timestamp_utc", F.lit(at(0)))
+    log = one_day.unionByName(stuck)
     exact, sampled = (
         explanation_plans.daily_attribution(log, stored_model, size).orderBy("feature").collect()
         for size in (10**6, 4000)
@@ -125,7 +127,8 @@ def test_shuffling_a_sensor_costs_what_it_costs_locally(spark, data_dir):
         trials = [readings.assign(**{row.sensor: shuffle(readings[row.sensor])}) for _ in range(3)]
         typical = np.mean([exact_auc(labels, router.margins(_features(t))) for t in trials])
         assert [row.normals, row.failures] == np.bincount(labels).tolist()
-        assert row.baseline_auc == pytest.approx(exact_auc(labels, router.margins(_features(readings))))
+        baseline = exact_auc(labels, router.margins(_features(readings)))
+        assert row.baseline_auc == pytest.approx(baseline)
         assert row.shuffled_auc == pytest.approx(typical, abs=1 / math.sqrt(row.failures))
         assert row.auc_drop == pytest.approx(row.baseline_auc - row.shuffled_auc)
 
@@ -136,7 +139,8 @@ def test_degraded_statuses_follow_the_stated_noise(spark, data_dir):
 
     def levels(amplitude):
         noisy = {
-            f"{name}_c": readings[f"{name}_k"] - 273.15 + draw.uniform(-1, 1, len(readings)) * amplitude
+            f"{name}_c": (readings[f"{name}_k"] - 273.15)
+            + draw.uniform(-amplitude, amplitude, len(readings))
             for name in ("air_temperature", "process_temperature")
         }
         margins = router.margins(_features(readings.assign(**noisy)))

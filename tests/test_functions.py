@@ -1,7 +1,7 @@
 """Column expressions at their limits."""
 
 import math
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 import numpy as np
 import pytest
@@ -33,7 +33,8 @@ def test_rounding_agrees_with_numpy(apply):
 
 
 def test_truncation_cuts_toward_zero_and_refuses_what_does_not_fit(apply):
-    cases = {1551.7: 1551, -0.9: 0, -(2.0**63): -(2**63), 2.0**63: None, -1e19: None, math.nan: None}
+    cases = {1551.7: 1551, -0.9: 0, -(2.0**63): -(2**63)}
+    cases |= dict.fromkeys([2.0**63, -1e19, math.nan])
     assert apply(lambda x: numbers.truncated(x, BIGINT), list(cases)) == list(cases.values())
 
 
@@ -45,7 +46,8 @@ def test_floor_handles_negative_and_huge_numbers(apply):
     "kind, cases",
     [
         (DOUBLE, {" 42.5 ": 42.5, "-.5": -0.5, "3.113e+02": 311.3, "7.": 7.0, "1e999": None}),
-        (DOUBLE, dict.fromkeys(["", "NaN", "Infinity", "42,1", "12d", "0x1p3", "1\n", "\t1", "１"])),
+        (DOUBLE, dict.fromkeys(["", "NaN", "Infinity", "42,1", "12d", "0x1p3"])),
+        (DOUBLE, dict.fromkeys(["1\n", "\t1", "１"])),
         (BIGINT, {"1551.7": 1551, "9007199254740993": 2**53 + 1, "1.5e3": 1500, ".9": 0, "+3": 3}),
         (INT, {"-1.9": -1, "2147483648": None, "3e9": None, "1.x": None}),
     ],
@@ -60,7 +62,11 @@ def test_softplus_does_not_overflow(apply):
 
 
 def test_valid_times_name_an_instant(apply):
-    texts = ["2025-03-03T00:00:00Z", "2024-02-29T23:59:59.000001-05:30", "2025-01-01T00:00:00.5+23:00"]
+    texts = [
+        "2025-03-03T00:00:00Z",
+        "2024-02-29T23:59:59.000001-05:30",
+        "2025-01-01T00:00:00.5+23:00",
+    ]
     assert apply(times.parse_instant, texts, STRING) == list(map(datetime.fromisoformat, texts))
 
 
@@ -81,7 +87,7 @@ def test_invalid_times_are_null(apply):
 
 
 def test_days_hours_and_weeks_are_utc(apply):
-    instants = [datetime(2025, 3, 9, 23, 59, tzinfo=UTC), datetime(1969, 12, 31, 23, 30, tzinfo=UTC)]
+    instants = [datetime.fromisoformat(t) for t in ("2025-03-09T23:59Z", "1969-12-31T23:30Z")]
     assert apply(times.utc_day, instants, TIMESTAMP) == [date(2025, 3, 9), date(1969, 12, 31)]
     assert apply(times.utc_week, instants, TIMESTAMP) == [date(2025, 3, 3), date(1969, 12, 29)]
     assert apply(times.utc_hour, instants, TIMESTAMP) == [t.replace(minute=0) for t in instants]
@@ -113,7 +119,8 @@ def test_status_severity_and_message(apply):
 
 def test_every_logged_probability_is_formatted_as_python_does(apply):
     probabilities = [n / 10_000 for n in range(5001, 10_001)]
-    assert apply(rules.alert_message, probabilities) == [f"Probability: {p:.2f}" for p in probabilities]
+    expected = [f"Probability: {p:.2f}" for p in probabilities]
+    assert apply(rules.alert_message, probabilities) == expected
 
 
 def test_torque_comes_before_wear_as_a_reason(apply):

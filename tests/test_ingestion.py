@@ -48,7 +48,8 @@ def test_every_line_is_stored_or_quarantined(spark, tmp_path, monkeypatch, whole
     assert values(ingestion.ingest_exports(spark, *paths), "file_id", "udi") == [(1, 1)]
 
     (exports / "any name.csv").write_text(f"{HEADER}\n{_line(5)}".replace("L5", "L\r5"), newline="")
-    assert values(ingestion.ingest_exports(spark, *paths), "udi", "product_id") == [(1, "L1"), (5, "L\r5")]
+    table = ingestion.ingest_exports(spark, *paths)
+    assert values(table, "udi", "product_id") == [(1, "L1"), (5, "L\r5")]
     assert values(spark.read.parquet(paths[2]), "file_id", "reason", "line") == [
         (1, "bad_quoting", lines[5]),
         (1, "no_udi", HEADER),
@@ -81,17 +82,20 @@ def test_exports_can_be_upserted_in_any_order_twice_and_across_stops(spark, awkw
     fleet = Fleet(spark, awkward_data)
     table, quarantine = str(tmp_path / "table"), str(tmp_path / "quarantine")
     for remainder in (0, 1):
-        land_exports(fleet.files().where(f"pmod(file_id, 2) = {remainder}"), f"{tmp_path}/{remainder}")
+        half = fleet.files().where(f"pmod(file_id, 2) = {remainder}")
+        land_exports(half, f"{tmp_path}/{remainder}")
     ingestion.store_history(spark, fleet.readings_path, table)
     with stopped_at_move(6), pytest.raises(Stopped):
         ingestion.upsert_exports(spark, f"{tmp_path}/0", table, quarantine)
     for remainder in (1, 0, 1):
         merged = ingestion.upsert_exports(spark, f"{tmp_path}/{remainder}", table, quarantine)
-    assert_same_rows(merged, stated(awkward_data, "upsert_readings_from_files").select(READING.names))
+    expected = stated(awkward_data, "upsert_readings_from_files")
+    assert_same_rows(merged, expected.select(READING.names))
 
 
 def test_train_and_test_sets_can_be_read_alone(spark, small_data, tmp_path):
-    both = ingestion.write_training_sets(spark, Fleet(spark, small_data).readings_path, str(tmp_path))
+    readings = Fleet(spark, small_data).readings_path
+    both = ingestion.write_training_sets(spark, readings, str(tmp_path))
     for name in ("train", "test"):
         alone = spark.read.parquet(f"{tmp_path}/split={name}")
         assert alone.columns == ["udi", *FEATURES, "has_failed", "class_weight"]

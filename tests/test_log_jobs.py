@@ -67,9 +67,11 @@ def test_a_spot_check_logs_ten_scored_readings_once(spark, fleet, awkward_data):
         """WITH RECURSIVE $csv_readings,
         inputs AS (
             SELECT *, 'current' AS model_name, $features AS x FROM (
-                SELECT *, NULL AS timestamp_utc, udi AS machine_id, machine_failure AS failure_target,
+                SELECT *, NULL AS timestamp_utc, udi AS machine_id,
+                    machine_failure AS failure_target,
                     round_even((air_temperature_k - 273.15) * 100, 0) / 100 AS air_temperature_c,
-                    round_even((process_temperature_k - 273.15) * 100, 0) / 100 AS process_temperature_c
+                    round_even((process_temperature_k - 273.15) * 100, 0) / 100
+                        AS process_temperature_c
                 FROM csv_readings)),
         $scored
         SELECT $telemetry_columns, $prediction FROM scored WHERE $complete""",
@@ -82,7 +84,8 @@ def test_a_spot_check_logs_ten_scored_readings_once(spark, fleet, awkward_data):
 def test_repeated_lines_are_separate_candidates(spark, fleet, tmp_path):
     lines = [f"{udi},L1,L,298.1,308.6,1500,40.0,0,0" for udi in [1] * 600 + [2] * 200]
     (tmp_path / "a.csv").write_text("\n".join([HEADER, *lines]))
-    drawn = log_writers.spot_check(spark, str(tmp_path), fleet.nodes_path, fleet.output("log"), "a", 200)
+    paths = str(tmp_path), fleet.nodes_path, fleet.output("log")
+    drawn = log_writers.spot_check(spark, *paths, request_id="a", size=200)
     assert 125 < Counter(values(drawn, "machine_id"))[1] < 175
 
 
@@ -143,13 +146,16 @@ def test_a_repair_touches_only_damaged_days_and_only_once(spark, small_data):
     paths, before = (fleet.deliveries_path, log, fleet.output("quarantine")), data_files(log)
     with stopped_at_move(0), pytest.raises(Stopped):
         log_maintenance.repair_log(spark, *paths)
-    days = {f"log_date={day}" for day in values(log_maintenance.repair_log(spark, *paths), "log_date")}
+    repairs = log_maintenance.repair_log(spark, *paths)
+    days = {f"log_date={day}" for day in values(repairs, "log_date")}
     repaired = data_files(log)
     assert {name.split("/")[0] for name in before ^ repaired} == days != set()
 
     assert log_maintenance.repair_log(spark, *paths).isEmpty()
     assert data_files(log) == repaired
-    malformed = run_sql(small_data, "WITH $messages SELECT message_id FROM messages WHERE kind = 'malformed'")
+    malformed = run_sql(
+        small_data, "WITH $messages SELECT message_id FROM messages WHERE kind = 'malformed'"
+    )
     assert_same_rows(spark.read.parquet(paths[2]).select("message_id"), malformed)
 
 

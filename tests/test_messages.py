@@ -40,15 +40,18 @@ def test_a_kafka_address_is_handed_to_the_connector(spark):
 
 def test_only_one_whole_json_object_is_a_message(spark):
     # These payloads are made up, and broken on purpose.
-    endings = ["", "} x", "}{}", "},{}", "}]", ",}", ', "a": 01}', ', "a": tru}', ', "type": "\\q"}']
+    endings = ["", "} x", "}{}", "},{}", "}]", ",}"]
+    endings += [', "a": 01}', ', "a": tru}', ', "type": "\\q"}']
     payloads = [None, "", "7", "null", f"[{VALID}}}]", *(VALID + ending for ending in endings)]
     for payload, row in zip(payloads, _decode(spark, payloads)):
-        assert (row["kind"], row["reason"], row["payload"]) == ("malformed", "not_a_json_object", payload)
+        assert (row["kind"], row["reason"]) == ("malformed", "not_a_json_object")
+        assert row["payload"] == payload
         assert all(row[name] is None for name in LOG.names)
 
 
 def test_a_message_needs_a_time_and_a_machine(spark):
-    payloads = ["{}", VALID.replace("Z", "") + "}", VALID[:-1] + '"1"}', VALID.replace("_id", "_ID") + "}"]
+    beginnings = ["{", VALID.replace("Z", ""), VALID[:-1] + '"1"', VALID.replace("_id", "_ID")]
+    payloads = [beginning + "}" for beginning in beginnings]
     reasons = [row["reason"] for row in _decode(spark, payloads)]
     assert reasons == ["invalid_time", "invalid_time", "no_machine", "no_machine"]
 

@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 
 from spindlewatch.model.ensemble import BrokenModelError, Node, TreeEnsemble
+from spindlewatch.model.xgboost_json import from_xgboost_json
 from spindlewatch.operators import scoring
 from spindlewatch.operators.explaining import explain
 from spindlewatch.operators.trees import describe_trees, leaf_rules
+from spindlewatch.plans.model_updates import import_xgboost_model
 from spindlewatch.schemas import READING
 from spindlewatch.session import small_table
 from spindlewatch.sources import models
@@ -46,7 +48,8 @@ def _random_model(draw, trees, depth):
         if not levels or draw.random() < 0.1:
             return [Node(tree_no, node_no, -1, 0.0, -1, -1, draw.uniform(-1, 1), cover)]
         left, right, share = 2 * node_no + 2, 2 * node_no + 1, draw.uniform(0.05, 0.95)
-        split = Node(tree_no, node_no, draw.randrange(8), draw.randrange(5), left, right, 0.0, cover)
+        feature, threshold = draw.randrange(8), draw.randrange(5)
+        split = Node(tree_no, node_no, feature, threshold, left, right, 0.0, cover)
         below = grow(tree_no, left, cover * share, levels - 1)
         return [split, *below, *grow(tree_no, right, cover * (1 - share), levels - 1)]
 
@@ -57,7 +60,8 @@ def _random_model(draw, trees, depth):
 def test_lookups_agree_with_brute_force(trees, depth):
     draw = random.Random(depth)
     model = _random_model(draw, trees, depth)
-    rows = [[draw.choice([0, 1, 2, 2.5, 4, -math.inf, math.inf]) for _ in range(8)] for _ in range(6)]
+    levels = [0, 1, 2, 2.5, 4, -math.inf, math.inf]
+    rows = [[draw.choice(levels) for _ in range(8)] for _ in range(6)]
     margins = [_expected_margin(model, row, range(8)) for row in rows]
     matrix = np.array(rows).T
     assert model.base_value == pytest.approx(_expected_margin(model, None, ()), abs=1e-12)
@@ -85,7 +89,9 @@ def test_hand_worked_readings(spark, small_model):
     calm, critical, incomplete = records(scored.orderBy("udi"))
     assert small_model.base_value == pytest.approx(-2.089375)
     assert (calm["margin"], critical["margin"]) == (-2.625, 5.75)
-    assert calm["attributions"] == pytest.approx([0, 0, -0.185, 0.121875, -0.055, -0.295, -0.1225, 0])
+    assert calm["attributions"] == pytest.approx(
+        [0, 0, -0.185, 0.121875, -0.055, -0.295, -0.1225, 0]
+    )
     assert critical["attributions"] == pytest.approx(
         [0, 0, 1.9914706, 1.8204044, 1.7333333, 2.4166667, -0.1225, 0]
     )
@@ -106,7 +112,8 @@ def test_an_oversized_lookup_is_not_broadcast(spark, small_model, monkeypatch):
 
 
 def test_a_lone_leaf_has_no_rule_but_counts_in_the_base_value(spark, small_model):
-    nodes = models.node_table(spark, TreeEnsemble([*small_model.nodes, LONE_LEAF._replace(tree_no=3)]))
+    extended = TreeEnsemble([*small_model.nodes, LONE_LEAF._replace(tree_no=3)])
+    nodes = models.node_table(spark, extended)
     rules = leaf_rules(nodes)
     assert set(values(rules, "tree_no")) == {0, 1, 2}
     assert rules.first().base_value == pytest.approx(-2.089375 + 0.25)
@@ -133,7 +140,9 @@ def test_broken_trees_are_refused(small_model, damage):
         TreeEnsemble(damage(small_model.nodes))
 
 
-def test_saving_again_replaces_the_model_and_keeps_the_old_one(spark, stored_model, small_model, tmp_path):
+def test_saving_again_replaces_the_model_and_keeps_the_old_one(
+    spark, stored_model, small_model, tmp_path
+):
     store, name = str(tmp_path / "new" / "store"), "../grade L"
     models.save_model(spark, stored_model, store, name)
     models.save_model(spark, small_model, store, name, {"note": "second"})
@@ -152,6 +161,39 @@ def test_an_interrupted_save_leaves_the_earlier_model(spark, small_model, tmp_pa
     assert models.load_model(spark, str(tmp_path)).nodes == [LONE_LEAF]
 
 
+def _xgboost_document(condition, objective="binary:logistic"):
+    """A one-split model on torque, written by hand after XGBoost's published JSON schema."""
+    tree = {
+        "left_children": [1, -1, -1],
+        "right_children": [2, -1, -1],
+        "split_indices": [4, 0, 0],
+        "split_conditions": [condition, -0.5, 1.5],
+        "sum_hessian": [10.0, 7.5, 2.5],
+    }
+    learner = {
+        "gradient_booster": {"name": "gbtree", "model": {"trees": [tree, tree]}},
+        "learner_model_param": {"base_score": "[2E-1]", "num_feature": "8"},
+        "objective": {"name": objective},
+    }
+    return json.dumps({"learner": learner})
+
+
+@pytest.mark.parametrize("condition", [40.1, 40.2, 64.0, -999.9])
+def test_an_xgboost_model_splits_in_single_precision(spark, tmp_path, condition):
+    (tmp_path / "model.json").write_text(_xgboost_document(condition))
+    import_xgboost_model(spark, f"{tmp_path}/model.json", f"{tmp_path}/store")
+    model = models.load_model(spark, f"{tmp_path}/store")
+    edge = model.nodes[0].threshold
+    torques = np.array([condition, condition - 0.01, edge, math.nextafter(edge, math.inf)])
+    expected = np.where(np.float32(torques) < np.float32(condition), -1.0, 3.0) + math.log(0.25)
+    assert model.router.margins(np.tile(torques, (8, 1))) == pytest.approx(expected)
+
+
+def test_an_xgboost_model_for_another_task_is_refused():
+    with pytest.raises(BrokenModelError, match="objective"):
+        from_xgboost_json(_xgboost_document(1.0, "reg:squarederror"))
+
+
 def test_missing_and_foreign_models_are_refused(spark, small_model, tmp_path):
     for location in (tmp_path, tmp_path / "absent"):
         with pytest.raises(FileNotFoundError, match="model"):
@@ -162,6 +204,7 @@ def test_missing_and_foreign_models_are_refused(spark, small_model, tmp_path):
     manifest = models.model_details(spark, str(tmp_path))
     foreign = tmp_path / "model-current" / "2"
     foreign.mkdir()
-    (foreign / "model.json").write_text(json.dumps(manifest | {"features": manifest["features"][::-1]}))
+    reordered = manifest | {"features": manifest["features"][::-1]}
+    (foreign / "model.json").write_text(json.dumps(reordered))
     with pytest.raises(BrokenModelError, match="other features"):
         models.load_model(spark, str(tmp_path))

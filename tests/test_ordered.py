@@ -98,5 +98,7 @@ def test_cumulative_counts(spark, thin_slices):
 
 
 def test_first_rows_are_numbered_in_order(spark):
-    assert values(first_rows(spark.range(50), ["id"], 2, True), "position", "id") == [(1, 49), (2, 48)]
-    assert values(first_rows(spark.range(2), ["id"], 9, False), "position", "id") == [(1, 0), (2, 1)]
+    last_two = first_rows(spark.range(50), ["id"], 2, descending=True)
+    assert values(last_two, "position", "id") == [(1, 49), (2, 48)]
+    all_two = first_rows(spark.range(2), ["id"], 9, descending=False)
+    assert values(all_two, "position", "id") == [(1, 0), (2, 1)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spindlewatch.operators import sampling
 from spindlewatch.queries import preparation
+from spindlewatch.queries.fleet import Fleet
 from tests.support import assert_same_rows, run_sql, values
 
 
@@ -52,18 +53,26 @@ def test_a_split_depends_on_the_seed_but_not_on_the_layout(spark):
 
 
 def test_lower_folds_take_the_extra_examples(spark):
-    counts = Counter(values(sampling.stratified_folds(_examples(spark, 10, 5), ["id"], 3), "has_failed", "fold"))
+    folds = sampling.stratified_folds(_examples(spark, 10, 5), ["id"], 3)
+    counts = Counter(values(folds, "has_failed", "fold"))
     assert [counts[label, fold] for label in (0, 1) for fold in (1, 2, 3)] == [4, 3, 3, 2, 2, 1]
 
 
 def test_a_sample_has_distinct_rows_or_all_of_them(spark):
     sample = values(sampling.sample_rows(spark.range(1000), 10, ["id"]), "draw", "id")
-    assert sample == values(sampling.sample_rows(spark.range(1000).repartition(3), 10, ["id"]), "draw", "id")
+    rearranged = spark.range(1000).repartition(3)
+    assert sample == values(sampling.sample_rows(rearranged, 10, ["id"]), "draw", "id")
     assert [draw for draw, _ in sample] == list(range(1, 11))
     assert len({row for _, row in sample}) == 10
     assert values(sampling.sample_rows(spark.range(3), 10, ["id"]), "id") == [0, 1, 2]
 
 
+def test_the_sample_query_draws_ten_different_readings(spark, awkward_data):
+    sample = preparation.sample_rows(spark, awkward_data)
+    assert values(sample, "draw") == list(range(1, 11))
+    assert sample.drop("draw").intersect(Fleet(spark, awkward_data).readings()).count() == 10
+
+
 def test_shuffling_is_a_permutation_across_all_rows(spark, thin_slices):
     shuffled = sampling.shuffle_columns(spark.range(3000), ["id"], ["id"])
     own, given = zip(*values(shuffled.selectExpr("id", "shuffled.id as given"), "id", "given"))
@@ -81,7 +90,8 @@ def test_the_split_query_covers_every_labelled_reading_once(spark, awkward_data)
     )
     assert_same_rows(split.drop("split"), expected)
     held_out = values(split.where("split = 'test'"), "has_failed")
-    assert np.bincount(held_out).tolist() == _by_largest_remainder(np.bincount(expected["has_failed"]))
+    quotas = _by_largest_remainder(np.bincount(expected["has_failed"]))
+    assert np.bincount(held_out).tolist() == quotas
 
 
 def test_noise_is_bounded_centred_and_independent(spark, medium_data):
@@ -103,4 +113,5 @@ def test_one_wear_value_in_a_hundred_is_masked(spark, medium_data):
     rows = preparation.mask_tool_wear(spark, medium_data).collect()
     assert len({row.udi for row in rows}) == len(rows)
     assert all(row.masked_wear_min == (None if row.masked else row.tool_wear_min) for row in rows)
-    assert abs(sum(row.masked for row in rows) - 0.01 * len(rows)) < 5 * math.sqrt(0.0099 * len(rows))
+    spread = math.sqrt(0.0099 * len(rows))
+    assert abs(sum(row.masked for row in rows) - 0.01 * len(rows)) < 5 * spread

@@ -68,7 +68,12 @@ STREAMS = {
         "out",
         topic.read_scoring_latency,
     ),
-    "topic_health_stream": ("telemetry_messages", topic.watch_topic, "out", topic.read_topic_health),
+    "topic_health_stream": (
+        "telemetry_messages",
+        topic.watch_topic,
+        "out",
+        topic.read_topic_health,
+    ),
 }
 
 
@@ -110,14 +115,19 @@ def test_batches_stops_and_replays_change_nothing(spark, awkward_data, tmp_path,
     assert_same_rows(read(spark, f"{tmp_path}/out"), stated(awkward_data, name))
 
 
-def test_each_exported_reading_reaches_both_outputs_once(spark, awkward_data, tmp_path, monkeypatch):
+def test_each_exported_reading_reaches_both_outputs_once(
+    spark, awkward_data, tmp_path, monkeypatch
+):
     fleet = Fleet(spark, awkward_data)
     sizes = values(fleet.files().selectExpr("octet_length(content) as size"), "size")
     monkeypatch.setattr("spindlewatch.sources.exports.WHOLE_FILE_BYTES", sizes[-5])
-    exports, sink, table, checkpoint = (f"{tmp_path}/{n}" for n in ("in", "sink", "log", "checkpoint"))
+    exports, sink, table, checkpoint = (
+        f"{tmp_path}/{n}" for n in ("in", "sink", "log", "checkpoint")
+    )
 
     def start():
-        return readings.score_exports(spark, exports, fleet.nodes_path, sink, table, checkpoint)
+        outputs = sink, table, checkpoint, f"{tmp_path}/quarantine"
+        return readings.score_exports(spark, exports, fleet.nodes_path, *outputs)
 
     def deliver(part, parts):
         land_exports(fleet.files().where(f"pmod(file_id, {parts}) = {part}"), exports)
@@ -140,7 +150,12 @@ def test_each_exported_reading_reaches_both_outputs_once(spark, awkward_data, tm
         SELECT $telemetry_columns, $prediction, $risk_labels FROM scored""",
     ).drop("timestamp_utc")
     assert_same_rows(with_risk_labels(read_log(spark, table)).drop("timestamp_utc"), expected)
-    assert_same_rows(streams.score_readings_stream(spark, awkward_data).drop("timestamp_utc"), expected)
+    audit = stated(awkward_data, "audit_csv_files").to_pylist()
+    bad_lines = sum(file["rejected"] for file in audit if file["verdict"] == "usable")
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert quarantine.where("reason != 'bad_header'").count() == bad_lines
+    in_one_batch = streams.score_readings_stream(spark, awkward_data)
+    assert_same_rows(in_one_batch.drop("timestamp_utc"), expected)
 
 
 def test_each_reading_is_published_or_set_aside_once(spark, awkward_data, tmp_path):
@@ -149,7 +164,8 @@ def test_each_reading_is_published_or_set_aside_once(spark, awkward_data, tmp_pa
     _run_with_stops(lambda: readings.publish_telemetry(spark, *paths), deliver, stops=(None, 1, 4))
     in_one_batch = streams.publish_telemetry_stream(spark, awkward_data)
     assert_same_rows(read_messages(spark, paths[1], TELEMETRY), in_one_batch)
-    unplaced = Fleet(spark, awkward_data).readings().where("event_ts is null or fleet_machine_id is null")
+    everything = Fleet(spark, awkward_data).readings()
+    unplaced = everything.where("event_ts is null or fleet_machine_id is null")
     assert_same_rows(spark.read.parquet(paths[2]), unplaced)
 
 
@@ -164,7 +180,7 @@ def _after_each(spark, tmp_path, stream, columns, batches):
 
 def test_late_rows_add_alter_and_remove_status_changes(spark, tmp_path):
     week = 7 * 86400
-    batches = [[logged(2 * week, 0.9)], [logged(0, 0.6)], [logged(week, 0.9)], [logged(9 * week, 0.8)]]
+    batches = [[logged(n * week, risk)] for n, risk in ((2, 0.9), (0, 0.6), (1, 0.9), (9, 0.8))]
     states = [
         values(log.read_status_changes(spark, out), "timestamp_utc", "previous_status", "status")
         for out in _after_each(spark, tmp_path, log.track_status_changes, LOG, batches)

@@ -1,16 +1,19 @@
 """Stored tables under retries and under a stop at every step of a commit."""
 
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 
 import pytest
 
 from spindlewatch.schemas import INT, schema
 from spindlewatch.session import small_table
-from spindlewatch.sources.tables import KeyedTable, Table
+from spindlewatch.sources.keyed_tables import KeyedTable
+from spindlewatch.sources.tables import Table
 from tests.support import Stopped, data_files, stopped_at_move, values
 
 COLUMNS = schema(key=INT, value=INT, part=INT)
 FIRST = [(1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 0, None)]
+SECOND = [(5, 1, 1), (6, 1, 7)]
 
 
 def _rows(spark, rows):
@@ -59,23 +62,52 @@ def test_a_failed_check_leaves_the_table_as_it_was(spark, table):
     assert _content(table.recover().read()) == FIRST
 
 
-@pytest.mark.parametrize("replaces", [False, True])
-def test_a_stopped_write_shows_all_or_nothing_and_can_be_repeated(spark, tmp_path, replaces):
-    new = [(5, 1, 1), (6, 1, 7)]
-    after = (FIRST[2:] if replaces else FIRST) + new
+def _stopped_at_every_step(spark, tmp_path, write):
+    """Yield a table for each step of `write`, as a stop at that step leaves it."""
     for step in count():
         table = Table(spark, str(tmp_path / str(step)), COLUMNS, "part")
         table.append(_rows(spark, FIRST))
-        partitions = ["1", "2", "7"] if replaces else []
         try:
             with stopped_at_move(step):
-                table.replace(_rows(spark, new), partitions, "second")
-            break
+                write(table)
         except Stopped:
-            assert _content(table.read()) == (after if step else FIRST)
-        table.replace(_rows(spark, new), partitions, "second")
-        assert _content(spark.read.parquet(str(table.root))) == after
-    assert step >= 4
+            yield table
+        else:
+            assert step >= 4
+            return
+
+
+def test_a_stopped_replacement_shows_all_or_nothing_and_can_be_repeated(spark, tmp_path):
+    def write(table):
+        table.replace(_rows(spark, SECOND), ["1", "2", "7"], "second")
+
+    for step, table in enumerate(_stopped_at_every_step(spark, tmp_path, write)):
+        assert _content(table.read()) == (FIRST[2:] + SECOND if step else FIRST)
+        write(table)
+        assert _content(spark.read.parquet(str(table.root))) == FIRST[2:] + SECOND
+
+
+def test_a_stopped_append_loses_nothing_and_can_be_repeated(spark, tmp_path):
+    def write(table):
+        table.append(_rows(spark, SECOND), "second")
+
+    for table in _stopped_at_every_step(spark, tmp_path, write):
+        assert _content(table.read()) in (FIRST, FIRST + SECOND[:1], FIRST + SECOND)
+        write(table)
+        assert _content(spark.read.parquet(str(table.root))) == FIRST + SECOND
+
+
+def test_several_jobs_can_append_at_once(spark, tmp_path):
+    def job(number):
+        rows = [(number, turn, 40 * turn + part) for turn in range(3) for part in range(40)]
+        for turn in range(3):
+            own = _rows(spark, rows).where(f"value = {turn}")
+            Table(spark, str(tmp_path), COLUMNS, "part").append(own, f"{number}-{turn}")
+        return rows
+
+    with ThreadPoolExecutor() as pool:
+        expected = [row for rows in pool.map(job, range(3)) for row in rows]
+    assert _content(spark.read.parquet(str(tmp_path))) == expected
 
 
 def test_unseen_rows_are_new_and_distinct(spark, table):

@@ -43,7 +43,8 @@ def fleet(spark, medium_data):
 
 
 def _counts(data_dir, selection):
-    return [tuple(row.values()) for row in records(run_sql(data_dir, f"WITH $readings {selection}"))]
+    rows = records(run_sql(data_dir, f"WITH $readings {selection}"))
+    return [tuple(row.values()) for row in rows]
 
 
 def test_the_full_classifier_does_well_on_its_hold_out(spark, fleet, medium_data, tmp_path, caplog):
@@ -88,7 +89,9 @@ def test_the_whole_flow_reuses_its_saved_model(spark, small_data, tmp_path):
 
 def test_cross_validation_tests_every_reading_once(spark, fleet, medium_data):
     folds = model_selection.cross_validate(spark, fleet.readings_path, settings=QUICK).collect()
-    [(size, failures)] = _counts(medium_data, f"SELECT count(*), sum(machine_failure) FROM {TRAINABLE}")
+    [(size, failures)] = _counts(
+        medium_data, f"SELECT count(*), sum(machine_failure) FROM {TRAINABLE}"
+    )
     assert sum(fold.test_records for fold in folds) == size
     assert [fold.test_failures for fold in folds] == [(failures + 2 - k) // 3 for k in range(3)]
     assert all(fold.train_records + fold.test_records == size for fold in folds)
@@ -120,8 +123,9 @@ def test_a_backtest_trains_on_all_earlier_weeks_and_no_others(spark, fleet, medi
 
 
 def test_metrics_are_null_when_training_saw_one_label(spark, tmp_path):
-    rows = [reading(1), *(reading(n, machine_failure=n % 2, event_ts=at(8 * 86400)) for n in (2, 3))]
-    [week] = model_selection.backtest(spark, write_rows(tmp_path / "a", rows, READING), QUICK).collect()
+    second_week = [reading(n, machine_failure=n % 2, event_ts=at(8 * 86400)) for n in (2, 3)]
+    path = write_rows(tmp_path / "readings", [reading(1), *second_week], READING)
+    [week] = model_selection.backtest(spark, path, QUICK).collect()
     assert week[1:] == (1, 0, 2, 1, None, None, None)
 
 
@@ -150,7 +154,9 @@ def test_early_warning_labels(spark, thin_slices, awkward_data):
 
 
 def test_early_warning_predicts_a_week_that_it_never_saw(spark, fleet, tmp_path):
-    scored = training.train_early_warning(spark, fleet.readings_path, f"{tmp_path}/a", settings=QUICK)
+    scored = training.train_early_warning(
+        spark, fleet.readings_path, f"{tmp_path}/a", settings=QUICK
+    )
     assert exact_auc(*zip(*values(scored, "fails_soon", "probability"))) > 0.7
 
     rows = pq.read_table(fleet.readings_path).to_pylist()
@@ -163,7 +169,9 @@ def test_early_warning_predicts_a_week_that_it_never_saw(spark, fleet, tmp_path)
     assert first.nodes == second.nodes
 
 
-@pytest.mark.parametrize("serving, winner", [("small_model", "retrained"), ("stored_model", "current")])
+@pytest.mark.parametrize(
+    "serving, winner", [("small_model", "retrained"), ("stored_model", "current")]
+)
 def test_only_a_better_model_is_promoted(spark, fleet, tmp_path, request, serving, winner):
     old, store = request.getfixturevalue(serving), str(tmp_path)
     save_model(spark, old, store)
@@ -191,21 +199,25 @@ def test_refreshing_saves_a_new_model_and_reports_every_leaf(spark, tmp_path):
 
 def test_recalibration_reaches_the_minimum_of_the_loss(spark, fleet, medium_data, tmp_path):
     fitted = model_updates.recalibrate(spark, fleet.readings_path, fleet.nodes_path, str(tmp_path))
-    features, labels = map(np.array, zip(*_counts(medium_data, f"SELECT $features, machine_failure FROM {TRAINABLE}")))
+    examples = _counts(medium_data, f"SELECT $features, machine_failure FROM {TRAINABLE}")
+    features, labels = map(np.array, zip(*examples))
     for row in fitted.collect():
         margins = fleet.model(row.model_name).router.margins(features.T)
         corrected = 1 / (1 + np.exp(-(row.slope * margins + row.intercept)))
         gradient = [np.mean(corrected - labels), np.mean((corrected - labels) * margins)]
         assert gradient == pytest.approx([0, 0], abs=1e-12)
         assert row.log_loss_after == pytest.approx(-np.log(np.abs(1 - labels - corrected)).mean())
-        assert row.log_loss_before == pytest.approx(np.logaddexp(0, (1 - 2 * labels) * margins).mean())
+        uncorrected = np.logaddexp(0, (1 - 2 * labels) * margins)
+        assert row.log_loss_before == pytest.approx(uncorrected.mean())
         assert model_details(spark, str(tmp_path), row.model_name)["calibration"] == row.asDict()
 
 
 def test_separable_labels_have_no_best_correction(spark, tmp_path):
-    rows = [reading(1), reading(2, machine_failure=1), reading(3, machine_failure=1, tool_wear_min=230)]
+    worn = reading(3, machine_failure=1, tool_wear_min=230)
+    rows = [reading(1), reading(2, machine_failure=1), worn]
     fitted = queries.recalibrate_probabilities(spark, write_fleet(tmp_path, sensor_readings=rows))
-    assert values(fitted, "readings", "slope", "intercept", "log_loss_after") == [(3, None, None, None)] * 2
+    found = values(fitted, "readings", "slope", "intercept", "log_loss_after")
+    assert found == [(3, None, None, None)] * 2
 
 
 @pytest.mark.parametrize(
