@@ -1,4 +1,8 @@
-"""Training examples held on the executors as compact blocks, for jobs that make many passes."""
+"""Training examples held on the executors as compact blocks, for jobs that make many passes.
+
+Trees cannot tell apart examples whose features all fall into the same bins. Such examples form
+one *cell* and are only counted, so the work of a pass grows ever more slowly with the data.
+"""
 
 import gc
 import math
@@ -13,25 +17,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlewatch.model.kernels import as_matrix
-from spindlewatch.schemas import BIGINT, BINARY, FEATURES, LABEL, schema
-from spindlewatch.session import checkpointed
+from spindlewatch.schemas import BIGINT, BINARY, BOOLEAN, FEATURES, LABEL, schema
+from spindlewatch.session import checkpointed, materialize
 
-ROWS_PER_BLOCK = 50_000
-MIN_ROWS_PER_TASK = 8_000
-MAX_ROWS_PER_TASK = 5_000_000
+CELLS_PER_BLOCK = 50_000
+MIN_CELLS_PER_TASK = 8_000
+MAX_CELLS_PER_TASK = 5_000_000
 MAX_PARTIAL_SUMS = 32
-# Storing the margins costs about as much as taking this many rows through one tree.
-ROW_STEPS_PER_STORE = 20_000_000
+# Storing the margins costs about as much as taking this many cells through one tree.
+CELL_STEPS_PER_STORE = 20_000_000
 
-_OBJECTS_OF_LOADED_MODULES = 10_000
-_BLOCK_COLUMNS = schema(fit=BIGINT, bins=BINARY, failed=BINARY, margins=BINARY)
+_BINNED_COLUMNS = schema(fit=BIGINT, cell=BINARY, failed=BOOLEAN)
+_BLOCK_COLUMNS = schema(fit=BIGINT, bins=BINARY, failures=BINARY, normals=BINARY, margins=BINARY)
 _SUM_COLUMNS = schema(fit=BIGINT, sums=BINARY)
 
 Batches = Iterable[pa.RecordBatch]
+Cuts = Mapping[int, Sequence[np.ndarray]]
 
 
 class BinnedTree(NamedTuple):
-    """A tree over binned features. Rows above `cut` go right, and a leaf is its own child."""
+    """A tree over binned features. Cells above `cut` go right, and a leaf is its own child."""
 
     feature: np.ndarray
     cut: np.ndarray
@@ -43,10 +48,10 @@ class BinnedTree(NamedTuple):
         return np.flatnonzero(self.children[:, 0] == np.arange(len(self.children)))
 
     def route(self, bins: np.ndarray) -> np.ndarray:
-        """The node at which each example ends.
+        """The node at which each cell ends.
 
-        Every split is tested on every example. On single bytes and without branches, that is
-        several times faster than following each example's own path.
+        Every split is tested on every cell. On single bytes and without branches, that is
+        several times faster than following each cell's own path.
         """
         node_type = np.min_scalar_type(len(self.value)).type
         nodes = list(zip(self.feature.tolist(), self.cut.tolist(), self.children.tolist()))
@@ -62,10 +67,11 @@ class BinnedTree(NamedTuple):
 
 
 class Block(NamedTuple):
-    """Some examples: their bins (one row per feature), their labels and their margins so far."""
+    """Some cells: their bins (one row per feature), their counts and their margins so far."""
 
     bins: np.ndarray
-    failed: np.ndarray
+    failures: np.ndarray
+    normals: np.ndarray
     margins: np.ndarray
 
     def after(self, trees: Sequence[BinnedTree]) -> "Block":
@@ -73,15 +79,16 @@ class Block(NamedTuple):
         return self._replace(margins=sum(steps, self.margins))
 
     def weights(self, failure_weight: float) -> np.ndarray:
-        return np.where(self.failed, float(failure_weight), 1.0)
+        return failure_weight * self.failures + self.normals
 
     def derivatives(self, failure_weight: float) -> np.ndarray:
-        """The weighted log loss's downhill slope and its curvature, for each example."""
+        """The weighted log loss's downhill slope and its curvature, for each cell."""
         risk = 1 / (1 + np.exp(-self.margins))
-        return self.weights(failure_weight) * np.array([self.failed - risk, risk * (1 - risk)])
+        expected = self.weights(failure_weight) * risk
+        return np.array([failure_weight * self.failures - expected, expected * (1 - risk)])
 
     def node_sums(self, tree: BinnedTree, values: Sequence[np.ndarray]) -> np.ndarray:
-        """Each row of `values`, summed by the node at which the examples end."""
+        """Each row of `values`, summed by the node at which the cells end."""
         nodes = tree.route(self.bins)
         return np.array([np.bincount(nodes, row, len(tree.value)) for row in values])
 
@@ -93,44 +100,46 @@ class Block(NamedTuple):
         starts = starts[tree.route(self.bins)]
         sums = np.empty((len(values), len(leaves), len(self.bins), bin_count))
         for feature, bins in enumerate(self.bins):
-            cells = starts + bins
+            slots = starts + bins
             for index, row in enumerate(values):
-                counted = np.bincount(cells, row, len(leaves) * bin_count)
+                counted = np.bincount(slots, row, len(leaves) * bin_count)
                 sums[index, :, feature] = counted.reshape(-1, bin_count)
         return sums
 
 
 class ExampleBlocks:
-    """The examples of one or more fits, binned, with their margins under the trees added so far.
+    """The cells of one or more fits, with their margins under the trees added so far.
 
-    `examples` has the features, the label and the number of the `fit` that uses the row; other
-    columns, such as a key, help to spread equal examples over tasks. A bin is the number of the
-    feature's `cuts` below the value. An example takes 17 bytes. The blocks are checkpointed to
-    the shared folder and cached, so a lost executor costs one reread of its own blocks.
+    `examples` has the features, the label and the number of the `fit` that uses the row. A bin
+    is the number of the feature's `cuts` below the value. The blocks are checkpointed to the
+    shared folder and cached, so a lost executor costs one reread of its own blocks.
     """
 
-    def __init__(
-        self,
-        examples: DataFrame,
-        cuts: Mapping[int, Sequence[np.ndarray]],
-        sizes: Mapping[int, int],
-    ):
+    def __init__(self, examples: DataFrame, cuts: Cuts):
+        binned = examples.select("fit", LABEL, *FEATURES).mapInArrow(
+            partial(_bin, cuts), _BINNED_COLUMNS
+        )
+        cells = materialize(
+            binned.groupBy("fit", "cell").agg(
+                F.count_if("failed").alias("failures"),
+                F.count_if(~F.col("failed")).alias("normals"),
+            )
+        )
+        sizes = dict(cells.groupBy("fit").count().collect())
         cores = examples.sparkSession.sparkContext.defaultParallelism
-        per_task = min(max(sum(sizes.values()) // cores, MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
+        per_task = min(max(sum(sizes.values()) // cores, MIN_CELLS_PER_TASK), MAX_CELLS_PER_TASK)
         # Each task works on a single fit, so that it returns a single array per pass.
-        task, self._tasks = F.lit(0), 0
-        for fit, size in sizes.items():
+        choices, self._tasks = [], 0
+        for fit, size in sorted(sizes.items()):
             share = max(1, size // per_task)
-            own = self._tasks + F.pmod(F.hash(*examples.columns), F.lit(share))
-            task = F.when(F.col("fit") == fit, own).otherwise(task)
+            choices.append(F.when(F.col("fit") == fit, self._tasks + F.pmod(F.hash("cell"), share)))
             self._tasks += share
+        self._blocks = _stored(cells.repartitionById(self._tasks, F.coalesce(*choices)), _pack)
         # Trees are applied anew in every pass until their effect is stored. Storing takes a job
-        # of its own, which pays off sooner the more rows a task has.
-        self._store_after = max(5, round(math.sqrt(2 * ROW_STEPS_PER_STORE / per_task)))
+        # of its own, which pays off sooner the more cells a task has.
         self._unstored: dict[int, list[BinnedTree]] = {fit: [] for fit in sizes}
-        spread = examples.select(task.alias("task"), "fit", LABEL, *FEATURES)
-        spread = spread.repartitionById(self._tasks, "task").drop("task")
-        self._blocks = _stored(spread, partial(_pack, cuts))
+        steps_per_tree = max(per_task, CELLS_PER_BLOCK)
+        self._store_after = max(5, math.sqrt(2 * CELL_STEPS_PER_STORE / steps_per_tree))
 
     def __enter__(self) -> "ExampleBlocks":
         return self
@@ -155,8 +164,11 @@ class ExampleBlocks:
         sums = self._blocks.mapInArrow(partial(_measure, self._unstored, measures), _SUM_COLUMNS)
         tasks = self._tasks
         while tasks > MAX_PARTIAL_SUMS:
+            # The target depends on the task alone, so a retried task's sums go to the same place.
             tasks = math.ceil(tasks / MAX_PARTIAL_SUMS)
-            sums = sums.repartition(tasks).mapInArrow(_merge, _SUM_COLUMNS)
+            target = (F.spark_partition_id() / MAX_PARTIAL_SUMS).cast("int")
+            gathered = sums.withColumn("target", target).repartitionById(tasks, "target")
+            sums = gathered.drop("target").mapInArrow(_merge, _SUM_COLUMNS)
         return _add_up(_unpack_sums(sums.toArrow().to_batches()))
 
 
@@ -164,18 +176,32 @@ def _stored(rows: DataFrame, to_blocks: Callable[[Batches], Batches]) -> DataFra
     return checkpointed(rows.mapInArrow(to_blocks, _BLOCK_COLUMNS)).persist()
 
 
-def _pack(cuts: Mapping[int, Sequence[np.ndarray]], batches: Batches) -> Batches:
+def _bin(cuts: Cuts, batches: Batches) -> Batches:
+    for batch in batches:
+        matrix = as_matrix(batch.columns)
+        for fit, own_cuts in cuts.items():
+            fits, labels, *features = matrix[:, matrix[0] == fit]
+            bins = np.column_stack([edges.searchsorted(x) for edges, x in zip(own_cuts, features)])
+            bins = bins.astype(np.min_scalar_type(max(map(len, own_cuts))), order="C")
+            width = pa.binary(bins.itemsize * len(FEATURES))
+            cells = pa.Array.from_buffers(width, len(bins), [None, pa.py_buffer(bins.tobytes())])
+            yield pa.RecordBatch.from_pydict(
+                {"fit": fits.astype(np.int64), "cell": cells.cast("binary"), "failed": labels == 1}
+            )
+
+
+def _pack(batches: Batches) -> Batches:
     def block(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        fits, labels, *features = as_matrix(pa.Table.from_batches(held).columns)
-        fit = int(fits[0])
-        bin_type = np.min_scalar_type(max(map(len, cuts[fit])))
-        bins = np.array([own.searchsorted(x) for own, x in zip(cuts[fit], features)], bin_type)
-        return _row(fit, bins=bins, failed=labels == 1, margins=np.zeros(len(labels)))
+        fits, cells, *counts = pa.Table.from_batches(held).columns
+        bins = _as_bins(b"".join(cells.to_pylist()), len(cells)).reshape(len(cells), -1).T
+        failures, normals = as_matrix(counts)
+        fresh = Block(bins, failures, normals, margins=np.zeros(len(cells)))
+        return _row(fits[0].as_py(), **fresh._asdict())
 
     held = []
     for batch in batches:
         held.append(batch)
-        if sum(map(len, held)) >= ROWS_PER_BLOCK:
+        if sum(map(len, held)) >= CELLS_PER_BLOCK:
             yield block(held)
             held = []
     if held:
@@ -187,7 +213,9 @@ def _advance(trees: Mapping[int, Sequence[BinnedTree]], batches: Batches) -> Bat
         yield _row(fit, **block.after(trees[fit])._asdict())
 
 
-def _measure(trees: Mapping[int, Sequence[BinnedTree]], measures, batches: Batches) -> Batches:
+def _measure(
+    trees: Mapping[int, Sequence[BinnedTree]], measures: Mapping[int, Callable], batches: Batches
+) -> Batches:
     _settle_worker()
     totals = _add_up(
         (fit, measures[fit](block.after(trees[fit])))
@@ -202,7 +230,8 @@ def _settle_worker() -> None:
 
     Searching them for garbage takes longer than a pass over a small block.
     """
-    if gc.get_freeze_count() < _OBJECTS_OF_LOADED_MODULES:
+    if not getattr(gc, "modules_are_frozen", False):
+        gc.modules_are_frozen = True
         gc.freeze()
 
 
@@ -224,15 +253,19 @@ def _row(fit: int, **arrays: np.ndarray) -> pa.RecordBatch:
 
 def _buffers(batches: Batches) -> Iterator[tuple]:
     for batch in batches:
-        for fit, *cells in zip(*batch.columns):
-            yield fit.as_py(), *(cell.as_buffer() for cell in cells)
+        for fit, *fields in zip(*batch.columns):
+            yield fit.as_py(), *(field.as_buffer() for field in fields)
+
+
+def _as_bins(buffer: bytes, cells: int) -> np.ndarray:
+    return np.frombuffer(buffer, f"u{len(buffer) // (len(FEATURES) * cells)}")
 
 
 def _unpack_blocks(batches: Batches) -> Iterator[tuple[int, Block]]:
-    for fit, bins, failed, margins in _buffers(batches):
-        bin_type = f"u{bins.size // (len(FEATURES) * failed.size)}"
-        bins = np.frombuffer(bins, bin_type).reshape(len(FEATURES), -1)
-        yield fit, Block(bins, np.frombuffer(failed, bool), np.frombuffer(margins))
+    for fit, bins, *numbers in _buffers(batches):
+        failures, normals, margins = map(np.frombuffer, numbers)
+        bins = _as_bins(bins, len(margins)).reshape(len(FEATURES), -1)
+        yield fit, Block(bins, failures, normals, margins)
 
 
 def _unpack_sums(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:

@@ -74,13 +74,11 @@ def train_classifiers(
     Nothing is shared between fits, not even bin edges. A fit without examples gets no model.
     `examples` is read twice.
     """
-    if not settings:
+    cuts = _bin_cuts(examples, settings)
+    if not cuts:
         return {}
-    cuts, sizes = _bin_cuts(examples, settings)
-    if not sizes:
-        return {}
-    forests = {fit: _Forest(settings[fit], cuts[fit]) for fit in sizes}
-    with ExampleBlocks(examples, cuts, sizes) as blocks:
+    forests = {fit: _Forest(settings[fit], own_cuts) for fit, own_cuts in cuts.items()}
+    with ExampleBlocks(examples, cuts) as blocks:
         while growing := {fit: forest for fit, forest in forests.items() if forest.growing}:
             totals = blocks.total({fit: forest.histograms() for fit, forest in growing.items()})
             for fit, forest in growing.items():
@@ -94,15 +92,14 @@ def refit_leaves(
     examples: DataFrame, model: TreeEnsemble, settings: BoostingSettings = BoostingSettings()
 ) -> TreeEnsemble:
     """Keep the model's splits and covers, and fit its leaf values anew, one pass per tree."""
-    size = examples.count()
-    if not size:
+    if examples.isEmpty():
         return TreeEnsemble(node._replace(leaf_value=0.0) for node in model.nodes)
     cuts = [
         np.unique([node.threshold for node in model.nodes if node.feature_index == index])
         for index in range(len(FEATURES))
     ]
     refitted = []
-    with ExampleBlocks(examples.withColumn("fit", F.lit(0)), {0: cuts}, {0: size}) as blocks:
+    with ExampleBlocks(examples.withColumn("fit", F.lit(0)), {0: cuts}) as blocks:
         for nodes in model.trees.values():
             tree = _binned(nodes, cuts)
             sums = blocks.total({0: partial(_derivative_sums, tree, settings.failure_weight)})
@@ -114,21 +111,20 @@ def refit_leaves(
 
 def _bin_cuts(
     examples: DataFrame, settings: Mapping[int, BoostingSettings]
-) -> tuple[dict[int, list[np.ndarray]], dict[int, int]]:
-    """Per fit, the number of examples and each feature's exact quantiles or its few values."""
+) -> dict[int, list[np.ndarray]]:
+    """Per fit and feature, the exact quantiles, or all values if there are few."""
     limits = [F.lit(value) for fit, own in settings.items() for value in (fit, own.max_bins)]
     bins = F.create_map(*limits)[F.col("fit")]
     counts = cumulative_counts(feature_values(examples, ["fit"]), ["fit", "feature_index"], "value")
     is_cut = (F.col("distinct_values") <= bins) | (
         quantiles_reached(F.col("rows_up_to"), bins) > quantiles_reached(F.col("rows_below"), bins)
     )
-    found = counts.where(is_cut).select("fit", "feature_index", "value", "all_rows").toPandas()
-    cuts, sizes = {}, {}
+    found = counts.where(is_cut).select("fit", "feature_index", "value").toPandas()
+    cuts = {}
     for (fit, _), rows in found.groupby(["fit", "feature_index"]):
         # The largest value is always among those found, and separates nothing.
         cuts.setdefault(int(fit), []).append(np.sort(rows["value"].to_numpy())[:-1])
-        sizes[int(fit)] = int(rows["all_rows"].iloc[0])
-    return cuts, sizes
+    return cuts
 
 
 class _Forest:

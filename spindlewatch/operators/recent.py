@@ -30,7 +30,10 @@ def newest_rows(log: DataFrame, count: int = RECENT_ROWS, by: str | None = None)
     sends at most `count` rows from each task.
     """
     if by is None:
-        return first_rows(log, LOG.names, count, descending=True)
+        # Finding the earliest time first reads one column, and spares most of the other eleven.
+        times = log.select("timestamp_utc").orderBy(F.desc("timestamp_utc")).limit(count)
+        recent = log.where(F.col("timestamp_utc") >= times.agg(F.min("timestamp_utc")).scalar())
+        return first_rows(recent, LOG.names, count, descending=True)
     newest_first = Window.partitionBy(by).orderBy(*[F.desc(c) for c in LOG.names if c != by])
     ranked = log.where(F.isnotnull(by)).withColumn("position", F.row_number().over(newest_first))
     return ranked.where(F.col("position") <= count)

@@ -201,6 +201,7 @@ def audit_exports(files: DataFrame) -> DataFrame:
         "missing_headers",
         F.sha2("content", 256).alias("digest"),
     )
+    judged = materialize(judged)
     originals = judged.groupBy("digest").agg(F.min("file_id").alias("original"))
     return (
         judged.join(originals, "digest")

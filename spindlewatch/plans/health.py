@@ -10,7 +10,7 @@ from spindlewatch.operators.explaining import explain, feature_impact, strongest
 from spindlewatch.operators.recent import RECENT_ROWS, newest_rows, with_health
 from spindlewatch.schemas import LOG
 from spindlewatch.session import small_table
-from spindlewatch.sources.log import read_log, with_log_date
+from spindlewatch.sources.log import read_log_end, with_log_date
 from spindlewatch.sources.models import CURRENT, load_model
 
 HEALTH_COLUMNS = ("timestamp_utc", "probability", "imputed", "status", "severity", "alert")
@@ -21,7 +21,8 @@ def refresh_dashboard(
     spark: SparkSession, log_path: str, model_path: str, model_name: str = CURRENT
 ) -> DataFrame:
     """Show the newest prediction of a stored log with its status and its explanation."""
-    return health_snapshot(read_log(spark, log_path), load_model(spark, model_path, model_name))
+    log = read_log_end(spark, log_path, RECENT_ROWS)
+    return health_snapshot(log, load_model(spark, model_path, model_name))
 
 
 def health_snapshot(log: DataFrame, model: TreeEnsemble, by: str | None = None) -> DataFrame:

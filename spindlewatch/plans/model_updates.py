@@ -86,7 +86,7 @@ def retrain_and_promote(
     day = utc_day(F.col("timestamp_utc"))
     last_day = F.lit(labelled.agg(F.max(day)).first()[0]).cast("date")
     split = F.when(F.date_diff(last_day, day) < TEST_DAYS, TEST).otherwise(TRAIN)
-    examples = to_examples(labelled.distinct(), "timestamp_utc", "machine_id", split.alias("split"))
+    examples = to_examples(labelled.distinct(), split.alias("split"))
     fit = fit_and_test(examples.withColumn("fit", F.lit(0)), {0: settings})[0]
     test_set = examples.where(F.col("split") == TEST)
     current_auc = scored_metrics(score(test_set, current)).first().roc_auc
@@ -121,7 +121,7 @@ def refresh_leaves(
         raise ValueError("The refreshed model needs a name of its own")
     model = load_model(spark, model_path, model_name)
     labelled = labelled_readings(read_history(spark, readings_path))
-    examples = materialize(to_examples(labelled, "udi"))
+    examples = materialize(to_examples(labelled))
     refreshed = refit_leaves(examples, model, settings)
     details = {"refreshed_from": model_name, "settings": asdict(settings)}
     save_model(spark, refreshed, output_path, new_name, details)

@@ -93,7 +93,7 @@ class Fit:
 
 def fit_and_test(examples: DataFrame, settings: Mapping[int, BoostingSettings]) -> dict[int, Fit]:
     """Train each `fit` on its rows whose `split` is 'train', and measure it on its other rows."""
-    examples = materialize(examples)
+    examples = materialize(examples.select("fit", "split", *FEATURES, LABEL))
     sizes = examples.groupBy("fit").agg(
         *[
             F.count_if((F.col("split") == split) & counted).alias(f"{split}_{name}")

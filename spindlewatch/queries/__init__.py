@@ -10,10 +10,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from spindlewatch.queries import (
-    dashboard,
     evaluation,
     explanations,
     log_jobs,
+    machine_health,
     preparation,
     quality,
     streams,
@@ -22,13 +22,23 @@ from spindlewatch.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_MODULES = (
+    preparation,
+    log_jobs,
+    machine_health,
+    quality,
+    evaluation,
+    explanations,
+    training,
+    streams,
+)
+
 
 def catalog() -> dict[str, Query]:
     """All queries by name."""
-    modules = preparation, log_jobs, dashboard, quality, evaluation, explanations, training, streams
     return {
         name: function
-        for module in modules
+        for module in _MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -23,7 +23,7 @@ from spindlewatch.sources.locations import Location
 # Together these identify a line, and order the lines of a file.
 LINE_KEY = ("file_id", "block_start", "line_no")
 QUARANTINE = schema(file_id=BIGINT, reason=STRING, line=STRING)
-WHOLE_FILE_BYTES = 16 * 2**20
+WHOLE_FILE_BYTES = 4 * 2**20
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _BYTE_ORDER_MARK = "\ufeff"
@@ -71,7 +71,9 @@ def parse_export_text(text: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def parse_export_files(files: DataFrame) -> DataFrame:
     """Parse exports held in a table: `file_id`, `reason` and nine columns for each data line."""
-    lines = _lines_of_whole_files(files)
+    is_large = F.octet_length("content") > WHOLE_FILE_BYTES
+    dealt_out = _lines_of_whole_files(files.where(is_large)).repartition("file_id", "line_no")
+    lines = _lines_of_whole_files(files.where(~is_large)).unionByName(dealt_out)
     return _parse(lines.where(~F.col("is_header") & (F.col("line") != "")), "file_id")
 
 

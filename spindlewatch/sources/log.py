@@ -43,6 +43,16 @@ def append_log(rows: DataFrame, path: str, write_id: str) -> None:
     log_table(rows.sparkSession, path).append(with_log_date(conform_log(rows)), write_id)
 
 
+def read_log_end(spark: SparkSession, path: str, count: int) -> DataFrame:
+    """As few of the log's latest days as are needed to hold its `count` newest rows."""
+    table = log_table(spark, path)
+    for day in reversed(table.partitions()):
+        count -= table.read([day]).limit(count).count()
+        if not count:
+            return read_log(spark, path, since=datetime.fromisoformat(day))
+    return read_log(spark, path)
+
+
 def read_log(spark: SparkSession, path: str, since: datetime | None = None) -> DataFrame:
     """The twelve log columns, from a log stored by day or from plain Parquet files.
 

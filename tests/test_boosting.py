@@ -104,12 +104,19 @@ def test_overlapping_trees_get_exact_leaf_values_and_covers(examples, arrays):
 
 def test_the_model_does_not_depend_on_how_the_work_is_divided(examples, thin_slices, monkeypatch):
     expected = train_classifier(examples, FEW_TREES)
-    monkeypatch.setattr(blocks, "MAX_ROWS_PER_TASK", 200)
+    monkeypatch.setattr(blocks, "MAX_CELLS_PER_TASK", 200)
     monkeypatch.setattr(blocks, "MAX_PARTIAL_SUMS", 3)
-    monkeypatch.setattr(blocks, "ROW_STEPS_PER_STORE", 1)
+    monkeypatch.setattr(blocks, "CELL_STEPS_PER_STORE", 1)
     assert train_classifier(examples.repartition(5), FEW_TREES).nodes == expected.nodes
 
 
+def test_equal_examples_are_counted_and_not_lost(examples, arrays):
+    copied = examples.withColumn("copy", F.explode(F.lit([1, 2, 3])))
+    model = train_classifier(copied, replace(FEW_TREES, max_bins=4))
+    features, labels, weights = arrays
+    _assert_leaves_take_newton_steps(model, (features, labels, 3 * weights), 0.3, tolerance=1e-6)
+
+
 def test_training_survives_the_loss_of_all_cached_blocks(spark, examples, monkeypatch):
     expected = train_classifier(examples, FEW_TREES)
     add_tree = blocks.ExampleBlocks.add_tree

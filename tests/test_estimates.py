@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spindlewatch.plans import explanations as explanation_plans
 from spindlewatch.plans import summaries
-from spindlewatch.queries import dashboard, evaluation, explanations, quality
+from spindlewatch.queries import evaluation, explanations, machine_health, quality
 from spindlewatch.queries.fleet import Fleet
 from spindlewatch.schemas import DISPLAY_NAMES, LOG, SENSORS
 from spindlewatch.session import small_table
@@ -60,7 +60,7 @@ def test_distinct_counts_per_day_and_week(spark, data_dir):
         FROM (SELECT DISTINCT log_date AS day FROM alerts)
         JOIN alerts ON alerts.log_date BETWEEN day - 6 AND day GROUP BY day ORDER BY day""",
     )
-    found = records(dashboard.approx_distinct_at_risk(spark, data_dir).orderBy("log_date"))
+    found = records(machine_health.approx_distinct_at_risk(spark, data_dir).orderBy("log_date"))
     for estimate, truth in zip(found, records(exact), strict=True):
         estimate, truth = list(estimate.values()), list(truth.values())
         assert estimate[:2] == truth[:2]
@@ -163,7 +163,7 @@ def test_degraded_statuses_follow_the_stated_noise(spark, data_dir):
     "query, rows",
     [
         (quality.approx_sensor_quantiles, 0),
-        (dashboard.approx_distinct_at_risk, 0),
+        (machine_health.approx_distinct_at_risk, 0),
         (evaluation.approx_roc_auc, 0),
         (evaluation.degraded_sensor_evaluation, 0),
         (explanations.approx_daily_attribution, 0),

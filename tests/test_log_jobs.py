@@ -11,7 +11,7 @@ from spindlewatch.plans import log_maintenance, log_writers
 from spindlewatch.queries.fleet import Fleet
 from spindlewatch.schemas import LOG, LOG_INSERT
 from spindlewatch.session import small_table
-from spindlewatch.sources.log import append_log, log_table, read_log
+from spindlewatch.sources.log import append_log, log_table, read_log, read_log_end
 from tests.support import (
     HEADER,
     Stopped,
@@ -41,6 +41,13 @@ def test_reading_since_a_time_leaves_earlier_days_unread(spark, tmp_path):
     assert not any("2025-03-03" in path for path in recent.inputFiles())
 
 
+@pytest.mark.parametrize("count, days", [(2, 1), (3, 2), (99, 3)])
+def test_the_end_of_the_log_is_read_from_its_latest_days(spark, tmp_path, count, days):
+    rows = [logged(hours * 3600) for hours in (1, 2, 25, 26, 49, 50)]
+    append_log(small_table(spark, rows, LOG), str(tmp_path), "first")
+    assert_same_rows(read_log_end(spark, str(tmp_path), count), rows[-2 * days :])
+
+
 def test_a_backfill_replaces_only_its_own_days(spark, fleet, awkward_data, tmp_path):
     paths = fleet.readings_path, fleet.nodes_path, str(tmp_path)
     log_writers.backfill_log(spark, *paths)
