@@ -29,7 +29,7 @@ from spindlewatch.operators.scoring import score
 from spindlewatch.plans.evaluation import scored_metrics
 from spindlewatch.plans.log_writers import log_readings
 from spindlewatch.plans.timelines import MACHINE, READING_ORDER, on_timeline
-from spindlewatch.schemas import BIGINT, DOUBLE, LABEL, RAW_SENSORS, STRING, schema
+from spindlewatch.schemas import BIGINT, DOUBLE, FEATURES, LABEL, RAW_SENSORS, STRING, schema
 from spindlewatch.session import materialize, small_table
 from spindlewatch.sources.exports import LINE_KEY, read_readings
 from spindlewatch.sources.models import (
