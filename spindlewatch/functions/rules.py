@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spindlewatch.functions.numbers import rounded
-
 # The probability and sensor limits above which a prediction calls for attention.
 WARNING_ABOVE = 0.5
 CRITICAL_ABOVE = 0.7
@@ -21,8 +19,8 @@ def failure_flag(probability: Column, threshold: float = WARNING_ABOVE) -> Colum
 
 
 def risk_percent(probability: Column) -> Column:
-    """The probability as a percentage with two places."""
-    return rounded(probability * 100, 2)
+    """The probability as a percentage."""
+    return 100 * probability
 
 
 def risk_label(flag: Column) -> Column:

@@ -20,9 +20,11 @@ from spindlewatch.functions.numbers import whole_quotient
 from spindlewatch.functions.times import ISO_TIMES, MICROS_PER_SECOND
 from spindlewatch.session import materialize
 
-MIN_SLICE_ROWS_SETTING = "spindlewatch.minSliceRows"
-MIN_SLICE_ROWS = 125_000
+# An input with fewer rows than this setting is not sliced, as any task could take all of it.
+SLICING_THRESHOLD_SETTING = "spindlewatch.slicingThreshold"
+SLICING_THRESHOLD = 400_000
 MAX_SLICES = 20_000
+_SLICES_PER_TASK = 16
 _SAMPLES_PER_SLICE = 16
 
 
@@ -73,14 +75,14 @@ def running(
         for reach, named in (("before", before), ("overall", overall), ("after", after))
         for name, fold in (named or {}).items()
     }
-    rows = materialize(df)
+    rows = materialize(df.withColumn("_slice", F.lit(0)))
     group = F.struct(*by) if by else F.lit(0)
     position = F.struct(*by, *order)
     large_groups, cuts = _slice_cuts(rows, F.xxhash64(group), position)
-    piece = [*by, "_slice"] if cuts else by
+    piece = [*by, "_slice"]
     local = {name: _over(fold, reach, piece, order) for name, (reach, fold) in folds.items()}
     if not cuts:
-        return rows.withColumns(local)
+        return rows.withColumns(local).drop("_slice")
 
     is_large = F.xxhash64(group).isin(large_groups)
     large = _with_slice(rows.where(is_large), position, cuts)
@@ -95,7 +97,7 @@ def running(
     # There is one row per slice of a large group, which MAX_SLICES bounds.
     carried = F.broadcast(summaries.withColumns(elsewhere).drop(*folds))
     return (
-        large.unionByName(rows.where(~is_large).withColumn("_slice", F.lit(0)))
+        large.unionByName(rows.where(~is_large))
         .withColumns({**local, "_group": group})
         .join(carried, ["_group", "_slice"], "left")
         .withColumns(merged)
@@ -191,13 +193,11 @@ def _slice_cuts(rows: DataFrame, group: Column, position: Column) -> tuple[list[
     """The groups that exceed a slice, and the sorted positions, as JSON, to cut them at."""
     settings = rows.sparkSession.conf
     count = rows.count()
-    slices = min(
-        count // int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))),
-        4 * int(settings.get("spark.sql.shuffle.partitions")),
-        MAX_SLICES,
-    )
-    if slices < 2:
+    threshold = int(settings.get(SLICING_THRESHOLD_SETTING, str(SLICING_THRESHOLD)))
+    if count < threshold:
         return [], []
+    tasks = min(int(settings.get("spark.sql.shuffle.partitions")), 2 * count // threshold)
+    slices = min(_SLICES_PER_TASK * tasks, MAX_SLICES)
     size = slices * _SAMPLES_PER_SLICE
     drawn = rows.sample(min(1.0, size / count), SEED).orderBy(position).limit(2 * size)
     sample = drawn.select(group, F.to_json(position, ISO_TIMES))
@@ -210,8 +210,8 @@ def _slice_cuts(rows: DataFrame, group: Column, position: Column) -> tuple[list[
 
 
 def _with_slice(rows: DataFrame, position: Column, cuts: list[str]) -> DataFrame:
-    """Add `_slice`: how many of the cuts lie at or before the row's position."""
-    rows = rows.withColumns({"_position": position, "_slice": F.lit(0)})
+    """Raise `_slice` from 0 to the number of cuts at or before the row's position."""
+    rows = rows.withColumn("_position", position)
     kind = ArrayType(rows.schema["_position"].dataType)
     # A binary search, unrolled so that it runs in generated code. Each step finds one more bit.
     for bit in reversed(range(len(cuts).bit_length())):

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spindlewatch.functions.draws import SEED, random_bits, uniform
 from spindlewatch.functions.numbers import MEASUREMENT_PLACES, rounded, whole_quotient
-from spindlewatch.operators.ordered import first_rows, running, total
+from spindlewatch.operators.ordered import first_rows
 from spindlewatch.schemas import LABEL
+from spindlewatch.session import materialize
 
 # The share of examples held out, the precision of a thermometer in degrees, and the share of
 # wear values lost in transmission.
@@ -19,6 +20,8 @@ WEAR_LOSS_RATE = 0.01
 
 TRAIN, TEST = "train", "test"
 
+_BUCKETS_PER_TASK = 8
+
 
 def sample_rows(df: DataFrame, count: int, key: Sequence[str], seed: int = SEED) -> DataFrame:
     """Draw `count` rows without replacement, or all if there are fewer, numbered in `draw`."""
@@ -37,20 +40,20 @@ def stratified_split(
     """Add `split`. Of each group's n examples, exactly ceil(n * test_share) are for testing.
 
     The labels share these places in proportion. A place left over goes to the label with the
-    larger remainder, and to label 0 on a tie.
+    larger remainder, and to label 0 on a tie. `key` must tell the examples apart.
     """
     if not 0 <= test_share <= 1:
         raise ValueError(f"The test share must lie between 0 and 1, not {test_share}")
     part, whole = Fraction(test_share).limit_denominator(10_000).as_integer_ratio()
     size, failed = F.col("_size"), F.col(LABEL) == 1
     places = whole_quotient(size * part + whole - 1, F.lit(whole))
-    label_size = F.when(failed, F.col("_failures")).otherwise(size - F.col("_failures"))
+    label_size = F.col("_side_size")
     # With two labels, the larger remainder is the one above a half. So a label's quota is
     # places * label_size / size, rounded. Decimals compare a rank with that without overflow.
     own = (2 * F.col("_rank") + 1).cast("decimal(18)") * size.cast("decimal(18)")
     due = (2 * places).cast("decimal(18)") * label_size.cast("decimal(18)")
     split = F.when(F.when(failed, own < due).otherwise(own <= due), TEST).otherwise(TRAIN)
-    ranked = _ranked_within_label(examples, key, by, seed)
+    ranked = _shuffled(examples, LABEL, key, by, seed)
     return ranked.select(*examples.columns, split.alias("split"))
 
 
@@ -59,18 +62,16 @@ def stratified_folds(
 ) -> DataFrame:
     """Add `fold`, from 1. Each label's examples are dealt out like shuffled cards."""
     fold = (F.col("_rank") % folds + 1).cast("int").alias("fold")
-    return _ranked_within_label(examples, key, (), seed).select(*examples.columns, fold)
+    return _shuffled(examples, LABEL, key, (), seed).select(*examples.columns, fold)
 
 
 def shuffle_columns(
     df: DataFrame, columns: Sequence[str], key: Sequence[str], seed: int = SEED
 ) -> DataFrame:
     """Add the struct `shuffled`: the `columns` of another row, by a permutation of all rows."""
-    sides = df.withColumn("_gives", F.explode(F.lit([True, False])))
-    sides = sides.withColumn("_bits", random_bits([*key, "_gives"], "shuffle", seed))
-    ranked = running(sides, ["_gives"], ["_bits", *key], before={"_rank": total(F.lit(1))})
-    givers = ranked.where("_gives").select("_rank", F.struct(*columns).alias("shuffled"))
-    return ranked.where("not _gives").join(givers, "_rank").select(*df.columns, "shuffled")
+    ranked = _shuffled(df.withColumn("_gives", F.explode(F.lit([0, 1]))), "_gives", key, (), seed)
+    givers = ranked.where("_gives = 1").select("_rank", F.struct(*columns).alias("shuffled"))
+    return ranked.where("_gives = 0").join(givers, "_rank").select(*df.columns, "shuffled")
 
 
 def jittered(
@@ -100,16 +101,41 @@ def mask_values(
     return marked.withColumn(column, F.when(~F.col("masked"), F.col(column)))
 
 
-def _ranked_within_label(
-    examples: DataFrame, key: Sequence[str], by: Sequence[str], seed: int
+def degrade_sensors(df: DataFrame, key: Sequence[str], seed: int = SEED) -> DataFrame:
+    """Rows in Celsius as imprecise thermometers and a lossy link would deliver them."""
+    noisy = jitter_sensors(df, ["air_temperature_c", "process_temperature_c"], key, seed=seed)
+    return mask_values(noisy, "tool_wear_min", key, seed=seed)
+
+
+def _shuffled(
+    df: DataFrame, side: str, key: Sequence[str], by: Sequence[str], seed: int
 ) -> DataFrame:
-    """Add a random `_rank` from 0 per group and label, and the group's `_size` and `_failures`."""
-    ranked = running(
-        examples.withColumn("_bits", random_bits(key, "split", seed)),
-        by,
-        [LABEL, "_bits", *key],
-        before={"_place": total(F.lit(1))},
-        overall={"_size": total(F.lit(1)), "_failures": total(F.col(LABEL))},
+    """Shuffle each group's rows separately for the values 0 and 1 of the column `side`.
+
+    Adds the row's `_rank` from 0, the `_side_size` and the group's `_size`. Random bits divide
+    the rows into buckets of equal size, which are sorted separately; a row's rank is its place
+    in its bucket plus the number of rows in the buckets before.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = random_bits([*key, side], "shuffle", seed)
+    bucket = F.shiftright(bits, 64 - (_BUCKETS_PER_TASK * tasks).bit_length())
+    rows = materialize(df).withColumns({"_bits": bits, "_bucket": bucket})
+    if by:
+        # In a struct, a null joins like any other value.
+        rows, by = rows.withColumn("_group", F.struct(*by)), ["_group"]
+
+    sizes = F.array(*[F.count_if(F.col(side) == value) for value in (0, 1)]).alias("sizes")
+    buckets = rows.groupBy(*by, "_bucket").agg(F.count("*").alias("both"), sizes)
+    stratum = Window.partitionBy(*by, side)
+    offsets = buckets.select("*", F.posexplode("sizes").alias(side, "own")).select(
+        *by,
+        side,
+        "_bucket",
+        (F.sum("own").over(stratum.orderBy("_bucket")) - F.col("own")).alias("_offset"),
+        F.sum("own").over(stratum).alias("_side_size"),
+        F.sum("both").over(stratum).alias("_size"),
     )
-    normals = F.col("_size") - F.col("_failures")
-    return ranked.withColumn("_rank", F.col("_place") - F.col(LABEL) * normals)
+    piece = [*by, side, "_bucket"]
+    place = F.row_number().over(Window.partitionBy(*piece).orderBy("_bits", *key))
+    placed = rows.withColumn("_place", place).join(offsets, piece)
+    return placed.withColumn("_rank", F.col("_offset") + F.col("_place") - 1)

@@ -13,7 +13,14 @@ from spindlewatch.functions.features import (
     temperature_differential,
 )
 from spindlewatch.functions.numbers import MEASUREMENT_PLACES, rounded, sigmoid
-from spindlewatch.functions.rules import CRITICAL, CRITICAL_ABOVE, HEALTHY, WARNING, WARNING_ABOVE
+from spindlewatch.functions.rules import (
+    CRITICAL,
+    CRITICAL_ABOVE,
+    HEALTHY,
+    WARNING,
+    WARNING_ABOVE,
+    failure_flag,
+)
 from spindlewatch.model.ensemble import TreeEnsemble
 from spindlewatch.operators.cleaning import drop_incomplete, once_per_udi
 from spindlewatch.operators.features import (
@@ -23,7 +30,12 @@ from spindlewatch.operators.features import (
     labelled_readings,
 )
 from spindlewatch.operators.recent import latest_prediction
-from spindlewatch.operators.sampling import jitter_sensors, mask_values, shuffle_columns
+from spindlewatch.operators.sampling import (
+    degrade_sensors,
+    jitter_sensors,
+    mask_values,
+    shuffle_columns,
+)
 from spindlewatch.operators.scoring import margin_function, score, status_as_logged
 from spindlewatch.plans.evaluation import scored_metrics
 from spindlewatch.schemas import FEATURES, LABEL, RAW_SENSORS, SENSORS
@@ -56,8 +68,7 @@ def degraded_statuses(readings: DataFrame, model: TreeEnsemble, seed: int = SEED
     """Where the readings of each status end up under noisy temperatures and dropped wear."""
     clean = score(_in_celsius(complete_readings(readings)), model)
     clean = clean.withColumn("clean_status", status_as_logged(F.col("probability")))
-    noisy = jitter_sensors(clean, list(_TEMPERATURES), ["udi"], seed=seed)
-    degraded = score(mask_values(noisy, "tool_wear_min", ["udi"], seed=seed), model)
+    degraded = score(degrade_sensors(clean, ["udi"], seed), model)
     status = F.when(~F.col("masked"), status_as_logged(F.col("probability")))
     return degraded.groupBy("clean_status").agg(
         F.count("*").alias("readings"),
@@ -124,15 +135,18 @@ def wear_dependence(
 ) -> DataFrame:
     """The fleet's risk if every tool had the same wear, to help choose a replacement limit."""
     assumed = F.explode(F.lit(list(wears)).cast("array<bigint>"))
-    probability = F.col("probability")
+    probability, copies = F.col("probability"), F.col("count")
+    # Readings that differ in nothing but their wear are scored once.
+    others = [name for name in RAW_SENSORS if name != "tool_wear_min"]
+    conditions = complete_readings(readings).groupBy(*others).count()
     return (
-        score(complete_readings(readings).withColumn("tool_wear_min", assumed), model)
+        score(conditions.withColumn("tool_wear_min", assumed), model)
         .groupBy("tool_wear_min")
         .agg(
-            F.count("*").alias("readings"),
-            F.avg(probability).alias("mean_probability"),
-            F.count_if(probability > WARNING_ABOVE).alias("above_warning"),
-            F.count_if(probability > CRITICAL_ABOVE).alias("above_critical"),
+            F.sum(copies).alias("readings"),
+            (F.sum(copies * probability) / F.sum(copies)).alias("mean_probability"),
+            F.sum(copies * failure_flag(probability, WARNING_ABOVE)).alias("above_warning"),
+            F.sum(copies * failure_flag(probability, CRITICAL_ABOVE)).alias("above_critical"),
         )
     )
 

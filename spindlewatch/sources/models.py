@@ -40,7 +40,7 @@ def save_model(
     """Make `model` the one that loads under `name`. `details` are settings, metrics and such."""
     folder = _model_folder(spark, store, name)
     version = folder / str(max(map(int, folder.names()), default=0) + 1)
-    node_table(spark, model, name).write.parquet(str(version / "nodes"))
+    node_table(spark, model, name).hint("rebalance").write.parquet(str(version / "nodes"))
     manifest = {**(details or {}), "features": FEATURES, "nodes": len(model.nodes)}
     (version / _MANIFEST).write_text(json.dumps(manifest, indent=2))
 

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spindlewatch.functions.times import MINUTE, seconds_between, time_slot, utc_day
 from spindlewatch.operators.cleaning import all_present, once_per_udi, to_telemetry
+from spindlewatch.operators.sampling import degrade_sensors
 from spindlewatch.operators.scoring import predict
 from spindlewatch.plans.explanations import critical_readings, strongest_reasons
 from spindlewatch.plans.timelines import MACHINE, on_timeline
@@ -17,6 +18,7 @@ from spindlewatch.schemas import (
     RAW_SENSORS,
     READING,
     STRING,
+    TELEMETRY,
     TIMESTAMP,
     schema,
 )
@@ -99,14 +101,20 @@ def publish_telemetry(
     sink_path: str,
     set_aside_path: str,
     checkpoint_path: str,
+    degrade: bool = False,
     pace: Pace = Pace(),
 ) -> StreamingQuery:
-    """Publish arriving readings as JSON messages; set aside those without time or machine."""
+    """Publish arriving readings as JSON messages; set aside those without time or machine.
+
+    To try out a consumer, `degrade` adds noise to the temperatures and drops some wear values.
+    """
     set_aside = Table(spark, set_aside_path, READING)
 
     def handle(batch: Batch) -> None:
-        records = to_telemetry(on_timeline(batch.rows), "fleet_machine_id", "event_ts")
-        publish_messages(records, sink_path, batch.write_id)
+        records = to_telemetry(on_timeline(batch.rows), "fleet_machine_id", "event_ts", ["udi"])
+        if degrade:
+            records = degrade_sensors(records, ["udi"])
+        publish_messages(records.select(*TELEMETRY.names), sink_path, batch.write_id)
         set_aside.append(batch.rows.where(~all_present([*MACHINE, "event_ts"])), batch.write_id)
 
     return start(follow_table(spark, readings_path, READING, pace), handle, checkpoint_path, pace)

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from spindlewatch.model.ensemble import Node, TreeEnsemble
-from spindlewatch.operators.ordered import MIN_SLICE_ROWS_SETTING
+from spindlewatch.operators.ordered import SLICING_THRESHOLD_SETTING
 from spindlewatch.session import build_session
 from spindlewatch.sources.models import load_model
 from tests.awkward_fleet import write_awkward_fleet
@@ -61,5 +61,5 @@ def small_model():
 @pytest.fixture
 def thin_slices(spark):
     """Have ordered calculations split even a few rows, as they do with a large input."""
-    with setting(spark, MIN_SLICE_ROWS_SETTING, "3"):
+    with setting(spark, SLICING_THRESHOLD_SETTING, "3"):
         yield

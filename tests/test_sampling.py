@@ -26,7 +26,7 @@ def _by_largest_remainder(sizes):
 
 
 @pytest.mark.parametrize("sizes", [(1, 0), (0, 3), (1, 1), (1, 2), (7, 7), (97, 4), (9610, 390)])
-def test_the_test_set_is_shared_out_by_largest_remainder(spark, thin_slices, sizes):
+def test_the_test_set_is_shared_out_by_largest_remainder(spark, sizes):
     split = sampling.stratified_split(_examples(spark, *sizes), ["id"])
     counts = Counter(values(split, "split", "has_failed"))
     assert [counts["test", label] for label in (0, 1)] == _by_largest_remainder(sizes)
@@ -34,10 +34,10 @@ def test_the_test_set_is_shared_out_by_largest_remainder(spark, thin_slices, siz
 
 
 def test_each_group_is_split_on_its_own(spark):
-    examples = _examples(spark, 90, 13).withColumn("group", F.col("id") % 2)
+    examples = _examples(spark, 90, 13).withColumn("group", F.nullif(F.col("id") % 2, F.lit(1)))
     split = sampling.stratified_split(examples, ["id"], by=["group"]).where("split = 'test'")
     counts = Counter(values(split, "group", "has_failed"))
-    for group, sizes in enumerate([(45, 7), (45, 6)]):
+    for group, sizes in {0: (45, 7), None: (45, 6)}.items():
         assert [counts[group, label] for label in (0, 1)] == _by_largest_remainder(sizes)
 
 
@@ -73,7 +73,7 @@ def test_the_sample_query_draws_ten_different_readings(spark, awkward_data):
     assert sample.drop("draw").intersect(Fleet(spark, awkward_data).readings()).count() == 10
 
 
-def test_shuffling_is_a_permutation_across_all_rows(spark, thin_slices):
+def test_shuffling_is_a_permutation_across_all_rows(spark):
     shuffled = sampling.shuffle_columns(spark.range(3000), ["id"], ["id"])
     own, given = zip(*values(shuffled.selectExpr("id", "shuffled.id as given"), "id", "given"))
     assert list(own) == sorted(given) == list(range(3000))

@@ -169,6 +169,16 @@ def test_each_reading_is_published_or_set_aside_once(spark, awkward_data, tmp_pa
     assert_same_rows(spark.read.parquet(paths[2]), unplaced)
 
 
+def test_degraded_messages_keep_their_readings(spark, tmp_path):
+    source = write_rows(tmp_path / "in.parquet", [reading(n) for n in range(2000)], READING)
+    outputs = [f"{tmp_path}/{name}" for name in ("sink", "aside", "checkpoint")]
+    readings.publish_telemetry(spark, source, *outputs, degrade=True).awaitTermination()
+    sent = read_messages(spark, outputs[0], TELEMETRY)
+    assert sent.count() == 2000
+    assert set(values(sent, "air_temperature_c")) == {n / 100 for n in range(2490, 2501)}
+    assert 5 < values(sent, "tool_wear_min").count(None) < 40
+
+
 def _after_each(spark, tmp_path, stream, columns, batches):
     """Run a stream over one batch after another, and yield its output path after each."""
     for number, rows in enumerate(batches):
