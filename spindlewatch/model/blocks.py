@@ -27,6 +27,7 @@ MAX_PARTIAL_SUMS = 32
 # Storing the margins costs about as much as taking this many cells through one tree.
 CELL_STEPS_PER_STORE = 20_000_000
 
+_OBJECTS_IN_LOADED_MODULES = 50_000
 _BINNED_COLUMNS = schema(fit=BIGINT, cell=BINARY, failed=BOOLEAN)
 _BLOCK_COLUMNS = schema(fit=BIGINT, bins=BINARY, failures=BINARY, normals=BINARY, margins=BINARY)
 _SUM_COLUMNS = schema(fit=BIGINT, sums=BINARY)
@@ -230,8 +231,7 @@ def _settle_worker() -> None:
 
     Searching them for garbage takes longer than a pass over a small block.
     """
-    if not getattr(gc, "modules_are_frozen", False):
-        gc.modules_are_frozen = True
+    if len(gc.get_objects()) > _OBJECTS_IN_LOADED_MODULES:
         gc.freeze()
 
 

@@ -195,16 +195,16 @@ def audit_exports(files: DataFrame) -> DataFrame:
         )
     )
     verdict = F.when(F.col("is_empty"), "empty").when(F.col("usable"), "usable")
-    judged = with_layout(with_header(files)).select(
+    headers = with_layout(with_header(files)).select(
         "file_id",
         verdict.otherwise("bad_header").alias("verdict"),
         "missing_headers",
         F.sha2("content", 256).alias("digest"),
     )
-    judged = materialize(judged)
-    originals = judged.groupBy("digest").agg(F.min("file_id").alias("original"))
+    headers = materialize(headers)
+    originals = headers.groupBy("digest").agg(F.min("file_id").alias("original"))
     return (
-        judged.join(originals, "digest")
+        headers.join(originals, "digest")
         .join(counts, "file_id", "left")
         .select(
             "file_id",

@@ -1,4 +1,4 @@
-"""How good saved models are, judged on labelled readings and on the prediction log."""
+"""How good saved models are, measured on labelled readings and on the prediction log."""
 
 from collections.abc import Mapping
 
@@ -111,8 +111,8 @@ def daily_quality(log: DataFrame) -> DataFrame:
     label, flag = F.col("failure_target"), F.col("ml_prediction_lead")
     probability = F.col("ml_failure_probability")
     has_verdict = flag.isin(0, 1) & probability.isNotNull()
-    judged = with_log_date(log.where(is_labelled(label) & has_verdict))
-    return binary_metrics(judged, ["log_date"], label, flag, probability).select(
+    usable = with_log_date(log.where(is_labelled(label) & has_verdict))
+    return binary_metrics(usable, ["log_date"], label, flag, probability).select(
         "log_date", "tp", "fp", "fn", "tn", "precision", "recall", "f1", "roc_auc"
     )
 

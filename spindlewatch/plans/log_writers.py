@@ -136,7 +136,8 @@ def append_requests(spark: SparkSession, requests_path: str, log_path: str) -> D
 
     def without_outdated(candidates: DataFrame) -> DataFrame:
         is_final = F.isnull("final_attempt") | (F.col("attempt") == F.col("final_attempt"))
-        return candidates.join(final_attempts, "write_id", "left").where(is_final)
+        joined = candidates.join(final_attempts, "write_id", "left")
+        return joined.where(is_final).drop("final_attempt")
 
     # The ledger is written first. If the run stops after that, the next one sees retries.
     ledger.append(entries)
@@ -148,7 +149,7 @@ def append_requests(spark: SparkSession, requests_path: str, log_path: str) -> D
             allowMissingColumns=True,
         )
         others = stored.where(F.isnull("write_id"))
-        log.replace(others.unionByName(without_outdated(requested), True), retried_days)
+        log.replace(others.unionByName(without_outdated(requested)), retried_days)
     log.append(without_outdated(rows.where(~is_rejected & ~on_retried_day)))
 
     rejected = entries.where(F.isnotnull("reason")).drop("log_date")

@@ -1,4 +1,4 @@
-"""Queries that apply the saved models and judge their quality and robustness."""
+"""Queries that apply the saved models and measure their quality and robustness."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,8 +1,8 @@
 """Sensor exports: CSV files whose columns are found by the header of each file.
 
 Spark's CSV reader binds all files to one column order, so the files are read as text. A small
-file is read whole and carries its header with it. A large one is shared between tasks, and its
-lines are joined to its header.
+file is read whole and carries its header with it. A large or compressed one is read line by
+line, by many tasks if possible, and its lines are joined to its header.
 """
 
 import re
@@ -43,7 +43,8 @@ def read_export_text(
     """One row per small export and per line of a large one; a stream if given a reader for one."""
     Location(spark, folder).require("sensor exports")
     reader = (stream_reader or spark.read).option("recursiveFileLookup", True)
-    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
+    is_compressed = F.col("_metadata.file_name").rlike(r"\.(gz|bz2)\z")
+    is_small = (F.col("_metadata.file_size") <= WHOLE_FILE_BYTES) & ~is_compressed
     origin = (
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),

@@ -203,7 +203,8 @@ def watch_topic(
             F.count_if(delay > late_seconds).alias("late"),
             F.max(delay).alias("max_delay_seconds"),
         )
-        hours.accumulate(deliveries.unionByName(messages, True), _HOUR_COUNTS, batch.number)
+        counts = deliveries.unionByName(messages, allowMissingColumns=True)
+        hours.accumulate(counts, _HOUR_COUNTS, batch.number)
         # Messages are marked as counted last, so a replay that still needs them finds them fresh.
         counted.append(fresh, batch.write_id)
 

@@ -1,9 +1,11 @@
 """Reading CSV exports from a folder, and the jobs that store them."""
 
+import gzip
+
 import pytest
 
 from spindlewatch.plans import ingestion
-from spindlewatch.queries import preparation
+from spindlewatch.queries import preparation, quality
 from spindlewatch.queries.fleet import Fleet
 from spindlewatch.schemas import FEATURES, READING
 from spindlewatch.sources.exports import LINE_KEY, land_exports, read_readings
@@ -72,10 +74,18 @@ def test_a_large_file_is_shared_between_tasks_and_keeps_its_order(spark, tmp_pat
     assert len({row[1] for row in readings}) > 5
 
 
+def test_compressed_exports_are_read_too(spark, tmp_path):
+    (tmp_path / "old.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{_line(1)}".encode()))
+    (tmp_path / "new.csv").write_text(f"{HEADER}\n{_line(2)}")
+    assert values(read_readings(spark, str(tmp_path)), "udi") == [1, 2]
+
+
 def test_shared_files_are_read_like_whole_ones(spark, awkward_data, monkeypatch):
     monkeypatch.setattr("spindlewatch.sources.exports.WHOLE_FILE_BYTES", 0)
     merged = preparation.upsert_readings_from_files(spark, awkward_data)
     assert_same_rows(merged, stated(awkward_data, "upsert_readings_from_files"))
+    audit = quality.audit_csv_files(spark, awkward_data)
+    assert_same_rows(audit, stated(awkward_data, "audit_csv_files"))
 
 
 def test_exports_can_be_upserted_in_any_order_twice_and_across_stops(spark, awkward_data, tmp_path):
