@@ -26,6 +26,7 @@ from spindlewatch.model.ensemble import MAX_NODES, Node, TreeEnsemble
 from spindlewatch.operators.features import feature_values
 from spindlewatch.operators.ordered import cumulative_counts, quantiles_reached
 from spindlewatch.schemas import FEATURES
+from spindlewatch.session import short_lived_work
 
 _MIN_GAIN = 1e-6
 # Derivatives are rounded to multiples of 2^-24. Their sums are then exact up to half a billion,
@@ -66,6 +67,7 @@ def train_classifier(
     return models[0]
 
 
+@short_lived_work()
 def train_classifiers(
     examples: DataFrame, settings: Mapping[int, BoostingSettings]
 ) -> dict[int, TreeEnsemble]:
@@ -88,6 +90,7 @@ def train_classifiers(
     return {fit: forest.to_model(covers[fit]) for fit, forest in forests.items()}
 
 
+@short_lived_work()
 def refit_leaves(
     examples: DataFrame, model: TreeEnsemble, settings: BoostingSettings = BoostingSettings()
 ) -> TreeEnsemble:

@@ -15,7 +15,7 @@ from spindlewatch.functions.draws import SEED
 from spindlewatch.model.boosting import BoostingSettings
 from spindlewatch.model.ensemble import MAX_NODES, BrokenModelError, Node, TreeEnsemble
 from spindlewatch.schemas import FEATURES, LABEL
-from spindlewatch.session import work_folder
+from spindlewatch.session import short_lived_work, work_folder
 
 
 def mllib_pipeline(settings: BoostingSettings = BoostingSettings(), seed: int = SEED) -> Pipeline:
@@ -33,6 +33,7 @@ def mllib_pipeline(settings: BoostingSettings = BoostingSettings(), seed: int =
     return Pipeline(stages=[assembler, classifier])
 
 
+@short_lived_work()
 def from_mllib(spark: SparkSession, model: GBTClassificationModel) -> TreeEnsemble:
     """The trees of a classifier that was fitted to the eight features in model order."""
     if model.numFeatures != len(FEATURES) or model.totalNumNodes > MAX_NODES:

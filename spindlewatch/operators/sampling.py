@@ -44,17 +44,25 @@ def stratified_split(
     """
     if not 0 <= test_share <= 1:
         raise ValueError(f"The test share must lie between 0 and 1, not {test_share}")
+    shuffle = _Shuffle(examples, LABEL, key, by, seed)
     part, whole = Fraction(test_share).limit_denominator(10_000).as_integer_ratio()
-    size, failed = F.col("_size"), F.col(LABEL) == 1
-    places = whole_quotient(size * part + whole - 1, F.lit(whole))
-    label_size = F.col("_side_size")
-    # With two labels, the larger remainder is the one above a half. So a label's quota is
-    # places * label_size / size, rounded. Decimals compare a rank with that without overflow.
-    own = (2 * F.col("_rank") + 1).cast("decimal(18)") * size.cast("decimal(18)")
-    due = (2 * places).cast("decimal(18)") * label_size.cast("decimal(18)")
-    split = F.when(F.when(failed, own < due).otherwise(own <= due), TEST).otherwise(TRAIN)
-    ranked = _shuffled(examples, LABEL, key, by, seed)
-    return ranked.select(*examples.columns, split.alias("split"))
+    size = F.col("_size").cast("decimal(18)")
+    places = whole_quotient(size * part + whole - 1, F.lit(whole)).cast("decimal(18)")
+    # With two labels, the larger remainder is the one above a half. So a label's quota is its
+    # share of the places, rounded up from a half for label 0 and down for label 1.
+    quota = whole_quotient(2 * places * F.col("_side_size") + size - F.col(LABEL), 2 * size)
+    left = (quota - F.col("_offset")).alias("_left")
+    test_buckets = shuffle.buckets.select(*shuffle.bucket_key, "_rows", left).where("_left > 0")
+
+    # Whole buckets go to one set. Only the one in which a quota runs out is shuffled and sorted.
+    marked = shuffle.rows.join(materialize(test_buckets), shuffle.bucket_key, "left")
+    is_divided = F.coalesce(F.col("_left") < F.col("_rows"), F.lit(False))
+
+    def assign(rows: DataFrame, is_test: Column) -> DataFrame:
+        return rows.select(*examples.columns, F.when(is_test, TEST).otherwise(TRAIN).alias("split"))
+
+    divided = assign(marked.where(is_divided), shuffle.place <= F.col("_left"))
+    return assign(marked.where(~is_divided), F.isnotnull("_left")).unionByName(divided)
 
 
 def stratified_folds(
@@ -62,14 +70,15 @@ def stratified_folds(
 ) -> DataFrame:
     """Add `fold`, from 1. Each label's examples are dealt out like shuffled cards."""
     fold = (F.col("_rank") % folds + 1).cast("int").alias("fold")
-    return _shuffled(examples, LABEL, key, (), seed).select(*examples.columns, fold)
+    return _Shuffle(examples, LABEL, key, (), seed).ranked().select(*examples.columns, fold)
 
 
 def shuffle_columns(
     df: DataFrame, columns: Sequence[str], key: Sequence[str], seed: int = SEED
 ) -> DataFrame:
     """Add the struct `shuffled`: the `columns` of another row, by a permutation of all rows."""
-    ranked = _shuffled(df.withColumn("_gives", F.explode(F.lit([0, 1]))), "_gives", key, (), seed)
+    twice = df.withColumn("_gives", F.explode(F.lit([0, 1])))
+    ranked = _Shuffle(twice, "_gives", key, (), seed).ranked()
     givers = ranked.where("_gives = 1").select("_rank", F.struct(*columns).alias("shuffled"))
     return ranked.where("_gives = 0").join(givers, "_rank").select(*df.columns, "shuffled")
 
@@ -107,35 +116,39 @@ def degrade_sensors(df: DataFrame, key: Sequence[str], seed: int = SEED) -> Data
     return mask_values(noisy, "tool_wear_min", key, seed=seed)
 
 
-def _shuffled(
-    df: DataFrame, side: str, key: Sequence[str], by: Sequence[str], seed: int
-) -> DataFrame:
-    """Shuffle each group's rows separately for the values 0 and 1 of the column `side`.
+class _Shuffle:
+    """A random order of each group's rows, separately for the values 0 and 1 of a column `side`.
 
-    Adds the row's `_rank` from 0, the `_side_size` and the group's `_size`. Random bits divide
-    the rows into buckets of equal size, which are sorted separately; a row's rank is its place
-    in its bucket plus the number of rows in the buckets before.
+    Random bits divide the `rows` into buckets of equal size. `buckets` tells how many `_rows`
+    each has, its `_offset` in the order, the `_side_size` and the group's `_size`.
     """
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = random_bits([*key, side], "shuffle", seed)
-    bucket = F.shiftright(bits, 64 - (_BUCKETS_PER_TASK * tasks).bit_length())
-    rows = materialize(df).withColumns({"_bits": bits, "_bucket": bucket})
-    if by:
-        # In a struct, a null joins like any other value.
-        rows, by = rows.withColumn("_group", F.struct(*by)), ["_group"]
-
-    sizes = F.array(*[F.count_if(F.col(side) == value) for value in (0, 1)]).alias("sizes")
-    buckets = rows.groupBy(*by, "_bucket").agg(F.count("*").alias("both"), sizes)
-    stratum = Window.partitionBy(*by, side)
-    offsets = buckets.select("*", F.posexplode("sizes").alias(side, "own")).select(
-        *by,
-        side,
-        "_bucket",
-        (F.sum("own").over(stratum.orderBy("_bucket")) - F.col("own")).alias("_offset"),
-        F.sum("own").over(stratum).alias("_side_size"),
-        F.sum("both").over(stratum).alias("_size"),
-    )
-    piece = [*by, side, "_bucket"]
-    place = F.row_number().over(Window.partitionBy(*piece).orderBy("_bits", *key))
-    placed = rows.withColumn("_place", place).join(offsets, piece)
-    return placed.withColumn("_rank", F.col("_offset") + F.col("_place") - 1)
+
+    def __init__(self, df: DataFrame, side: str, key: Sequence[str], by: Sequence[str], seed: int):
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        bits = random_bits([*key, side], "shuffle", seed)
+        self.rows = materialize(df).withColumns(
+            {
+                "_bits": bits,
+                "_bucket": F.shiftright(bits, 64 - (_BUCKETS_PER_TASK * tasks).bit_length()),
+                # In a struct, a null joins like any other value.
+                "_group": F.struct(*by) if by else F.lit(0),
+            }
+        )
+        self.bucket_key = ["_group", side, "_bucket"]
+        self.place = F.row_number().over(Window.partitionBy(self.bucket_key).orderBy("_bits", *key))
+
+        sizes = F.array(*[F.count_if(F.col(side) == value) for value in (0, 1)]).alias("sizes")
+        counts = self.rows.groupBy("_group", "_bucket").agg(F.count("*").alias("both"), sizes)
+        stratum = Window.partitionBy("_group", side)
+        self.buckets = counts.select("*", F.posexplode("sizes").alias(side, "_rows")).select(
+            *self.bucket_key,
+            "_rows",
+            (F.sum("_rows").over(stratum.orderBy("_bucket")) - F.col("_rows")).alias("_offset"),
+            F.sum("_rows").over(stratum).alias("_side_size"),
+            F.sum("both").over(stratum).alias("_size"),
+        )
+
+    def ranked(self) -> DataFrame:
+        """The rows with their `_rank` from 0: the `place` in the bucket, after its offset."""
+        placed = self.rows.withColumn("_place", self.place).join(self.buckets, self.bucket_key)
+        return placed.withColumn("_rank", F.col("_offset") + F.col("_place") - 1)

@@ -95,34 +95,26 @@ def sensor_quality(readings: DataFrame) -> DataFrame:
 
 
 def feature_quantiles(
-    readings: DataFrame,
-    percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99),
-    accuracy: int = 10_000,
+    readings: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)
 ) -> DataFrame:
-    """Each feature's operating range per outcome. Ranks are off by about 1 / accuracy at most."""
+    """Each feature's operating range per outcome: the value at rank ceil(n * percent / 100).
+
+    Gauges report few distinct values, so counting those is cheaper than merging the quantile
+    sketches of thousands of tasks, and leaves no error.
+    """
     label = F.col("machine_failure")
     outcome = F.when(label == 0, "normal").when(label == 1, "failure").otherwise("unlabelled")
-    shares = [percent / 100 for percent in percents]
-    sketches = [
-        F.struct(
-            F.count(name).alias("value_count"),
-            F.approx_percentile(F.col(name).cast(DOUBLE), shares, accuracy).alias("estimates"),
-        )
-        for name in MEASURED_FEATURES
-    ]
-    return (
-        build_features(once_per_udi(readings, *RAW_SENSORS, "machine_failure"))
-        .groupBy(outcome.alias("outcome"))
-        .agg(F.array(*sketches).alias("sketches"))
-        .select("outcome", F.posexplode("sketches").alias("feature_index", "sketch"))
-        .select("*", F.posexplode("sketch.estimates").alias("place", "estimate"))
-        .select(
-            "outcome",
-            display_name(F.col("feature_index")).alias("feature"),
-            F.get(F.lit(list(percents)), F.col("place")).alias("percent"),
-            "sketch.value_count",
-            "estimate",
-        )
+    features = build_features(once_per_udi(readings, *RAW_SENSORS, "machine_failure"))
+    values = feature_values(features, [outcome.alias("outcome")], MEASURED_FEATURES)
+    counts = cumulative_counts(values.dropna(), ["outcome", "feature_index"], "value")
+    below, up_to = (quantiles_reached(F.col(c), F.lit(100)) for c in ("rows_below", "rows_up_to"))
+    own_percents = F.filter(F.lit(list(percents)), lambda p: (below < p) & (p <= up_to))
+    return counts.select(
+        "outcome",
+        display_name(F.col("feature_index")).alias("feature"),
+        F.explode(own_percents).alias("percent"),
+        F.col("all_rows").alias("value_count"),
+        F.col("value").alias("estimate"),
     )
 
 

@@ -17,7 +17,6 @@ from spindlewatch.operators.ordered import first_rows, nearest, running
 from spindlewatch.operators.scoring import score
 from spindlewatch.plans.timelines import MACHINE, READING_ORDER, on_timeline
 from spindlewatch.schemas import DISPLAY_NAMES, FEATURES, LABEL, RAW_SENSORS, SENSORS
-from spindlewatch.session import materialize
 from spindlewatch.sources.log import with_log_date
 
 
@@ -156,7 +155,8 @@ def daily_attribution(
     others, attributions of up to 3 log-odds give a standard error below 0.01 by default.
     """
     dated = with_log_date(drop_incomplete(log))
-    days = materialize(dated.groupBy("log_date").agg(F.count("*").alias("predictions")))
+    # There is at most one row per day of the calendar.
+    days = F.broadcast(dated.groupBy("log_date").agg(F.count("*").alias("predictions")))
     equal_rows = dated.groupBy("log_date", *SENSORS).agg(F.count("*").alias("copies"))
     chance = F.least(F.lit(1.0), F.col("copies") / F.col("predictions") * sample_per_day)
     drawn = (

@@ -17,7 +17,7 @@ from spindlewatch.schemas import (
     TIMESTAMP,
     schema,
 )
-from spindlewatch.session import materialize
+from spindlewatch.session import materialize, short_lived_work
 from spindlewatch.sources.exports import (
     LINE_KEY,
     QUARANTINE,
@@ -40,6 +40,7 @@ _RUN_BITS = 16
 _STRIPES = 4096
 
 
+@short_lived_work()
 def ingest_exports(
     spark: SparkSession, exports_path: str, table_path: str, quarantine_path: str
 ) -> DataFrame:
@@ -58,6 +59,7 @@ def store_history(spark: SparkSession, readings_path: str, table_path: str) -> N
     _history_table(spark, table_path).replace(_with_stripe(readings))
 
 
+@short_lived_work()
 def upsert_exports(
     spark: SparkSession, exports_path: str, table_path: str, quarantine_path: str
 ) -> DataFrame:
@@ -100,6 +102,7 @@ def write_feature_table(spark: SparkSession, readings_path: str, table_path: str
     return table.read()
 
 
+@short_lived_work()
 def write_training_sets(
     spark: SparkSession,
     readings_path: str,

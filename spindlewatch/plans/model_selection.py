@@ -15,12 +15,13 @@ from spindlewatch.operators.features import labelled_readings, labelled_rows, to
 from spindlewatch.operators.sampling import TEST, TRAIN, stratified_folds, stratified_split
 from spindlewatch.plans.training import FIT_SUMMARY, fit_and_test
 from spindlewatch.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, schema
-from spindlewatch.session import small_table
+from spindlewatch.session import short_lived_work, small_table
 from spindlewatch.sources.readings import read_history
 
 TUNED = "tuned"
 
 
+@short_lived_work()
 def cross_validate(
     spark: SparkSession,
     readings_path: str,
@@ -38,6 +39,7 @@ def cross_validate(
     return small_table(spark, rows, schema(schema(fold=INT), FIT_SUMMARY))
 
 
+@short_lived_work()
 def tune(
     spark: SparkSession,
     readings_path: str,
@@ -70,6 +72,7 @@ def tune(
     )
 
 
+@short_lived_work()
 def backtest(
     spark: SparkSession, readings_path: str, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from spindlewatch.operators.scoring import leaf_counts, score, score_each
 from spindlewatch.plans.evaluation import scored_metrics
 from spindlewatch.plans.training import TEST_DAYS, fit_and_test
 from spindlewatch.schemas import BIGINT, BOOLEAN, DOUBLE, LABEL, STRING, schema
-from spindlewatch.session import materialize, small_table
+from spindlewatch.session import materialize, short_lived_work, small_table
 from spindlewatch.sources.locations import Location
 from spindlewatch.sources.log import read_log
 from spindlewatch.sources.models import (
@@ -70,6 +70,7 @@ def import_xgboost_model(
     save_model(spark, from_xgboost_json(text), model_path, model_name, {"imported_from": json_path})
 
 
+@short_lived_work()
 def retrain_and_promote(
     spark: SparkSession,
     log_path: str,
@@ -142,6 +143,7 @@ def refresh_leaves(
     )
 
 
+@short_lived_work()
 def recalibrate(
     spark: SparkSession, readings_path: str, model_path: str, output_path: str
 ) -> DataFrame:

@@ -30,7 +30,7 @@ from spindlewatch.plans.evaluation import scored_metrics
 from spindlewatch.plans.log_writers import log_readings
 from spindlewatch.plans.timelines import MACHINE, READING_ORDER, on_timeline
 from spindlewatch.schemas import BIGINT, DOUBLE, FEATURES, LABEL, RAW_SENSORS, STRING, schema
-from spindlewatch.session import materialize, small_table
+from spindlewatch.session import materialize, short_lived_work, small_table
 from spindlewatch.sources.exports import LINE_KEY, read_readings
 from spindlewatch.sources.models import (
     CURRENT,
@@ -120,6 +120,7 @@ def fit_and_test(examples: DataFrame, settings: Mapping[int, BoostingSettings])
     return fits
 
 
+@short_lived_work()
 def train_and_evaluate(
     spark: SparkSession,
     exports_path: str,
@@ -196,6 +197,7 @@ def train_score_explain(
     )
 
 
+@short_lived_work()
 def train_per_grade(
     spark: SparkSession,
     readings_path: str,

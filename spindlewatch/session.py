@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A stream runs the same plans in every micro-batch, and more of them than the default holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -64,7 +66,10 @@ def work_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def short_lived_work() -> Iterator[None]:
-    """Remove the work folders made inside this block when it ends, as an endless stream must."""
+    """Remove the work folders made in a block, or in a decorated function, when it ends.
+
+    This suits a micro-batch, or a job whose result does not refer to its intermediate tables.
+    """
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield

@@ -47,6 +47,8 @@ def save_model(
 
 def saved_versions(spark: SparkSession, store: str, name: str = CURRENT) -> list[int]:
     """The complete versions of a model, oldest first."""
+    if name not in _stored_names(spark, store):
+        return []
     folder = _model_folder(spark, store, name)
     return sorted(int(entry) for entry in folder.names() if (folder / entry / _MANIFEST).exists())
 

@@ -161,6 +161,8 @@ class Table:
         work.move_to((self.root / _HISTORY).make() / work.name.rpartition(".")[0])
 
     def _sealed(self, kind: str) -> list[Location]:
+        if self.root.is_file():
+            return []
         folders = (self.root / kind / name for name in (self.root / kind).names())
         return [work for work in folders if (work / _SEAL).exists()]
 
