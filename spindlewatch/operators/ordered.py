@@ -21,7 +21,7 @@ from spindlewatch.functions.times import ISO_TIMES, MICROS_PER_SECOND
 from spindlewatch.session import materialize
 
 # An input with fewer rows than this setting is not sliced, as any task could take all of it.
-SLICING_THRESHOLD_SETTING = "spindlewatch.slicingThreshold"
+SLICING_THRESHOLD_SETTING = "spark.spindlewatch.slicingThreshold"
 SLICING_THRESHOLD = 400_000
 MAX_SLICES = 20_000
 _SLICES_PER_TASK = 16

@@ -26,8 +26,9 @@ RECENT_ROWS = 100
 def newest_rows(log: DataFrame, count: int = RECENT_ROWS, by: str | None = None) -> DataFrame:
     """The `count` newest rows, of each `by` value if given, with `position` 1 for the newest.
 
-    Spark applies the limit in every task before it shuffles, also per group, so a busy machine
-    sends at most `count` rows from each task.
+    Spark applies the limit in every task before it shuffles, so a busy machine sends at most
+    `count` rows from each task. Per group it does so up to the count that the setting
+    `spark.sql.optimizer.windowGroupLimitThreshold` allows, which is 1,000 by default.
     """
     if by is None:
         # Finding the earliest time first reads one column, and spares most of the other eleven.

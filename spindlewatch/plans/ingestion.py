@@ -63,10 +63,10 @@ def store_history(spark: SparkSession, readings_path: str, table_path: str) -> N
 def upsert_exports(
     spark: SparkSession, exports_path: str, table_path: str, quarantine_path: str
 ) -> DataFrame:
-    """Merge new and corrected readings from CSV exports into a stored history, and return it.
+    """Merge new and corrected readings from CSV exports into a stored history.
 
     For each udi, the last line of the latest export wins, whichever run brings it. Exports name
-    no machine and no time, so those keep their stored values.
+    no machine and no time, so those keep their stored values. Returns the merged history.
     """
     table = _history_table(spark, table_path).recover()
     incoming = _with_stripe(_screen_exports(spark, exports_path, quarantine_path))

@@ -103,9 +103,9 @@ def rescore_log(
     output_path: str,
     model_name: str = CANDIDATE,
 ) -> DataFrame:
-    """Write a copy of the log with another model's predictions beside the old ones; return it.
+    """Write a copy of the log with another model's predictions beside the old ones.
 
-    Incomplete rows cannot be scored and keep their logged predictions.
+    Incomplete rows cannot be scored and keep their logged predictions. Returns the copy.
     """
     if Location(spark, output_path).uri() == Location(spark, log_path).uri():
         raise ValueError("The rescored log must not replace its source")

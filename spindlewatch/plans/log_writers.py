@@ -85,10 +85,10 @@ def spot_check(
     size: int | None = SPOT_CHECK_SIZE,
     model_name: str = CURRENT,
 ) -> DataFrame:
-    """Score a random sample of complete exported readings, append it to the log and return it.
+    """Score a random sample of complete exported readings and append it to the log.
 
-    Each `request_id` draws its own sample. A retry returns the rows of the first try and logs
-    nothing twice. Without a size, every complete reading is scored and `draw` is null.
+    Each `request_id` draws its own sample. A retry logs nothing twice and returns the rows of the
+    first try. Without a size, every complete reading is scored and `draw` is null.
     """
     model = load_model(spark, model_path, model_name)
     candidates = drop_incomplete(read_readings(spark, exports_path))

@@ -65,7 +65,9 @@ def monitor_health(
         batch.rows.count()
         statuses.upsert(batch.rows, batch.number)
 
-    return start(newest, handle, checkpoint_path, pace, prepare, output_mode="update")
+    return start(
+        newest, handle, checkpoint_path, pace, prepare, output_mode="update", maintains=status_path
+    )
 
 
 def read_statuses(spark: SparkSession, status_path: str) -> DataFrame:
@@ -88,7 +90,8 @@ def chart_risk(
         candidates = chart.recover().read().unionByName(batch.rows)
         chart.replace(newest_rows(candidates, points), write_id=batch.write_id)
 
-    return start(follow_table(spark, log_path, LOG, pace), handle, checkpoint_path, pace)
+    stream = follow_table(spark, log_path, LOG, pace)
+    return start(stream, handle, checkpoint_path, pace, maintains=chart_path)
 
 
 def read_chart(spark: SparkSession, chart_path: str, points: int = RECENT_ROWS) -> DataFrame:
@@ -125,8 +128,9 @@ def track_status_changes(
         )
 
     predictions = machine_predictions(follow_table(spark, log_path, LOG, pace))
-    stream = predictions.withColumnRenamed("ml_failure_probability", "probability")
-    return start(stream.select(*_POINT.names), handle, checkpoint_path, pace)
+    probability = F.col("ml_failure_probability").alias("probability")
+    stream = predictions.select("machine_id", "timestamp_utc", probability)
+    return start(stream, handle, checkpoint_path, pace, maintains=changes_path)
 
 
 def read_status_changes(spark: SparkSession, changes_path: str) -> DataFrame:
@@ -174,7 +178,7 @@ def track_sliding_risk(
 
     stream = follow_table(spark, log_path, LOG, pace).where(F.isnotnull("machine_id"))
     needed = ("machine_id", "timestamp_utc", "torque_nm", "tool_wear_min", probability)
-    return start(stream.select(*needed), handle, checkpoint_path, pace)
+    return start(stream.select(*needed), handle, checkpoint_path, pace, maintains=windows_path)
 
 
 def read_sliding_risk(spark: SparkSession, windows_path: str) -> DataFrame:

@@ -176,7 +176,7 @@ def track_runs(
         counted.append(fresh, batch.write_id)
 
     readings = on_timeline(follow_table(spark, readings_path, READING, pace))
-    return start(readings, handle, checkpoint_path, pace)
+    return start(readings, handle, checkpoint_path, pace, maintains=runs_path)
 
 
 def read_runs(spark: SparkSession, runs_path: str) -> DataFrame:

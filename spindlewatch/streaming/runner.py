@@ -61,11 +61,18 @@ def start(
     pace: Pace,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
     output_mode: str = "append",
+    maintains: str | None = None,
 ) -> StreamingQuery:
-    """Start a stream. What `prepare` makes of a micro-batch is cached while `handle` runs."""
+    """Start a stream. What `prepare` makes of a micro-batch is cached while `handle` runs.
+
+    A table that the stream `maintains` reflects what its checkpoint has seen. Any other stream,
+    or the same one with a new checkpoint, would count rows twice and is refused.
+    """
 
     def run(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if maintains:
+            _claim(Location(rows.sparkSession, maintains), stream_id)
         if prepare:
             rows = prepare(rows).persist()
         try:
@@ -80,3 +87,11 @@ def start(
     else:
         writer = writer.trigger(processingTime=f"{pace.interval_seconds} seconds")
     return writer.start(checkpointLocation=checkpoint_path)
+
+
+def _claim(table: Location, stream_id: str) -> None:
+    owner = table / "_stream_id"
+    if not owner.exists():
+        owner.write_text(stream_id)
+    elif owner.read_text() != stream_id:
+        raise ValueError(f"{table} belongs to a stream with another checkpoint")

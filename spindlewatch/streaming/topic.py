@@ -151,7 +151,7 @@ def track_scoring_latency(
         return decoded.withColumn("is_scored", F.col("kind") == SCORED).select(*_PAIRABLE.names)
 
     deliveries = follow_table(spark, deliveries_path, DELIVERY, pace)
-    return start(deliveries, handle, checkpoint_path, pace, prepare)
+    return start(deliveries, handle, checkpoint_path, pace, prepare, maintains=pairs_path)
 
 
 def pair_messages(messages: DataFrame, within_seconds: int) -> DataFrame:
@@ -218,7 +218,7 @@ def watch_topic(
         )
 
     deliveries = follow_table(spark, deliveries_path, DELIVERY, pace)
-    return start(deliveries, handle, checkpoint_path, pace, prepare)
+    return start(deliveries, handle, checkpoint_path, pace, prepare, maintains=hours_path)
 
 
 def read_topic_health(spark: SparkSession, hours_path: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """The command line."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from spindlewatch import cli
+from spindlewatch.queries import catalog
 from spindlewatch.queries.fleet import Fleet
 from spindlewatch.sources.models import load_model
 from tests.support import assert_same_rows, stated
@@ -17,6 +19,14 @@ def test_every_job_explains_itself(job, capsys):
     assert "--master" in capsys.readouterr().out
 
 
+def test_the_documentation_names_every_job_and_query():
+    root = Path(__file__).parents[1]
+    readme, queries = ((root / name).read_text() for name in ("README.md", "docs/queries.md"))
+    jobs = [job.__name__.replace("_", "-") for job in cli.JOBS]
+    assert [job for job in jobs if job not in readme and not job.startswith("read-")] == []
+    assert [name for name in catalog() if f"`{name}`" not in queries] == []
+
+
 def test_options_take_the_types_of_the_parameters():
     parse = cli.build_parser().parse_args
     tuning = parse("tune --readings-path a --model-path b --depths 2 4 --no-overlap".split())

@@ -241,6 +241,14 @@ def test_a_running_monitor_picks_up_new_files(spark, tmp_path):
         monitor.stop()
 
 
+def test_a_table_refuses_a_stream_with_another_checkpoint(spark, tmp_path):
+    paths = write_rows(tmp_path / "in.parquet", [logged(0)], LOG), f"{tmp_path}/out"
+    log.track_sliding_risk(spark, *paths, f"{tmp_path}/first").awaitTermination()
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        log.track_sliding_risk(spark, *paths, f"{tmp_path}/second").awaitTermination()
+    assert values(log.read_sliding_risk(spark, paths[1]), "predictions") == [1] * 4
+
+
 def test_a_missing_input_or_model_is_a_clear_error(spark, awkward_data, tmp_path):
     absent, outputs = f"{tmp_path}/absent", [f"{tmp_path}/{name}" for name in "abc"]
     with pytest.raises(FileNotFoundError, match="No saved model"):
