@@ -1,7 +1,6 @@
 """Spark sessions, and the shared folder in which jobs keep intermediate results."""
 
-import tempfile
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -43,25 +42,45 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change some of a session's settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`, or else one in the session's warehouse."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="spindlewatch-")
+    folder = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/spindlewatch-work"
+    )
     if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(str(Location(spark, folder).new_temporary_folder()[0]))
     return folder
 
 
-def work_folder(spark: SparkSession) -> str:
-    """A new folder inside the shared folder. It lasts until the application ends."""
+def removable_folder(spark: SparkSession) -> tuple[str, Callable[[], None]]:
+    """A new work folder, and a function that removes it as soon as it is no longer needed."""
     folder, remove = Location(spark, shared_folder(spark)).new_temporary_folder()
     if cleanup := _cleanup.get():
         cleanup.callback(remove)
-    return str(folder)
+    return str(folder), remove
+
+
+def work_folder(spark: SparkSession) -> str:
+    """A new folder inside the shared folder. It lasts until the application ends."""
+    return removable_folder(spark)[0]
 
 
 @contextmanager

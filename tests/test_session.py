@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from spindlewatch.session import materialize, shared_folder, short_lived_work, spread
+from spindlewatch.session import materialize, settings, shared_folder, short_lived_work, spread
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
@@ -13,12 +13,18 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert all(folder in path for path in materialize(spark.range(5)).inputFiles())
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
+def test_without_that_folder_they_go_to_the_warehouse():
     cluster = Mock()
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+    cluster.conf = {"spark.sql.warehouse.dir": "hdfs://lake/warehouse/"}
+    assert shared_folder(cluster) == "hdfs://lake/warehouse/spindlewatch-work"
+
+
+def test_settings_are_put_back_even_after_an_error(spark):
+    changes = {"spark.sql.shuffle.partitions": "3", "spindlewatch.unset": "1"}
+    with pytest.raises(KeyError), settings(spark, changes):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+        raise KeyError
+    assert [spark.conf.get(key, None) for key in changes] == ["8", None]
 
 
 def test_short_lived_work_removes_its_own_results_and_no_others(spark):
