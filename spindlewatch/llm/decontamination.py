@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from spindlewatch.llm.arrays import lists_of, portions
 from spindlewatch.llm.frames import SPANS, merge_spans, readable, store
-from spindlewatch.llm.words import PORTION_BYTES, Words, alphabet
+from spindlewatch.llm.words import PORTION_BYTES, Words
 
-_WORD_BYTES = alphabet(lambda byte: byte.isalnum() or not byte.isascii())
 # A sieve takes at most 32 MiB. With a vast benchmark it only lets more shingles into the join.
 _MAX_SIEVE_BITS = 28
 
@@ -86,7 +85,7 @@ def _item_windows(benchmark: DataFrame, window_words: int, shingle_words: int) -
     def read(texts: pa.Array) -> pa.Array:
         spelled, hashed = [], []
         for row in range(len(texts)):
-            words = Words(texts[row : row + 1], _WORD_BYTES)
+            words = Words(texts[row : row + 1])
             size = max(1, min(shingle_words, words.counts[0]))
             spelled.append(words.data.split())
             hashed.append(words.shingles(size)[1].view(np.int64))
@@ -149,7 +148,7 @@ def _corpus_counts(texts: DataFrame, sieve: Broadcast, sizes: list[int]) -> Data
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for portion in portions(batch["text"], PORTION_BYTES):
-                found = _sifted(Words(batch["text"][portion], _WORD_BYTES), sieve.value, sizes)
+                found = _sifted(Words(batch["text"][portion]), sieve.value, sizes)
                 yield pa.record_batch(list(np.unique_counts(found[1])), ["shingle", "uses"])
 
     counts = texts.select("text").mapInArrow(count, "shingle long, uses long")
@@ -170,7 +169,7 @@ def _prefixes(tokens: DataFrame, counts: DataFrame) -> DataFrame:
 def _probe_texts(
     sieve: Broadcast, sizes: list[int], window_words: int, shingle_words: int, texts: pa.Array
 ) -> pa.Array:
-    words = Words(texts, _WORD_BYTES)
+    words = Words(texts)
     firsts, shingles, size = _sifted(words, sieve.value, sizes)
     owners = words.owners[firsts]
     # A short shingle is a whole window. Any other may lie anywhere in one.

@@ -7,14 +7,36 @@ and `embeddings`, each at `<data_dir>/<table>.parquet`. Bulky results are report
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindlewatch.llm.chat import format_conversations
 from spindlewatch.llm.decontamination import find_contamination
+from spindlewatch.llm.extraction import extract_main_text, fit_extractor, label_by_markup
 from spindlewatch.llm.frames import span_total, utf8
 from spindlewatch.llm.packing import cut_pieces, pack_pieces
+from spindlewatch.llm.quality import QualityModel, fit_quality_model, grade_documents
 from spindlewatch.llm.repeats import find_repeats, kept_bytes
+from spindlewatch.llm.search import quantize, top_k
 from spindlewatch.llm.simhash import near_duplicate_groups
 from spindlewatch.llm.token_counts import length_histogram, with_suffix_sums
 from spindlewatch.llm.tokens import word_encoder
-from spindlewatch.session import spread
+from spindlewatch.llm.urls import (
+    SEED_WORDS,
+    Rule,
+    fit_url_model,
+    has_seed_word,
+    judge_urls,
+    tokenize_urls,
+    word_counts,
+)
+from spindlewatch.session import small_table, spread
+
+URL_RULES = (
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
+# A labelled document earns one grade for being well written and one for not being toxic.
+CLEAN_GRADE = 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,6 +44,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, by a model trained on pages whose markup declares theirs."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    extracted = extract_main_text(spread(pages), fit_extractor(label_by_markup(pages)))
+    return extracted.drop("html").withColumn("n_chars", F.length("text").cast("long"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow each page's URL, by `URL_RULES` or else by the words in it."""
+    counted = word_counts(_documents(spark, data_dir))
+    seeds = ({"word": word, "uses": 1} for word in SEED_WORDS)
+    lexicon = counted.union(small_table(spark, seeds, counted.schema))
+    urls = tokenize_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), lexicon)
+    model = fit_url_model(urls.withColumn("blocked", has_seed_word("host")))
+    return judge_urls(urls, model, URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict", "block_probability", "host_words"
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document, or each piece of a long one, lies in sequences of 2,048 tokens."""
     pieces = cut_pieces(_documents(spark, data_dir), word_encoder())
@@ -34,11 +75,29 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as canonical JSON, for a corpus in which no tool is allowed."""
+    return format_conversations(read_table(spark, data_dir, "conversations"), tools={})
+
+
 def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents by token count, with the totals and the quantile at each length."""
     return with_suffix_sums(length_histogram(_documents(spark, data_dir), word_encoder()))
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The ordinal model of a corpus folder's labelled documents."""
+    grade = F.col("quality") + 1 - F.col("toxic")
+    ratings = read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
+    return fit_quality_model(read_table(spark, data_dir, "documents"), ratings, CLEAN_GRADE + 1)
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, its chance of being clean, and whether to keep it."""
+    model = quality_model(spark, data_dir)
+    return grade_documents(_documents(spark, data_dir), model, CLEAN_GRADE).drop("text")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in ten-word windows of the benchmark."""
     benchmark = read_table(spark, data_dir, "benchmark")
@@ -64,5 +123,12 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products for every embedding whose id is a multiple of 100."""
+    embeddings = spread(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    vectors = embeddings.select("vec_id", quantize("embedding").alias("vector"))
+    return top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))

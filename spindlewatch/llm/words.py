@@ -1,7 +1,5 @@
 """Split many texts into words at once, and hash the words without making objects of them."""
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 
@@ -9,25 +7,21 @@ from spindlewatch.llm.arrays import eight_bytes, offsets_of, scramble
 
 PORTION_BYTES = 1 << 19
 _SPACE = ord(" ")
-
-
-def alphabet(in_word: Callable[[bytes], bool]) -> bytes:
-    """A byte table that lowers A to Z and turns every byte that is not `in_word` into a space."""
-    singles = (bytes([value]) for value in range(256))
-    return b"".join(byte.lower() if in_word(byte) else b" " for byte in singles)
+_WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else _SPACE for b in range(256)).lower()
 
 
 class Words:
-    """The words of some texts, numbered through. A byte table says what a word is.
+    """The words of some texts, numbered through.
 
+    A word is a run of digits, letters and non-ASCII characters, with A to Z in lower case.
     Word i is `data[starts[i]:ends[i]]` and belongs to text `owners[i]`. Text t has the words from
     `firsts[t]` up to `firsts[t + 1]`. `hashes` cover a word's length and its first and last eight
     bytes, so equal hashes suggest equal words but do not prove them.
     """
 
-    def __init__(self, texts: pa.Array, table: bytes):
+    def __init__(self, texts: pa.Array):
         raw = texts.cast(pa.large_binary()).to_pylist()
-        self.data = b" ".join([b"", *raw, b""]).translate(table)
+        self.data = b" ".join([b"", *raw, b""]).translate(_WORD_BYTES)
         inside = np.frombuffer(self.data, np.uint8) != _SPACE
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         self.starts, self.ends = edges[::2].copy(), edges[1::2].copy()
