@@ -17,6 +17,7 @@ PRIOR_WEIGHTS = {
     "short": -0.5,
     "long": 1.0,
     "sentence": 0.5,
+    "bare": -1.0,
     "heading": 0.5,
     "headline": 12.0,
     "some_links": -1.5,
@@ -128,6 +129,7 @@ def node_features(nodes: list[Node]) -> list[list[str]]:
     named = bool(around.names) or around.tag == "section"
     twins = [named and node == around for node in nodes]
     like_densest = layout.inherited(twins)
+    body_start = twins.index(True) if named else densest
     in_article = layout.inherited(
         [n.tag == "article" and densest in layout.subtree(i) for i, n in enumerate(nodes)]
     )
@@ -149,6 +151,7 @@ def node_features(nodes: list[Node]) -> list[list[str]]:
             "short": len(node.text) < _PROSE_CHARS,
             "long": len(node.text) > 4 * _PROSE_CHARS,
             "sentence": node.text[-1] in ".!?。",
+            "bare": nodes[node.parent].tag == "div",
             "heading": nodes[node.parent].tag in HEADINGS,
             "headline": index in headline,
             "some_links": 0.4 < node.link_share <= 0.8,
@@ -159,7 +162,7 @@ def node_features(nodes: list[Node]) -> list[list[str]]:
             "in_named_content": in_named_content[index],
             "in_noise": layout.in_noise[index],
             "in_record": in_record[index],
-            "after_headline": bool(headline) and headline.stop <= index < densest,
+            "after_headline": bool(headline) and headline.stop <= index < body_start,
             "like_densest": like_densest[index] and index not in core,
         }
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindlewatch.llm.arrays import lists_of, portions
@@ -58,16 +58,16 @@ def fit_quality_model(
     docs: DataFrame,
     ratings: DataFrame,
     grades: int,
-    max_examples: int = 10_000,
-    max_features: int = 1024,
-    prior_scale: float = 8.0,
+    max_examples: int = 20_000,
+    max_words: int = 1024,
+    prior_scale: float = 50.0,
 ) -> QualityModel:
     """Fit the model to `ratings` of (`doc_id`, `grade`), with grades from 0 to `grades` - 1.
 
-    The fit takes at most `max_examples` rated documents, chosen by a hash of their id, and the
-    `max_features` features that follow the grade most closely. Their product bounds the values
-    that are collected. A weight's prior is normal, with a deviation that approaches `prior_scale`
-    as its feature's link to the grade becomes certain, so chance findings stay near zero.
+    The fit takes at most `max_examples` rated documents, chosen by a hash of their id. It uses all
+    style features, and the `max_words` hashed words that best explain what style alone gets wrong.
+    These limits bound the values that are collected. A weight's prior is normal, with a deviation
+    that nears `prior_scale` as the evidence for its feature grows, so chance findings stay small.
 
     Ratings without a document, without words or outside the grades are ignored. Of repeated ratings
     the lowest counts, and repeated documents count once. With no rating at all, nothing speaks
@@ -76,24 +76,25 @@ def fit_quality_model(
     if grades < 2:
         raise ValueError("Need at least two grades")
     examples = store(_examples(docs, ratings, grades, max_examples))
-    moments = examples.rows.agg(F.count("*"), F.avg("grade"), F.var_pop("grade"))
-    count, mean, variance = moments.first()
-    weights = np.zeros(FEATURES)
-    if not count:
-        return QualityModel(weights, np.full(grades - 1, -np.inf))
-    chosen, evidence = _telling_features(examples.rows, count, mean, variance, max_features)
-    own = F.filter("features", lambda entry: entry["feature"].isin(chosen.tolist()))
-    sample = examples.rows.select("doc_id", "grade", own.alias("own")).toArrow().sort_by("doc_id")
+    listed = examples.rows.select("doc_id", "grade").toArrow().sort_by("doc_id")
+    rated = listed["grade"].to_numpy()
+    if not len(rated):
+        return QualityModel(np.zeros(FEATURES), np.full(grades - 1, -np.inf))
+
+    chosen, scales, unexplained = np.empty(0, int), np.empty(0), rated
+    is_style = F.col("feature") < _STYLE_FEATURES
+    for among, limit in ((is_style, _STYLE_FEATURES), (~is_style, max_words)):
+        more, evidence = _telling_features(examples.rows, listed, unexplained, among, limit)
+        # Among this many features, chance alone reaches a squared z-score of about 2 ln(FEATURES).
+        scales = np.append(scales, prior_scale / (1 + (2 * np.log(FEATURES) / evidence) ** 2))
+        chosen = np.append(chosen, more)
+        rows, columns, values = _collect_features(examples.rows, chosen)
+        matrix = (rows, columns, values * scales[columns])
+        fitted, thresholds = fit_cumulative_link(matrix, len(chosen), rated, grades)
+        scores = np.bincount(rows, values * (fitted * scales)[columns], len(rated))
+        unexplained = rated - sigmoid(scores - thresholds[:, None]).sum(axis=0)
     examples.remove()
-
-    lists = sample["own"].combine_chunks()
-    features, values = (field.to_numpy() for field in lists.flatten().flatten())
-    columns = np.searchsorted(chosen, features)
-    # Among this many features, chance alone reaches a squared z-score of about 2 ln(FEATURES).
-    scales = prior_scale / (1 + (2 * np.log(FEATURES) / evidence) ** 2)
-    rows, rated = lists.value_parent_indices().to_numpy(), sample["grade"].to_numpy()
-    matrix = (rows, columns, values * scales[columns])
-    fitted, thresholds = fit_cumulative_link(matrix, len(chosen), rated, grades)
+    weights = np.zeros(FEATURES)
     weights[chosen] = fitted * scales
     return QualityModel(weights, thresholds)
 
@@ -169,15 +170,17 @@ def keep_graded(
     return graded.where("keep").select("original.*")
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A row of style features per text, and the (text, feature) of each distinct hashed word.
+def _features(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """A row of style features per text, and the (text, feature, value) of each hashed word.
 
-    Style is measured in shares of the text. A word counts by its presence, as one insult is enough.
+    Style is measured in shares of the text. A word's value soon levels off with its uses, and a
+    long text does not dilute it, as a few insults are enough.
     """
     words = Words(texts)
     hashed = (words.hashes >> np.uint64(64 - _WORD_BITS)).astype(np.int64)
     used = np.sort(words.owners << _WORD_BITS | hashed)
-    used = used[np.diff(used, prepend=-1) > 0]
+    firsts = np.flatnonzero(np.diff(used, prepend=-1))
+    used, uses = used[firsts], np.diff(firsts, append=len(used))
     owners = used >> _WORD_BITS
 
     style = np.zeros((len(texts), _STYLE_FEATURES))
@@ -189,27 +192,27 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     style[:, 257] = words.counts - np.bincount(owners, minlength=len(texts))
     style[:, :256] /= np.maximum(style[:, :256].sum(axis=1, keepdims=True), 1)
     style[:, 256:] /= np.maximum(words.counts[:, None], 1)
-    return np.sqrt(style), owners, _STYLE_FEATURES + (used & (1 << _WORD_BITS) - 1)
+    return np.sqrt(style), owners, _STYLE_FEATURES + used % (1 << _WORD_BITS), uses / (uses + 1)
 
 
 def _tails(texts: pa.Array, model: QualityModel) -> np.ndarray:
     """For each grade above 0, each text's probability of that grade or a better one."""
-    style, owners, words = _features(texts)
+    style, owners, words, values = _features(texts)
     scores = style @ model.weights[:_STYLE_FEATURES]
-    scores += np.bincount(owners, model.weights[words], len(texts))
+    scores += np.bincount(owners, model.weights[words] * values, len(texts))
     has_words = np.bincount(owners, minlength=len(texts)) > 0
     return sigmoid(scores - model.thresholds[:, None]) * has_words
 
 
 def _feature_lists(texts: pa.Array) -> pa.Array:
-    style, owners, words = _features(texts)
+    style, owners, words, values = _features(texts)
     rows, columns = np.nonzero(style)
     order = np.argsort(np.concatenate([rows, owners]), kind="stable")
     return lists_of(
         np.concatenate([rows, owners])[order],
         len(texts),
         feature=np.concatenate([columns, words]).astype(np.int32)[order],
-        value=np.concatenate([style[rows, columns], np.ones(len(words))]).astype(np.float32)[order],
+        value=np.concatenate([style[rows, columns], values]).astype(np.float32)[order],
     )
 
 
@@ -237,14 +240,17 @@ def _examples(docs: DataFrame, ratings: DataFrame, grades: int, limit: int) -> D
 
 
 def _telling_features(
-    examples: DataFrame, count: int, mean: float, variance: float, limit: int
+    examples: DataFrame, listed: pa.Table, targets: np.ndarray, among: Column, limit: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The features that correlate best with the grade, in order, and their squared z-scores."""
+    """The features that best follow a target per listed example, and their squared z-scores."""
+    centered = listed.select(["doc_id"]).append_column("target", [targets - targets.mean()])
     value = F.col("value").cast("double")
-    spread = F.sum(value * value) - F.sum(value) ** 2 / count
-    evidence = F.try_divide(F.sum(value * (F.col("grade") - mean)) ** 2, spread * variance)
+    spread = F.sum(value * value) - F.sum(value) ** 2 / len(targets)
+    evidence = F.try_divide(F.sum(value * F.col("target")) ** 2, spread * float(targets.var()))
     best = (
-        examples.select("grade", F.inline("features"))
+        examples.join(F.broadcast(examples.sparkSession.createDataFrame(centered)), "doc_id")
+        .select("target", F.inline("features"))
+        .where(among)
         .groupBy("feature")
         .agg(F.round(evidence, 6).alias("evidence"))
         .where("evidence > 0")
@@ -253,3 +259,12 @@ def _telling_features(
     )
     chosen, evidence = best.toArrow().sort_by("feature").columns
     return chosen.to_numpy(), evidence.to_numpy()
+
+
+def _collect_features(examples: DataFrame, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A sparse matrix with a row per example, by id, and a column per ascending feature."""
+    own = F.filter("features", lambda entry: entry["feature"].isin(chosen.tolist()))
+    sample = examples.select("doc_id", own.alias("own")).toArrow().sort_by("doc_id")
+    lists = sample["own"].combine_chunks()
+    features, values = (field.to_numpy() for field in lists.flatten().flatten())
+    return lists.value_parent_indices().to_numpy(), np.searchsorted(chosen, features), values
