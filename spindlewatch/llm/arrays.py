@@ -23,6 +23,20 @@ def eight_bytes(data: bytes) -> np.ndarray:
     return np.ndarray(len(data), "<u8", data + bytes(8), strides=1)
 
 
+def dense_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of non-negative integers in order, and each key's place among them."""
+    index_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + index_bits > 64:
+        return np.unique(keys, return_inverse=True)
+    # Sorting keys that carry their index is several times faster than sorting indexes by key.
+    both = np.sort(keys.view(np.uint64) << index_bits | np.arange(len(keys), dtype=np.uint64))
+    ordered = (both >> index_bits).view(np.int64)
+    opens = np.diff(ordered, prepend=-1) > 0
+    places = np.empty(len(keys), np.int64)
+    places[(both & (1 << index_bits) - 1).view(np.int64)] = np.cumsum(opens) - 1
+    return ordered[opens], places
+
+
 def offsets_of(lengths) -> np.ndarray:
     """Where items of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

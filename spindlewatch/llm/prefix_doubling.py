@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindlewatch.llm.arrays import eight_bytes, last_positions, lists_of, offsets_of, portions
-from spindlewatch.llm.frames import Stored, store
+from spindlewatch.llm.arrays import dense_ranks, eight_bytes, last_positions, lists_of, offsets_of
+from spindlewatch.llm.frames import Stored
 from spindlewatch.llm.shards import exchange, pack, store_shards, unpack
 
 # Seven bytes, read as a big-endian number, are their own rank.
@@ -54,14 +54,14 @@ def repeated_windows(passages: DataFrame, length: int, task_size: int) -> Stored
         next_offset = min(width, length - width)
         ask = partial(_ask_ranks, offset, limits)
         rerank = partial(_rerank, offset, next_offset, stride)
-        ranked = store(exchange(shards.rows, ask, _rank_pairs, rerank, f"shard long, {_SHARD}"))
+        ranked = exchange(shards.rows, ask, _rank_pairs, rerank, f"shard long, {_SHARD}")
         shards.remove()
         shards, offset = ranked, next_offset
 
     ask = partial(_ask_owners, offset, limits)
     schema = "doc_id long, digest binary, spans array<struct<start: long, end: long>>"
     spans = partial(_spans, offset, length)
-    found = store(exchange(shards.rows, ask, _has_smaller_owner, spans, schema))
+    found = exchange(shards.rows, ask, _has_smaller_owner, spans, schema)
     shards.remove()
     return found
 
@@ -96,23 +96,35 @@ def _ranked(ranks: np.ndarray, slots: np.ndarray, offset: int, stride: int) -> d
 def _first_ranks(
     width: int, offset: int, stride: int, size: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    for doc_ids, passages in _shardfuls(batches, size):
+        # An unranked byte after each passage keeps pairs from reaching into the next one.
+        sizes = np.array([len(passage) + 1 for passage in passages])
+        words = eight_bytes(b"\0".join([*passages, b""])).copy().byteswap()
+        prefixes = (words >> np.uint64(64 - 8 * width)).astype(np.int64)
+        ranks, slots = dense_ranks(prefixes)
+        slots += 1
+        slots[last_positions(np.cumsum(sizes), width)] = 0
+        yield pa.record_batch(
+            {
+                "passages": [pack(doc_ids, sizes)],
+                "digests": [[hashlib.sha256(passage).digest() for passage in passages]],
+                **_ranked(ranks, slots, offset, stride),
+            }
+        )
+
+
+def _shardfuls(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list, list]]:
+    doc_ids, passages, filled = [], [], 0
     for batch in batches:
-        for portion in portions(batch["passage"], size):
-            passages = batch["passage"][portion].to_pylist()
-            # An unranked byte after each passage keeps pairs from reaching into the next one.
-            sizes = np.array([len(passage) + 1 for passage in passages])
-            words = eight_bytes(b"\0".join([*passages, b""])).copy().byteswap()
-            prefixes = (words >> np.uint64(64 - 8 * width)).astype(np.int64)
-            ranks, slots = np.unique(prefixes, return_inverse=True)
-            slots += 1
-            slots[last_positions(np.cumsum(sizes), width)] = 0
-            yield pa.record_batch(
-                {
-                    "passages": [pack(batch["doc_id"][portion].to_numpy(), sizes)],
-                    "digests": [[hashlib.sha256(passage).digest() for passage in passages]],
-                    **_ranked(ranks, slots, offset, stride),
-                }
-            )
+        for doc_id, passage in zip(batch["doc_id"].to_pylist(), batch["passage"].to_pylist()):
+            doc_ids.append(doc_id)
+            passages.append(passage)
+            filled += len(passage)
+            if filled >= size:
+                yield doc_ids, passages
+                doc_ids, passages, filled = [], [], 0
+    if passages:
+        yield doc_ids, passages
 
 
 class _Pairs:
@@ -122,9 +134,10 @@ class _Pairs:
         [ranks], [slots] = unpack(shard["ranks"]), unpack(shard["slots"])
         self.doc_ids, self.sizes = unpack(shard["passages"])
         self.positions = _paired(slots, offset)
-        both = slots[self.positions] << 32 | slots[self.positions + offset]
-        distinct, self.pair_of = np.unique(both, return_inverse=True)
-        self.columns = [ranks[(distinct >> 32) - 1], ranks[(distinct & 0xFFFFFFFF) - 1]]
+        bits = len(ranks).bit_length()
+        both = slots[self.positions] << bits | slots[self.positions + offset]
+        distinct, self.pair_of = dense_ranks(both)
+        self.columns = [ranks[(distinct >> bits) - 1], ranks[(distinct & (1 << bits) - 1) - 1]]
 
     def cuts(self, limits: np.ndarray) -> np.ndarray:
         return np.searchsorted(np.rec.fromarrays(self.columns), limits)
@@ -136,9 +149,8 @@ class _Pairs:
 
 def _sorted_places(heads: np.ndarray, tails: np.ndarray) -> np.ndarray:
     """Each pair's place among the distinct pairs in order."""
-    both = np.unique(heads, return_inverse=True)[1] << 32
-    both |= np.unique(tails, return_inverse=True)[1]
-    return np.unique(both, return_inverse=True)[1]
+    distinct_tails, tail_places = dense_ranks(tails)
+    return dense_ranks(dense_ranks(heads)[1] * len(distinct_tails) + tail_places)[1]
 
 
 def _smallest(values: np.ndarray, groups: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ from spindlewatch.llm.prefix_doubling import repeated_windows
 from spindlewatch.llm.winnowing import shared_passages
 
 
-def find_repeats(docs: DataFrame, length: int = 50, task_size: int = 1 << 20) -> DataFrame:
+def find_repeats(docs: DataFrame, length: int = 50, task_size: int = 1 << 21) -> DataFrame:
     """Add `repeats`: the maximal byte spans of each text that repeat an earlier document.
 
     A byte repeats if a string of `length` UTF-8 bytes covers it that also occurs in a document
@@ -30,9 +30,12 @@ def find_repeats(docs: DataFrame, length: int = 50, task_size: int = 1 << 20) ->
     texts = docs.where(docs["doc_id"].isNotNull()).select(
         F.col("doc_id").cast("long"), version.alias("version"), utf8("text").alias("data")
     )
-    passages = shared_passages(texts, length, block_bytes=4 * task_size)
-    distinct = passages.rows.groupBy("passage").agg(F.min("doc_id").alias("doc_id"))
-    windows = repeated_windows(distinct, length, task_size)
+    passages = shared_passages(texts, length, block_bytes=2 * task_size)
+    # Similar passages go to one shard, which sends the pairs that they have in common only once.
+    order = ["anchor", "passage"]
+    distinct = passages.rows.groupBy(*order).agg(F.min("doc_id").alias("doc_id"))
+    similar_together = distinct.repartitionByRange(*order).sortWithinPartitions(*order)
+    windows = repeated_windows(similar_together, length, task_size)
     found = store(_document_spans(passages.rows, windows.rows)).rows
     passages.remove()
     windows.remove()

@@ -52,7 +52,7 @@ def exchange(
     answer: Callable[[int, np.ndarray], np.ndarray],
     finish: Callable[[dict, np.ndarray], pa.Table],
     schema: str,
-) -> DataFrame:
+) -> Stored:
     """Shuffle all shards' keys by range, and shuffle one answer per key back.
 
     `ask(shard)` gives sorted key columns and the indexes at which the ranges part them.
@@ -85,5 +85,9 @@ def exchange(
         return finish(shard.to_pylist()[0], np.concatenate([np.empty(0, np.int64), *parts]))
 
     replies = shards.mapInArrow(send, _PACKETS).groupBy("key_range").applyInArrow(reply, _PACKETS)
-    askers = shards.toDF(*shards.columns).groupBy("shard")
-    return askers.cogroup(replies.groupBy("shard")).applyInArrow(receive, schema)
+    # Answers are far smaller than keys, and storing them frees the keys' disk for the next step.
+    replies = store(replies)
+    together = shards.groupBy("shard").cogroup(replies.rows.groupBy("shard"))
+    finished = store(together.applyInArrow(receive, schema))
+    replies.remove()
+    return finished

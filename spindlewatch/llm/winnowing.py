@@ -16,18 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlewatch.llm.arrays import eight_bytes, last_positions, offsets_of, scramble
-from spindlewatch.llm.frames import Stored, store
+from spindlewatch.llm.frames import Stored
 from spindlewatch.llm.shards import exchange, pack, store_shards, unpack
 
 _KEY_BITS = 56
 # One anchor in so many starts a new passage. Edited copies then still share most passages.
-_ANCHORS_PER_PASSAGE = 8
+_ANCHORS_PER_PASSAGE = 16
 
 
 def shared_passages(texts: DataFrame, length: int, block_bytes: int) -> Stored:
     """Passages that hold every window of `length` bytes that occurs in more than one text.
 
-    `texts` has (`doc_id`, `version`, `data`), the result (`doc_id`, `version`, `start`, `passage`).
+    `texts` has `doc_id`, `version` and `data`. The result has the first two, and each `passage`
+    with its `start` and its smallest `anchor`, which similar passages tend to share.
     """
     blocks = store_shards(
         texts.mapInArrow(
@@ -46,9 +47,9 @@ def shared_passages(texts: DataFrame, length: int, block_bytes: int) -> Stored:
         _, key_of, counts = np.unique(columns[0], return_inverse=True, return_counts=True)
         return counts[key_of] > 1
 
-    schema = "doc_id long, version long, start long, passage binary"
+    schema = "doc_id long, version long, start long, anchor long, passage binary"
     cut = partial(_cut_passages, length)
-    passages = store(exchange(blocks.rows, ask, in_several_blocks, cut, schema))
+    passages = exchange(blocks.rows, ask, in_several_blocks, cut, schema)
     blocks.remove()
     return passages
 
@@ -135,6 +136,7 @@ def _cut_passages(length: int, block: dict, in_other_blocks: np.ndarray) -> pa.T
             "doc_id": doc_ids[segments],
             "version": versions[segments],
             "start": origins[segments] + starts - offsets[segments],
+            "anchor": np.minimum.reduceat(keys, np.flatnonzero(opens)),
             "passage": pa.array(passages, pa.binary()),
         }
     )
