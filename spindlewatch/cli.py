@@ -42,6 +42,7 @@ JOBS = (
     ingestion.write_feature_table,
     ingestion.write_training_sets,
     training.train_and_evaluate,
+    training.train_with_missing_sensors,
     training.train_score_explain,
     training.train_per_grade,
     training.train_early_warning,
@@ -49,19 +50,23 @@ JOBS = (
     model_selection.tune,
     model_selection.backtest,
     model_updates.import_models,
+    model_updates.import_mllib_model,
     model_updates.import_xgboost_model,
     model_updates.retrain_and_promote,
     model_updates.refresh_leaves,
     model_updates.recalibrate,
+    model_updates.score_calibrated,
     log_writers.store_log,
     log_writers.backfill_log,
     log_writers.spot_check,
     log_writers.append_requests,
     log_maintenance.compact_log,
+    log_maintenance.list_expired_files,
     log_maintenance.repair_log,
     log_maintenance.rescore_log,
     log_maintenance.replay_log,
     health.refresh_dashboard,
+    health.show_health,
     readings.score_exports,
     readings.publish_telemetry,
     readings.explain_critical,
@@ -72,6 +77,8 @@ JOBS = (
     log.read_statuses,
     log.chart_risk,
     log.read_chart,
+    log.count_predictions,
+    log.read_prediction_counts,
     log.track_status_changes,
     log.read_status_changes,
     log.track_sliding_risk,

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spindlewatch.functions.numbers import rounded
+
 # The probability and sensor limits above which a prediction calls for attention.
 WARNING_ABOVE = 0.5
 CRITICAL_ABOVE = 0.7
@@ -19,8 +21,8 @@ def failure_flag(probability: Column, threshold: float = WARNING_ABOVE) -> Colum
 
 
 def risk_percent(probability: Column) -> Column:
-    """The probability as a percentage."""
-    return 100 * probability
+    """The probability as a percentage, to two places."""
+    return rounded(100 * probability, 2)
 
 
 def risk_label(flag: Column) -> Column:

@@ -4,10 +4,9 @@ Trees cannot tell apart examples whose features all fall into the same bins. Suc
 one *cell* and are only counted, so the work of a pass grows ever more slowly with the data.
 """
 
-import gc
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -21,28 +20,33 @@ from spindlewatch.schemas import BIGINT, BINARY, BOOLEAN, FEATURES, LABEL, schem
 from spindlewatch.session import checkpointed, materialize
 
 CELLS_PER_BLOCK = 50_000
-MIN_CELLS_PER_TASK = 8_000
 MAX_CELLS_PER_TASK = 5_000_000
 MAX_PARTIAL_SUMS = 32
 # Storing the margins costs about as much as taking this many cells through one tree.
 CELL_STEPS_PER_STORE = 20_000_000
 
-_OBJECTS_IN_LOADED_MODULES = 50_000
 _BINNED_COLUMNS = schema(fit=BIGINT, cell=BINARY, failed=BOOLEAN)
 _BLOCK_COLUMNS = schema(fit=BIGINT, bins=BINARY, failures=BINARY, normals=BINARY, margins=BINARY)
 _SUM_COLUMNS = schema(fit=BIGINT, sums=BINARY)
 
 Batches = Iterable[pa.RecordBatch]
 Cuts = Mapping[int, Sequence[np.ndarray]]
+Parts = Mapping[int, Collection[int]]
 
 
 class BinnedTree(NamedTuple):
-    """A tree over binned features. Cells above `cut` go right, and a leaf is its own child."""
+    """A tree over binned features, in which a leaf is its own child.
+
+    Cells above `cut` go right, but for those in `left_bin`: that is the bin of missing values in
+    a split with `default_left`, and else 0.
+    """
 
     feature: np.ndarray
     cut: np.ndarray
     children: np.ndarray
     value: np.ndarray
+    default_left: np.ndarray
+    left_bin: np.ndarray
     depth: int
 
     def leaf_nodes(self) -> np.ndarray:
@@ -55,14 +59,18 @@ class BinnedTree(NamedTuple):
         several times faster than following each cell's own path.
         """
         node_type = np.min_scalar_type(len(self.value)).type
-        nodes = list(zip(self.feature.tolist(), self.cut.tolist(), self.children.tolist()))
+        columns = self.feature, self.cut, self.left_bin, self.children
+        nodes = list(zip(*(column.tolist() for column in columns)))
 
         def end_below(node: int) -> np.ndarray:
-            feature, cut, children = nodes[node]
+            feature, cut, left_bin, children = nodes[node]
             if node in children:
                 return node_type(node)
             left, right = map(end_below, children)
-            return left ^ (bins[feature] > cut).view(np.uint8) * (left ^ right)
+            goes_right = bins[feature] > cut
+            if left_bin:
+                goes_right &= bins[feature] != left_bin
+            return left ^ goes_right.view(np.uint8) * (left ^ right)
 
         return np.broadcast_to(end_below(0), bins.shape[1]).astype(np.intp)
 
@@ -111,14 +119,15 @@ class Block(NamedTuple):
 class ExampleBlocks:
     """The cells of one or more fits, with their margins under the trees added so far.
 
-    `examples` has the features, the label and the number of the `fit` that uses the row. A bin
-    is the number of the feature's `cuts` below the value. The blocks are checkpointed to the
-    shared folder and cached, so a lost executor costs one reread of its own blocks.
+    `examples` has the features, the label and a `part`, and each fit uses some `parts`. A bin is
+    the number of the feature's `cuts` below the value, or of all for a missing one. The blocks are
+    checkpointed to the shared folder and cached, so a lost executor costs one reread of its own.
+    `lone_fits` are those whose cells make a single block.
     """
 
-    def __init__(self, examples: DataFrame, cuts: Cuts):
-        binned = examples.select("fit", LABEL, *FEATURES).mapInArrow(
-            partial(_bin, cuts), _BINNED_COLUMNS
+    def __init__(self, examples: DataFrame, cuts: Cuts, parts: Parts):
+        binned = examples.select("part", LABEL, *FEATURES).mapInArrow(
+            partial(_bin, cuts, parts), _BINNED_COLUMNS
         )
         cells = materialize(
             binned.groupBy("fit", "cell").agg(
@@ -128,19 +137,19 @@ class ExampleBlocks:
         )
         sizes = dict(cells.groupBy("fit").count().collect())
         cores = examples.sparkSession.sparkContext.defaultParallelism
-        per_task = min(max(sum(sizes.values()) // cores, MIN_CELLS_PER_TASK), MAX_CELLS_PER_TASK)
+        per_task = min(max(sum(sizes.values()) // cores + 1, CELLS_PER_BLOCK), MAX_CELLS_PER_TASK)
         # Each task works on a single fit, so that it returns a single array per pass.
         choices, self._tasks = [], 0
+        self.lone_fits = [fit for fit, size in sizes.items() if size <= CELLS_PER_BLOCK]
         for fit, size in sorted(sizes.items()):
-            share = max(1, size // per_task)
+            share = 1 if fit in self.lone_fits else math.ceil(size / per_task)
             choices.append(F.when(F.col("fit") == fit, self._tasks + F.pmod(F.hash("cell"), share)))
             self._tasks += share
         self._blocks = _stored(cells.repartitionById(self._tasks, F.coalesce(*choices)), _pack)
         # Trees are applied anew in every pass until their effect is stored. Storing takes a job
         # of its own, which pays off sooner the more cells a task has.
         self._unstored: dict[int, list[BinnedTree]] = {fit: [] for fit in sizes}
-        steps_per_tree = max(per_task, CELLS_PER_BLOCK)
-        self._store_after = max(5, math.sqrt(2 * CELL_STEPS_PER_STORE / steps_per_tree))
+        self._store_after = max(5, math.sqrt(2 * CELL_STEPS_PER_STORE / per_task))
 
     def __enter__(self) -> "ExampleBlocks":
         return self
@@ -177,18 +186,17 @@ def _stored(rows: DataFrame, to_blocks: Callable[[Batches], Batches]) -> DataFra
     return checkpointed(rows.mapInArrow(to_blocks, _BLOCK_COLUMNS)).persist()
 
 
-def _bin(cuts: Cuts, batches: Batches) -> Batches:
+def _bin(cuts: Cuts, parts: Parts, batches: Batches) -> Batches:
     for batch in batches:
         matrix = as_matrix(batch.columns)
         for fit, own_cuts in cuts.items():
-            fits, labels, *features = matrix[:, matrix[0] == fit]
+            _, labels, *features = matrix[:, np.isin(matrix[0], list(parts[fit]))]
             bins = np.column_stack([edges.searchsorted(x) for edges, x in zip(own_cuts, features)])
             bins = bins.astype(np.min_scalar_type(max(map(len, own_cuts))), order="C")
             width = pa.binary(bins.itemsize * len(FEATURES))
             cells = pa.Array.from_buffers(width, len(bins), [None, pa.py_buffer(bins.tobytes())])
-            yield pa.RecordBatch.from_pydict(
-                {"fit": fits.astype(np.int64), "cell": cells.cast("binary"), "failed": labels == 1}
-            )
+            columns = [np.full(len(bins), fit), cells.cast("binary"), labels == 1]
+            yield pa.record_batch(columns, _BINNED_COLUMNS.names)
 
 
 def _pack(batches: Batches) -> Batches:
@@ -217,7 +225,6 @@ def _advance(trees: Mapping[int, Sequence[BinnedTree]], batches: Batches) -> Bat
 def _measure(
     trees: Mapping[int, Sequence[BinnedTree]], measures: Mapping[int, Callable], batches: Batches
 ) -> Batches:
-    _settle_worker()
     totals = _add_up(
         (fit, measures[fit](block.after(trees[fit])))
         for fit, block in _unpack_blocks(batches)
@@ -226,15 +233,6 @@ def _measure(
     return (_row(fit, sums=sums) for fit, sums in totals.items())
 
 
-def _settle_worker() -> None:
-    """Once per worker, exempt the loaded modules from the collection that follows every task.
-
-    Searching them for garbage takes longer than a pass over a small block.
-    """
-    if len(gc.get_objects()) > _OBJECTS_IN_LOADED_MODULES:
-        gc.freeze()
-
-
 def _merge(batches: Batches) -> Batches:
     return (_row(fit, sums=sums) for fit, sums in _add_up(_unpack_sums(batches)).items())
 

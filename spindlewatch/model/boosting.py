@@ -4,15 +4,12 @@ Trees take regularised Newton steps on the log loss (Chen and Guestrin, 2016). I
 executors sum the loss's derivatives into histograms, whose size depends on the settings alone,
 and splits are chosen from the merged histograms. Examples never leave the executors.
 
-The cost lies in the number of passes, which two things keep low. Several fits, such as the
-folds of a cross-validation, share every pass. And consecutive trees overlap: while one tree
-gets its last level, the next gets its last but one, and so on. 150 trees of depth 5 then need
-154 passes instead of 750. A tree's upper splits are chosen before its last few predecessors are
-finished, but its leaf values always take all earlier trees into account.
+Trees grow one after another, a level per pass. Several fits, such as the folds of a
+cross-validation, share every pass. A missing feature is never filled in: each split learns the
+branch that it takes.
 """
 
-from collections import deque
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,17 +23,18 @@ from spindlewatch.model.ensemble import MAX_NODES, Node, TreeEnsemble
 from spindlewatch.operators.features import feature_values
 from spindlewatch.operators.ordered import cumulative_counts, quantiles_reached
 from spindlewatch.schemas import FEATURES
-from spindlewatch.session import short_lived_work
+from spindlewatch.session import short_lived_work, small_table
 
 _MIN_GAIN = 1e-6
 # Derivatives are rounded to multiples of 2^-24. Their sums are then exact up to half a billion,
 # so equally good splits are told apart by feature order and not by the order of the rows.
 _GRID = 2.0**24
+_PART_USES = "part int, fit int, bins int"
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How to fit a classifier. Without `overlap`, a tree starts when the one before has ended."""
+    """How to fit a classifier."""
 
     trees: int = 150
     max_depth: int = 5
@@ -44,12 +42,11 @@ class BoostingSettings:
     failure_weight: float = FAILURE_WEIGHT
     l2_penalty: float = 1.0
     min_child_curvature: float = 1.0
-    max_bins: int = 128
-    overlap: bool = True
+    max_bins: int = 256
 
     def __post_init__(self):
-        if min(value for value in vars(self).values() if not isinstance(value, bool)) <= 0:
-            raise ValueError(f"All numeric settings must be positive: {self}")
+        if min(vars(self).values()) <= 0:
+            raise ValueError(f"All settings must be positive: {self}")
         if self.trees * (2 ** (self.max_depth + 1) - 1) > MAX_NODES:
             raise ValueError(f"These settings could give more than {MAX_NODES} nodes: {self}")
 
@@ -60,8 +57,8 @@ class BoostingSettings:
 def train_classifier(
     examples: DataFrame, settings: BoostingSettings = BoostingSettings()
 ) -> TreeEnsemble:
-    """Fit a classifier to complete, labelled rows that have the features and the label."""
-    models = train_classifiers(examples.withColumn("fit", F.lit(0)), {0: settings})
+    """Fit a classifier to rows that have the features and the label."""
+    models = train_classifiers(examples.withColumn("part", F.lit(0)), {0: settings}, {0: [0]})
     if not models:
         raise ValueError("There are no examples to train on")
     return models[0]
@@ -69,18 +66,24 @@ def train_classifier(
 
 @short_lived_work()
 def train_classifiers(
-    examples: DataFrame, settings: Mapping[int, BoostingSettings]
+    examples: DataFrame,
+    settings: Mapping[int, BoostingSettings],
+    parts: Mapping[int, Collection[int]],
 ) -> dict[int, TreeEnsemble]:
-    """Fit one classifier per value of the column `fit`, all in the same passes.
+    """Fit several classifiers in the same passes, each to the examples of its own `part` values.
 
-    Nothing is shared between fits, not even bin edges. A fit without examples gets no model.
-    `examples` is read twice.
+    An example is stored once, however many fits use it. Nothing is shared between fits, not even
+    bin edges. A fit without examples gets no model. `examples` is read twice.
     """
-    cuts = _bin_cuts(examples, settings)
-    if not cuts:
+    forests = _empty_forests(examples, settings, parts)
+    if not forests:
         return {}
-    forests = {fit: _Forest(settings[fit], own_cuts) for fit, own_cuts in cuts.items()}
-    with ExampleBlocks(examples, cuts) as blocks:
+    cuts = {fit: forest.cuts for fit, forest in forests.items()}
+    with ExampleBlocks(examples, cuts, parts) as blocks:
+        # The histograms of a lone block need no merging, so its task need not return after each.
+        if alone := {fit: forests[fit].grow_on for fit in blocks.lone_fits}:
+            for fit, trees in blocks.total(alone).items():
+                forests[fit].take_over(trees)
         while growing := {fit: forest for fit, forest in forests.items() if forest.growing}:
             totals = blocks.total({fit: forest.histograms() for fit, forest in growing.items()})
             for fit, forest in growing.items():
@@ -96,102 +99,143 @@ def refit_leaves(
 ) -> TreeEnsemble:
     """Keep the model's splits and covers, and fit its leaf values anew, one pass per tree."""
     if examples.isEmpty():
-        return TreeEnsemble(node._replace(leaf_value=0.0) for node in model.nodes)
+        return TreeEnsemble((n._replace(leaf_value=0.0) for n in model.nodes), model.default_left)
     cuts = [
         np.unique([node.threshold for node in model.nodes if node.feature_index == index])
         for index in range(len(FEATURES))
     ]
     refitted = []
-    with ExampleBlocks(examples.withColumn("fit", F.lit(0)), {0: cuts}) as blocks:
+    with ExampleBlocks(examples.withColumn("part", F.lit(0)), {0: cuts}, {0: [0]}) as blocks:
         for nodes in model.trees.values():
             tree = _binned(nodes, cuts)
             sums = blocks.total({0: partial(_derivative_sums, tree, settings.failure_weight)})
             values = settings.newton_step(*sums[0].reshape(2, -1))
             blocks.add_tree(0, tree._replace(value=values))
             refitted += [n._replace(leaf_value=v) for n, v in zip(nodes.values(), values.tolist())]
-    return TreeEnsemble(refitted)
-
-
-def _bin_cuts(
-    examples: DataFrame, settings: Mapping[int, BoostingSettings]
-) -> dict[int, list[np.ndarray]]:
-    """Per fit and feature, the exact quantiles, or all values if there are few."""
-    limits = [F.lit(value) for fit, own in settings.items() for value in (fit, own.max_bins)]
-    bins = F.create_map(*limits)[F.col("fit")]
-    counts = cumulative_counts(feature_values(examples, ["fit"]), ["fit", "feature_index"], "value")
+    return TreeEnsemble(refitted, model.default_left)
+
+
+def _empty_forests(
+    examples: DataFrame,
+    settings: Mapping[int, BoostingSettings],
+    parts: Mapping[int, Collection[int]],
+) -> dict[int, "_Forest"]:
+    """For each fit, a forest whose bins end at exact quantiles, or at each of a few values."""
+    uses = [
+        {"part": part, "fit": fit, "bins": own.max_bins}
+        for fit, own in settings.items()
+        for part in parts[fit]
+    ]
+    per_part = feature_values(examples, ["part"]).groupBy("part", "feature_index", "value").count()
+    per_fit = per_part.withColumns({"missing": F.isnull("value"), "value": F.zeroifnull("value")})
+    per_fit = per_fit.join(small_table(examples.sparkSession, uses, _PART_USES), "part")
+    group = ["fit", "bins", "feature_index", "missing"]
+    counts, bins = cumulative_counts(per_fit, group, "value", F.col("count")), F.col("bins")
     is_cut = (F.col("distinct_values") <= bins) | (
         quantiles_reached(F.col("rows_up_to"), bins) > quantiles_reached(F.col("rows_below"), bins)
     )
-    found = counts.where(is_cut).select("fit", "feature_index", "value").toPandas()
-    cuts = {}
-    for (fit, _), rows in found.groupby(["fit", "feature_index"]):
-        # The largest value is always among those found, and separates nothing.
-        cuts.setdefault(int(fit), []).append(np.sort(rows["value"].to_numpy())[:-1])
-    return cuts
+    forests = {}
+    for fit, found in counts.where(is_cut).select(*group, "value").toPandas().groupby("fit"):
+        cuts, missing_bins = [], []
+        for _, rows in found.groupby("feature_index"):
+            # The largest value is always among those found. It separates only the missing ones.
+            ends, gaps = np.sort(rows["value"][~rows["missing"]]), rows["missing"].any()
+            cuts.append(ends if gaps else ends[:-1])
+            missing_bins.append(len(ends) if gaps else 0)
+        forests[int(fit)] = _Forest(settings[fit], cuts, np.array(missing_bins))
+    return forests
 
 
 class _Forest:
-    """The finished and the growing trees of one fit."""
+    """The finished trees of one fit and the growing one. A missing bin of 0 stands for none."""
 
-    def __init__(self, settings: BoostingSettings, cuts: Sequence[np.ndarray]):
+    def __init__(
+        self, settings: BoostingSettings, cuts: Sequence[np.ndarray], missing_bins: np.ndarray
+    ):
         self.settings = settings
         self.cuts = cuts
+        self.missing_bins = missing_bins
         self.bin_count = max(map(len, cuts)) + 1
         self.finished: list[BinnedTree] = []
-        self.growing = deque([_lone_leaf()])
+        self.growing: BinnedTree | None = _lone_leaf()
 
     def histograms(self) -> partial:
         """The measure that `grow` needs."""
-        weight = self.settings.failure_weight
-        return partial(_histograms, list(self.growing), weight, self.bin_count)
+        return partial(_histograms, self.growing, self.settings.failure_weight, self.bin_count)
 
     def leaf_covers(self) -> partial:
         """The measure that `to_model` needs."""
         return partial(_leaf_covers, self.finished, self.settings.failure_weight)
 
     def grow(self, histograms: np.ndarray) -> BinnedTree | None:
-        """Add a level to every growing tree, and return the tree that this finishes, if any."""
-        ends = np.cumsum([len(tree.leaf_nodes()) for tree in self.growing])
-        by_tree = np.split(histograms.reshape(2, -1, len(FEATURES), self.bin_count), ends, axis=1)
-        self.growing = deque(map(self._split_leaves, self.growing, by_tree))
-        done = None
-        if self.growing[0].depth == self.settings.max_depth:
-            done = self.growing.popleft()
-            self.finished.append(done)
-        started = len(self.finished) + len(self.growing)
-        if started < self.settings.trees and (self.settings.overlap or not self.growing):
-            self.growing.append(_lone_leaf())
-        return done
+        """Add a level to the growing tree, and return the tree if this finishes it."""
+        by_leaf = histograms.reshape(2, -1, len(FEATURES), self.bin_count)
+        tree = self.growing = self._split_leaves(self.growing, by_leaf)
+        if tree.depth < self.settings.max_depth:
+            return None
+        self.finished.append(tree)
+        self.growing = _lone_leaf() if len(self.finished) < self.settings.trees else None
+        return tree
+
+    def grow_on(self, block: Block) -> np.ndarray:
+        """Grow all trees on a block that holds the whole fit, and return a row for each node."""
+        while self.growing:
+            if tree := self.grow(self.histograms()(block)):
+                block = block.after([tree])
+        numbered = (np.column_stack([np.arange(len(t.value)), *t[:-1]]) for t in self.finished)
+        return np.vstack(list(numbered))
+
+    def take_over(self, nodes: np.ndarray) -> None:
+        """Finish this forest with the trees that a copy of it has returned from `grow_on`."""
+        nodes = nodes.reshape(-1, 8)
+        for tree in np.split(nodes, np.flatnonzero(nodes[:, 0] == 0)[1:]):
+            _, feature, cut, left, right, _, default_left, left_bin = tree.astype(np.intp).T
+            shape = feature, cut, np.column_stack([left, right]), tree[:, 5], default_left, left_bin
+            self.finished.append(BinnedTree(*shape, self.settings.max_depth))
+        self.growing = None
 
     def _split_leaves(self, tree: BinnedTree, histograms: np.ndarray) -> BinnedTree:
         """Split each leaf where that lowers the loss most, if anything does."""
-        left = histograms.cumsum(axis=-1)
-        whole = left[..., -1:]
+        # Missing values are the last bin and so go right. Features that have any are tried again.
+        gappy = np.flatnonzero(self.missing_bins)
+        tried = np.concatenate([np.arange(len(FEATURES)), gappy])
+        missing = np.zeros(histograms.shape[:-1])
+        missing[:, :, gappy] = histograms[:, :, gappy, self.missing_bins[gappy]]
+        left = histograms.cumsum(axis=-1)[:, :, tried]
+        whole = left[..., -1:].copy()
+        left[:, :, len(FEATURES) :] += missing[:, :, gappy, None]
         right = whole - left
-        merit = [g**2 / (h + self.settings.l2_penalty) for g, h in (left, right, whole)]
         allowed = np.minimum(left[1], right[1]) >= self.settings.min_child_curvature
+        merit = [g**2 / (np.abs(h) + self.settings.l2_penalty) for g, h in (left, right, whole)]
         gains = np.where(allowed, merit[0] + merit[1] - merit[2], 0.0).reshape(len(allowed), -1)
         chosen = np.flatnonzero(gains.max(axis=1) > _MIN_GAIN)
-        features, cuts = np.divmod(gains[chosen].argmax(axis=1), self.bin_count)
+        tries, cuts = np.divmod(gains[chosen].argmax(axis=1), self.bin_count)
+        features = tried[tries]
 
         leaves = tree.leaf_nodes()
         parents, born = leaves[chosen], len(tree.value) + np.arange(2 * len(chosen))
-        sides = np.stack([side[:, chosen, features, cuts] for side in (left, right)], axis=-1)
+        sides = np.stack([side[:, chosen, tries, cuts] for side in (left, right)], axis=-1)
         grown = BinnedTree(
             feature=np.append(tree.feature, np.zeros_like(born)),
             cut=np.append(tree.cut, np.zeros_like(born)),
             children=np.vstack([tree.children, np.column_stack([born, born])]),
             value=np.append(tree.value, self.settings.newton_step(*sides)),
+            default_left=np.append(tree.default_left, np.zeros_like(born)),
+            left_bin=np.append(tree.left_bin, np.zeros_like(born)),
             depth=tree.depth + 1,
         )
         grown.value[leaves] = self.settings.newton_step(*whole[:, :, 0, 0])
         grown.feature[parents], grown.cut[parents] = features, cuts
         grown.children[parents] = born.reshape(-1, 2)
+        # A split that met no missing value sends later ones along with the heavier side.
+        learnt, heavier = tries >= len(FEATURES), sides[1, :, 0] >= sides[1, :, 1]
+        grown.default_left[parents] = np.where(missing[1, chosen, features], learnt, heavier)
+        grown.left_bin[parents] = grown.default_left[parents] * self.missing_bins[features]
         return grown
 
     def to_model(self, leaf_covers: np.ndarray) -> TreeEnsemble:
         ends = np.cumsum([len(tree.value) for tree in self.finished])
-        nodes = []
+        nodes, default_left = [], {}
         for tree_no, (tree, covers) in enumerate(zip(self.finished, np.split(leaf_covers, ends))):
             covers = covers.tolist()
             for node_no, (left, right) in reversed(list(enumerate(tree.children.tolist()))):
@@ -201,12 +245,14 @@ class _Forest:
                     covers[node_no] = covers[left] + covers[right]
                     feature = int(tree.feature[node_no])
                     shape = feature, float(self.cuts[feature][tree.cut[node_no]]), left, right, 0.0
+                    default_left[tree_no, node_no] = bool(tree.default_left[node_no])
                 nodes.append(Node(tree_no, node_no, *shape, covers[node_no]))
-        return TreeEnsemble(nodes)
+        return TreeEnsemble(nodes, default_left)
 
 
 def _lone_leaf() -> BinnedTree:
-    return BinnedTree(np.array([0]), np.array([0]), np.array([[0, 0]]), np.zeros(1), depth=0)
+    zero = np.array([0])
+    return BinnedTree(zero, zero, np.array([[0, 0]]), np.zeros(1), zero, zero, depth=0)
 
 
 def _binned(nodes: Mapping[int, Node], cuts: Sequence[np.ndarray]) -> BinnedTree:
@@ -222,14 +268,12 @@ def _binned(nodes: Mapping[int, Node], cuts: Sequence[np.ndarray]) -> BinnedTree
             children[at] = place[node.left_no], place[node.right_no]
         level = [nodes[child] for node in splits for child in (node.left_no, node.right_no)]
         depth += 1
-    return BinnedTree(feature, cut, children, np.zeros(len(nodes)), depth)
+    unused = np.zeros_like(cut)
+    return BinnedTree(feature, cut, children, np.zeros(len(nodes)), unused, unused, depth)
 
 
-def _histograms(
-    trees: Sequence[BinnedTree], failure_weight: float, bin_count: int, block: Block
-) -> np.ndarray:
-    derivatives = np.rint(block.derivatives(failure_weight) * _GRID) / _GRID
-    return np.hstack([block.histograms(tree, derivatives, bin_count) for tree in trees])
+def _histograms(tree: BinnedTree, weight: float, bin_count: int, block: Block) -> np.ndarray:
+    return block.histograms(tree, np.rint(block.derivatives(weight) * _GRID) / _GRID, bin_count)
 
 
 def _leaf_covers(trees: Sequence[BinnedTree], failure_weight: float, block: Block) -> np.ndarray:

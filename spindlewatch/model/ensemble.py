@@ -1,13 +1,20 @@
 """A boosted-tree classifier as a validated set of nodes."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import cached_property
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 
-from spindlewatch.model.kernels import AttributionTable, LeafBoxes, LeafRouter
+from spindlewatch.model.kernels import (
+    AttributionTable,
+    LeafBoxes,
+    LeafRouter,
+    interaction_values,
+    shapley_values,
+)
 from spindlewatch.schemas import FEATURES
 
 # A model's size follows from its settings, not from the data: 150 trees of depth 5 have at most
@@ -37,10 +44,17 @@ class Node(NamedTuple):
 
 
 class TreeEnsemble:
-    """Trees whose leaf values add up to the log-odds of a failure. Node 0 is a tree's root."""
+    """Trees whose leaf values add up to the log-odds of a failure. Node 0 is a tree's root.
 
-    def __init__(self, nodes: Iterable[Node]):
+    `default_left` tells for each split, by tree and node, whether a missing feature goes left.
+    A model without it scores complete rows only.
+    """
+
+    def __init__(
+        self, nodes: Iterable[Node], default_left: Mapping[tuple[int, int], bool] | None = None
+    ):
         self.nodes = list(nodes)
+        self.default_left = default_left
         if not 0 < len(self.nodes) <= MAX_NODES:
             raise BrokenModelError(f"A model needs between 1 and {MAX_NODES} nodes")
         if not np.isfinite(np.array(self.nodes, dtype=float)).all():
@@ -52,6 +66,10 @@ class TreeEnsemble:
         self._paths = [path for tree in self.trees.values() for path in _paths_to_leaves(tree)]
         if 2 * len(self._paths) - len(self.trees) != len(self.nodes):
             raise BrokenModelError("Some nodes are repeated or cannot be reached from a root")
+        if default_left is not None:
+            known = {split for split, left in default_left.items() if left is not None}
+            if known != {node[:2] for node in self.nodes if not node.is_leaf}:
+                raise BrokenModelError("Every split, and no other node, needs a default branch")
 
     @cached_property
     def depth(self) -> int:
@@ -62,16 +80,21 @@ class TreeEnsemble:
     def leaves(self) -> LeafBoxes:
         shape = (len(self._paths), len(FEATURES))
         lower, upper, fraction = np.full(shape, -np.inf), np.full(shape, np.inf), np.ones(shape)
+        if_missing, defaults = np.ones(shape, bool), self.default_left or {}
         for leaf, path in enumerate(self._paths):
             for parent, child in zip(path, path[1:]):
                 at = leaf, parent.feature_index
                 fraction[at] *= child.cover / parent.cover
-                if child.node_no == parent.left_no:
+                goes_left = child.node_no == parent.left_no
+                if goes_left != defaults.get(parent[:2], False):
+                    if_missing[at] = False
+                if goes_left:
                     upper[at] = min(upper[at], parent.threshold)
                 else:
                     lower[at] = max(lower[at], parent.threshold)
         ends = Node(*map(np.array, zip(*(path[-1] for path in self._paths))))
-        return LeafBoxes(ends.tree_no, ends.node_no, ends.leaf_value, lower, upper, fraction)
+        tests = lower, upper, if_missing, fraction
+        return LeafBoxes(ends.tree_no, ends.node_no, ends.leaf_value, *tests)
 
     @cached_property
     def base_value(self) -> float:
@@ -84,7 +107,18 @@ class TreeEnsemble:
 
     @cached_property
     def attribution_table(self) -> AttributionTable:
-        return AttributionTable.of(self.leaves)
+        return AttributionTable.of(self.leaves, shapley_values)
+
+    @cached_property
+    def interaction_table(self) -> AttributionTable:
+        """Like `attribution_table`, for all pairs of features in the order of `combinations`."""
+        return AttributionTable.of(self.leaves, interaction_values)
+
+    @cached_property
+    def tested_pairs(self) -> set[tuple[int, int]]:
+        """The pairs of features, lower index first, that some path tests together."""
+        tested = {frozenset(node.feature_index for node in path[:-1]) for path in self._paths}
+        return {pair for features in tested for pair in combinations(sorted(features), 2)}
 
 
 def _paths_to_leaves(tree: dict[int, Node]) -> Iterator[tuple[Node, ...]]:

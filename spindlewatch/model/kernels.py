@@ -1,7 +1,8 @@
 """Lookup tables with which a task scores or explains a batch, given as one row per feature."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,7 @@ def chunks(matrix: np.ndarray) -> list[np.ndarray]:
 class LeafBoxes(NamedTuple):
     """All leaves in tree order. A row reaches one if `lower < features <= upper`.
 
+    `if_missing` tells whether a missing value passes the leaf's tests of a feature.
     `fraction` is the share of the training weight that passes the leaf's tests of a feature.
     """
 
@@ -34,6 +36,7 @@ class LeafBoxes(NamedTuple):
     value: np.ndarray
     lower: np.ndarray
     upper: np.ndarray
+    if_missing: np.ndarray
     fraction: np.ndarray
 
     def edges(self) -> list[np.ndarray]:
@@ -69,8 +72,10 @@ class LeafRouter(NamedTuple):
         bits = np.arange(sizes.sum()) + np.repeat(first_bits - starts, sizes)
         edges, masks = leaves.edges(), []
         for feature, values in enumerate(edges):
-            admitted = np.zeros((len(values), words.sum() * _WORD_BITS), dtype=bool)
-            admitted[:, bits] = leaves.admits(feature, values)
+            # NaN sorts after every edge, so the mask for a missing value comes last.
+            admitted = np.zeros((len(values) + 1, words.sum() * _WORD_BITS), dtype=bool)
+            admitted[:-1, bits] = leaves.admits(feature, values)
+            admitted[-1, bits] = leaves.if_missing[:, feature]
             masks.append(np.packbits(admitted, axis=1, bitorder="little").view("<u4"))
         leaf_slots = bits + bits // _WORD_BITS
         slot_values = np.zeros(words.sum() * (_WORD_BITS + 1))
@@ -104,7 +109,7 @@ class AttributionTable(NamedTuple):
     """Exact path-dependent TreeSHAP values (Lundberg et al., 2018), looked up per row.
 
     The thresholds of a few neighbouring leaves cut the feature space into a small grid, and
-    within one cell those leaves contribute the same eight values. So every cell is computed
+    within one cell those leaves contribute the same values. So every cell is computed
     once, and a row costs one lookup per grid.
     """
 
@@ -114,14 +119,14 @@ class AttributionTable(NamedTuple):
     cell_values: np.ndarray
 
     @classmethod
-    def of(cls, leaves: LeafBoxes) -> "AttributionTable":
+    def of(cls, leaves: LeafBoxes, attribute: Callable) -> "AttributionTable":
         edges, steps, values = leaves.edges(), [], []
         for group in _neighbouring_leaves(leaves):
             grid = group.edges()
             shape = [len(axis) for axis in grid]
             cells = np.indices(shape).reshape(len(shape), -1)
             passed = [group.admits(f, axis)[cells[f]] for f, axis in enumerate(grid)]
-            values.append(_shapley_values(group, np.array(passed)))
+            values.append(attribute(group, np.array(passed)))
             strides = [math.prod(shape[f + 1 :]) for f in range(len(shape))]
             steps.append([a.searchsorted(e) * s for a, e, s in zip(grid, edges, strides)])
         sizes = np.array([len(cells) for cells in values])
@@ -133,7 +138,7 @@ class AttributionTable(NamedTuple):
             steps.take(edges.searchsorted(values), axis=0)
             for edges, steps, values in zip(self.edges, self.cell_steps, features)
         )
-        total = np.zeros(features.shape[::-1])
+        total = np.zeros((features.shape[1], self.cell_values.shape[1]))
         for grid_cells in np.add(cells.T, self.first_cells[:, None], order="C"):
             total += self.cell_values.take(grid_cells, axis=0)
         return total
@@ -151,7 +156,7 @@ def _neighbouring_leaves(leaves: LeafBoxes) -> Iterator[LeafBoxes]:
     yield LeafBoxes(*(column[start:] for column in leaves))
 
 
-def _shapley_values(leaves: LeafBoxes, passed: np.ndarray) -> np.ndarray:
+def shapley_values(leaves: LeafBoxes, passed: np.ndarray) -> np.ndarray:
     """Attributions per cell and feature, from test outcomes per feature, cell and leaf.
 
     A leaf's expected value is a product with one factor per feature: the test's outcome if the
@@ -166,3 +171,17 @@ def _shapley_values(leaves: LeafBoxes, passed: np.ndarray) -> np.ndarray:
         factors = unknown + gain * (point + 1) / 2
         others += factors.prod(axis=0) * (weight / 2) / factors
     return ((gain * others) @ leaves.value).T
+
+
+def interaction_values(leaves: LeafBoxes, passed: np.ndarray) -> np.ndarray:
+    """Shapley interaction values per cell and pair: the same integral, over the other six."""
+    unknown = leaves.fraction.T[:, None, :]
+    gain = passed - unknown
+    first, second = np.transpose(list(combinations(range(len(gain)), 2)))
+    sums = 0
+    for point, weight in zip(*_QUADRATURE):
+        factors = unknown + gain * (point + 1) / 2
+        shares = (gain / factors).transpose(1, 0, 2)
+        worth = factors.prod(axis=0) * leaves.value * (weight / 4)
+        sums = sums + (shares * worth[:, None]) @ shares.transpose(0, 2, 1)
+    return sums[:, first, second]

@@ -1,46 +1,22 @@
-"""Training with Spark MLlib instead, and bringing its models into the node-table form.
+"""Bringing a classifier that Spark MLlib trained into the node-table form.
 
-MLlib takes first-order steps and one pass per level of every tree, so it is slower than
-`boosting` and its probabilities differ. Once converted, its models can be stored, scored and
-explained like any other.
+MLlib takes first-order steps, so its probabilities differ from those of `boosting`. Once
+converted, its models can be stored, scored and explained like any other.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from spindlewatch.functions.draws import SEED
-from spindlewatch.model.boosting import BoostingSettings
 from spindlewatch.model.ensemble import MAX_NODES, BrokenModelError, Node, TreeEnsemble
-from spindlewatch.schemas import FEATURES, LABEL
-from spindlewatch.session import short_lived_work, work_folder
+from spindlewatch.schemas import FEATURES
 
 
-def mllib_pipeline(settings: BoostingSettings = BoostingSettings(), seed: int = SEED) -> Pipeline:
-    """An estimator for examples that have the features, the label and a `class_weight`."""
-    classifier = GBTClassifier(
-        labelCol=LABEL,
-        weightCol="class_weight",
-        maxIter=settings.trees,
-        maxDepth=settings.max_depth,
-        stepSize=settings.learning_rate,
-        maxBins=settings.max_bins,
-        seed=seed,
-    )
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    return Pipeline(stages=[assembler, classifier])
-
-
-@short_lived_work()
-def from_mllib(spark: SparkSession, model: GBTClassificationModel) -> TreeEnsemble:
-    """The trees of a classifier that was fitted to the eight features in model order."""
+def from_mllib(spark: SparkSession, path: str) -> TreeEnsemble:
+    """The trees of a saved classifier that was fitted to the eight features in model order."""
+    model = GBTClassificationModel.load(path)
     if model.numFeatures != len(FEATURES) or model.totalNumNodes > MAX_NODES:
         raise BrokenModelError(f"Expected {len(FEATURES)} features and at most {MAX_NODES} nodes")
-    # PySpark shows a model's nodes only in its saved form.
-    path = f"{work_folder(spark)}/mllib"
-    model.save(path)
     is_leaf = F.col("leftChild") < 0
     # MLlib's margins are half the log-odds.
     log_odds = 2 * F.lit(model.treeWeights)[F.col("treeID")] * F.col("prediction")

@@ -13,7 +13,7 @@ from spindlewatch.schemas import FEATURES
 def from_xgboost_json(text: str) -> TreeEnsemble:
     """Convert what `save_model("name.json")` wrote for a binary classifier of the eight features.
 
-    Complete rows reach the same leaves as in XGBoost. The model's starting score becomes part of
+    All rows reach the same leaves as in XGBoost. The model's starting score becomes part of
     the first tree's leaves, and a node's cover is its summed curvature, as XGBoost defines it.
     """
     learner = json.loads(text)["learner"]
@@ -26,11 +26,14 @@ def from_xgboost_json(text: str) -> TreeEnsemble:
 
     prior = float(parameters["base_score"].strip("[]"))
     start = math.log(prior / (1 - prior))
-    return TreeEnsemble(
+    trees = booster["model"]["trees"]
+    nodes = [
         node
-        for tree_no, tree in enumerate(booster["model"]["trees"])
+        for tree_no, tree in enumerate(trees)
         for node in _nodes(tree, tree_no, offset=0.0 if tree_no else start)
-    )
+    ]
+    splits = (node[:2] for node in nodes if not node.is_leaf)
+    return TreeEnsemble(nodes, {(t, n): bool(trees[t]["default_left"][n]) for t, n in splits})
 
 
 def _nodes(tree: dict, tree_no: int, offset: float, node_no: int = 0) -> Iterator[Node]:

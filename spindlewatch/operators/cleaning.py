@@ -40,22 +40,18 @@ def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
-def typed_reading(texts: Mapping[str, Column]) -> list[Column]:
-    """The nine columns of a reading from their text. Empty fields and non-numbers give null."""
-    return [
-        (
-            F.nullif(texts[field.name], F.lit(""))
-            if field.dataType == STRING
-            else parse_number(texts[field.name], field.dataType)
-        ).alias(field.name)
-        for field in EXPORTED_READING
-    ]
+def normalize_readings(export: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Select, rename and type the nine columns that carry an export's headers, after `keep`.
 
+    Empty fields and non-numbers give null.
+    """
+
+    def typed(name: str, kind: DataType) -> Column:
+        text = F.col(f"`{CSV_HEADERS[name]}`").cast(STRING)
+        return F.nullif(text, F.lit("")) if kind == STRING else parse_number(text, kind)
 
-def normalize_readings(export: DataFrame) -> DataFrame:
-    """Select, rename and type the nine columns of a DataFrame that has an export's headers."""
-    texts = {name: F.col(f"`{header}`").cast(STRING) for name, header in CSV_HEADERS.items()}
-    return export.select(*typed_reading(texts))
+    columns = [typed(field.name, field.dataType).alias(field.name) for field in EXPORTED_READING]
+    return export.select(*keep, *columns)
 
 
 def sensors_of(df: DataFrame) -> Sequence[str]:
@@ -68,6 +64,11 @@ def all_present(columns: Sequence[str]) -> Column:
     return reduce(lambda left, right: left & right, map(F.isnotnull, columns))
 
 
+def missing_sensors(df: DataFrame) -> Column:
+    """How many of its five sensors a row lacks."""
+    return sum(F.isnull(name).cast("int") for name in sensors_of(df)).alias("missing_sensors")
+
+
 def is_labelled(label: Column) -> Column:
     """Whether a label says that the machine did, or did not, fail."""
     return label.isNotNull() & label.isin(0, 1)

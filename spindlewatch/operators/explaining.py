@@ -9,31 +9,37 @@ from pyspark.sql import functions as F
 
 from spindlewatch.functions.features import display_name
 from spindlewatch.model.ensemble import TreeEnsemble
-from spindlewatch.model.kernels import as_matrix, chunks
+from spindlewatch.model.kernels import AttributionTable, as_matrix, chunks
+from spindlewatch.operators.cleaning import with_column_once
 from spindlewatch.operators.features import feature_expressions
 from spindlewatch.operators.scoring import broadcast_lookup
 
 
-def attribution_function(spark: SparkSession, model: TreeEnsemble) -> Callable[..., Column]:
-    """A function from the eight feature columns to their attributions; null if one is null."""
-    table = broadcast_lookup(spark, model.attribution_table)
+def attribution_function(spark: SparkSession, lookup: AttributionTable) -> Callable[..., Column]:
+    """A function from the eight feature columns to a table's values; null if a feature is null."""
+    table = broadcast_lookup(spark, lookup)
 
     @F.arrow_udf("array<double>")
     def attributions(*columns: pa.Array) -> pa.Array:
         features = as_matrix(columns)
         complete = ~np.isnan(features).any(axis=0)
         values = np.vstack([table().attributions(chunk) for chunk in chunks(features[:, complete])])
-        offsets = np.append(0, complete.cumsum() * len(features)).astype(np.int32)
+        offsets = np.append(0, complete.cumsum() * values.shape[1]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, values.ravel(), mask=pa.array(~complete))
 
-    # Spark would otherwise explain a row once for a filter and once more for the result.
-    return attributions.asNondeterministic()
+    return attributions
 
 
 def explain(df: DataFrame, model: TreeEnsemble) -> DataFrame:
     """Add `attributions` in feature order. With the model's base value they sum to the margin."""
-    features = feature_expressions(df).values()
-    return df.withColumn("attributions", attribution_function(df.sparkSession, model)(*features))
+    attribute = attribution_function(df.sparkSession, model.attribution_table)
+    return with_column_once(df, "attributions", attribute(*feature_expressions(df).values()))
+
+
+def explain_pairs(df: DataFrame, model: TreeEnsemble) -> DataFrame:
+    """Add the `interactions` of all pairs of features, in the order of `combinations`."""
+    attribute = attribution_function(df.sparkSession, model.interaction_table)
+    return with_column_once(df, "interactions", attribute(*feature_expressions(df).values()))
 
 
 def feature_impact(explained: DataFrame) -> DataFrame:

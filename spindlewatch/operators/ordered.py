@@ -42,6 +42,11 @@ def total(value: Column) -> Fold:
     return Fold(value, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
 
 
+def product(value: Column) -> Fold:
+    """The product; null without values."""
+    return Fold(value, F.product, lambda near, far: F.coalesce(near * far, near, far))
+
+
 def lowest(value: Column) -> Fold:
     """The minimum; null without values."""
     return Fold(value, F.min, F.least)
@@ -138,13 +143,15 @@ def trailing(
     return scanned.where("_entering").select(*df.columns, *results)
 
 
-def cumulative_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Each group's distinct values with their exact ranks.
+def cumulative_counts(
+    df: DataFrame, by: Sequence[str], value: str, copies: Column | int = 1
+) -> DataFrame:
+    """Each group's distinct values with their exact ranks. A row counts `copies` times.
 
     The columns are `rows`, `rows_below` and `rows_up_to` for the value, and `all_rows` and
     `distinct_values` for its group.
     """
-    counts = df.groupBy(*by, value).agg(F.count("*").alias("rows"))
+    counts = df.groupBy(*by, value).agg(F.sum(F.lit(copies)).alias("rows"))
     ranked = running(
         counts,
         by,

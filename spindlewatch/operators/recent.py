@@ -78,8 +78,7 @@ def latest_prediction(log: DataFrame, by: str | None = None) -> DataFrame:
 
 def recent_count(log: DataFrame, limit: int | None = RECENT_ROWS) -> DataFrame:
     """How many rows the recent view holds; without a limit, how many the log holds."""
-    rows = F.count("*")
-    return log.agg((rows if limit is None else F.least(rows, F.lit(limit))).alias("recent_count"))
+    return (log if limit is None else log.limit(limit)).agg(F.count("*").alias("recent_count"))
 
 
 def with_health(

@@ -30,6 +30,15 @@ def sample_rows(df: DataFrame, count: int, key: Sequence[str], seed: int = SEED)
     return drawn.select(F.col("position").alias("draw"), *df.columns)
 
 
+def sample_distinct(df: DataFrame, count: int, key: Sequence[str], seed: int = SEED) -> DataFrame:
+    """Like `sample_rows`, where rows that share a key are copies and have one chance in all.
+
+    The input is read once, and each task passes on only the rows of its own lowest draws.
+    """
+    place = F.dense_rank().over(Window.orderBy(random_bits(key, "sample", seed), *key))
+    return df.select(place.alias("draw"), "*").where(F.col("draw") <= count).distinct()
+
+
 def stratified_split(
     examples: DataFrame,
     key: Sequence[str],

@@ -21,6 +21,7 @@ from spindlewatch.functions.rules import (
 )
 from spindlewatch.model.ensemble import TreeEnsemble
 from spindlewatch.model.kernels import as_matrix, chunks
+from spindlewatch.operators.cleaning import with_column_once
 from spindlewatch.operators.features import feature_expressions, to_examples
 from spindlewatch.schemas import DOUBLE
 
@@ -36,26 +37,35 @@ def broadcast_lookup(spark: SparkSession, lookup: tuple) -> Callable[[], tuple]:
     return lambda: kind(*fields.value)
 
 
-def margin_function(spark: SparkSession, model: TreeEnsemble) -> Callable[..., Column]:
-    """A function from the eight feature columns to the log-odds; null if a feature is null."""
+def margin_function(
+    spark: SparkSession, model: TreeEnsemble, follow_defaults: bool = False
+) -> Callable[..., Column]:
+    """A function from the eight feature columns to the log-odds.
+
+    A null feature takes each split's default branch with `follow_defaults`, and else gives null.
+    """
+    if follow_defaults and model.default_left is None:
+        raise ValueError("This model has no default branches, so it scores complete rows only")
     router = broadcast_lookup(spark, model.router)
 
     @F.arrow_udf(DOUBLE)
     def margin(*columns: pa.Array) -> pa.Array:
         features = as_matrix(columns)
-        missing = np.isnan(features)
-        features[missing] = 0.0
         margins = np.concatenate([router().margins(chunk) for chunk in chunks(features)])
-        return pa.array(margins, mask=missing.any(axis=0))
+        return pa.array(margins, mask=None if follow_defaults else np.isnan(features).any(axis=0))
+
+    return margin
 
-    # Spark would otherwise score a row once for a filter and once more for the result.
-    return margin.asNondeterministic()
 
+def score(df: DataFrame, model: TreeEnsemble, follow_defaults: bool = False) -> DataFrame:
+    """Add the unrounded `margin` and `probability` of a failure.
 
-def score(df: DataFrame, model: TreeEnsemble) -> DataFrame:
-    """Add the unrounded `margin` and `probability` of a failure; null for incomplete rows."""
-    margin = margin_function(df.sparkSession, model)(*feature_expressions(df).values())
-    return df.withColumn("margin", margin).withColumn("probability", sigmoid(F.col("margin")))
+    Both are null for incomplete rows, unless those are to `follow_defaults`. Later filters on
+    other columns still reach the scan, and one on the score does not score a row twice.
+    """
+    margin = margin_function(df.sparkSession, model, follow_defaults)
+    scored = with_column_once(df, "margin", margin(*feature_expressions(df).values()))
+    return scored.withColumn("probability", sigmoid(F.col("margin")))
 
 
 def score_each(df: DataFrame, models: Mapping[str, TreeEnsemble]) -> DataFrame:
@@ -69,12 +79,18 @@ def score_each(df: DataFrame, models: Mapping[str, TreeEnsemble]) -> DataFrame:
 
 def predict(records: DataFrame, model: TreeEnsemble, threshold: float = WARNING_ABOVE) -> DataFrame:
     """Set the two prediction columns of the log. The flag is taken before rounding."""
+    return with_prediction(score(records, model), threshold).drop("margin", "probability")
+
+
+def with_prediction(scored: DataFrame, threshold: float = WARNING_ABOVE) -> DataFrame:
+    """Set the two prediction columns of the log from a fresh `probability`."""
     probability = F.col("probability")
-    predictions = {
-        "ml_failure_probability": rounded(probability, PROBABILITY_PLACES),
-        "ml_prediction_lead": failure_flag(probability, threshold),
-    }
-    return score(records, model).withColumns(predictions).drop("margin", "probability")
+    return scored.withColumns(
+        {
+            "ml_failure_probability": rounded(probability, PROBABILITY_PLACES),
+            "ml_prediction_lead": failure_flag(probability, threshold),
+        }
+    )
 
 
 def status_as_logged(probability: Column) -> Column:

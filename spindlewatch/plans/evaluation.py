@@ -157,7 +157,8 @@ def loss_by_tree_count(readings: DataFrame, models: Mapping[str, TreeEnsemble])
 def rules_versus_model(log: DataFrame) -> DataFrame:
     """The sensor rules crossed with the model's status, and the failures that each cell caught."""
     label = F.col("failure_target")
-    all_failures = log.where(label == 1).agg(F.count("*")).scalar()
+    # There are at most nine cells.
+    all_failures = F.sum("failures").over(Window.partitionBy())
     cells = log.groupBy(
         alert_reason(F.col("torque_nm"), F.col("tool_wear_min")).alias("alert_reason"),
         health_status(F.col("ml_failure_probability")).alias("status"),

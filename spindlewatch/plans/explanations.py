@@ -1,22 +1,27 @@
 """Which features drive a model's scores: per reading, per machine, per day and overall."""
 
 from collections import Counter
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spindlewatch.functions.draws import SEED, uniform
 from spindlewatch.functions.features import display_name
 from spindlewatch.functions.numbers import PROBABILITY_PLACES, rounded
 from spindlewatch.functions.rules import CRITICAL_ABOVE, WARNING_ABOVE
 from spindlewatch.model.ensemble import TreeEnsemble
 from spindlewatch.operators.cleaning import drop_incomplete, once_per_udi
-from spindlewatch.operators.explaining import explain, feature_impact, strongest_feature
+from spindlewatch.operators.explaining import (
+    explain,
+    explain_pairs,
+    feature_impact,
+    strongest_feature,
+)
 from spindlewatch.operators.features import complete_readings, feature_expressions
 from spindlewatch.operators.ordered import first_rows, nearest, running
 from spindlewatch.operators.scoring import score
 from spindlewatch.plans.timelines import MACHINE, READING_ORDER, on_timeline
-from spindlewatch.schemas import DISPLAY_NAMES, FEATURES, LABEL, RAW_SENSORS, SENSORS
+from spindlewatch.schemas import DISPLAY_NAMES, FEATURES, LABEL, RAW_SENSORS
 from spindlewatch.sources.log import with_log_date
 
 
@@ -62,6 +67,32 @@ def feature_importance(readings: DataFrame, model: TreeEnsemble) -> DataFrame:
     )
 
 
+def feature_interactions(readings: DataFrame, model: TreeEnsemble) -> DataFrame:
+    """The pairs that some path tests together, ranked by their mean absolute interaction."""
+    pairs = list(combinations(range(len(FEATURES)), 2))
+    pair, interaction = F.col("pair"), F.col("interaction")
+    means = (
+        explain_pairs(complete_readings(readings), model)
+        .select(LABEL, F.posexplode("interactions").alias("pair", "interaction"))
+        .where(pair.isin([pairs.index(tested) for tested in model.tested_pairs]))
+        .groupBy("pair")
+        .agg(
+            F.count("*").alias("readings"),
+            F.avg(F.abs(interaction)).alias("mean_abs_interaction"),
+            F.avg(F.when(F.col(LABEL) == 1, interaction)).alias("failure_mean_interaction"),
+        )
+    )
+    order = ["mean_abs_interaction", "precedence"]
+    ranked = first_rows(means.withColumn("precedence", -pair), order, len(pairs), descending=True)
+    first, second = (display_name(F.lit(list(side))[pair]) for side in zip(*pairs))
+    return ranked.select(
+        first.alias("feature_a"),
+        second.alias("feature_b"),
+        *means.columns[1:],
+        F.col("position").alias("interaction_rank"),
+    )
+
+
 def alert_causes(readings: DataFrame, model: TreeEnsemble) -> DataFrame:
     """Per machine, the features that contribute most to its alerts: what a crew should inspect."""
     located = readings.where(F.isnotnull("fleet_machine_id"))
@@ -145,31 +176,14 @@ def strongest_reasons(rows: DataFrame, model: TreeEnsemble, count: int = 3) -> D
     )
 
 
-def daily_attribution(
-    log: DataFrame, model: TreeEnsemble, sample_per_day: int = 100_000, seed: int = SEED
-) -> DataFrame:
-    """Each day's mean attributions, estimated by explaining about `sample_per_day` of its rows.
-
-    Rows with equal sensors are explained once, and drawn with a chance in proportion to their
-    number, so a stuck gauge is never missed. Days within the sample size are exact. For the
-    others, attributions of up to 3 log-odds give a standard error below 0.01 by default.
-    """
-    dated = with_log_date(drop_incomplete(log))
-    # There is at most one row per day of the calendar.
-    days = F.broadcast(dated.groupBy("log_date").agg(F.count("*").alias("predictions")))
-    equal_rows = dated.groupBy("log_date", *SENSORS).agg(F.count("*").alias("copies"))
-    chance = F.least(F.lit(1.0), F.col("copies") / F.col("predictions") * sample_per_day)
-    drawn = (
-        equal_rows.join(days, "log_date")
-        .where(uniform(["log_date", *SENSORS], "attribution", seed) < chance)
-        .withColumn("weight", F.col("copies") / chance)
-    )
-    weighted = F.col("weight") * F.col("attribution")
+def daily_attribution(log: DataFrame, model: TreeEnsemble) -> DataFrame:
+    """Each day's mean attributions over all its complete rows. Only partial sums are shuffled."""
     return (
-        feature_impact(explain(drawn, model))
-        .groupBy("log_date", "feature", "predictions")
+        feature_impact(explain(with_log_date(drop_incomplete(log)), model))
+        .groupBy("log_date", "feature")
         .agg(
-            (F.sum(weighted) / F.sum("weight")).alias("mean_attribution"),
-            (F.sum(F.abs(weighted)) / F.sum("weight")).alias("mean_abs_attribution"),
+            F.count("*").alias("predictions"),
+            F.avg("attribution").alias("mean_attribution"),
+            F.avg(F.abs("attribution")).alias("mean_abs_attribution"),
         )
     )

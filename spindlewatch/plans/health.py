@@ -9,22 +9,47 @@ from spindlewatch.model.ensemble import TreeEnsemble
 from spindlewatch.operators.explaining import explain, feature_impact, strongest_feature
 from spindlewatch.operators.recent import RECENT_ROWS, newest_rows, with_health
 from spindlewatch.schemas import LOG
-from spindlewatch.session import small_table
+from spindlewatch.session import materialize, small_table
 from spindlewatch.sources.log import read_log_end, with_log_date
 from spindlewatch.sources.models import CURRENT, load_model
 
 HEALTH_COLUMNS = ("timestamp_utc", "probability", "imputed", "status", "severity", "alert")
+_POINT = ("timestamp_utc", "ml_failure_probability")
 _EMPTY_LOG = {"recent_count": 0, "status": "N/A", "alert": "Waiting..."}
 
 
 def refresh_dashboard(
     spark: SparkSession, log_path: str, model_path: str, model_name: str = CURRENT
 ) -> DataFrame:
-    """Show the newest prediction of a stored log with its status and its explanation."""
+    """Show a stored log's chart, status, alert and explanation, all from the same newest rows."""
+    log = read_log_end(spark, log_path, RECENT_ROWS)
+    return dashboard(log, load_model(spark, model_path, model_name))
+
+
+def show_health(
+    spark: SparkSession, log_path: str, model_path: str, model_name: str = CURRENT
+) -> DataFrame:
+    """Show the newest prediction of a stored log with its status and its impact per feature."""
     log = read_log_end(spark, log_path, RECENT_ROWS)
     return health_snapshot(log, load_model(spark, model_path, model_name))
 
 
+def dashboard(log: DataFrame, model: TreeEnsemble) -> DataFrame:
+    """The chart's points from the oldest on, each with the newest one's status and attributions.
+
+    All parts come from one selection of rows, so they agree even while the log grows. An empty
+    log gives one placeholder row.
+    """
+    shown = explain(with_health(_recent_summary(log, by=None)), model)
+    whole = ("recent_count", "imputed", "status", "severity", "alert", "attributions")
+    points = shown.select(*whole, F.posexplode("chart")).select(
+        (F.col("pos") + 1).alias("position"), *(f"col.{name}" for name in _POINT), *whole
+    )
+    if log.isEmpty():
+        return small_table(log.sparkSession, [_EMPTY_LOG], points.schema.toNullable())
+    return points
+
+
 def health_snapshot(log: DataFrame, model: TreeEnsemble, by: str | None = None) -> DataFrame:
     """The newest prediction's status and alert, with one row per feature for its impact.
 
@@ -43,8 +68,9 @@ def health_snapshot(log: DataFrame, model: TreeEnsemble, by: str | None = None)
 
 def health_board(log: DataFrame, model: TreeEnsemble) -> DataFrame:
     """One row per machine: its recent risk, its latest status, the main cause and its silence."""
-    totals = log.groupBy("machine_id").agg(F.count("*").alias("predictions"))
-    latest_time = log.agg(F.max("timestamp_utc")).scalar()
+    sums = F.count("*").alias("predictions"), F.max("timestamp_utc").alias("last_heard")
+    totals = materialize(log.groupBy("machine_id").agg(*sums))
+    latest_time = totals.agg(F.max("last_heard")).scalar()
     machines = _recent_summary(log, "machine_id").join(totals, "machine_id")
     return explain(with_health(machines), model).select(
         "machine_id",
@@ -80,6 +106,12 @@ def alert_feed(log: DataFrame) -> DataFrame:
     )
 
 
+def daily_counts(log: DataFrame) -> DataFrame:
+    """Each day's `predictions`, and the `alerts` among them."""
+    alerts = F.count_if(F.col("ml_failure_probability") > WARNING_ABOVE).alias("alerts")
+    return with_log_date(log).groupBy("log_date").agg(F.count("*").alias("predictions"), alerts)
+
+
 def risk_rollup(log: DataFrame) -> DataFrame:
     """Predictions and statuses by day and product type, with subtotals and a grand total."""
     probability = F.col("ml_failure_probability")
@@ -135,7 +167,7 @@ def riskiest_machines(log: DataFrame, per_day: int = 10) -> DataFrame:
 
 
 def _recent_summary(log: DataFrame, by: str | None) -> DataFrame:
-    """The newest row, with the number and the mean probability of the recent rows."""
+    """The newest row, with the number, the mean probability and the `chart` of the recent rows."""
     return (
         newest_rows(log, RECENT_ROWS, by)
         .groupBy(*([by] if by else []))
@@ -143,6 +175,7 @@ def _recent_summary(log: DataFrame, by: str | None) -> DataFrame:
             F.min_by(F.struct(*LOG.names), "position").alias("newest"),
             F.count("*").alias("recent_count"),
             F.avg("ml_failure_probability").alias("recent_mean_probability"),
+            F.sort_array(F.collect_list(F.struct("position", *_POINT)), asc=False).alias("chart"),
         )
-        .select("newest.*", "recent_count", "recent_mean_probability")
+        .select("newest.*", "recent_count", "recent_mean_probability", "chart")
     )

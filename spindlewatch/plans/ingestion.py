@@ -1,5 +1,7 @@
 """Jobs that bring readings into tables: from CSV exports, and on into training sets."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,30 +16,29 @@ from spindlewatch.schemas import (
     LABEL,
     RAW_SENSORS,
     READING,
+    STRING,
     TIMESTAMP,
     schema,
 )
 from spindlewatch.session import materialize, short_lived_work
 from spindlewatch.sources.exports import (
-    LINE_KEY,
     QUARANTINE,
     accepted,
     empty_exports,
+    list_exports,
     parse_export_text,
     read_export_text,
     rejected,
 )
 from spindlewatch.sources.readings import read_history
-from spindlewatch.sources.tables import Table
+from spindlewatch.sources.tables import Table, stripe_of
 
 INGESTED_READING = schema(schema(file_id=BIGINT), EXPORTED_READING)
 
 # A stored reading remembers the export that last set it, so that an older one cannot undo that.
 _STORED_READING = schema(READING, landed_at=TIMESTAMP, file_id=BIGINT, udi_stripe=INT)
-# Runs of 2^16 serial numbers are dealt out to the stripes in turn. An export's neighbouring
-# serial numbers then touch few stripes, and an upsert rewrites only those.
-_RUN_BITS = 16
-_STRIPES = 4096
+# The exports that each run has read. A run counts once the table holds the receipt of its write.
+_LEDGER = schema(export_id=BIGINT, run=STRING)
 
 
 @short_lived_work()
@@ -46,17 +47,22 @@ def ingest_exports(
 ) -> DataFrame:
     """Add the readings of new CSV exports to a typed table, and quarantine what cannot be read.
 
-    Files that an earlier run has stored are skipped. Returns the table.
+    Exports that an earlier run has stored are not parsed again. A file that lands anew under an
+    old name is a new export. Returns the table.
     """
     table = Table(spark, table_path, INGESTED_READING)
-    _append_new_files(table, _screen_exports(spark, exports_path, quarantine_path))
+    if found := _read_new_exports(exports_path, table, quarantine_path):
+        table.append(*found)
     return table.read()
 
 
 def store_history(spark: SparkSession, readings_path: str, table_path: str) -> None:
     """Copy readings, once each, into a table that `upsert_exports` can update."""
     readings = read_history(spark, readings_path).distinct()
-    _history_table(spark, table_path).replace(_with_stripe(readings))
+    table = _history_table(spark, table_path)
+    if not (ledger := _ledger(table)).is_empty():
+        ledger.replace(ledger.read([]))
+    table.replace(_with_stripe(readings))
 
 
 @short_lived_work()
@@ -69,16 +75,18 @@ def upsert_exports(
     no machine and no time, so those keep their stored values. Returns the merged history.
     """
     table = _history_table(spark, table_path).recover()
-    incoming = _with_stripe(_screen_exports(spark, exports_path, quarantine_path))
+    if not (found := _read_new_exports(exports_path, table, quarantine_path)):
+        return table.read().select(*READING.names)
+    incoming, write_id = _with_stripe(found[0]), found[1]
     stripes = table.partitions_of(incoming)
     versions = table.read(stripes).unionByName(incoming, allowMissingColumns=True)
     exported = F.struct(*EXPORTED_READING.names[1:], "landed_at", "file_id")
     merged = versions.groupBy("udi").agg(
-        F.max_by(exported, F.struct("landed_at", *LINE_KEY)).alias("winner"),
+        F.max_by(exported, F.struct("landed_at", "file_id", "line_no")).alias("winner"),
         F.max("event_ts").alias("event_ts"),
         F.max("fleet_machine_id").alias("fleet_machine_id"),
     )
-    table.replace(_with_stripe(merged.select("*", "winner.*")), stripes)
+    table.replace(_with_stripe(merged.select("*", "winner.*")), stripes, write_id)
     return table.read().select(*READING.names)
 
 
@@ -123,21 +131,38 @@ def write_training_sets(
     return table.read()
 
 
-def _screen_exports(spark: SparkSession, exports_path: str, quarantine_path: str) -> DataFrame:
-    """Parse the exports once, quarantine what is rejected, and return the readings."""
-    text = read_export_text(spark, exports_path)
-    parsed = parse_export_text(text)
+def _read_new_exports(
+    exports_path: str, table: Table, quarantine_path: str
+) -> tuple[DataFrame, str] | None:
+    """Parse the exports that the table lacks, if any, and quarantine what is rejected.
+
+    Returns their readings, and the write id under which those must be stored.
+    """
+    spark, ledger = table.spark, _ledger(table).recover()
+    runs = ledger.partitions()
+    unfinished = [runs.pop()] if runs and not table.has_receipt(runs[-1]) else []
+    listed = list_exports(spark, exports_path)
+    new = materialize(listed.join(ledger.read(runs), "export_id", "left_anti"))
+    count, oldest = new.agg(F.count("*"), F.min(F.unix_micros("modified_at"))).first()
+    if not count:
+        return None
+    # Spark applies this filter to its list of files, so older exports are not even opened.
+    is_recent = F.col("modified_at") >= F.timestamp_micros(F.lit(oldest).cast(BIGINT))
+    parsed = parse_export_text(read_export_text(spark, exports_path).where(is_recent), only=new)
     parsed = materialize(parsed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
-    quarantine = Table(spark, quarantine_path, QUARANTINE)
-    _append_new_files(quarantine, rejected(parsed).unionByName(empty_exports(text)))
-    return accepted(parsed)
+
+    quarantine = Table(spark, quarantine_path, QUARANTINE).recover()
+    refused = rejected(parsed).unionByName(empty_exports(new))
+    if not quarantine.is_empty():
+        refused = refused.join(quarantine.read().select("file_id").distinct(), "file_id", "anti")
+    quarantine.append(refused)
+    run = f"exports-{len(runs):09d}-{uuid.uuid4().hex}"
+    ledger.replace(new.withColumn("run", F.lit(run)), unfinished)
+    return accepted(parsed), run
 
 
-def _append_new_files(table: Table, rows: DataFrame) -> None:
-    if not table.recover().is_empty():
-        stored_files = materialize(table.read().select("file_id").distinct())
-        rows = rows.join(stored_files, "file_id", "left_anti")
-    table.append(rows)
+def _ledger(table: Table) -> Table:
+    return Table(table.spark, f"{table.root}/_exports/ledger", _LEDGER, "run")
 
 
 def _history_table(spark: SparkSession, path: str) -> Table:
@@ -145,5 +170,4 @@ def _history_table(spark: SparkSession, path: str) -> Table:
 
 
 def _with_stripe(readings: DataFrame) -> DataFrame:
-    stripe = F.pmod(F.shiftright("udi", _RUN_BITS), _STRIPES).cast(INT)
-    return readings.withColumn("udi_stripe", stripe)
+    return readings.withColumn("udi_stripe", stripe_of("udi"))

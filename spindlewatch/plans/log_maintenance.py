@@ -1,6 +1,6 @@
 """Jobs that compact, repair, rescore and replay a stored prediction log."""
 
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from spindlewatch.operators.scoring import predict
 from spindlewatch.schemas import BOOLEAN, DATE, DOUBLE, INT, LOG, SENSORS, schema
 from spindlewatch.session import materialize
 from spindlewatch.sources.locations import Location
-from spindlewatch.sources.log import RECORD_KEY, STORED_LOG, log_table, read_log, with_log_date
+from spindlewatch.sources.log import RECORD_KEY, log_table, merged, read_log, with_log_date
 from spindlewatch.sources.messages import (
     SCORED,
     decode_messages,
@@ -33,8 +33,9 @@ _RESCORED_LOG = schema(
 def compact_log(spark: SparkSession, log_path: str) -> None:
     """Rewrite the days that have new appends into few files, storing equal rows once.
 
-    `copies` keeps count of the rows merged. A day is replaced only after its new files have been
-    read back and found to account for every row. Rows that note different origins stay apart.
+    Rows are equal when their twelve log columns are, whichever write brought them. `copies` keeps
+    count of them. A day is replaced only after its new files have been read back and found to
+    account for every row.
     """
     log = log_table(spark, log_path).recover()
     log.root.require("prediction log")
@@ -42,7 +43,6 @@ def compact_log(spark: SparkSession, log_path: str) -> None:
     if not days:
         return
     copies = F.sum(F.coalesce("copies", F.lit(1))).alias("copies")
-    values = [name for name in STORED_LOG.names if name != "copies"]
 
     def rows_per_day(rows: DataFrame) -> dict:
         return dict(rows.groupBy("log_date").agg(copies).collect())
@@ -51,7 +51,18 @@ def compact_log(spark: SparkSession, log_path: str) -> None:
         if rows_per_day(written) != rows_per_day(log.read(days)):
             raise RuntimeError(f"Row counts changed while compacting {log_path}; it is untouched")
 
-    log.replace(null_missing(log.read(days)).groupBy(*values).agg(copies), days, check=verify)
+    log.replace(merged(null_missing(log.read(days))), days, check=verify)
+
+
+def list_expired_files(spark: SparkSession, table_path: str, keep_hours: float = 168) -> DataFrame:
+    """List the files that a table replaced over `keep_hours` ago, which may now be deleted.
+
+    Retries are still recognised once they are gone. Deleting is left to the owner of the storage.
+    """
+    table = log_table(spark, table_path)
+    table.root.require("table")
+    cutoff = datetime.now(UTC) - timedelta(hours=keep_hours)
+    return table.replaced_files().where(F.col("replaced_at") <= cutoff)
 
 
 def repair_log(

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import reduce
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,10 @@ from spindlewatch.schemas import BIGINT, DATE, INT, LOG, LOG_INSERT, STRING, sch
 from spindlewatch.session import materialize
 from spindlewatch.sources.exports import LINE_KEY, read_readings
 from spindlewatch.sources.locations import Location
-from spindlewatch.sources.log import append_log, log_table, read_log, with_log_date
+from spindlewatch.sources.log import append_log, log_table, read_log, unmerged, with_log_date
 from spindlewatch.sources.models import CURRENT, load_model
 from spindlewatch.sources.readings import read_history
-from spindlewatch.sources.tables import Table
+from spindlewatch.sources.tables import Table, stripe_of
 
 logger = logging.getLogger(__name__)
 
@@ -27,7 +28,9 @@ SPOT_CHECK_SIZE = 10
 
 _SPOT_CHECK = schema(schema(draw=INT), LOG)
 # One row per attempt and day that it wrote to, and one per row that was rejected.
-_LEDGER = schema(write_id=BIGINT, attempt=INT, log_date=DATE, row_no=INT, reason=STRING)
+_LEDGER = schema(
+    write_id=BIGINT, attempt=INT, log_date=DATE, row_no=INT, reason=STRING, stripe=INT
+)
 
 
 def store_log(spark: SparkSession, source_path: str, log_path: str) -> None:
@@ -64,11 +67,8 @@ def log_readings(
     """
     spark = readings.sparkSession
     records = to_telemetry(readings, "fleet_machine_id", "event_ts", ["udi"], round_torque)
-    dated = with_log_date(records.where(F.isnotnull("timestamp_utc")))
-    log = log_table(spark, log_path)
-    log.replace(predict(dated.distinct(), model), log.partitions_of(dated))
-    undated = records.where(F.isnull("timestamp_utc")).distinct()
-    undated_predictions(spark, log_path).replace(predict(undated, model))
+    scored = with_log_date(predict(records.distinct(), model))
+    log_table(spark, log_path).replace_written(scored, undated_predictions(spark, log_path))
 
 
 def undated_predictions(spark: SparkSession, log_path: str) -> Table:
@@ -112,11 +112,12 @@ def append_requests(spark: SparkSession, requests_path: str, log_path: str) -> D
 
     A request's highest attempt replaces its other attempts, in whatever order and run they
     arrive. A ledger beside the log records the days that each attempt wrote to, so a retry
-    rewrites only those days and all other rows are simply appended.
+    rewrites only those days and all other rows are simply appended. A request that is sent again
+    changes nothing, even after a compaction.
     """
     Location(spark, requests_path).require("insert requests")
     log = log_table(spark, log_path).recover()
-    ledger = Table(spark, f"{log_path}/_requests/ledger", _LEDGER).recover()
+    ledger = Table(spark, f"{log_path}/_requests/ledger", _LEDGER, "stripe").recover()
     sent = spark.read.schema(LOG_INSERT).parquet(requests_path)
     conformed = conform_log(sent, keep=["write_id", "attempt", "row_no"])
     rows = materialize(with_log_date(conformed).distinct())
@@ -127,31 +128,35 @@ def append_requests(spark: SparkSession, requests_path: str, log_path: str) -> D
         "log_date",
         F.when(is_rejected, F.col("row_no")).alias("row_no"),
         F.when(is_rejected, "invalid_time").alias("reason"),
+        stripe_of("write_id").alias("stripe"),
     ).distinct()
 
-    earlier = ledger.read().join(rows.select("write_id").distinct(), "write_id", "left_semi")
-    retried_days = log.partitions_of(earlier.where(F.isnotnull("log_date")))
+    earlier = ledger.read(ledger.partitions_of(entries) if not ledger.is_empty() else [])
+    earlier = earlier.join(rows.select("write_id").distinct(), "write_id", "left_semi")
+    earlier_days = log.partitions_of(earlier.where(F.isnotnull("log_date")))
     highest = F.max("attempt").alias("final_attempt")
-    final_attempts = materialize(entries.unionByName(earlier).groupBy("write_id").agg(highest))
-
-    def without_outdated(candidates: DataFrame) -> DataFrame:
-        is_final = F.isnull("final_attempt") | (F.col("attempt") == F.col("final_attempt"))
-        joined = candidates.join(final_attempts, "write_id", "left")
-        return joined.where(is_final).drop("final_attempt")
-
-    # The ledger is written first. If the run stops after that, the next one sees retries.
-    ledger.append(entries)
+    final_attempts = entries.unionByName(earlier).groupBy("write_id").agg(highest)
+    is_final = F.col("attempt") == F.col("final_attempt")
+    due = rows.where(~is_rejected).join(final_attempts, "write_id").where(is_final)
+
+    # The ledger is written first. If the run stops after that, the next one looks for its rows.
+    ledger.append(entries.subtract(earlier))
+    retried_days = []
+    if earlier_days:
+        stored = unmerged(log.read(earlier_days)).where(F.isnotnull("write_id"))
+        due = materialize(due.join(stored, ["write_id", "attempt", "row_no"], "left_anti"))
+        outdated = stored.join(final_attempts, "write_id").where(~is_final)
+        retried_days = log.partitions_of(outdated)
     on_retried_day = F.col("log_date").cast(STRING).isin(retried_days)
     if retried_days:
-        stored = log.read(retried_days)
-        requested = stored.where(F.isnotnull("write_id")).unionByName(
-            rows.where(on_retried_day).join(stored, ["write_id", "attempt", "row_no"], "left_anti"),
-            allowMissingColumns=True,
-        )
-        others = stored.where(F.isnull("write_id"))
-        log.replace(others.unionByName(without_outdated(requested)), retried_days)
-    log.append(without_outdated(rows.where(~is_rejected & ~on_retried_day)))
-
-    rejected = entries.where(F.isnotnull("reason")).drop("log_date")
+        stored = unmerged(log.read(retried_days))
+        requested = stored.where(F.isnotnull("write_id")).join(final_attempts, "write_id", "left")
+        current = requested.where(F.isnull("final_attempt") | is_final)
+        parts = [stored.where(F.isnull("write_id")), current, due.where(on_retried_day)]
+        together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        log.replace(together, retried_days)
+    log.append(due.where(~on_retried_day))
+
+    rejected = entries.where(F.isnotnull("reason")).drop("log_date", "stripe")
     logger.info("Rejected %d rows; retries rewrote %d days", rejected.count(), len(retried_days))
     return rejected

@@ -4,18 +4,18 @@ from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewatch.functions.draws import SEED
 from spindlewatch.functions.features import FAILURE_WEIGHT
 from spindlewatch.functions.times import utc_week
 from spindlewatch.model.boosting import BoostingSettings
-from spindlewatch.operators.features import labelled_readings, labelled_rows, to_examples
-from spindlewatch.operators.sampling import TEST, TRAIN, stratified_folds, stratified_split
-from spindlewatch.plans.training import FIT_SUMMARY, fit_and_test
+from spindlewatch.operators.features import labelled_readings, to_examples
+from spindlewatch.operators.sampling import stratified_folds, stratified_split
+from spindlewatch.plans.training import FIT_SUMMARY, Trial, fit_and_test, split_as_part
 from spindlewatch.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, schema
-from spindlewatch.session import short_lived_work, small_table
+from spindlewatch.session import materialize, short_lived_work, small_table
 from spindlewatch.sources.readings import read_history
 
 TUNED = "tuned"
@@ -31,11 +31,11 @@ def cross_validate(
 ) -> DataFrame:
     """Test every labelled reading once, with a model trained on the other stratified folds."""
     examples = to_examples(labelled_readings(read_history(spark, readings_path)), "udi")
-    numbers = list(range(1, folds + 1))
-    dealt = stratified_folds(examples, ["udi"], folds, seed)
-    assigned = _assign(dealt, F.lit(numbers), is_test=F.col("fit") == F.col("fold"))
-    fits = fit_and_test(assigned, dict.fromkeys(numbers, settings))
-    rows = [{"fold": fold, **fit.meaningful_summary()} for fold, fit in fits.items()]
+    numbers = range(1, folds + 1)
+    dealt = stratified_folds(examples, ["udi"], folds, seed).withColumnRenamed("fold", "part")
+    trials = [Trial(settings, set(numbers) - {fold}, fold) for fold in numbers]
+    fits = fit_and_test(materialize(dealt.drop("udi")), trials)
+    rows = [{"fold": fold, **fit.meaningful_summary()} for fold, fit in zip(numbers, fits)]
     return small_table(spark, rows, schema(schema(fold=INT), FIT_SUMMARY))
 
 
@@ -59,8 +59,7 @@ def tune(
     ]
     examples = to_examples(labelled_readings(read_history(spark, readings_path)), "udi")
     split = stratified_split(examples, ["udi"], seed=seed)
-    assigned = _assign(split, F.lit(list(range(len(grid)))), is_test=F.col("split") == TEST)
-    fits = list(fit_and_test(assigned, dict(enumerate(grid))).values())
+    fits = fit_and_test(split_as_part(split), [Trial(tried) for tried in grid])
     best = max(fits, key=lambda fit: fit.metrics["f1"])
     best.save(spark, model_path, TUNED)
 
@@ -79,21 +78,13 @@ def backtest(
     """Replay weekly retraining: test each week with a model trained on all earlier readings."""
     dated = read_history(spark, readings_path).where(F.isnotnull("event_ts"))
     dated = dated.withColumn("week", utc_week(F.col("event_ts")))
-    weeks = sorted(row.week for row in labelled_rows(dated).select("week").distinct().collect())
-    fits = {}
-    if len(weeks) > 1:
+    examples = materialize(to_examples(labelled_readings(dated, "week"), "week"))
+    weeks = sorted(row.week for row in examples.select("week").distinct().collect())
+    fits = []
+    if trials := [Trial(settings, range(week), week) for week in range(1, len(weeks))]:
         own_week = (F.array_position(F.lit(weeks), F.col("week")) - 1).cast(INT)
-        served = F.sequence(F.greatest(own_week, F.lit(1)), F.lit(len(weeks) - 1))
-        examples = to_examples(labelled_readings(dated, "week"), "udi", "week")
-        assigned = _assign(examples, served, is_test=F.col("fit") == own_week)
-        fits = fit_and_test(assigned, dict.fromkeys(range(1, len(weeks)), settings))
+        fits = fit_and_test(examples.withColumn("part", own_week), trials)
 
-    rows = [{"week_start": weeks[week], **fit.meaningful_summary()} for week, fit in fits.items()]
+    rows = [{"week_start": week, **fit.meaningful_summary()} for week, fit in zip(weeks[1:], fits)]
     results = small_table(spark, rows, schema(FIT_SUMMARY, week_start=DATE, train_failures=BIGINT))
     return results.select("week_start", "train_records", "train_failures", *FIT_SUMMARY.names[1:])
-
-
-def _assign(examples: DataFrame, fits: Column, is_test: Column) -> DataFrame:
-    """One row for each of the `fits` that uses an example, with its `split` in that fit."""
-    copies = examples.withColumn("fit", F.explode(fits))
-    return copies.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN))

@@ -1,5 +1,6 @@
 """Jobs that keep a serving model up to date: retraining, refitting leaves and recalibrating."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import asdict
 
@@ -8,23 +9,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewatch.functions.numbers import sigmoid, softplus
+from spindlewatch.functions.rules import CRITICAL_ABOVE, WARNING_ABOVE, health_status
 from spindlewatch.functions.times import utc_day
 from spindlewatch.model.boosting import BoostingSettings, refit_leaves
+from spindlewatch.model.mllib import from_mllib
 from spindlewatch.model.xgboost_json import from_xgboost_json
+from spindlewatch.operators.cleaning import once_per_udi
 from spindlewatch.operators.features import labelled_readings, labelled_rows, to_examples
-from spindlewatch.operators.sampling import TEST, TRAIN
 from spindlewatch.operators.scoring import leaf_counts, score, score_each
 from spindlewatch.plans.evaluation import scored_metrics
-from spindlewatch.plans.training import TEST_DAYS, fit_and_test
-from spindlewatch.schemas import BIGINT, BOOLEAN, DOUBLE, LABEL, STRING, schema
+from spindlewatch.plans.training import TEST_DAYS, Trial, fit_and_test
+from spindlewatch.schemas import BIGINT, BOOLEAN, DOUBLE, LABEL, RAW_SENSORS, STRING, schema
 from spindlewatch.session import materialize, short_lived_work, small_table
 from spindlewatch.sources.locations import Location
 from spindlewatch.sources.log import read_log
 from spindlewatch.sources.models import (
     CURRENT,
+    copy_model,
     load_model,
     load_models,
     model_details,
+    model_names,
     node_table,
     save_model,
     saved_versions,
@@ -58,8 +63,17 @@ _STEP_TOLERANCE = 1e-10
 
 def import_models(spark: SparkSession, nodes_path: str, model_path: str) -> None:
     """Validate every model of a Parquet node table and save it to a model store."""
-    for name, model in load_models(spark, nodes_path).items():
-        save_model(spark, model, model_path, name)
+    for name in model_names(spark, nodes_path):
+        copy_model(spark, nodes_path, model_path, name)
+
+
+def import_mllib_model(
+    spark: SparkSession, mllib_path: str, model_path: str, model_name: str = CURRENT
+) -> None:
+    """Save a boosted-tree classifier that Spark MLlib trained to a model store."""
+    Location(spark, mllib_path).require("MLlib model")
+    model = from_mllib(spark, mllib_path)
+    save_model(spark, model, model_path, model_name, {"imported_from": mllib_path})
 
 
 def import_xgboost_model(
@@ -86,10 +100,10 @@ def retrain_and_promote(
     labelled = labelled_rows(read_log(spark, log_path), "failure_target")
     day = utc_day(F.col("timestamp_utc"))
     last_day = F.lit(labelled.agg(F.max(day)).first()[0]).cast("date")
-    split = F.when(F.date_diff(last_day, day) < TEST_DAYS, TEST).otherwise(TRAIN)
-    examples = to_examples(labelled.distinct(), split.alias("split"))
-    fit = fit_and_test(examples.withColumn("fit", F.lit(0)), {0: settings})[0]
-    test_set = examples.where(F.col("split") == TEST)
+    is_test = (F.date_diff(last_day, day) < TEST_DAYS).cast("int")
+    examples = materialize(to_examples(labelled.distinct(), is_test.alias("part")))
+    [fit] = fit_and_test(examples, [Trial(settings)])
+    test_set = examples.where(F.col("part") == 1)
     current_auc = scored_metrics(score(test_set, current)).first().roc_auc
     retrained_auc = fit.meaningful_summary()["roc_auc"]
     wins = retrained_auc is not None and retrained_auc > current_auc
@@ -184,6 +198,35 @@ def recalibrate(
     return small_table(spark, rows.values(), _CALIBRATION)
 
 
+def score_calibrated(
+    spark: SparkSession, readings_path: str, model_path: str, model_name: str = CURRENT
+) -> DataFrame:
+    """Score readings with a model and the correction that `recalibrate` saved beside it.
+
+    The status follows the uncorrected probability. `warning_limit` and `critical_limit` are the
+    corrected ones at which it changes. Corrected values are null where no correction exists.
+    """
+    Location(spark, model_path).require("saved model")
+    version = max(saved_versions(spark, model_path, model_name), default=None)
+    correction = model_details(spark, model_path, model_name, version).get("calibration")
+    if correction is None:
+        raise ValueError(f"Model {model_name!r} at {model_path} has not been recalibrated")
+    slope, intercept = (F.lit(correction.get(name)).cast(DOUBLE) for name in ("slope", "intercept"))
+
+    def limit(probability: float) -> Column:
+        return sigmoid(slope * math.log(probability / (1 - probability)) + intercept)
+
+    readings = once_per_udi(read_history(spark, readings_path), *RAW_SENSORS)
+    return score(readings, load_model(spark, model_path, model_name, version)).select(
+        "udi",
+        "probability",
+        sigmoid(slope * F.col("margin") + intercept).alias("calibrated_probability"),
+        F.when(F.isnotnull("margin"), health_status(F.col("probability"))).alias("status"),
+        limit(WARNING_ABOVE).alias("warning_limit"),
+        limit(CRITICAL_ABOVE).alias("critical_limit"),
+    )
+
+
 def _mean_loss(log_odds: Column) -> Column:
     failures, normals = F.col("failures"), F.col("normals")
     losses = failures * softplus(-log_odds) + normals * softplus(log_odds)

@@ -8,7 +8,15 @@ from spindlewatch.functions.rules import CRITICAL_ABOVE, HEALTHY, WARNING_ABOVE,
 from spindlewatch.functions.times import HOUR, seconds_between
 from spindlewatch.model.ensemble import TreeEnsemble
 from spindlewatch.operators.cleaning import all_present, once_per_udi
-from spindlewatch.operators.ordered import highest, lowest, nearest, running, total, trailing
+from spindlewatch.operators.ordered import (
+    highest,
+    lowest,
+    nearest,
+    product,
+    running,
+    total,
+    trailing,
+)
 from spindlewatch.operators.scoring import score
 from spindlewatch.schemas import LOG, RAW_SENSORS
 
@@ -162,6 +170,51 @@ def tool_lives(readings: DataFrame) -> DataFrame:
     )
 
 
+def tool_survival(readings: DataFrame) -> DataFrame:
+    """The Kaplan-Meier estimate of passing each wear value without a failure, over all tools.
+
+    A tool is at risk from its first recorded wear up to that of its first failure. Without one it
+    is censored at its last wear, whether it was replaced or is still in use.
+    """
+    wear, failed = F.col("tool_wear_min"), F.col("machine_failure") == 1
+    worn = on_timeline(readings).where(wear.isNotNull())
+    compared = running(
+        once_per_udi(worn, *MACHINE, "event_ts", "tool_wear_min", "machine_failure"),
+        MACHINE,
+        READING_ORDER,
+        before={"wear_before": nearest(wear)},
+        after={"wear_after": nearest(wear)},
+    )
+    is_first = F.coalesce(wear < F.col("wear_before"), F.lit(True))
+    is_last = F.coalesce(wear > F.col("wear_after"), F.lit(True))
+    milestones = running(
+        compared.where(is_first | failed | is_last),
+        MACHINE,
+        READING_ORDER,
+        before={"tool": total(is_last.cast("int"))},
+    )
+    lives = milestones.groupBy(*MACHINE, "tool").agg(
+        F.min(wear).alias("entered"),
+        F.min(F.when(failed, wear)).alias("failed"),
+        F.when(F.count_if(failed) == 0, F.max(wear)).alias("censored"),
+    )
+    events = ["entered", "failed", "censored"]
+    per_wear = (
+        lives.unpivot([], events, "event", "tool_wear_min")
+        .where(wear.isNotNull())
+        .groupBy(wear)
+        .agg(*[F.count_if(F.col("event") == name).alias(name) for name in events])
+    )
+    ended = F.col("failed") + F.col("censored")
+    order = ["tool_wear_min"]
+    ends = running(per_wear, [], order, before={"in_use": total(F.col("entered") - ended)})
+    ends = ends.where(ended > 0).withColumn("at_risk", F.col("in_use") + F.col("entered"))
+    passing = 1 - F.col("failed") / F.col("at_risk")
+    curve = running(ends, [], order, before={"so_far": product(passing)})
+    survival = F.coalesce("so_far", F.lit(1.0)) * passing
+    return curve.select(wear, "at_risk", "failed", "censored", survival.alias("survival"))
+
+
 def score_with_carried_wear(readings: DataFrame, model: TreeEnsemble) -> DataFrame:
     """Score readings that lost only their wear: with the machine's last known wear, and with 0."""
     has_wear = F.isnotnull("tool_wear_min")

@@ -1,9 +1,11 @@
 """Jobs that train, evaluate and save classifiers."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +14,15 @@ from spindlewatch.functions.draws import SEED
 from spindlewatch.functions.numbers import PROBABILITY_PLACES, rounded
 from spindlewatch.functions.rules import health_status
 from spindlewatch.functions.times import MINUTE, day_start, seconds_between, utc_day
-from spindlewatch.model.boosting import BoostingSettings, train_classifiers
-from spindlewatch.model.ensemble import Node, TreeEnsemble
-from spindlewatch.operators.cleaning import all_present, drop_incomplete, once_per_udi
+from spindlewatch.model.boosting import BoostingSettings, train_classifier, train_classifiers
+from spindlewatch.model.ensemble import TreeEnsemble
+from spindlewatch.operators.cleaning import (
+    all_present,
+    drop_incomplete,
+    is_labelled,
+    missing_sensors,
+    once_per_udi,
+)
 from spindlewatch.operators.explaining import explain
 from spindlewatch.operators.features import (
     complete_readings,
@@ -24,14 +32,14 @@ from spindlewatch.operators.features import (
 )
 from spindlewatch.operators.metrics import class_scores, report_lines
 from spindlewatch.operators.ordered import lowest, running
-from spindlewatch.operators.sampling import TEST, TRAIN, stratified_split
+from spindlewatch.operators.sampling import TEST, stratified_split
 from spindlewatch.operators.scoring import score
 from spindlewatch.plans.evaluation import scored_metrics
 from spindlewatch.plans.log_writers import log_readings
 from spindlewatch.plans.timelines import MACHINE, READING_ORDER, on_timeline
-from spindlewatch.schemas import BIGINT, DOUBLE, FEATURES, LABEL, RAW_SENSORS, STRING, schema
+from spindlewatch.schemas import BIGINT, DOUBLE, LABEL, RAW_SENSORS, STRING, schema
 from spindlewatch.session import materialize, short_lived_work, small_table
-from spindlewatch.sources.exports import LINE_KEY, read_readings
+from spindlewatch.sources.exports import LINE_KEY, list_exports, read_readings
 from spindlewatch.sources.models import (
     CURRENT,
     load_model,
@@ -45,6 +53,7 @@ logger = logging.getLogger(__name__)
 
 PRODUCT_GRADES = ("L", "M", "H")
 EARLY_WARNING = "early_warning"
+TOLERANT = "with_missing_sensors"
 TEST_DAYS = 7
 
 FIT_SUMMARY = schema(
@@ -91,29 +100,42 @@ class Fit:
         save_model(spark, self.model, store, name, details)
 
 
-def fit_and_test(examples: DataFrame, settings: Mapping[int, BoostingSettings]) -> dict[int, Fit]:
-    """Train each `fit` on its rows whose `split` is 'train', and measure it on its other rows."""
-    examples = materialize(examples.select("fit", "split", *FEATURES, LABEL))
-    sizes = examples.groupBy("fit").agg(
-        *[
-            F.count_if((F.col("split") == split) & counted).alias(f"{split}_{name}")
-            for split in (TRAIN, TEST)
-            for name, counted in (("records", F.lit(True)), ("failures", F.col(LABEL) == 1))
-        ]
-    )
-    fits = {number: Fit(own) for number, own in settings.items()}
-    for number, *counts in sizes.collect():
-        fits[number] = Fit(settings[number], *counts)
+class Trial(NamedTuple):
+    """How to fit a classifier, and on which `part` values of the examples to train and test it."""
+
+    settings: BoostingSettings
+    train_parts: Collection[int] = (0,)
+    test_part: int = 1
+
+
+def split_as_part(examples: DataFrame) -> DataFrame:
+    """Add the `part` that a default `Trial` expects: 0 for training and 1 for testing."""
+    return examples.withColumn("part", (F.col("split") == TEST).cast("int"))
+
+
+def fit_and_test(examples: DataFrame, trials: Sequence[Trial]) -> list[Fit]:
+    """Train and measure all trials. They share the examples, which are never copied or stored."""
+    per_part = examples.groupBy("part").agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).collect()
+    records, failures = (Counter({row.part: row[at] for row in per_part}) for at in (1, 2))
+    fits = []
+    for number, (settings, train_parts, test_part) in enumerate(trials):
+        trained = [sum(own[part] for part in train_parts) for own in (records, failures)]
+        counts = *trained, records[test_part], failures[test_part]
+        fits.append(Fit(settings, *counts))
         logger.info(
             "Fit %d trains on %d records (%d failures) and is tested on %d (%d)", number, *counts
         )
 
-    models = train_classifiers(examples.where(F.col("split") == TRAIN), settings)
-    held_out = examples.where(F.col("split") == TEST)
+    models = train_classifiers(
+        examples,
+        {number: trial.settings for number, trial in enumerate(trials)},
+        {number: trial.train_parts for number, trial in enumerate(trials)},
+    )
     scored = []
     for number, model in models.items():
         fits[number].model = model
-        scored.append(score(held_out.where(F.col("fit") == number), model))
+        held_out = examples.where(F.col("part") == trials[number].test_part)
+        scored.append(score(held_out, model, follow_defaults=True).withColumn("fit", F.lit(number)))
     if scored:
         for row in scored_metrics(reduce(DataFrame.unionByName, scored), "fit").collect():
             fits[row.fit].metrics = {name: row[name] for name in _UNTESTED}
@@ -133,9 +155,11 @@ def train_and_evaluate(
 
     Returns one row per label. The full report, with accuracy and averages, is logged.
     """
+    if list_exports(spark, exports_path).isEmpty():
+        raise FileNotFoundError(f"No sensor exports at {exports_path}")
     examples = to_examples(labelled_rows(read_readings(spark, exports_path)), *LINE_KEY)
     split = stratified_split(examples, LINE_KEY, seed=seed)
-    fit = fit_and_test(split.withColumn("fit", F.lit(0)), {0: settings})[0]
+    [fit] = fit_and_test(split_as_part(split), [Trial(settings)])
     confusion = small_table(spark, [fit.metrics], _CONFUSION)
     fit.metrics["report"] = [line.asDict() for line in report_lines(confusion).collect()]
     for line in fit.metrics["report"]:
@@ -156,6 +180,35 @@ def train_and_evaluate(
     return normals.unionByName(label_row(1, fit.train_failures))
 
 
+def train_with_missing_sensors(
+    spark: SparkSession,
+    readings_path: str,
+    model_path: str,
+    settings: BoostingSettings = BoostingSettings(),
+    seed: int = SEED,
+    model_name: str = TOLERANT,
+) -> DataFrame:
+    """Train on 80% of the labelled readings, complete or not, save the model and score them all.
+
+    Nothing is filled in: each split learns the branch that a missing feature takes. The metrics
+    of the other 20% are logged and saved with the model.
+    """
+    readings = read_history(spark, readings_path).withColumnRenamed("machine_failure", LABEL)
+    labelled = once_per_udi(readings.where(is_labelled(F.col(LABEL))), *RAW_SENSORS, LABEL)
+    examples = to_examples(labelled, "udi", missing_sensors(labelled))
+    split = stratified_split(examples, ["udi"], seed=seed)
+    [fit] = fit_and_test(split_as_part(split), [Trial(settings)])
+    logger.info("Hold-out %s", fit.metrics)
+    if fit.model:
+        fit.save(spark, model_path, model_name)
+        scored = score(split, load_model(spark, model_path, model_name), follow_defaults=True)
+    elif fit.test_records:
+        raise ValueError("There are no examples to train on")
+    else:
+        scored = split.withColumn("probability", F.lit(None).cast(DOUBLE))
+    return scored.select("udi", LABEL, "missing_sensors", "split", "probability")
+
+
 def train_score_explain(
     spark: SparkSession,
     exports_path: str,
@@ -211,12 +264,13 @@ def train_per_grade(
     is_graded = F.coalesce(F.col("type").isin(list(grades)), F.lit(False))
     logger.info("%d readings belong to no grade", labelled.where(~is_graded).count())
     number = (F.array_position(F.lit(list(grades)), F.col("type")) - 1).cast("int")
-    examples = to_examples(labelled.where(is_graded), "udi", number.alias("fit"))
-    split = stratified_split(examples, ["udi"], by=["fit"], seed=seed)
-    fits = fit_and_test(split, dict.fromkeys(range(len(grades)), settings))
+    examples = to_examples(labelled.where(is_graded), "udi", number.alias("grade"))
+    split = split_as_part(stratified_split(examples, ["udi"], by=["grade"], seed=seed))
+    trials = [Trial(settings, [2 * grade], 2 * grade + 1) for grade in range(len(grades))]
+    fits = fit_and_test(split.withColumn("part", 2 * F.col("grade") + F.col("part")), trials)
 
     rows = []
-    for grade, fit in zip(grades, fits.values()):
+    for grade, fit in zip(grades, fits):
         if fit.test_records:
             fit.save(spark, model_path, f"type_{grade}")
             rows.append({"type": grade, **fit.meaningful_summary()})
@@ -251,21 +305,20 @@ def train_early_warning(
 ) -> DataFrame:
     """Train and save a classifier for failures in the near future, and score the latest week.
 
-    Training stops one horizon before that week, so that no training label looks into it.
+    Training stops one horizon before that week, so that no training label looks into it. It is
+    an error if there are examples, but none that early.
     """
     readings = read_history(spark, readings_path)
     last_day = on_timeline(readings).agg(utc_day(F.max("event_ts"))).first()[0]
     test_start = day_start(F.date_sub(F.lit(last_day).cast("date"), TEST_DAYS - 1))
     examples = materialize(early_warning_examples(readings, horizon_seconds))
     training = examples.where(seconds_between(F.col("event_ts"), test_start) > horizon_seconds)
-
-    model = train_classifiers(training.withColumn("fit", F.lit(0)), {0: settings}).get(0)
-    if model:
+    test_set = examples.where(F.col("event_ts") >= test_start)
+    if examples.isEmpty():
+        scored = test_set.withColumn("probability", F.lit(None).cast(DOUBLE))
+    else:
+        model = train_classifier(training, settings)
         details = {"settings": asdict(settings), "horizon_seconds": horizon_seconds}
         save_model(spark, model, model_path, EARLY_WARNING, details)
-    else:
-        logger.warning("No examples precede the latest week; every probability is one half")
-        model = TreeEnsemble([Node(0, 0, -1, 0.0, -1, -1, 0.0, 1.0)])
-    return score(examples.where(F.col("event_ts") >= test_start), model).select(
-        "udi", *MACHINE, F.col(LABEL).alias("fails_soon"), "probability"
-    )
+        scored = score(test_set, model)
+    return scored.select("udi", *MACHINE, F.col(LABEL).alias("fails_soon"), "probability")

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spindlewatch.operators import scoring
+from spindlewatch.operators.cleaning import missing_sensors, once_per_udi
 from spindlewatch.plans import evaluation, summaries, what_if
 from spindlewatch.queries.fleet import Fleet
-from spindlewatch.sources.models import CANDIDATE
+from spindlewatch.schemas import RAW_SENSORS
+from spindlewatch.sources.models import CANDIDATE, load_model_with_defaults
 
 
 def score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +19,16 @@ def score(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_incomplete_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading's score, following each split's default branch where a sensor is missing."""
+    fleet = Fleet(spark, data_dir)
+    model = load_model_with_defaults(spark, fleet.nodes_path, fleet.defaults_path)
+    readings = once_per_udi(fleet.readings(), *RAW_SENSORS)
+    return scoring.with_prediction(scoring.score(readings, model, follow_defaults=True)).select(
+        "udi", missing_sensors(readings), "margin", "ml_failure_probability", "ml_prediction_lead"
+    )
+
+
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and support of the current model, per class and averaged."""
     fleet = Fleet(spark, data_dir)

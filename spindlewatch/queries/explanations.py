@@ -8,7 +8,7 @@ from spindlewatch.operators import explaining, trees
 from spindlewatch.operators.features import complete_readings
 from spindlewatch.plans import evaluation, explanations, model_updates, what_if
 from spindlewatch.queries.fleet import Fleet
-from spindlewatch.sources.models import load_models, node_table
+from spindlewatch.sources.models import load_models, stored_nodes
 
 
 def explain_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +30,12 @@ def global_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return explanations.feature_importance(fleet.readings(), fleet.model())
 
 
+def feature_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of features that move risk together, ranked by their mean absolute interaction."""
+    fleet = Fleet(spark, data_dir)
+    return explanations.feature_interactions(fleet.readings(), fleet.model())
+
+
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking quality lost when one sensor's values are shuffled among the readings."""
     fleet = Fleet(spark, data_dir)
@@ -76,5 +82,5 @@ def model_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet(spark, data_dir)
     store = fleet.output("models")
     model_updates.import_models(spark, fleet.nodes_path, store)
-    loaded = [node_table(spark, model, name) for name, model in load_models(spark, store).items()]
+    loaded = [stored_nodes(spark, store, name) for name in load_models(spark, store)]
     return trees.describe_trees(reduce(DataFrame.unionByName, loaded))

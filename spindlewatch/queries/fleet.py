@@ -5,18 +5,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from spindlewatch.model.ensemble import TreeEnsemble
+from spindlewatch.operators.recent import RECENT_ROWS
 from spindlewatch.plans.log_writers import store_log
 from spindlewatch.schemas import EXPORT_FILE, LOG_INSERT, MODEL_NODE
 from spindlewatch.session import spread, work_folder
 from spindlewatch.sources.exports import land_exports
-from spindlewatch.sources.log import read_log
+from spindlewatch.sources.log import read_log, read_log_end
 from spindlewatch.sources.messages import read_deliveries
 from spindlewatch.sources.models import CURRENT, load_model, load_models
 from spindlewatch.sources.readings import read_history
 
 
 class Fleet:
-    """The six Parquet tables of a fleet, each at `<data_dir>/<table>.parquet`."""
+    """The seven Parquet tables of a fleet, each at `<data_dir>/<table>.parquet`."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -26,6 +27,7 @@ class Fleet:
         self.deliveries_path = f"{data_dir}/telemetry_messages.parquet"
         self.requests_path = f"{data_dir}/log_inserts.parquet"
         self.nodes_path = f"{data_dir}/model_nodes.parquet"
+        self.defaults_path = f"{data_dir}/model_defaults.parquet"
 
     def readings(self) -> DataFrame:
         return read_history(self.spark, self.readings_path)
@@ -36,6 +38,10 @@ class Fleet:
     def log(self) -> DataFrame:
         return read_log(self.spark, self.log_path)
 
+    def recent_log(self) -> DataFrame:
+        """The days of the log that the dashboard's recent view needs."""
+        return read_log_end(self.spark, self.log_path, RECENT_ROWS)
+
     def deliveries(self) -> DataFrame:
         return read_deliveries(self.spark, self.deliveries_path)
 

@@ -1,16 +1,19 @@
 """Queries that write or maintain a prediction log, and return what is stored afterwards."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewatch.operators import cleaning
 from spindlewatch.plans import log_maintenance, log_writers
+from spindlewatch.plans.health import daily_counts
 from spindlewatch.queries.fleet import Fleet
 from spindlewatch.schemas import LOG
-from spindlewatch.sources.log import log_table
+from spindlewatch.sources.log import log_table, read_log
 from spindlewatch.sources.messages import read_messages
+from spindlewatch.streaming.log import count_predictions, read_prediction_counts
 
 REPLAY_FROM = datetime(2025, 3, 20, 12, tzinfo=UTC)
 
@@ -61,6 +64,21 @@ def compact_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_table(spark, log).read().select("log_date", *LOG.names, "copies")
 
 
+def maintain_live_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append to a log and compact it while a stream follows; count per day what each has."""
+    fleet = Fleet(spark, data_dir)
+    log, counts, checkpoint = map(fleet.output, ("log", "counts", "checkpoint"))
+    store = partial(log_writers.store_log, spark, fleet.log_path, log)
+    append = partial(log_writers.append_requests, spark, fleet.requests_path, log)
+    compact = partial(log_maintenance.compact_log, spark, log)
+    for step in (store, compact, append, compact, append):
+        step()
+        count_predictions(spark, log, counts, checkpoint).awaitTermination()
+    stored = daily_counts(read_log(spark, log)).toDF("log_date", "stored", "stored_alerts")
+    streamed = read_prediction_counts(spark, counts).toDF("log_date", "streamed", "streamed_alerts")
+    return stored.join(streamed, "log_date", "left").fillna(0)
+
+
 def repair_log_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore lost rows and probabilities in a copy of the log from the scored messages."""
     fleet = Fleet(spark, data_dir)

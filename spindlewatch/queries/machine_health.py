@@ -2,25 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spindlewatch.functions.rules import WARNING_ABOVE
 from spindlewatch.operators import recent
 from spindlewatch.plans import health, summaries, timelines, what_if
 from spindlewatch.queries.fleet import Fleet
 from spindlewatch.schemas import SENSORS
+from spindlewatch.sources.log import read_log
 
 
 def recent_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest 100 predictions with their sensors and their rule-based alert reason."""
-    return recent.recent_predictions(Fleet(spark, data_dir).log())
+    return recent.recent_predictions(Fleet(spark, data_dir).recent_log())
 
 
 def recent_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many predictions the recent view holds."""
-    return recent.recent_count(Fleet(spark, data_dir).log())
+    return recent.recent_count(Fleet(spark, data_dir).recent_log())
 
 
 def risk_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's failure-probability chart: the newest 100 predictions, oldest first."""
-    return recent.risk_series(Fleet(spark, data_dir).log())
+    return recent.risk_series(Fleet(spark, data_dir).recent_log())
 
 
 def machine_risk_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +36,13 @@ def latest_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def health_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One dashboard refresh: the newest prediction's status, alert and impact per feature."""
+    """The newest prediction's status, alert and impact per feature."""
+    fleet = Fleet(spark, data_dir)
+    return health.show_health(spark, fleet.log_path, fleet.nodes_path)
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole dashboard: chart, count, status, alert and attributions of the same 100 rows."""
     fleet = Fleet(spark, data_dir)
     return health.refresh_dashboard(spark, fleet.log_path, fleet.nodes_path)
 
@@ -75,7 +83,8 @@ def riskiest_machines_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many machines and workpieces were at risk each day and in the trailing week."""
     fleet = Fleet(spark, data_dir)
-    summaries.summarize_alerts(fleet.log(), fleet.output("summaries"))
+    alerts = read_log(spark, fleet.log_path, above=WARNING_ABOVE)
+    summaries.summarize_alerts(alerts, fleet.output("summaries"))
     return summaries.distinct_at_risk(spark, fleet.output("summaries"))
 
 
@@ -99,6 +108,11 @@ def tool_life_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.tool_lives(Fleet(spark, data_dir).readings())
 
 
+def tool_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that a tool passes each wear value without a failure, to test the wear limit."""
+    return timelines.tool_survival(Fleet(spark, data_dir).readings())
+
+
 def score_dropped_wear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that lost their wear, scored with the last known wear and with zero."""
     fleet = Fleet(spark, data_dir)

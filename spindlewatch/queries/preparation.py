@@ -65,9 +65,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten readings drawn at random, the same ones on every run."""
-    readings = Fleet(spark, data_dir).readings()
-    drawn = sampling.sample_rows(cleaning.once_per_udi(readings), 10, ["udi"])
-    return drawn.join(readings, "udi").select("draw", *readings.columns).distinct()
+    return sampling.sample_distinct(Fleet(spark, data_dir).readings(), 10, ["udi"])
 
 
 def jitter_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spindlewatch.model.boosting import BoostingSettings
 from spindlewatch.plans import model_selection, model_updates, training
 from spindlewatch.queries.fleet import Fleet
-from spindlewatch.sources.models import save_model
+from spindlewatch.sources.models import copy_model, save_model
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,16 +13,10 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_and_evaluate(spark, fleet.exports_folder(), fleet.output("models"))
 
 
-def train_tree_by_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like `train_and_evaluate`, growing the trees that a single-machine booster would grow.
-
-    Each tree starts when the one before has ended, which takes five times as many passes.
-    """
+def train_with_missing_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on readings that may lack sensors, learning a default branch for every split."""
     fleet = Fleet(spark, data_dir)
-    settings = BoostingSettings(max_bins=256, overlap=False)
-    return training.train_and_evaluate(
-        spark, fleet.exports_folder(), fleet.output("models"), settings
-    )
+    return training.train_with_missing_sensors(spark, fleet.readings_path, fleet.output("models"))
 
 
 def train_score_explain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +71,15 @@ def recalibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_with_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading's corrected probability, and the corrected equivalents of the alert limits."""
+    fleet = Fleet(spark, data_dir)
+    store = fleet.output("models")
+    copy_model(spark, fleet.nodes_path, store)
+    model_updates.recalibrate(spark, fleet.readings_path, store, store)
+    return model_updates.score_calibrated(spark, fleet.readings_path, store)
+
+
 def refresh_leaf_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the current model's leaf values to the readings, tree by tree, keeping its splits."""
     fleet = Fleet(spark, data_dir)

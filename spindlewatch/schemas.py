@@ -80,6 +80,7 @@ MODEL_NODE = schema(
     leaf_value=DOUBLE,
     cover=DOUBLE,
 )
+MODEL_DEFAULT = schema(model_name=STRING, tree_no=BIGINT, node_no=BIGINT, default_left=BOOLEAN)
 
 # The header under which a sensor export carries each column.
 CSV_HEADERS = {

@@ -25,6 +25,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A stream runs the same plans in every micro-batch, and more of them than the default holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # By default Spark looks up a micro-batch's files with one task per file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,21 +7,21 @@ line, by many tasks if possible, and its lines are joined to its header.
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from spindlewatch.operators.cleaning import typed_reading, with_column_once
+from spindlewatch.operators.cleaning import normalize_readings, with_column_once
 from spindlewatch.schemas import BIGINT, CSV_HEADERS, EXPORTED_READING, STRING, schema
-from spindlewatch.session import materialize, small_table
+from spindlewatch.session import materialize
 from spindlewatch.sources.locations import Location
 
-# Together these identify a line, and order the lines of a file.
-LINE_KEY = ("file_id", "block_start", "line_no")
+# A line is known by its file's name and its number there, however the file is split or dated.
+LINE_KEY = ("name_id", "line_no")
 QUARANTINE = schema(file_id=BIGINT, reason=STRING, line=STRING)
 WHOLE_FILE_BYTES = 4 * 2**20
 
@@ -37,37 +37,55 @@ def read_readings(spark: SparkSession, folder: str) -> DataFrame:
     return accepted(parse_export_text(read_export_text(spark, folder)))
 
 
+def list_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The `export_id`, `file_id` and `modified_at` of a folder's exports, without opening any.
+
+    A file that lands again under its name is another export. An empty one has no `modified_at`.
+    """
+    files = _whole_files(_reader(spark, folder), folder).select(*_origin())
+    # Scans skip empty files. Only the list that Spark keeps has them, and it stays in the JVM.
+    jvm = spark._jvm
+    paths = jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toSeq()
+    strings = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    listed = DataFrame(strings.toDF(), spark).select(_plain_path(F.col("value")))
+    return _identified(listed.join(files, "path", "left")).select(
+        "export_id", "file_id", "modified_at"
+    )
+
+
 def read_export_text(
     spark: SparkSession, folder: str, stream_reader: DataStreamReader | None = None
 ) -> DataFrame:
     """One row per small export and per line of a large one; a stream if given a reader for one."""
-    Location(spark, folder).require("sensor exports")
-    reader = (stream_reader or spark.read).option("recursiveFileLookup", True)
+    reader = _reader(spark, folder, stream_reader)
     is_compressed = F.col("_metadata.file_name").rlike(r"\.(gz|bz2)\z")
     is_small = (F.col("_metadata.file_size") <= WHOLE_FILE_BYTES) & ~is_compressed
-    origin = (
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-    )
+    origin = *_origin(), F.col("_metadata.file_block_start").alias("block_start")
     lines = reader.text(folder, lineSep="\n").where(~is_small)
-    files = reader.format("binaryFile").schema(_BINARY_FILE).load(folder).where(is_small)
+    files = _whole_files(reader, folder).where(is_small)
     return files.select(*origin, F.col("content").cast(STRING), F.lit(True).alias("whole")).union(
         lines.select(*origin, "value", F.lit(False))
     )
 
 
-def parse_export_text(text: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Parse a batch of `read_export_text`.
+def parse_export_text(
+    text: DataFrame, keep: Sequence[str] = (), only: DataFrame | None = None
+) -> DataFrame:
+    """Parse a batch of `read_export_text`, or `only` some exports of `list_exports` in it.
 
     Every data line gives one row, whose `reason` is null for a reading and otherwise says why
     the line is rejected. An unusable file also gives a rejected row for its header.
     """
-    lines = _lines_of_whole_files(_identified(text.where("whole")))
+
+    def chosen(files: DataFrame) -> DataFrame:
+        files = _identified(files)
+        return files if only is None else files.join(only, "export_id", "left_semi")
+
+    lines = _lines_of_whole_files(chosen(text.where("whole")))
     if not (pieces := text.where("not whole")).isEmpty():
-        lines = lines.unionByName(_lines_of_shared_files(pieces), allowMissingColumns=True)
-    wanted = F.when(F.col("is_header"), ~F.col("usable")).otherwise(F.col("line") != "")
-    return _parse(lines.where(wanted), *LINE_KEY, "landed_at", "line", *keep)
+        lines = lines.unionByName(_lines_of_shared_files(pieces, chosen), allowMissingColumns=True)
+    wanted = F.when(F.col("line_no") == 0, ~F.col("usable")).otherwise(F.col("line") != "")
+    return _parse(lines.where(wanted), "file_id", *LINE_KEY, "landed_at", "line", *keep)
 
 
 def parse_export_files(files: DataFrame) -> DataFrame:
@@ -75,7 +93,7 @@ def parse_export_files(files: DataFrame) -> DataFrame:
     is_large = F.octet_length("content") > WHOLE_FILE_BYTES
     dealt_out = _lines_of_whole_files(files.where(is_large)).repartition("file_id", "line_no")
     lines = _lines_of_whole_files(files.where(~is_large)).unionByName(dealt_out)
-    return _parse(lines.where(~F.col("is_header") & (F.col("line") != "")), "file_id")
+    return _parse(lines.where((F.col("line_no") > 0) & (F.col("line") != "")), "file_id")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -88,17 +106,10 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("reason")).select(*QUARANTINE.names)
 
 
-def empty_exports(text: DataFrame) -> DataFrame:
-    """Quarantine rows for the empty files behind `read_export_text`, which Spark skips."""
-    listed = small_table(text.sparkSession, ({"path": p} for p in text.inputFiles()), "path string")
-    # The listing writes an address without a host as file:///a, and the scan as file:/a.
-    path = F.regexp_replace("path", r"^(\w+):///", "$1:/").alias("path")
-    return (
-        listed.select(path)
-        .join(text.select(path).distinct(), "path", "left_anti")
-        .select(_file_id(F.col("path")), F.lit("empty_file"), F.lit(""))
-        .toDF(*QUARANTINE.names)
-    )
+def empty_exports(listed: DataFrame) -> DataFrame:
+    """Quarantine rows for the empty files of `list_exports`."""
+    empty = listed.where(F.isnull("modified_at"))
+    return empty.select("file_id", F.lit("empty_file"), F.lit("")).toDF(*QUARANTINE.names)
 
 
 def with_header(files: DataFrame) -> DataFrame:
@@ -129,7 +140,7 @@ def land_exports(files: DataFrame, folder: str) -> None:
     """Unpack exports held in a table into a folder, byte for byte and from the executors.
 
     The file names carry `file_id` and `landed_at`, and the readers above recover both. Files
-    with other names are identified by a hash of their path and dated by their modification time.
+    with other names are dated by their modification time, and identified by that, path and size.
     """
     uri = Location(files.sparkSession, folder).make().uri()
     address = re.sub(r"^s3[an]:", "s3:", uri).removeprefix("file:")
@@ -149,10 +160,38 @@ def land_exports(files: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
+def _reader(spark: SparkSession, folder: str, stream_reader: DataStreamReader | None = None):
+    Location(spark, folder).require("sensor exports")
+    return (stream_reader or spark.read).option("recursiveFileLookup", True)
+
+
+def _whole_files(reader, folder: str) -> DataFrame:
+    return reader.format("binaryFile").schema(_BINARY_FILE).load(folder)
+
+
+def _origin() -> list[Column]:
+    return [
+        _plain_path(F.col("_metadata.file_path")),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_size").alias("size"),
+    ]
+
+
+def _plain_path(path: Column) -> Column:
+    # An address without a host is written as file:///a in some places and as file:/a in others.
+    return F.regexp_replace(path, r"^(\w+):///", "$1:/").alias("path")
+
+
 def _identified(files: DataFrame) -> DataFrame:
-    landed = F.timestamp_micros(_number_in_name(F.col("path"), 2))
+    named_id, landed = (_number_in_name(F.col("path"), place) for place in (1, 2))
+    export_id = F.xxhash64("path", "modified_at", "size")
     return files.withColumns(
-        {"file_id": _file_id(F.col("path")), "landed_at": F.coalesce(landed, "modified_at")}
+        {
+            "export_id": export_id,
+            "file_id": F.coalesce(named_id, export_id),
+            "name_id": F.coalesce(named_id, F.xxhash64("path")),
+            "landed_at": F.coalesce(F.timestamp_micros(landed), "modified_at"),
+        }
     )
 
 
@@ -160,44 +199,47 @@ def _lines_of_whole_files(files: DataFrame) -> DataFrame:
     pieces = F.posexplode(F.split("content", "\n")).alias("line_no", "line")
     lines = with_layout(with_header(files)).select("*", pieces).drop("content")
     return lines.withColumns(
-        {"line": _without_carriage_return(F.col("line")), "is_header": F.col("line_no") == 0}
+        {"line": _without_carriage_return(F.col("line")), "line_no": F.col("line_no").cast(BIGINT)}
     )
 
 
-def _lines_of_shared_files(pieces: DataFrame) -> DataFrame:
+def _lines_of_shared_files(pieces: DataFrame, chosen: Callable) -> DataFrame:
+    """Number the lines as in the whole file: within their block, after those of earlier blocks."""
     lines = pieces.withColumns(
         {
             "line": _without_carriage_return(F.col("content")),
             "serial": F.monotonically_increasing_id(),
         }
     )
-    headers = (
-        lines.where(F.col("block_start") == 0)
-        .groupBy("path", "modified_at")
-        .agg(F.min("serial").alias("first_serial"), F.min_by("line", "serial").alias("header"))
+    blocks = lines.groupBy("path", "modified_at", "size", "block_start").agg(
+        F.min("serial").alias("first_serial"), F.count("*").alias("lines")
     )
-    line_no = F.col("serial") - F.col("first_serial")
+    in_file = Window.partitionBy("path").orderBy("block_start")
+    shift = F.sum("lines").over(in_file) - F.col("lines") - F.col("first_serial")
+    first_blocks = lines.where(F.col("block_start") == 0)
+    headers = first_blocks.groupBy("path").agg(F.min_by("line", "serial").alias("header"))
+    placed = chosen(blocks.withColumn("shift", shift)).join(with_layout(headers), "path")
     return (
-        lines.drop("modified_at", "content")
-        .join(materialize(with_layout(_identified(headers))), "path")
-        .withColumns({"line_no": line_no, "is_header": (line_no == 0) & F.expr("line = header")})
+        lines.drop("modified_at", "size", "content")
+        .join(materialize(placed), ["path", "block_start"])
+        .withColumn("line_no", F.col("serial") + F.col("shift"))
     )
 
 
 def _parse(lines: DataFrame, *keep: str) -> DataFrame:
     split = with_column_once(lines, "fields", _split_fields(F.col("line")))
     texts = {
-        name: _unquoted(F.get("fields", F.col("places")[index]))
-        for index, name in enumerate(EXPORTED_READING.names)
+        header: _unquoted(F.get("fields", F.col("places")[index]))
+        for index, header in enumerate(CSV_HEADERS.values())
     }
-    typed = F.struct(*typed_reading({name: F.col(name) for name in texts}))
+    typed = normalize_readings(split.withColumns(texts), [*keep, "usable", "fields", "width"])
     reason = (
         F.when(~F.col("usable"), "bad_header")
         .when(F.isnull("fields"), "bad_quoting")
         .when(F.size("fields") != F.col("width"), "wrong_field_count")
         .when(F.isnull("reading.udi"), "no_udi")
     )
-    parsed = with_column_once(split.withColumns(texts), "reading", typed)
+    parsed = with_column_once(typed, "reading", F.struct(*EXPORTED_READING.names))
     return parsed.select(*keep, reason.alias("reason"), "reading.*")
 
 
@@ -217,9 +259,5 @@ def _without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def _file_id(path: Column) -> Column:
-    return F.coalesce(_number_in_name(path, 1), F.xxhash64(path))
-
-
 def _number_in_name(path: Column, place: int) -> Column:
     return F.regexp_extract(path, _LANDED_NAME, place).try_cast(BIGINT)

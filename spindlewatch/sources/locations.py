@@ -12,7 +12,8 @@ class Location:
     """A file or folder, accessed with the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._text = str(path).rstrip("/")
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -51,13 +52,18 @@ class Location:
     def names(self) -> list[str]:
         """The folder's entries in order, without those that Spark treats as hidden."""
         try:
-            entries = self._system.listStatus(self._path) if self.exists() else []
+            entries = self._system.listStatus(self._path) if self.exists() else None
         except Py4JJavaError:
             if self.exists():
                 raise
-            entries = []
-        names = (status.getPath().getName() for status in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+            entries = None
+        if entries is None:
+            return []
+        # Joined in the JVM, a listing takes the same few calls however many entries it has.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in joined.split("\0"))
+        return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
     def make(self) -> "Location":
         self._system.mkdirs(self._path)

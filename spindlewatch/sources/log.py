@@ -1,36 +1,99 @@
 """The prediction log: one row per scored reading, stored by UTC day."""
 
+from collections.abc import Collection
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from spindlewatch.functions.times import utc_day
 from spindlewatch.operators.cleaning import conform_log, null_missing
 from spindlewatch.schemas import BIGINT, DATE, INT, LOG, STRING, schema
 from spindlewatch.sources.locations import Location
-from spindlewatch.sources.tables import Table
+from spindlewatch.sources.tables import FEED, Table
 
 # What identifies a scored record, in the log and on the topic alike.
 RECORD_KEY = ("timestamp_utc", "machine_id", "product_id")
 
 # A job may note where its rows came from. These notes read as null in all other rows.
-STORED_LOG = schema(
-    LOG,
-    udi=BIGINT,
-    message_id=BIGINT,
-    write_id=BIGINT,
-    attempt=INT,
-    row_no=INT,
-    repair_action=STRING,
-    copies=BIGINT,
-    log_date=DATE,
+NOTES = schema(
+    udi=BIGINT, message_id=BIGINT, write_id=BIGINT, attempt=INT, row_no=INT, repair_action=STRING
 )
+_ORIGIN = schema(NOTES, copies=BIGINT)
+# A compacted row stands for `copies` rows. If their notes differ, `origins` keeps them.
+STORED_LOG = schema(LOG, _ORIGIN, origins=ArrayType(_ORIGIN), log_date=DATE)
 
 
-def log_table(spark: SparkSession, path: str) -> Table:
+class StoredLog(Table):
+    """The log with all its notes, and a *feed* in which every record appears once, when it is new.
+
+    Streams follow the feed, whose files never change. So days can be compacted, repaired or
+    backfilled under a running stream, and however far that lags, it neither misses a record nor
+    gets one twice. Later corrections of a record's values are not in the feed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, STORED_LOG, "log_date")
+        self.feed = self.root / FEED
+
+    def _keys(self, partitions: Collection[str], key: str) -> DataFrame:
+        merged = self.read(partitions).select(F.explode(F.col("origins")[key]))
+        return super()._keys(partitions, key).union(merged)
+
+    def _commit(self, work: Location, replaces: list[str]) -> None:
+        news = Table(self.spark, str(work / "new"), STORED_LOG, self.partition).read()
+        if replaces:
+            # Inside a struct, null machines and products are equal. A compacted row is never new.
+            record = F.struct(*RECORD_KEY).alias("record")
+            known = self.read([name.partition("=")[2] for name in replaces]).select(record)
+            uncompacted = news.where(F.isnull("copies")).select("*", record)
+            news = uncompacted.join(known, "record", "left_anti").drop("record")
+        written_by_others = not self.is_empty() and not self.feed.exists()
+        if written_by_others:
+            news = news.unionByName(self.read())
+        if written_by_others or (work / "new").names():
+            news.select(*LOG.names).write.parquet(str(work / "feed"))
+        if not written_by_others:
+            self.feed.make()
+        super()._commit(work, replaces)
+
+
+def log_table(spark: SparkSession, path: str) -> StoredLog:
     """The stored log with all its notes, for the jobs that maintain it."""
-    return Table(spark, path, STORED_LOG, "log_date")
+    return StoredLog(spark, path)
+
+
+def merged(rows: DataFrame) -> DataFrame:
+    """Stored rows, with those that are equal in the twelve log columns made one."""
+    copies = F.coalesce("copies", F.lit(1)).alias("copies")
+    is_noted = F.greatest(*map(F.isnotnull, NOTES.names))
+    origins = F.sort_array(F.collect_list(F.when(is_noted, F.struct(*NOTES.names, copies))))
+    groups = unmerged(rows).groupBy(*LOG.names, "log_date")
+    first = F.get("origins", 0)
+    alike = first.isNull() | (first["copies"] == F.col("copies"))
+    notes = {name: F.when(alike, first[name]) for name in NOTES.names}
+    return groups.agg(F.sum(copies).alias("copies"), origins.alias("origins")).withColumns(
+        {**notes, "origins": F.when(~alike, F.col("origins"))}
+    )
+
+
+def unmerged(rows: DataFrame) -> DataFrame:
+    """Stored rows, with each origin of a compacted one in a row of its own."""
+    noted = F.aggregate("origins.copies", F.lit(0).cast(BIGINT), lambda so_far, n: so_far + n)
+    rest = F.col("copies") - F.zeroifnull(noted)
+    own = F.array(F.struct(*NOTES.names, rest.alias("copies")))
+    parts = rows.withColumn("origin", F.explode(F.coalesce(F.concat("origins", own), own)))
+    copies = F.col("origin.copies")
+    # A single row that is split off counts as new, so that the next compaction visits its day.
+    split_off = F.isnotnull("origins") & (copies == 1)
+    notes = {name: F.coalesce(name, F.col("origin")[name]) for name in NOTES.names}
+    no_origins = F.lit(None).cast(STORED_LOG["origins"].dataType)
+    return (
+        parts.where(~copies.eqNullSafe(0))
+        .withColumns({**notes, "copies": F.when(~split_off, copies), "origins": no_origins})
+        .drop("origin")
+    )
 
 
 def with_log_date(rows: DataFrame) -> DataFrame:
@@ -53,20 +116,29 @@ def read_log_end(spark: SparkSession, path: str, count: int) -> DataFrame:
     return read_log(spark, path)
 
 
-def read_log(spark: SparkSession, path: str, since: datetime | None = None) -> DataFrame:
-    """The twelve log columns, from a log stored by day or from plain Parquet files.
+def read_log(
+    spark: SparkSession, path: str, since: datetime | None = None, above: float | None = None
+) -> DataFrame:
+    """The twelve log columns, from a log stored by day, from plain Parquet files, or from both.
 
-    With `since`, earlier days are left unread. A time without a zone is taken as UTC.
+    With `since`, earlier days are left unread. A time without a zone is taken as UTC. `above`
+    keeps only higher probabilities, by a filter that reaches Parquet.
     """
-    Location(spark, path).require("prediction log")
+    root = Location(spark, path).require("prediction log")
     if since is not None:
         since = since.astimezone(UTC) if since.tzinfo else since.replace(tzinfo=UTC)
     table = log_table(spark, path)
     days = table.partitions()
     if days or table.is_empty():
-        rows = table.read([day for day in days if since is None or day >= str(since.date())])
+        wanted = [day for day in days if since is None or day >= str(since.date())]
+        rows = table.read(wanted).select(*LOG.names)
+        if plain := [str(root / name) for name in root.names() if not name.startswith("log_date=")]:
+            rows = rows.union(spark.read.schema(LOG).parquet(*plain).select(*LOG.names))
     else:
-        rows = spark.read.schema(LOG).parquet(path)
+        rows = spark.read.schema(LOG).parquet(path).select(*LOG.names)
     if since is not None:
         rows = rows.where(F.col("timestamp_utc") >= since)
-    return null_missing(rows.select(*LOG.names))
+    if above is not None:
+        probability = F.col("ml_failure_probability")
+        rows = rows.where((probability > above) & (probability < float("inf")))
+    return null_missing(rows)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewatch.model.ensemble import MAX_NODES, BrokenModelError, Node, TreeEnsemble
-from spindlewatch.schemas import FEATURES, MODEL_NODE
+from spindlewatch.schemas import FEATURES, MODEL_DEFAULT, MODEL_NODE
 from spindlewatch.session import small_table
 from spindlewatch.sources.locations import Location
 
@@ -21,6 +21,7 @@ CURRENT = "current"
 CANDIDATE = "candidate"
 
 _MANIFEST = "model.json"
+_DEFAULTS = "default_branches.json"
 _PREFIX = "model-"
 
 
@@ -38,11 +39,20 @@ def save_model(
     details: Mapping[str, object] | None = None,
 ) -> None:
     """Make `model` the one that loads under `name`. `details` are settings, metrics and such."""
-    folder = _model_folder(spark, store, name)
-    version = folder / str(max(map(int, folder.names()), default=0) + 1)
-    node_table(spark, model, name).hint("rebalance").write.parquet(str(version / "nodes"))
-    manifest = {**(details or {}), "features": FEATURES, "nodes": len(model.nodes)}
-    (version / _MANIFEST).write_text(json.dumps(manifest, indent=2))
+    _save_version(node_table(spark, model, name), model, store, name, details or {})
+
+
+def copy_model(spark: SparkSession, location: str, store: str, name: str = CURRENT) -> None:
+    """Save a model of another store or of a node table. It is loaded only to be validated."""
+    nodes, model = stored_nodes(spark, location, name), load_model(spark, location, name)
+    _save_version(nodes, model, store, name, {"imported_from": location})
+
+
+def stored_nodes(spark: SparkSession, location: str, name: str = CURRENT) -> DataFrame:
+    """A model's nodes as they lie in a store or in a node table."""
+    if _stored_names(spark, location):
+        location = str(_version_folder(spark, location, name, None) / "nodes")
+    return _read_nodes(spark, location, name)
 
 
 def saved_versions(spark: SparkSession, store: str, name: str = CURRENT) -> list[int]:
@@ -74,23 +84,58 @@ def load_model(
     model = _from_nodes(spark, str(folder / "nodes"), name)
     if len(model.nodes) != manifest["nodes"]:
         raise BrokenModelError(f"Model {name!r} was saved with {manifest['nodes']} nodes")
-    return model
+    if not (folder / _DEFAULTS).exists():
+        return model
+    defaults = json.loads((folder / _DEFAULTS).read_text())
+    return TreeEnsemble(model.nodes, {(tree, node): left for tree, node, left in defaults})
 
 
-def load_models(spark: SparkSession, location: str) -> dict[str, TreeEnsemble]:
-    """Every model of a store or node table, by name."""
+def load_model_with_defaults(
+    spark: SparkSession, nodes_path: str, defaults_path: str, name: str = CURRENT
+) -> TreeEnsemble:
+    """Load a model whose default branches lie in a Parquet table of their own."""
+    Location(spark, defaults_path).require("default branches")
+    own = spark.read.schema(MODEL_DEFAULT).parquet(defaults_path).where(F.col("model_name") == name)
+    rows = zip(*own.limit(MAX_NODES).toArrow().to_pydict().values())
+    default_left = {(tree, node): left for _, tree, node, left in rows}
+    return TreeEnsemble(load_model(spark, nodes_path, name).nodes, default_left)
+
+
+def model_names(spark: SparkSession, location: str) -> list[str]:
+    """The models of a store or node table."""
     Location(spark, location).require("saved model")
     names = [n for n in _stored_names(spark, location) if saved_versions(spark, location, n)]
     if not names:
         nodes = spark.read.schema(MODEL_NODE).parquet(location)
         names = [row.model_name for row in nodes.select("model_name").distinct().collect()]
-    return {name: load_model(spark, location, name) for name in sorted(names)}
+    return sorted(names)
+
+
+def load_models(spark: SparkSession, location: str) -> dict[str, TreeEnsemble]:
+    """Every model of a store or node table, by name."""
+    return {name: load_model(spark, location, name) for name in model_names(spark, location)}
+
+
+def _save_version(
+    nodes: DataFrame, model: TreeEnsemble, store: str, name: str, details: Mapping[str, object]
+) -> None:
+    folder = _model_folder(nodes.sparkSession, store, name)
+    version = folder / str(max(map(int, folder.names()), default=0) + 1)
+    nodes.hint("rebalance").write.parquet(str(version / "nodes"))
+    if model.default_left is not None:
+        defaults = [[*split, left] for split, left in sorted(model.default_left.items())]
+        (version / _DEFAULTS).write_text(json.dumps(defaults))
+    manifest = {**details, "features": FEATURES, "nodes": len(model.nodes)}
+    (version / _MANIFEST).write_text(json.dumps(manifest, indent=2))
+
+
+def _read_nodes(spark: SparkSession, path: str, name: str) -> DataFrame:
+    return spark.read.schema(MODEL_NODE).parquet(path).where(F.col("model_name") == name)
 
 
 def _from_nodes(spark: SparkSession, path: str, name: str) -> TreeEnsemble:
-    nodes = spark.read.schema(MODEL_NODE).parquet(path).where(F.col("model_name") == name)
     # One node more than allowed is enough for validation to refuse an oversized model.
-    table = nodes.select(*Node._fields).limit(MAX_NODES + 1).toArrow()
+    table = _read_nodes(spark, path, name).select(*Node._fields).limit(MAX_NODES + 1).toArrow()
     if not table.num_rows:
         raise FileNotFoundError(f"No model named {name!r} at {path}")
     return TreeEnsemble(map(Node, *table.to_pydict().values()))

@@ -4,7 +4,7 @@ Spark's append doubles rows when it is repeated, and its overwrite can lose a pa
 is interrupted. So Spark writes to a hidden folder inside the table, the write is sealed, and
 only then do its files move into place. The next writer completes a sealed write that was
 interrupted. A completed write leaves a folder in `_history/`, which is its receipt and keeps
-whatever it replaced. Nothing is ever deleted.
+whatever it replaced. Nothing is ever deleted; `replaced_files` lists what is no longer needed.
 """
 
 import json
@@ -22,6 +22,8 @@ from spindlewatch.session import small_table
 from spindlewatch.sources.locations import Location
 
 MAX_ROWS_PER_FILE = 5_000_000
+# A write may also stage files for this folder, from which streams learn of its new rows.
+FEED = "_feed"
 
 _APPENDING, _REPLACING, _HISTORY = "_appending", "_replacing", "_history"
 _SEAL = "replaces.json"
@@ -29,6 +31,14 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARALLEL_MOVES = 32
 
 
+def stripe_of(serial: Column | str) -> Column:
+    """One of 4,096 partitions, to which runs of 2^16 serial numbers are dealt out in turn.
+
+    Neighbouring numbers then touch few partitions, and a job reads or rewrites only those.
+    """
+    return F.pmod(F.shiftright(serial, 16), 4096).cast("int")
+
+
 class Table:
     """A folder of rows, optionally partitioned by one column.
 
@@ -96,8 +106,28 @@ class Table:
         if not spans:
             return rows
         partitions, lowest, highest = zip(*spans)
-        stored = self.read(partitions).where(F.col(key).between(min(lowest), max(highest)))
-        return rows.dropDuplicates([key]).join(stored.select(key), key, "left_anti")
+        stored = self._keys(partitions, key).where(F.col(key).between(min(lowest), max(highest)))
+        return rows.dropDuplicates([key]).join(stored, key, "left_anti")
+
+    def has_receipt(self, write_id: str) -> bool:
+        """Whether a write with this id has been completed."""
+        return (self.recover().root / _HISTORY / _receipt(write_id)).exists()
+
+    def replaced_files(self) -> DataFrame:
+        """The `path`, `bytes` and `replaced_at` of the files that completed writes have replaced.
+
+        Neither reads nor retries need them: a receipt is the folder around them.
+        """
+        history = self.root / _HISTORY
+        if not history.exists():
+            return small_table(self.spark, [], "path string, bytes long, replaced_at timestamp")
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        inside = F.substring_index("path", f"/{_HISTORY}/", -1)
+        receipt, entry = (F.split_part(inside, F.lit("/"), F.lit(place)) for place in (1, 2))
+        files = reader.load(str(history)).withColumns({"receipt": receipt, "entry": entry})
+        seals = files.where(F.col("entry") == _SEAL).select("receipt", "modificationTime")
+        old = files.where("entry = 'old'").select("receipt", "path", "length")
+        return old.join(seals, "receipt").drop("receipt").toDF("path", "bytes", "replaced_at")
 
     def append(self, rows: DataFrame, write_id: str | None = None) -> None:
         """Add rows. A `write_id` that was used before adds nothing."""
@@ -121,6 +151,20 @@ class Table:
                 check(self._reader().load(str(work / "new")))
             self._commit(work, replaces=_among(self.root.names(), partitions))
 
+    def replace_written(self, rows: DataFrame, set_aside: "Table | None" = None) -> None:
+        """Put `rows` in place of the partitions that they fall into, computing them only once.
+
+        With `set_aside`, the rows that have no partition value replace that table instead.
+        """
+        work = self._stage(rows, _REPLACING, None)
+        if set_aside:
+            stray, apart = work / "new" / f"{self.partition}={_NULL_PARTITION}", work / "set_aside"
+            if stray.exists():
+                stray.move_to(apart)
+            set_aside.replace(Table(self.spark, str(apart), set_aside.columns).read())
+        written = set((work / "new").names())
+        self._commit(work, replaces=[name for name in self.root.names() if name in written])
+
     def recover(self) -> "Table":
         """Complete interrupted writes. A job calls this before it reads what it will build on."""
         for work in self._sealed(_REPLACING):
@@ -129,6 +173,9 @@ class Table:
             self._complete(work, [])
         return self
 
+    def _keys(self, partitions: Collection[str], key: str) -> DataFrame:
+        return self.read(partitions).select(key)
+
     def _partition_name(self) -> Column:
         return F.coalesce(F.col(self.partition).cast("string"), F.lit(_NULL_PARTITION))
 
@@ -137,10 +184,15 @@ class Table:
 
     def _stage(self, rows: DataFrame, kind: str, write_id: str | None) -> Location | None:
         """Write the rows to a new hidden folder, unless this write has a receipt already."""
-        receipt = f"write-{quote(write_id or uuid.uuid4().hex, safe='')}"
-        if (self.recover().root / _HISTORY / receipt).exists():
+        if self.partition and not all(map(_value, self.root.names())):
+            raise ValueError(
+                f"{self.root} holds files that are not stored by {self.partition}; "
+                "copy them into a new table first"
+            )
+        write_id = write_id or uuid.uuid4().hex
+        if self.has_receipt(write_id):
             return None
-        work = self.root / kind / f"{receipt}.{uuid.uuid4().hex}"
+        work = self.root / kind / f"{_receipt(write_id)}.{uuid.uuid4().hex}"
         layout = [self.partition] if self.partition else []
         rows = rows.to(StructType([field for field in self.columns if field.name in rows.columns]))
         if layout:
@@ -158,6 +210,8 @@ class Table:
         if replaces:
             _move(replaces, self.root, (work / "old").make())
         _move((work / "new").names(), work / "new", self.root)
+        if news := (work / "feed").names():
+            _move(news, work / "feed", (self.root / FEED).make())
         work.move_to((self.root / _HISTORY).make() / work.name.rpartition(".")[0])
 
     def _sealed(self, kind: str) -> list[Location]:
@@ -175,6 +229,10 @@ class Table:
         return [(folder, names) for folder, names in contents if names]
 
 
+def _receipt(write_id: str) -> str:
+    return f"write-{quote(write_id, safe='')}"
+
+
 def _value(entry: str) -> str:
     return entry.partition("=")[2]
 

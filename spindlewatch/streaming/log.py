@@ -7,17 +7,20 @@ from pyspark.sql.streaming import StreamingQuery
 from spindlewatch.functions.rules import CRITICAL_ABOVE, WARNING_ABOVE
 from spindlewatch.functions.times import utc_day
 from spindlewatch.operators.recent import RECENT_ROWS, newest_rows, risk_series, with_health
+from spindlewatch.plans.health import daily_counts
 from spindlewatch.plans.timelines import machine_predictions, status_changes
 from spindlewatch.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, LOG, STRING, TIMESTAMP, schema
 from spindlewatch.session import materialize
 from spindlewatch.sources.keyed_tables import KeyedTable
 from spindlewatch.sources.log import with_log_date
 from spindlewatch.sources.tables import Table
-from spindlewatch.streaming.runner import Batch, Pace, follow_table, start
+from spindlewatch.streaming.runner import Batch, Pace, follow_log, start
 
 REFRESH_SECONDS = 5
 
 _POINT = schema(machine_id=BIGINT, timestamp_utc=TIMESTAMP, probability=DOUBLE)
+_LAST_POINT = schema(machine_id=BIGINT, point=schema(timestamp_utc=TIMESTAMP, probability=DOUBLE))
+_DAY = schema(log_date=DATE, predictions=BIGINT, alerts=BIGINT)
 _STATUS = schema(_POINT, imputed=BOOLEAN, status=STRING, severity=STRING, alert=STRING)
 _CHANGE = schema(_POINT, previous_status=STRING, status=STRING, log_date=DATE)
 _WINDOW = schema(
@@ -42,15 +45,18 @@ def monitor_health(
     status_path: str,
     checkpoint_path: str,
     pace: Pace = Pace(interval_seconds=REFRESH_SECONDS),
+    per_machine: bool = True,
 ) -> StreamingQuery:
     """Keep the latest status of each machine current, and of the fleet under a null machine.
 
-    The stream's state is one log row per machine, so it needs no watermark.
+    The stream's state is one log row per machine, so it needs no watermark. On a log in which
+    serial numbers stand in for machines, turn `per_machine` off: it then keeps a single row.
     """
     statuses = _status_table(spark, status_path)
-    covered = F.array_distinct(F.array("machine_id", F.lit(None)))
+    fleet = F.lit(None).cast(BIGINT)
+    covered = F.array_distinct(F.array("machine_id" if per_machine else fleet, fleet))
     newest = (
-        follow_table(spark, log_path, LOG, pace)
+        follow_log(spark, log_path, pace)
         .withColumn("covered", F.explode(covered))
         .groupBy("covered")
         .agg(F.max(F.struct(*LOG.names)).alias("newest"))
@@ -90,7 +96,7 @@ def chart_risk(
         candidates = chart.recover().read().unionByName(batch.rows)
         chart.replace(newest_rows(candidates, points), write_id=batch.write_id)
 
-    stream = follow_table(spark, log_path, LOG, pace)
+    stream = follow_log(spark, log_path, pace)
     return start(stream, handle, checkpoint_path, pace, maintains=chart_path)
 
 
@@ -99,6 +105,28 @@ def read_chart(spark: SparkSession, chart_path: str, points: int = RECENT_ROWS)
     return risk_series(Table(spark, chart_path, LOG).read(), points)
 
 
+def count_predictions(
+    spark: SparkSession,
+    log_path: str,
+    counts_path: str,
+    checkpoint_path: str,
+    pace: Pace = Pace(),
+) -> StreamingQuery:
+    """Keep each day's number of predictions and alerts current, from new log rows only."""
+    days = _day_table(spark, counts_path)
+
+    def handle(batch: Batch) -> None:
+        days.accumulate(daily_counts(batch.rows), days.values, batch.number)
+
+    stream = follow_log(spark, log_path, pace).select("timestamp_utc", "ml_failure_probability")
+    return start(stream, handle, checkpoint_path, pace, maintains=counts_path)
+
+
+def read_prediction_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """The current state of the table that `count_predictions` maintains."""
+    return _day_table(spark, counts_path).read()
+
+
 def track_status_changes(
     spark: SparkSession,
     log_path: str,
@@ -113,21 +141,25 @@ def track_status_changes(
     changes = _change_table(spark, changes_path)
     dated_point = schema(_POINT, log_date=DATE)
     points = Table(spark, f"{changes_path}/_state/points", dated_point, "log_date")
+    last_points = KeyedTable(spark, f"{changes_path}/_state/last", _LAST_POINT, ["machine_id"])
+    last_point = F.max(F.struct("timestamp_utc", "probability")).alias("point")
 
     def handle(batch: Batch) -> None:
         changes.versions.recover()
+        last_points.versions.recover()
         points.append(with_log_date(batch.rows), batch.write_id)
         earliest = F.min("timestamp_utc").alias("since")
         machines = materialize(batch.rows.groupBy("machine_id").agg(earliest))
         days = points.partitions_from(machines, F.date_sub(utc_day(F.col("since")), 1))
-        found = status_changes(_timelines(points, days, machines))
+        found = status_changes(_timelines(points, days, machines, last_points))
         stored = changes.read(days, machines.select("machine_id")).join(machines, "machine_id")
         is_affected = F.col("timestamp_utc") >= F.col("since")
         changes.upsert(
             with_log_date(found.where(is_affected)), batch.number, stored.where(is_affected)
         )
+        last_points.accumulate(batch.rows.groupBy("machine_id").agg(last_point), (), batch.number)
 
-    predictions = machine_predictions(follow_table(spark, log_path, LOG, pace))
+    predictions = machine_predictions(follow_log(spark, log_path, pace))
     probability = F.col("ml_failure_probability").alias("probability")
     stream = predictions.select("machine_id", "timestamp_utc", probability)
     return start(stream, handle, checkpoint_path, pace, maintains=changes_path)
@@ -176,7 +208,7 @@ def track_sliding_risk(
         }
         windows.accumulate(partial.withColumns(bounds), sums, batch.number)
 
-    stream = follow_table(spark, log_path, LOG, pace).where(F.isnotnull("machine_id"))
+    stream = follow_log(spark, log_path, pace).where(F.isnotnull("machine_id"))
     needed = ("machine_id", "timestamp_utc", "torque_nm", "tool_wear_min", probability)
     return start(stream.select(*needed), handle, checkpoint_path, pace, maintains=windows_path)
 
@@ -199,16 +231,22 @@ def read_sliding_risk(spark: SparkSession, windows_path: str) -> DataFrame:
     )
 
 
-def _timelines(points: Table, recent_days: list[str], machines: DataFrame) -> DataFrame:
+def _timelines(
+    points: Table, recent_days: list[str], machines: DataFrame, last_points: KeyedTable
+) -> DataFrame:
     """Each machine's highest probability per time, from the last time before its `since` on."""
     is_earlier = F.col("timestamp_utc") < F.col("since")
-    recent = points.read(recent_days).join(machines, "machine_id")
+    recent = points.read(recent_days).drop("log_date").join(machines, "machine_id")
     if older_days := set(points.partitions()) - set(recent_days):
-        # Only a machine that was silent for a day needs the older days searched.
+        known = last_points.read(matching=machines.select("machine_id"))
+        known = known.select("machine_id", "point.*").join(machines, "machine_id")
+        recent = recent.unionByName(known.where(is_earlier))
+        # Only a late row with nothing on the day before it needs the older days searched.
         heard = recent.where(is_earlier).select(F.struct("machine_id").alias("key")).distinct()
-        silent = materialize(machines.join(heard.select("key.*"), "machine_id", "left_anti"))
-        if not silent.isEmpty():
-            recent = recent.unionByName(points.read(older_days).join(silent, "machine_id"))
+        late = known.join(heard.select("key.*"), "machine_id", "left_anti")
+        if not (late := materialize(late.select(*machines.columns))).isEmpty():
+            older = points.read(older_days).drop("log_date")
+            recent = recent.unionByName(older.join(late, "machine_id"))
     # All of a machine's earlier points form one group, of which only the last point remains.
     own_time = F.when(~is_earlier, F.col("timestamp_utc"))
     return (
@@ -222,6 +260,10 @@ def _status_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, _STATUS, ["machine_id"])
 
 
+def _day_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, _DAY, ["log_date"])
+
+
 def _change_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, _CHANGE, ["machine_id", "timestamp_utc"], "log_date")
 

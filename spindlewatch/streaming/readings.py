@@ -71,19 +71,26 @@ def score_exports(
     log_path: str,
     checkpoint_path: str,
     quarantine_path: str | None = None,
+    machine_pattern: str | None = None,
     model_name: str = CURRENT,
     pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Score CSV exports as they land, and send each reading to the message sink and the log.
 
-    Lines that are no readings are kept in a quarantine if one is named.
+    Lines that are no readings are kept in a quarantine if one is named. Exports name no machine,
+    so the serial number stands in for it, unless the first group of the regular expression
+    `machine_pattern` finds the machine's number in each file's path, as `/machine-([0-9]+)/` may.
     """
     model = load_model(spark, model_path, model_name)
     text = read_export_text(spark, exports_path, file_reader(spark, pace))
+    machine = F.col("udi")
+    if machine_pattern:
+        machine = F.regexp_extract("path", machine_pattern, 1).try_cast(BIGINT)
 
     def handle(batch: Batch) -> None:
-        parsed = parse_export_text(batch.rows, keep=["processed_at"])
-        records = to_telemetry(accepted(parsed), time_column="processed_at")
+        parsed = parse_export_text(batch.rows, keep=["processed_at", "path"])
+        located = accepted(parsed).withColumn("machine", machine)
+        records = to_telemetry(located, "machine", time_column="processed_at")
         scored = materialize(predict(records, model))
         publish_messages(scored, sink_path, batch.write_id)
         append_log(scored, log_path, batch.write_id)

@@ -9,10 +9,12 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from spindlewatch.operators.cleaning import null_missing
+from spindlewatch.schemas import LOG
 from spindlewatch.session import short_lived_work
 from spindlewatch.sources.locations import Location
+from spindlewatch.sources.log import log_table
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_FOR_EVER_DAYS = 36_500
 
 
 @dataclass(frozen=True)
@@ -21,11 +23,16 @@ class Pace:
 
     Without `interval_seconds`, it works through the files that are there and then ends. A
     micro-batch takes up to `files_per_batch` files if that is given, else `bytes_per_batch`.
+
+    A stream remembers the name of every file that it has read. `remember_days` bounds that memory
+    to the files modified within so many days of the newest. Files are read oldest first, so no
+    backlog is skipped; but set it only if no file can land with a time further back than that.
     """
 
     interval_seconds: float | None = None
     files_per_batch: int | None = None
     bytes_per_batch: int = 256 * 2**30
+    remember_days: int | None = None
 
 
 class Batch(NamedTuple):
@@ -37,11 +44,8 @@ class Batch(NamedTuple):
 
 
 def file_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
-    """A reader of arriving files that, unlike the default one, skips none for being old."""
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        # By default Spark looks up a micro-batch's files with one task per file.
-        spark.conf.set(_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    """A reader of arriving files that skips none for being old, unless `pace` allows it."""
+    reader = spark.readStream.option("maxFileAge", f"{pace.remember_days or _FOR_EVER_DAYS}d")
     if pace.files_per_batch:
         return reader.option("maxFilesPerTrigger", pace.files_per_batch)
     return reader.option("maxBytesPerTrigger", pace.bytes_per_batch)
@@ -50,8 +54,19 @@ def file_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
 def follow_table(spark: SparkSession, path: str, columns: StructType, pace: Pace) -> DataFrame:
     """The Parquet files at `path` as a stream, with null for every missing number."""
     Location(spark, path).require("input table")
-    reader = file_reader(spark, pace).schema(columns).option("recursiveFileLookup", True)
-    return null_missing(reader.parquet(path))
+    return _follow(spark, path, columns, pace)
+
+
+def follow_log(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
+    """A log's rows as a stream, each once: from the feed of a stored log, or from plain files."""
+    log = log_table(spark, path)
+    log.root.require("prediction log")
+    if not log.is_empty() and not log.partitions():
+        return _follow(spark, path, LOG, pace)
+    if not log.is_empty() and not log.feed.exists():
+        # Any write starts the feed of a log that another program has laid out by day.
+        log.append(log.read([]), "start-feed")
+    return _follow(spark, f"{log.root}/{{{log.feed.name},*.parquet}}", LOG, pace)
 
 
 def start(
@@ -89,6 +104,11 @@ def start(
     return writer.start(checkpointLocation=checkpoint_path)
 
 
+def _follow(spark: SparkSession, pattern: str, columns: StructType, pace: Pace) -> DataFrame:
+    reader = file_reader(spark, pace).schema(columns).option("recursiveFileLookup", True)
+    return null_missing(reader.parquet(pattern))
+
+
 def _claim(table: Location, stream_id: str) -> None:
     owner = table / "_stream_id"
     if not owner.exists():

@@ -140,9 +140,9 @@ def track_scoring_latency(
         )
         ends = F.explode(F.lit([0, within_seconds - 1])).alias("second")
         moment = F.timestamp_seconds(F.col("place.slot") * within_seconds + F.col("second"))
-        slot_ends = touched.select("place", ends).withColumn("log_date", utc_day(moment))
-        days = messages.partitions_of(slot_ends)
-        nearby = messages.read(days).select("*", place(F.lit(0))).join(touched, "place")
+        slot_ends = touched.select("place", ends).select(moment.alias("moment"))
+        nearby = _read_around(messages, slot_ends).select("*", place(F.lit(0)))
+        nearby = nearby.join(touched, "place")
         found = pair_messages(nearby.drop("place").distinct(), within_seconds)
         pairs.upsert(found.where("may_change"), batch.number)
 
@@ -226,6 +226,23 @@ def read_topic_health(spark: SparkSession, hours_path: str) -> DataFrame:
     return _hour_table(spark, hours_path).read()
 
 
+def _read_around(messages: Table, moments: DataFrame) -> DataFrame:
+    """Each day's messages from its first `moment` to the second after its last.
+
+    A micro-batch's file covers a short time, so Parquet's statistics skip most of a stored day.
+    """
+    second = F.unix_seconds("moment")
+    by_day = moments.groupBy(utc_day(F.col("moment")).cast(STRING))
+    spans = by_day.agg(F.min(second), F.max(second) + 1).collect()
+    tests = [
+        F.col("timestamp_utc").between(*(F.timestamp_seconds(F.lit(end)) for end in ends))
+        for _, *ends in spans
+    ] or [F.lit(False)]
+    while len(tests) > 1:
+        tests = [*tests[2:], tests[0] | tests[1]]
+    return messages.read([day for day, *_ in spans]).where(tests[0])
+
+
 def _decoded(deliveries: DataFrame) -> DataFrame:
     return decode_messages(spread(deliveries))
 
