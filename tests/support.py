@@ -28,6 +28,7 @@ TABLES = {
     "telemetry_messages": schemas.DELIVERY,
     "log_inserts": schemas.LOG_INSERT,
     "model_nodes": schemas.MODEL_NODE,
+    "model_defaults": schemas.MODEL_DEFAULT,
 }
 
 # Three trees, small enough to work out by hand. The first tests wear twice on one path.
@@ -83,8 +84,10 @@ def write_fleet(folder: Path, **rows_by_table: list[dict]) -> str:
         for name, scale in (("current", 1.0), ("candidate", 0.5))
         for node in SMALL_MODEL
     ]
+    splits = (node for node in nodes if node["feature_index"] >= 0)
+    defaults = [split | {"default_left": split["node_no"] > 0} for split in splits]
     for table, columns in TABLES.items():
-        rows = ({"model_nodes": nodes} | rows_by_table).get(table, [])
+        rows = ({"model_nodes": nodes, "model_defaults": defaults} | rows_by_table).get(table, [])
         write_rows(folder / f"{table}.parquet", rows, columns)
     return str(folder)
 
@@ -168,6 +171,8 @@ def assert_same_rows(actual, expected) -> None:
 def _equal(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-10, abs_tol=1e-11)
+    if isinstance(left, list) and isinstance(right, list):
+        return len(left) == len(right) and all(map(_equal, left, right))
     return type(left) is type(right) and left == right
 
 

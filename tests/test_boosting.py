@@ -1,9 +1,12 @@
 """Distributed training against a plain single-process version of the same mathematics."""
 
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -15,11 +18,12 @@ from spindlewatch.model.boosting import (
     train_classifiers,
 )
 from spindlewatch.model.ensemble import TreeEnsemble
-from spindlewatch.model.mllib import from_mllib, mllib_pipeline
 from spindlewatch.operators.features import class_weights, labelled_readings, to_examples
 from spindlewatch.operators.scoring import score
+from spindlewatch.plans.model_updates import import_mllib_model
 from spindlewatch.schemas import FEATURES, LABEL
 from spindlewatch.session import materialize
+from spindlewatch.sources.models import load_model
 from spindlewatch.sources.readings import read_history
 
 FEW_TREES = BoostingSettings(trees=7, max_depth=3, learning_rate=0.3)
@@ -51,8 +55,8 @@ def _greedy_steps(features, slope, curvature, depth):
 
     best_gain, best = 1e-6, None
     for column in features.T if depth else ():
-        for value in np.unique(column):
-            left = column <= value
+        for value, missing_left in product(np.unique(column), (False, True)):
+            left = np.where(np.isnan(column), missing_left, column <= value)
             if min(curvature[left].sum(), curvature[~left].sum()) >= 1:
                 gain = merit(left) + merit(~left) - merit(...)
                 if gain > best_gain + 1e-9:
@@ -83,16 +87,34 @@ def _assert_leaves_take_newton_steps(model, arrays, rate, tolerance):
             margins[here] += step
 
 
-def test_without_overlap_the_trees_are_the_greedy_ones(examples, arrays):
+def test_the_trees_are_the_greedy_ones(examples, arrays):
     features, labels, weights = arrays
     margins = np.zeros(len(labels))
     for _ in range(FEW_TREES.trees):
         margins += 0.3 * _greedy_steps(features, *_derivatives(margins, labels, weights), depth=3)
-    model = train_classifier(examples, replace(FEW_TREES, overlap=False, max_bins=len(labels)))
+    model = train_classifier(examples, replace(FEW_TREES, max_bins=len(labels)))
     assert model.router.margins(features.T) == pytest.approx(margins, abs=1e-6)
 
 
-def test_overlapping_trees_get_exact_leaf_values_and_covers(examples, arrays):
+@pytest.mark.parametrize("cells_per_block", [1000, 10**6])
+def test_each_split_learns_where_missing_values_go(examples, monkeypatch, cells_per_block):
+    monkeypatch.setattr(blocks, "CELLS_PER_BLOCK", cells_per_block)
+    lost = {
+        "torque_nm": F.expr("IF(udi % 3 = 0 AND has_failed = 1, NULL, torque_nm)"),
+        "tool_wear_min": F.expr("IF(udi % 2 = 0 AND tool_wear_min < 150, NULL, tool_wear_min)"),
+        "air_temperature_c": F.lit(None).cast("double"),
+    }
+    table = examples.withColumns(lost).toArrow().to_pandas()
+    features, labels = table[list(FEATURES)].to_numpy(float), table[LABEL].to_numpy()
+    margins = np.zeros(len(labels))
+    for _ in range(3):
+        margins += 0.3 * _greedy_steps(features, *_derivatives(margins, labels, 1 + 14 * labels), 3)
+    settings = replace(FEW_TREES, trees=3, max_bins=len(labels))
+    model = train_classifier(examples.withColumns(lost), settings)
+    assert model.router.margins(features.T) == pytest.approx(margins, abs=1e-6)
+
+
+def test_trees_get_exact_leaf_values_and_covers(examples, arrays):
     model = train_classifier(examples, FEW_TREES)
     assert (len(model.trees), model.depth) == (7, 3)
     _assert_leaves_take_newton_steps(model, arrays, 0.3, tolerance=1e-6)
@@ -104,6 +126,7 @@ def test_overlapping_trees_get_exact_leaf_values_and_covers(examples, arrays):
 
 def test_the_model_does_not_depend_on_how_the_work_is_divided(examples, thin_slices, monkeypatch):
     expected = train_classifier(examples, FEW_TREES)
+    monkeypatch.setattr(blocks, "CELLS_PER_BLOCK", 200)
     monkeypatch.setattr(blocks, "MAX_CELLS_PER_TASK", 200)
     monkeypatch.setattr(blocks, "MAX_PARTIAL_SUMS", 3)
     monkeypatch.setattr(blocks, "CELL_STEPS_PER_STORE", 1)
@@ -119,6 +142,7 @@ def test_equal_examples_are_counted_and_not_lost(examples, arrays):
 
 def test_training_survives_the_loss_of_all_cached_blocks(spark, examples, monkeypatch):
     expected = train_classifier(examples, FEW_TREES)
+    monkeypatch.setattr(blocks, "CELLS_PER_BLOCK", 1000)
     add_tree = blocks.ExampleBlocks.add_tree
 
     def add_tree_and_forget(*arguments):
@@ -131,11 +155,12 @@ def test_training_survives_the_loss_of_all_cached_blocks(spark, examples, monkey
 
 def test_fits_that_share_passes_do_not_influence_each_other(examples):
     settings = {0: FEW_TREES, 1: replace(FEW_TREES, max_depth=2, failure_weight=1), 5: FEW_TREES}
-    halves = examples.withColumn("fit", (F.col("udi") % 2).cast("int"))
-    together = train_classifiers(halves, settings)
+    thirds = examples.withColumn("part", (F.col("udi") % 3).cast("int"))
+    parts = {0: [0, 1], 1: [1, 2], 5: [7]}
+    together = train_classifiers(thirds, settings, parts)
     assert list(together) == [0, 1]
     for fit, model in together.items():
-        alone = train_classifier(halves.where(F.col("fit") == fit), settings[fit])
+        alone = train_classifier(thirds.where(F.col("part").isin(parts[fit])), settings[fit])
         assert model.nodes == alone.nodes
 
 
@@ -146,10 +171,14 @@ def test_refitting_keeps_the_splits_and_takes_exact_steps(examples, arrays, stor
     _assert_leaves_take_newton_steps(refitted, arrays, 0.05, tolerance=1e-12)
 
 
-def test_a_converted_mllib_model_scores_as_it_did(examples):
-    fitted = mllib_pipeline(FEW_TREES).fit(class_weights(examples))
-    theirs = fitted.transform(examples).withColumn("theirs", vector_to_array("probability")[1])
-    both = score(theirs, from_mllib(examples.sparkSession, fitted.stages[-1]))
+def test_a_converted_mllib_model_scores_as_it_did(spark, examples, tmp_path):
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
+    classifier = GBTClassifier(labelCol=LABEL, weightCol="class_weight", maxIter=7, maxDepth=3)
+    fitted = classifier.fit(class_weights(rows))
+    fitted.save(f"{tmp_path}/mllib")
+    import_mllib_model(spark, f"{tmp_path}/mllib", f"{tmp_path}/store")
+    theirs = fitted.transform(rows).withColumn("theirs", vector_to_array("probability")[1])
+    both = score(theirs, load_model(spark, f"{tmp_path}/store"))
     assert both.agg(F.max(F.abs(F.col("probability") - F.col("theirs")))).first()[0] < 1e-12
 
 

@@ -29,14 +29,15 @@ def test_the_documentation_names_every_job_and_query():
 
 def test_options_take_the_types_of_the_parameters():
     parse = cli.build_parser().parse_args
-    tuning = parse("tune --readings-path a --model-path b --depths 2 4 --no-overlap".split())
-    assert (tuning.depths, tuning.overlap, tuning.trees) == ([2, 4], False, 150)
+    tuning = parse("tune --readings-path a --model-path b --depths 2 4".split())
+    assert (tuning.depths, tuning.max_bins, tuning.trees) == ([2, 4], 256, 150)
     backfill = "backfill-log --readings-path a --model-path b --log-path c"
     days = parse(f"{backfill} --last-day 2025-03-04".split())
     assert (days.first_day, days.last_day) == (None, date(2025, 3, 4))
     monitor = "monitor-health --log-path a --status-path b --checkpoint-path c"
     assert parse(monitor.split()).interval_seconds == 5
     assert parse(f"{monitor} --interval-seconds none".split()).interval_seconds is None
+    assert parse(f"{monitor} --no-per-machine".split()).per_machine is False
 
 
 def test_train_then_stream_then_look_at_the_dashboard(spark, small_data, tmp_path, capsys):
@@ -46,6 +47,8 @@ def test_train_then_stream_then_look_at_the_dashboard(spark, small_data, tmp_pat
     cli.main(f"train-and-evaluate {exports} {model} --trees 3".split())
     cli.main(f"score-exports {exports} {model} {log} {outputs}".split())
     cli.main(f"refresh-dashboard {log} {model}".split())
+    assert "attributions" in capsys.readouterr().out
+    cli.main(f"show-health {log} {model}".split())
     assert len(load_model(spark, f"{tmp_path}/models").trees) == 3
     assert "High Tool Wear" in capsys.readouterr().out
 

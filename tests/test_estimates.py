@@ -1,19 +1,17 @@
 """Approximate and randomized reports stay within their error of the exact answer."""
 
 import math
-from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spindlewatch.plans import explanations as explanation_plans
 from spindlewatch.plans import summaries
 from spindlewatch.queries import evaluation, explanations, machine_health, quality
 from spindlewatch.queries.fleet import Fleet
 from spindlewatch.schemas import DISPLAY_NAMES, LOG, SENSORS
 from spindlewatch.session import small_table
-from tests.support import at, exact_auc, logged, records, run_sql, values
+from tests.support import exact_auc, logged, records, run_sql, values
 
 NAMES = list(DISPLAY_NAMES.values())
 
@@ -93,7 +91,7 @@ def test_roc_auc_per_day_and_to_date(spark, data_dir):
                 assert estimate == pytest.approx(exact_auc(labels[used], margins[used]), abs=0.003)
 
 
-def test_small_days_are_attributed_exactly(spark, data_dir):
+def test_all_days_are_attributed_exactly(spark, data_dir):
     log = run_sql(data_dir, "WITH $log FROM log WHERE complete").to_pandas()
     exact = Fleet(spark, data_dir).model().attribution_table.attributions(_features(log))
     rows = explanations.approx_daily_attribution(spark, data_dir).collect()
@@ -103,20 +101,6 @@ def test_small_days_are_attributed_exactly(spark, data_dir):
         assert row[2:] == pytest.approx((len(own), own.mean(), np.abs(own).mean()))
 
 
-def test_a_sampled_day_weighs_a_stuck_gauge_rightly(spark, medium_data, stored_model):
-    stuck = small_table(spark, [logged(0, torque_nm=70.0, tool_wear_min=250)] * 5000, LOG)
-    one_day = Fleet(spark, medium_data).log().withColumn("timestamp_utc", F.lit(at(0)))
-    log = one_day.unionByName(stuck)
-    exact, sampled = (
-        explanation_plans.daily_attribution(log, stored_model, size).orderBy("feature").collect()
-        for size in (10**6, 4000)
-    )
-    assert sampled != exact
-    for estimate, truth in zip(sampled, exact, strict=True):
-        assert estimate[:3] == (date(2025, 3, 3), *truth[1:3])
-        assert estimate[3:] == pytest.approx(truth[3:], abs=0.05)
-
-
 def test_shuffling_a_sensor_costs_what_it_costs_locally(spark, data_dir):
     readings = _readings(data_dir, "complete AND labelled")
     router, labels = Fleet(spark, data_dir).model().router, readings["machine_failure"]

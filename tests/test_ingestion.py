@@ -1,14 +1,17 @@
 """Reading CSV exports from a folder, and the jobs that store them."""
 
 import gzip
+import os
 
 import pytest
 
+from spindlewatch.operators.features import labelled_rows
+from spindlewatch.operators.sampling import stratified_split
 from spindlewatch.plans import ingestion
 from spindlewatch.queries import preparation, quality
 from spindlewatch.queries.fleet import Fleet
 from spindlewatch.schemas import FEATURES, READING
-from spindlewatch.sources.exports import LINE_KEY, land_exports, read_readings
+from spindlewatch.sources.exports import LINE_KEY, land_exports, read_export_text, read_readings
 from tests.support import (
     HEADER,
     Stopped,
@@ -69,9 +72,46 @@ def test_a_large_file_is_shared_between_tasks_and_keeps_its_order(spark, tmp_pat
     lines = [f"Note,{HEADER}", f"{note},{_line(0)}", *(f",{_line(n)}" for n in range(1, 5000))]
     (tmp_path / "large.csv").write_text("\n".join(lines))
     with setting(spark, "spark.sql.files.maxPartitionBytes", "20000"):
-        readings = values(read_readings(spark, str(tmp_path)), *LINE_KEY, "udi")
-    assert [row[-1] for row in readings] == list(range(5000))
-    assert len({row[1] for row in readings}) > 5
+        assert read_export_text(spark, str(tmp_path)).select("block_start").distinct().count() > 5
+        readings = values(read_readings(spark, str(tmp_path)), "line_no", "udi")
+    assert readings == [(udi + 1, udi) for udi in range(5000)]
+
+
+def test_the_hold_out_does_not_depend_on_how_an_export_is_read(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, "", *map(_line, range(2000))]))
+
+    def hold_out(whole_file_bytes, split_bytes):
+        monkeypatch.setattr("spindlewatch.sources.exports.WHOLE_FILE_BYTES", whole_file_bytes)
+        os.utime(tmp_path / "a.csv", (split_bytes, split_bytes))
+        with setting(spark, "spark.sql.files.maxPartitionBytes", str(split_bytes)):
+            split = stratified_split(labelled_rows(read_readings(spark, str(tmp_path))), LINE_KEY)
+            return values(split.where("split = 'test'"), "udi")
+
+    assert hold_out(10**6, 10**6) == hold_out(0, 10**7) == hold_out(0, 9000)
+
+
+def test_a_file_that_lands_again_under_its_name_is_ingested(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    paths = [f"{tmp_path}/{name}" for name in ("in", "table", "quarantine")]
+    for udi in (1, 2):
+        (tmp_path / "in" / "today.csv").write_text(f"{HEADER}\n{_line(udi)}\nshort")
+        with stopped_at_move(4 + 2 * udi), pytest.raises(Stopped):
+            ingestion.ingest_exports(spark, *paths)
+        ingestion.ingest_exports(spark, *paths)
+    assert values(ingestion.ingest_exports(spark, *paths), "udi") == [1, 2]
+    assert values(spark.read.parquet(paths[2]), "line") == ["short"] * 2
+
+
+def test_a_second_run_opens_no_old_file(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    old, paths = tmp_path / "in" / "old.csv.gz", [f"{tmp_path}/{n}" for n in ("in", "table", "bad")]
+    packed = gzip.compress(f"{HEADER}\n{_line(1)}".encode())
+    # For the second run the old file is spoilt on purpose, so that opening it would fail.
+    for udi, content in ((2, packed), (3, bytes(len(packed)))):
+        old.write_bytes(content)
+        os.utime(old, (1000, 1000))
+        (tmp_path / "in" / f"{udi}.csv").write_text(f"{HEADER}\n{_line(udi)}")
+        assert values(ingestion.ingest_exports(spark, *paths), "udi") == list(range(1, udi + 1))
 
 
 def test_compressed_exports_are_read_too(spark, tmp_path):

@@ -2,16 +2,18 @@
 
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from spindlewatch.plans import log_maintenance, log_writers
+from spindlewatch.queries import catalog
 from spindlewatch.queries.fleet import Fleet
 from spindlewatch.schemas import LOG, LOG_INSERT
 from spindlewatch.session import small_table
-from spindlewatch.sources.log import append_log, log_table, read_log, read_log_end
+from spindlewatch.sources.log import STORED_LOG, append_log, log_table, read_log, read_log_end
 from tests.support import (
     HEADER,
     Stopped,
@@ -24,6 +26,7 @@ from tests.support import (
     stated,
     stopped_at_move,
     values,
+    write_fleet,
     write_rows,
 )
 
@@ -48,6 +51,30 @@ def test_the_end_of_the_log_is_read_from_its_latest_days(spark, tmp_path, count,
     assert_same_rows(read_log_end(spark, str(tmp_path), count), rows[-2 * days :])
 
 
+@pytest.mark.parametrize(
+    "name", ["recent_predictions", "risk_series", "recent_count", "dashboard_refresh"]
+)
+def test_the_recent_views_read_only_the_last_days(spark, tmp_path, name):
+    rows = [logged(day * 86400 + second) for day in range(3) for second in range(60)]
+    nodes = Path(write_fleet(tmp_path / "given")) / "model_nodes.parquet"
+    (tmp_path / nodes.name).symlink_to(nodes)
+    append_log(small_table(spark, rows, LOG), f"{tmp_path}/prediction_log.parquet", "first")
+    days = {path.split("/")[-2] for path in catalog()[name](spark, str(tmp_path)).inputFiles()}
+    assert days == {"log_date=2025-03-04", "log_date=2025-03-05"}
+
+
+def test_a_plain_log_refuses_an_append_and_never_hides_rows(spark, tmp_path):
+    one_more = small_table(spark, [logged(2)], LOG)
+    write_rows(tmp_path / "plain" / "rows.parquet", [logged(0), logged(1)], LOG)
+    for path in (f"{tmp_path}/plain", f"{tmp_path}/plain/rows.parquet"):
+        with pytest.raises(ValueError, match="not stored by log_date"):
+            append_log(one_more, path, "first")
+        assert read_log(spark, path).count() == 2
+    append_log(one_more, f"{tmp_path}/mixed", "first")
+    write_rows(tmp_path / "mixed" / "rows.parquet", [logged(0), logged(1)], LOG)
+    assert read_log(spark, f"{tmp_path}/mixed").count() == 3
+
+
 def test_a_backfill_replaces_only_its_own_days(spark, fleet, awkward_data, tmp_path):
     paths = fleet.readings_path, fleet.nodes_path, str(tmp_path)
     log_writers.backfill_log(spark, *paths)
@@ -96,13 +123,13 @@ def test_repeated_lines_are_separate_candidates(spark, fleet, tmp_path):
     assert 125 < Counter(values(drawn, "machine_id"))[1] < 175
 
 
-@pytest.mark.parametrize("attempts", [(1, 2, 3), (3, 1, 3, 2)])
+@pytest.mark.parametrize("attempts", [[(1, 2), (2, 4), (3, 6)], [(3, 5), (1, 4), (3, 3), (2, 4)]])
 def test_attempts_can_arrive_in_any_order_and_twice(spark, fleet, awkward_data, tmp_path, attempts):
     log, requests = fleet.stored_log(), pq.read_table(fleet.requests_path)
-    for stop, attempt in enumerate(attempts):
-        path = f"{tmp_path}/{stop}.parquet"
+    for attempt, stop in attempts:
+        path = f"{tmp_path}/{attempt}.parquet"
         pq.write_table(requests.filter(pc.field("attempt") == attempt), path)
-        with stopped_at_move(2 + 2 * stop), pytest.raises(Stopped):
+        with stopped_at_move(stop), pytest.raises(Stopped):
             log_writers.append_requests(spark, path, log)
         log_writers.append_requests(spark, path, log)
     expected = stated(awkward_data, "append_log_writes")
@@ -139,6 +166,39 @@ def test_compaction_merges_appends_and_then_changes_nothing(spark, tmp_path):
     assert copies == [(at(0), 3), (at(1), 2), (at(86400), 4)]
 
 
+def test_compaction_merges_rows_of_any_origin_and_still_knows_their_ids(spark, tmp_path):
+    path, row = f"{tmp_path}/log", logged(0, log_date=date(2025, 3, 3))
+    log = log_table(spark, path)
+    messages = [row | {"message_id": number} for number in (7, 8, 9)]
+    log.append(small_table(spark, [row, row, *messages[:2]], STORED_LOG))
+
+    def send(write_id, attempt, seconds):
+        sent = logged(0, write_id=write_id, attempt=attempt, row_no=1)
+        sent["timestamp_utc"] = at(seconds).isoformat()
+        request = write_rows(tmp_path / f"{write_id}-{attempt}.parquet", [sent], LOG_INSERT)
+        log_writers.append_requests(spark, request, path)
+        log_maintenance.compact_log(spark, path)
+        return values(log.read(), "timestamp_utc", "copies")
+
+    assert send(1, 1, 0) == send(1, 1, 0) == [(at(0), 5)]
+    assert send(1, 2, 9) == [(at(0), 4), (at(9), 1)]
+    again = small_table(spark, messages, STORED_LOG)
+    assert values(log.unseen(again, "message_id"), "message_id") == [9]
+
+
+def test_expired_files_can_go_while_their_receipts_stay(spark, tmp_path):
+    rows, log = small_table(spark, [logged(0), logged(0)], LOG), str(tmp_path)
+    append_log(rows, log, "first")
+    [replaced] = data_files(log)
+    log_maintenance.compact_log(spark, log)
+    assert log_maintenance.list_expired_files(spark, log, keep_hours=1).isEmpty()
+    [path] = values(log_maintenance.list_expired_files(spark, log, keep_hours=0), "path")
+    assert path.endswith(f"/old/{replaced}")
+    Path(path.removeprefix("file:")).unlink()
+    append_log(rows, log, "first")
+    assert values(log_table(spark, log).read(), "copies") == [2]
+
+
 def test_compaction_that_would_lose_rows_is_refused(spark, tmp_path, monkeypatch):
     append_log(small_table(spark, [logged(0), logged(1)], LOG), str(tmp_path), "first")
     monkeypatch.setattr(log_maintenance, "null_missing", lambda rows: rows.limit(1))

@@ -14,10 +14,11 @@ from spindlewatch.operators import scoring
 from spindlewatch.operators.explaining import explain
 from spindlewatch.operators.trees import describe_trees, leaf_rules
 from spindlewatch.plans.model_updates import import_xgboost_model
-from spindlewatch.schemas import READING
+from spindlewatch.queries import evaluation, explanations
+from spindlewatch.schemas import DISPLAY_NAMES, LOG, READING
 from spindlewatch.session import small_table
 from spindlewatch.sources import models
-from tests.support import Stopped, reading, records, stopped_at_move, values
+from tests.support import Stopped, logged, reading, records, stopped_at_move, values, write_fleet
 
 LONE_LEAF = Node(0, 0, -1, 0.0, -1, -1, 0.25, 5.0)
 
@@ -43,6 +44,18 @@ def _shapley_values(model, features):
     ]
 
 
+def _interaction(model, features, a, b):
+    def worth(*known):
+        return _expected_margin(model, features, known)
+
+    others = set(range(8)) - {a, b}
+    return sum(
+        (worth(*s, a, b) - worth(*s, a) - worth(*s, b) + worth(*s)) / (14 * math.comb(6, size))
+        for size in range(7)
+        for s in combinations(others, size)
+    )
+
+
 def _random_model(draw, trees, depth):
     def grow(tree_no, node_no, cover, levels):
         if not levels or draw.random() < 0.1:
@@ -72,6 +85,46 @@ def test_lookups_agree_with_brute_force(trees, depth):
         assert found == pytest.approx(_shapley_values(model, row), abs=1e-12)
 
 
+def test_interactions_agree_with_brute_force():
+    draw = random.Random(1)
+    model, row = _random_model(draw, 3, 7), [draw.randrange(5) for _ in range(8)]
+    wanted = [_interaction(model, row, *pair) for pair in combinations(range(8), 2)]
+    [found] = model.interaction_table.attributions(np.array([row]).T)
+    assert found == pytest.approx(wanted, abs=1e-12)
+
+
+def test_only_pairs_on_one_path_are_ranked(spark, small_model, empty_data, tmp_path):
+    worn = reading(2, torque_nm=58.0, tool_wear_min=230, machine_failure=1)
+    rows = [reading(1), worn, worn, reading(3, torque_nm=None)]
+    found = explanations.feature_interactions(spark, write_fleet(tmp_path, sensor_readings=rows))
+    both = [[24.95, 35.45, 10.5, 1500, *load] for load in ([40, 0, 0, 0], [58, 230, 0, 1])]
+    names, wanted = list(DISPLAY_NAMES.values()), []
+    for a, b in [(2, 3), (3, 6), (4, 5)]:
+        calm, failed = (_interaction(small_model, row, a, b) for row in both)
+        wanted.append((names[a], names[b], 2, (abs(calm) + abs(failed)) / 2, failed))
+    wanted.sort(key=lambda row: -row[3])
+    for rank, (row, own) in enumerate(zip(found.collect(), wanted, strict=True), 1):
+        assert tuple(row) == pytest.approx((*own, rank))
+    assert explanations.feature_interactions(spark, empty_data).isEmpty()
+
+
+def test_hand_worked_readings_without_some_sensors(spark, small_model, tmp_path):
+    rows = [reading(1), reading(2, tool_wear_min=None), reading(3, air_temperature_k=math.nan)]
+    folder = write_fleet(tmp_path, sensor_readings=[*rows, {"udi": 4}])
+    found = values(evaluation.score_incomplete_readings(spark, folder), "missing_sensors", "margin")
+    # In this folder's model, roots send a missing value right and all other splits left.
+    assert found == [(0, -2.625), (1, -2.625), (1, -1.625), (5, -1.625)]
+    with pytest.raises(ValueError, match="no default branches"):
+        scoring.margin_function(spark, small_model, follow_defaults=True)
+    with pytest.raises(BrokenModelError, match="default branch"):
+        TreeEnsemble(small_model.nodes, {(0, 0): True})
+
+
+def test_the_risk_percentage_has_two_places(spark):
+    row = small_table(spark, [logged(0, 0.0523)], LOG)
+    assert values(scoring.with_risk_labels(row), "risk_percent") == [5.23]
+
+
 def test_the_stored_model_is_explained_exactly(stored_model):
     row = [29.35, 37.15, 7.8, 1350, 58.0, 230, 0, 1]
     found = stored_model.attribution_table.attributions(np.array([row]).T)[0]
@@ -168,6 +221,7 @@ def _xgboost_document(condition, objective="binary:logistic"):
         "right_children": [2, -1, -1],
         "split_indices": [4, 0, 0],
         "split_conditions": [condition, -0.5, 1.5],
+        "default_left": [1, 0, 0],
         "sum_hessian": [10.0, 7.5, 2.5],
     }
     learner = {
@@ -184,8 +238,8 @@ def test_an_xgboost_model_splits_in_single_precision(spark, tmp_path, condition)
     import_xgboost_model(spark, f"{tmp_path}/model.json", f"{tmp_path}/store")
     model = models.load_model(spark, f"{tmp_path}/store")
     edge = model.nodes[0].threshold
-    torques = np.array([condition, condition - 0.01, edge, math.nextafter(edge, math.inf)])
-    expected = np.where(np.float32(torques) < np.float32(condition), -1.0, 3.0) + math.log(0.25)
+    torques = np.array([condition, condition - 0.01, edge, math.nextafter(edge, math.inf), np.nan])
+    expected = np.where(np.float32(torques) >= np.float32(condition), 3.0, -1.0) + math.log(0.25)
     assert model.router.margins(np.tile(torques, (8, 1))) == pytest.approx(expected)
 
 

@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from spindlewatch.operators.explaining import explain
+from spindlewatch.operators.scoring import score
 from spindlewatch.queries import catalog
+from spindlewatch.queries.fleet import Fleet
+from spindlewatch.sources.log import read_log
 from tests.support import setting
 
 
@@ -29,7 +33,7 @@ def test_the_newest_rows_are_found_without_sorting_the_log(plan_of):
     assert "rangepartitioning" not in plan
 
 
-@pytest.mark.parametrize("name", ["machine_risk_series", "riskiest_machines_daily"])
+@pytest.mark.parametrize("name", ["machine_risk_series", "riskiest_machines_daily", "sample_rows"])
 def test_a_limit_per_group_is_applied_before_the_shuffle(plan_of, name):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(name))
 
@@ -40,6 +44,38 @@ def test_only_the_needed_columns_are_read_and_filters_reach_the_scan(plan_of):
     assert not {"product_id", "event_ts", "fleet_machine_id"} & set(re.findall(r"[a-z_]+", plan))
 
 
+def test_a_filter_reaches_the_scan_through_scoring_and_explaining(spark, small_data, capsys):
+    fleet = Fleet(spark, small_data)
+    explained = explain(score(fleet.readings(), fleet.model()), fleet.model())
+    explained.where("udi = 5 AND probability > 0.5 AND attributions[0] > 0").explain()
+    plan = capsys.readouterr().out
+    assert "EqualTo(udi,5)" in plan
+    assert plan.count("[margin(") == plan.count("[attributions(") == 1
+
+
+def test_a_limit_on_the_logged_probability_reaches_the_scan(spark, small_data, capsys):
+    read_log(spark, Fleet(spark, small_data).log_path, above=0.5).explain()
+    assert "GreaterThan(ml_failure_probability,0.5)" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("approx_daily_attribution", "prediction_log"),
+        ("machine_health_board", "prediction_log"),
+        ("rules_versus_model", "prediction_log"),
+        ("sample_rows", "sensor_readings"),
+    ],
+)
+def test_the_plan_scans_its_table_once(plan_of, name, table):
+    assert plan_of(name).count(f"{table}.parquet") == 1
+
+
+def test_daily_attributions_shuffle_only_partial_sums(plan_of):
+    plan = plan_of("approx_daily_attribution")
+    assert plan.count("Exchange") == len(re.findall(r"Exchange.*\n.*partial_avg", plan)) == 1
+
+
 def test_a_filter_on_the_score_does_not_score_twice(plan_of):
     assert plan_of("alert_drivers").count("[margin(") == 1
 

@@ -10,15 +10,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spindlewatch.operators.scoring import with_risk_labels
+from spindlewatch.plans import log_maintenance
 from spindlewatch.queries import streams
 from spindlewatch.queries.fleet import Fleet
 from spindlewatch.schemas import DELIVERY, LOG, READING, TELEMETRY
+from spindlewatch.session import small_table
 from spindlewatch.sources.exports import land_exports
-from spindlewatch.sources.log import log_table, read_log
+from spindlewatch.sources.log import append_log, log_table, read_log
 from spindlewatch.sources.messages import read_messages
+from spindlewatch.sources.tables import Table
 from spindlewatch.streaming import log, readings, topic
 from spindlewatch.streaming.runner import Pace
 from tests.support import (
+    HEADER,
     assert_same_rows,
     at,
     logged,
@@ -200,6 +204,63 @@ def test_late_rows_add_alter_and_remove_status_changes(spark, tmp_path):
     assert states[2] == states[3] == [states[1][0], (at(week), "WARNING", "CRITICAL")]
 
 
+def test_a_new_or_long_silent_machine_reads_no_old_day(spark, tmp_path, monkeypatch):
+    month = 30 * 86400
+    history = [logged(day * 86400, 0.9) for day in range(5)]
+    batches = [history, [logged(month, 0.6), logged(month, 0.6, machine_id=2)]]
+    states = _after_each(spark, tmp_path, log.track_status_changes, LOG, batches)
+    next(states)
+    days, read = set(), Table.read
+
+    def watched(table, partitions=None):
+        days.update(table.partitions() if partitions is None else partitions)
+        return read(table, partitions)
+
+    monkeypatch.setattr(Table, "read", watched)
+    out = next(states)
+    assert days == {str(at(month).date())}
+    changes = log.read_status_changes(spark, out).where("status = 'WARNING'")
+    assert values(changes, "machine_id", "previous_status") == [(1, "CRITICAL"), (2, "HEALTHY")]
+
+
+def test_maintenance_under_streams_neither_doubles_nor_hides_a_row(spark, tmp_path):
+    path = f"{tmp_path}/log"
+
+    def counted():
+        for name, stream in (("windows", log.track_sliding_risk), ("chart", log.chart_risk)):
+            outputs = f"{tmp_path}/{name}", f"{tmp_path}/{name}-checkpoint"
+            stream(spark, path, *outputs, pace=ONCE).awaitTermination()
+        windows = values(log.read_sliding_risk(spark, f"{tmp_path}/windows"), "predictions")
+        return {*windows, log.read_chart(spark, f"{tmp_path}/chart").count()}
+
+    write_rows(tmp_path / "log" / "log_date=2025-03-03" / "by-hand.parquet", [logged(0)], LOG)
+    append_log(small_table(spark, [logged(0), logged(1)], LOG), path, "first")
+    assert counted() == {3}
+    # The streams have not read this append when its file is compacted away.
+    append_log(small_table(spark, [logged(1), logged(2)], LOG), path, "second")
+    log_maintenance.compact_log(spark, path)
+    lost = json.dumps(logged(3) | {"timestamp_utc": at(3).isoformat()})
+    delivery = {"message_id": 1, "published_at": at(3), "payload": lost}
+    topic_path = write_rows(tmp_path / "topic.parquet", [delivery], DELIVERY)
+    log_maintenance.repair_log(spark, topic_path, path, f"{tmp_path}/quarantine")
+    assert counted() == {6}
+
+
+def test_exports_can_name_their_machine_in_their_path(spark, awkward_data, tmp_path):
+    (tmp_path / "in" / "machine-12").mkdir(parents=True)
+    lines = [f"{udi},L1,L,298.1,308.6,1500,40.0,0,0" for udi in (1, 2)]
+    (tmp_path / "in" / "machine-12" / "a.csv").write_text("\n".join([HEADER, *lines]))
+    exports, *outputs = (f"{tmp_path}/{name}" for name in ("in", "sink", "log", "checkpoint"))
+    model, pattern = f"{awkward_data}/model_nodes.parquet", "/machine-([0-9]+)/"
+    readings.score_exports(
+        spark, exports, model, *outputs, machine_pattern=pattern, pace=Pace(remember_days=7)
+    ).awaitTermination()
+    for per_machine, machines in ((True, [None, 12]), (False, [None])):
+        paths = outputs[1], f"{tmp_path}/{per_machine}", f"{tmp_path}/{per_machine}-checkpoint"
+        log.monitor_health(spark, *paths, ONCE, per_machine).awaitTermination()
+        assert values(log.read_statuses(spark, paths[1]), "machine_id") == machines
+
+
 def test_a_late_reading_joins_two_runs_across_midnight(spark, tmp_path):
     first, last, between = (reading(n, event_ts=at(t)) for n, t in enumerate((-900, 2700, 900)))
     batches = [[first, last], [between, first]]

@@ -25,6 +25,7 @@ from tests.support import (
     assert_same_rows,
     at,
     exact_auc,
+    logged,
     reading,
     records,
     run_sql,
@@ -42,14 +43,21 @@ def fleet(spark, medium_data):
     return Fleet(spark, medium_data)
 
 
+@pytest.fixture
+def store(tmp_path, monkeypatch):
+    """The model store that ready-made queries write to during a test."""
+    monkeypatch.setattr(Fleet, "output", lambda _, name: f"{tmp_path}/work/{name}")
+    return f"{tmp_path}/work/models"
+
+
 def _counts(data_dir, selection):
     rows = records(run_sql(data_dir, f"WITH $readings {selection}"))
     return [tuple(row.values()) for row in rows]
 
 
-def test_the_full_classifier_does_well_on_its_hold_out(spark, fleet, medium_data, tmp_path, caplog):
+def test_the_full_classifier_does_well_on_its_hold_out(spark, medium_data, store, caplog):
     with caplog.at_level(logging.INFO, "spindlewatch"):
-        report = training.train_and_evaluate(spark, fleet.exports_folder(), str(tmp_path))
+        report = queries.train_and_evaluate(spark, medium_data)
     normal, failure = report.orderBy("has_failed").collect()
     assert [(normal.records,), (failure.records,)] == _counts(
         medium_data,
@@ -62,33 +70,33 @@ def test_the_full_classifier_does_well_on_its_hold_out(spark, fleet, medium_data
     assert normal.roc_auc == failure.roc_auc > 0.9
     assert failure.recall > 0.7
 
-    model = load_model(spark, str(tmp_path))
+    model = load_model(spark, store)
     assert (len(model.trees), model.depth) == (150, 5)
     assert model.nodes[0].cover == normal.train_records + 15 * failure.train_records
     assert caplog.text.index("failures") < caplog.text.index("weighted avg")
 
 
-def test_the_whole_flow_reuses_its_saved_model(spark, small_data, tmp_path):
-    fleet = Fleet(spark, small_data)
-    paths = fleet.exports_folder(), fleet.readings_path, f"{tmp_path}/models", f"{tmp_path}/log"
-    first, again = (training.train_score_explain(spark, *paths, QUICK) for _ in range(2))
-    assert saved_versions(spark, paths[2]) == [1]
+def test_the_whole_flow_reuses_its_saved_model(spark, medium_data, store):
+    first, again = (queries.train_score_explain(spark, medium_data) for _ in range(2))
+    assert saved_versions(spark, store) == [1]
+    assert first.first().roc_auc > 0.9
     assert_same_rows(again, first)
     latest = run_sql(
-        small_data,
+        medium_data,
         """WITH $readings SELECT fleet_machine_id, count(*) AS readings,
             arg_max(udi, (event_ts, udi)) AS udi, max(event_ts) AS event_ts
         FROM unique_readings WHERE complete AND event_ts IS NOT NULL GROUP BY 1""",
     )
-    assert read_log(spark, paths[3]).count() == sum(latest["readings"].to_pylist())
+    log = read_log(spark, Fleet(spark, medium_data).output("log"))
+    assert log.count() == sum(latest["readings"].to_pylist())
     assert_same_rows(first.select(*latest.column_names), latest.drop_null())
     for row in first.collect():
         log_odds = math.log(row.probability / (1 - row.probability))
         assert row.base_value + sum(row.attributions) == pytest.approx(log_odds, abs=1e-9)
 
 
-def test_cross_validation_tests_every_reading_once(spark, fleet, medium_data):
-    folds = model_selection.cross_validate(spark, fleet.readings_path, settings=QUICK).collect()
+def test_cross_validation_tests_every_reading_once(spark, medium_data):
+    folds = queries.cross_validate_classifier(spark, medium_data).collect()
     [(size, failures)] = _counts(
         medium_data, f"SELECT count(*), sum(machine_failure) FROM {TRAINABLE}"
     )
@@ -98,19 +106,20 @@ def test_cross_validation_tests_every_reading_once(spark, fleet, medium_data):
     assert min(fold.roc_auc for fold in folds) > 0.9
 
 
-def test_tuning_saves_the_model_with_the_best_f1(spark, fleet, tmp_path):
-    rows = model_selection.tune(spark, fleet.readings_path, str(tmp_path), settings=QUICK).collect()
+def test_tuning_saves_the_model_with_the_best_f1(spark, medium_data, store):
+    rows = queries.tune_classifier(spark, medium_data).collect()
+    assert min(row.roc_auc for row in rows) > 0.9
     [best] = [row for row in rows if row.is_best]
     assert [row[:2] for row in rows] == [(3, 1), (3, 15), (5, 1), (5, 15)]
     assert len({row[2:5] for row in rows}) == 1
     assert best.f1 == max(row.f1 for row in rows)
     assert rows[3].recall > rows[2].recall
-    saved = model_details(spark, str(tmp_path), "tuned")["settings"]
+    saved = model_details(spark, store, "tuned")["settings"]
     assert (saved["max_depth"], saved["failure_weight"]) == best[:2]
 
 
-def test_a_backtest_trains_on_all_earlier_weeks_and_no_others(spark, fleet, medium_data):
-    weeks = model_selection.backtest(spark, fleet.readings_path, QUICK)
+def test_a_backtest_trains_on_all_earlier_weeks_and_no_others(spark, medium_data):
+    weeks = queries.backtest_by_week(spark, medium_data)
     assert values(weeks, *weeks.columns[:5]) == _counts(
         medium_data,
         f"""SELECT date_trunc('week', event_ts)::DATE AS week, sum(count(*)) OVER earlier,
@@ -129,15 +138,15 @@ def test_metrics_are_null_when_training_saw_one_label(spark, tmp_path):
     assert week[1:] == (1, 0, 2, 1, None, None, None)
 
 
-def test_each_grade_gets_its_own_model(spark, fleet, medium_data, tmp_path, caplog):
+def test_each_grade_gets_its_own_model(spark, medium_data, store, caplog):
     with caplog.at_level(logging.INFO, "spindlewatch"):
-        rows = training.train_per_grade(spark, fleet.readings_path, str(tmp_path), settings=QUICK)
+        rows = queries.train_per_product_type(spark, medium_data)
     sizes = dict(_counts(medium_data, f"SELECT type, count(*) FROM {TRAINABLE} GROUP BY type"))
     for row in rows.collect():
         size = sizes.pop(row.type)
         assert (row.train_records, row.test_records) == (size * 4 // 5, math.ceil(size / 5))
         assert row.roc_auc > 0.8
-    assert list(load_models(spark, str(tmp_path))) == ["type_H", "type_L", "type_M"]
+    assert list(load_models(spark, store)) == ["type_H", "type_L", "type_M"]
     assert f"{sum(sizes.values())} readings belong to no grade" in caplog.text
 
 
@@ -153,10 +162,8 @@ def test_early_warning_labels(spark, thin_slices, awkward_data):
     )
 
 
-def test_early_warning_predicts_a_week_that_it_never_saw(spark, fleet, tmp_path):
-    scored = training.train_early_warning(
-        spark, fleet.readings_path, f"{tmp_path}/a", settings=QUICK
-    )
+def test_early_warning_predicts_an_unseen_week(spark, fleet, medium_data, store, tmp_path):
+    scored = queries.train_early_warning(spark, medium_data)
     assert exact_auc(*zip(*values(scored, "fails_soon", "probability"))) > 0.7
 
     rows = pq.read_table(fleet.readings_path).to_pylist()
@@ -164,8 +171,8 @@ def test_early_warning_predicts_a_week_that_it_never_saw(spark, fleet, tmp_path)
         if row["event_ts"] and row["event_ts"] >= at(21 * 86400):
             row["machine_failure"], row["torque_nm"] = row["udi"] % 2, 1.0
     altered = write_rows(tmp_path / "altered", rows, READING)
-    training.train_early_warning(spark, altered, f"{tmp_path}/b", settings=QUICK)
-    first, second = (load_model(spark, f"{tmp_path}/{store}", "early_warning") for store in "ab")
+    training.train_early_warning(spark, altered, store)
+    first, second = (load_model(spark, store, "early_warning", version) for version in (1, 2))
     assert first.nodes == second.nodes
 
 
@@ -184,6 +191,43 @@ def test_only_a_better_model_is_promoted(spark, fleet, tmp_path, request, servin
     assert load_model(spark, store, version=1).nodes == old.nodes
 
 
+def test_retraining_tests_on_the_last_seven_calendar_days(spark, tmp_path):
+    def row(seconds, label, wear):
+        return logged(seconds, failure_target=label, tool_wear_min=wear)
+
+    earlier = [row(86400 - 1e-6, 0, 0), row(0, 1, 230), row(1, 0, 10)]
+    week = [row(86400, 1, 230), row(86401, 1, 0), row(7 * 86400, 0, 0), row(8 * 86400 - 1, 0, 5)]
+    unusable = [row(9 * 86400, None, 0), row(9 * 86400, 1, None)]
+    folder = write_fleet(tmp_path, prediction_log=[*earlier, *week, week[0], *unusable])
+    outcome = queries.retrain_and_promote(spark, folder)
+    # The worn failure outranks both normal rows, and the other one ties with them.
+    assert set(values(outcome, *outcome.columns[1:5])) == {(3, 4, 2, 0.75)}
+
+
+def test_the_retrained_model_does_well_on_the_latest_week(spark, medium_data):
+    assert min(values(queries.retrain_and_promote(spark, medium_data), "roc_auc")) > 0.9
+
+
+def test_training_with_missing_sensors_scores_every_labelled_reading(spark, medium_data, store):
+    scored = queries.train_with_missing_sensors(spark, medium_data).toPandas()
+    [(size, incomplete)] = _counts(
+        medium_data, "SELECT count(*), count_if(NOT complete) FROM unique_readings WHERE labelled"
+    )
+    tested, gappy = scored[scored.split == "test"], scored[scored.missing_sensors > 0]
+    assert (scored.udi.nunique(), scored.probability.count()) == (size, size)
+    assert (len(tested), len(gappy)) == (math.ceil(size / 5), incomplete)
+    assert exact_auc(gappy.has_failed, gappy.probability) > 0.8
+    saved = model_details(spark, store, training.TOLERANT)["metrics"]["roc_auc"]
+    assert saved > 0.9 and exact_auc(tested.has_failed, tested.probability) == pytest.approx(saved)
+
+
+def test_training_without_input_or_early_examples_is_an_error(spark, empty_data, tmp_path):
+    with pytest.raises(FileNotFoundError, match="No sensor exports"):
+        queries.train_and_evaluate(spark, empty_data)
+    with pytest.raises(ValueError, match="no examples"):
+        queries.train_early_warning(spark, write_fleet(tmp_path, sensor_readings=[reading(1)]))
+
+
 def test_refreshing_saves_a_new_model_and_reports_every_leaf(spark, tmp_path):
     rows = [reading(1), reading(1), reading(2, machine_failure=1), reading(3, machine_failure=None)]
     fleet = Fleet(spark, write_fleet(tmp_path, sensor_readings=rows))
@@ -197,8 +241,8 @@ def test_refreshing_saves_a_new_model_and_reports_every_leaf(spark, tmp_path):
     assert load_model(spark, store).nodes == fleet.model().nodes
 
 
-def test_recalibration_reaches_the_minimum_of_the_loss(spark, fleet, medium_data, tmp_path):
-    fitted = model_updates.recalibrate(spark, fleet.readings_path, fleet.nodes_path, str(tmp_path))
+def test_recalibration_reaches_the_minimum_of_the_loss(spark, fleet, medium_data, store):
+    fitted = queries.recalibrate_probabilities(spark, medium_data)
     examples = _counts(medium_data, f"SELECT $features, machine_failure FROM {TRAINABLE}")
     features, labels = map(np.array, zip(*examples))
     for row in fitted.collect():
@@ -209,7 +253,7 @@ def test_recalibration_reaches_the_minimum_of_the_loss(spark, fleet, medium_data
         assert row.log_loss_after == pytest.approx(-np.log(np.abs(1 - labels - corrected)).mean())
         uncorrected = np.logaddexp(0, (1 - 2 * labels) * margins)
         assert row.log_loss_before == pytest.approx(uncorrected.mean())
-        assert model_details(spark, str(tmp_path), row.model_name)["calibration"] == row.asDict()
+        assert model_details(spark, store, row.model_name)["calibration"] == row.asDict()
 
 
 def test_separable_labels_have_no_best_correction(spark, tmp_path):
@@ -218,13 +262,37 @@ def test_separable_labels_have_no_best_correction(spark, tmp_path):
     fitted = queries.recalibrate_probabilities(spark, write_fleet(tmp_path, sensor_readings=rows))
     found = values(fitted, "readings", "slope", "intercept", "log_loss_after")
     assert found == [(3, None, None, None)] * 2
+    scored = queries.score_with_calibration(spark, str(tmp_path))
+    assert set(values(scored, *scored.columns[2:])) == {(None, "HEALTHY", None, None)}
+
+
+def test_one_failure_between_normal_readings_is_enough_for_a_correction(spark, tmp_path):
+    failed = reading(2, machine_failure=1, tool_wear_min=230)
+    strained = reading(3, tool_wear_min=230, torque_nm=58.0)
+    rows = [reading(1), failed, failed, strained, reading(4, torque_nm=None)]
+    folder = write_fleet(tmp_path, sensor_readings=rows)
+    fitted = queries.recalibrate_probabilities(spark, folder).where("model_name = 'current'")
+    [(slope, intercept)] = values(fitted, "slope", "intercept")
+    *scored, incomplete = queries.score_with_calibration(spark, folder).orderBy("udi").collect()
+    margins = np.array([-2.625, -1.625, 1.875, 0, math.log(7 / 3)])
+    found = [*(row.calibrated_probability for row in scored), *incomplete[4:]]
+    assert found == pytest.approx(1 / (1 + np.exp(-(slope * margins + intercept))))
+    assert sum(found[:3]) == pytest.approx(1)
+    assert [row.status for row in scored] == ["HEALTHY", "HEALTHY", "CRITICAL"]
+    assert incomplete[1:4] == (None, None, None)
+
+
+def test_refreshed_leaves_account_for_every_reading_in_every_tree(spark, awkward_data):
+    per_tree = queries.refresh_leaf_values(spark, awkward_data).groupBy("tree_no").sum("readings")
+    [(size,)] = _counts(awkward_data, f"SELECT count(*) FROM {TRAINABLE}")
+    assert {row[1] for row in per_tree.collect()} == {size}
 
 
 @pytest.mark.parametrize(
     "name, rows",
     {
-        "train_and_evaluate": 2,
-        "train_tree_by_tree": 2,
+        "train_with_missing_sensors": 0,
+        "score_with_calibration": 0,
         "cross_validate_classifier": 3,
         "tune_classifier": 4,
         "backtest_by_week": 0,
