@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from itertools import pairwise
 
 from spindlewatch.llm.dom import HEADINGS, Node
 
@@ -55,6 +56,8 @@ _NOISE_TITLES = re.compile(
     re.IGNORECASE,
 )
 _NOTICE_WORDS = re.compile("©|all rights reserved|cookies|privacy policy|sign up|subscribe")
+# A name such as "has-sidebar" or "tag-social" says what an element has, not what it is.
+_STATE_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PROSE_CHARS = 40
 
@@ -71,7 +74,7 @@ class Layout:
         for index in reversed(range(len(nodes) - 1)):
             if not nodes[index].text:
                 self.first_text[index] = self.first_text[index + 1]
-        words = [" ".join(_NAME_WORD.findall(n.names)).lower() if n.names else "" for n in nodes]
+        words = [node.names and _name_words(node.names) for node in nodes]
         self.named_content = [
             node.tag in ("article", "main") or not _CONTENT_NAMES.isdisjoint(own.split())
             for node, own in zip(nodes, words)
@@ -99,6 +102,9 @@ class Layout:
         mains = self.totals([node.tag == "main" for node in nodes])
         titles = self.totals([node.tag == "h1" for node in nodes])
         in_article = self.inherited([node.tag in ("article", "main") for node in nodes])
+        in_titled_article = self.inherited(
+            [node.tag == "article" and own > 0 for node, own in zip(nodes, titles)]
+        )
         half = (self.chars[0] - self.linked[0]) / 2
         marks = [False] * len(nodes)
         for index, node in enumerate(nodes):
@@ -107,6 +113,8 @@ class Layout:
             signs = {*_NOISE_NAMES.findall(words[index]), *_NOISE_TAGS.intersection([node.tag])}
             if in_article[index] or self.named_content[index]:
                 signs -= {"head", "header"}
+            if node.tag == "article" and in_titled_article[node.parent] and not titles[index]:
+                signs.add("comment")
             large = self.chars[index] - self.linked[index] > half
             if node.tag not in _FLOW and not titles[index]:
                 opening = nodes[self.first_text[index]].text
@@ -122,14 +130,14 @@ def node_features(nodes: list[Node]) -> list[list[str]]:
     layout = Layout(nodes)
     records = _repeated_records(layout)
     in_record = layout.inherited(records)
-    densest = _densest(layout, in_record)
+    titles = _titles(layout)
+    densest = _densest(layout, in_record, set(titles))
     core, around = layout.subtree(densest), nodes[densest]
-    titles = [i for i in range(core.stop) if nodes[i].tag == "h1" and not layout.in_noise[i]]
-    headline = layout.subtree(titles[-1]) if titles else range(0)
     named = bool(around.names) or around.tag == "section"
     twins = [named and node == around for node in nodes]
     like_densest = layout.inherited(twins)
     body_start = twins.index(True) if named else densest
+    headline = next((layout.subtree(i) for i in reversed(titles) if i < core.stop), range(0))
     in_article = layout.inherited(
         [n.tag == "article" and densest in layout.subtree(i) for i, n in enumerate(nodes)]
     )
@@ -175,6 +183,29 @@ def edge_kind(node: Node) -> str:
     return "text" if node.text else "flow" if node.tag in _FLOW else "box"
 
 
+def _name_words(names: str) -> str:
+    return " ".join(_NAME_WORD.findall(_STATE_NAME.sub("", names))).lower()
+
+
+def _titles(layout: Layout) -> list[int]:
+    """Each `h1`, or else the first `h2`. One that a menu parts from a heading names the site."""
+    nodes = layout.nodes
+    headings = [i for i, n in enumerate(nodes) if n.tag in ("h1", "h2") and not layout.in_noise[i]]
+
+    def is_menu(stretch: list[Node]) -> bool:
+        linked = sum(len(node.text) * node.link_share for node in stretch)
+        return linked > sum(len(node.text) for node in stretch) / 2
+
+    site_names = {
+        own
+        for own, following in pairwise(headings)
+        if following not in layout.subtree(nodes[own].parent)
+        and is_menu(nodes[layout.subtree(own).stop : following])
+    }
+    headings = [index for index in headings if index not in site_names]
+    return [index for index in headings if nodes[index].tag == "h1"] or headings[:1]
+
+
 def _repeated_records(layout: Layout) -> list[bool]:
     """Like siblings that open with a name or a link, not a heading, as comments and teasers do."""
     nodes, shapes = layout.nodes, {}
@@ -188,15 +219,20 @@ def _repeated_records(layout: Layout) -> list[bool]:
     return [counts[shapes.get(index)] > 1 for index in range(len(nodes))]
 
 
-def _densest(layout: Layout, in_record: list[bool]) -> int:
+def _densest(layout: Layout, in_record: list[bool], titles: set[int]) -> int:
     """The container with the most prose close below it; a title or a telling name count extra."""
     nodes = layout.nodes
-    boxes, scores, factors = [0] * len(nodes), [0.0] * len(nodes), [1.0] * len(nodes)
+    boxes, above = [0] * len(nodes), [0] * len(nodes)
+    scores, factors = [0.0] * len(nodes), [1.0] * len(nodes)
     for index, node in enumerate(nodes[1:], 1):
         box = boxes[index] = boxes[node.parent] if edge_kind(node) != "box" else index
+        if box == index:
+            # A wrapper that adds no text is no further level.
+            outer = boxes[node.parent]
+            above[box] = above[outer] if layout.chars[outer] == layout.chars[box] else outer
         if layout.in_noise[index]:
             continue
-        if node.tag == "h1":
+        if index in titles:
             factors[box] += 2
         elif box == index:
             factors[box] += layout.named_content[index] + 2 * (node.tag == "article")
@@ -205,7 +241,7 @@ def _densest(layout: Layout, in_record: list[bool]) -> int:
             prose *= 1 if nodes[node.parent].tag in _FLOW else 0.5
             scores[box] += prose
             if box:
-                scores[boxes[nodes[box].parent]] += prose / 2
+                scores[above[box]] += prose / 2
 
     def merit(index: int) -> float:
         bonus = 2 * _PROSE_CHARS * (factors[index] - 1)

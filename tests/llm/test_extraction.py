@@ -39,6 +39,14 @@ LAYOUTS = {
         "{menu}<article><h1><a href=/>{title}</a></h1><section>{first}</section><section>{rest}"
         "</section>{menu}<form><p>{noise}<input></form></article><div>{comments}</div>"
     ),
+    "site as h1": (
+        "<div class=with-sidebar><div><h1>{site}</h1>{menu}</div><div><h2>{title}</h2>"
+        "<div><div>{first}</div></div><div><div>{rest}</div></div></div><div>{noise}</div></div>"
+    ),
+    "nested replies": (
+        "<ARTICLE><H1>{title}</H1>{first}<div style='display:none'>{noise}</div>{rest}"
+        "<article><p>{noise}</article></ARTICLE><div role=contentinfo><p>{noise}</div>"
+    ),
     "title apart": (
         "<div class=x1>{menu}</div><div class=x2><h1>{title}</h1></div><div class=x3>{first}</div>"
         "<div class=x4>{noise}</div><div class=x3>{rest}</div><div><h3>3 Comments</h3><p>{noise}"
