@@ -4,16 +4,16 @@ import os
 from functools import cached_property
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tokenizers
 
 ID_BYTES = 4
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 8 << 20
 
-_CACHED_WORDS = 400_000
-_SPACING_PROBES = ["one two", " one\ttwo\r\n\nthree  ", "it 's 12 3 !? ́e"]
+_MEMORY_BYTES = 64 << 20
+_WORDS_AT_ONCE = 1024
+_SPACING_PROBES = ["one two", " one\ttwo\r\n\nthree  ", "it 's 12 3 !? \u0301e"]
 
 
 class Encoder:
@@ -23,45 +23,50 @@ class Encoder:
     special tokens are added, and nothing is truncated or padded.
 
     `by_word` suits a tokenizer that splits at white space and drops it. Each distinct word is then
-    encoded once and remembered, which gives the same ids many times faster.
+    encoded once and kept in a bounded memory, which gives the same ids many times faster.
     """
 
     def __init__(self, path: str, by_word: bool = False):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._by_word = by_word
-        if by_word:
-            if self.encode(pa.array(_SPACING_PROBES)).to_pylist() != self._ids(_SPACING_PROBES):
-                raise ValueError(f"{path} encodes white space, so it cannot be applied by word")
+        probes = pa.array(_SPACING_PROBES)
+        if by_word and self._ids_by_word(probes) != self._ids(probes, 1):
+            raise ValueError(f"{path} encodes white space, so it cannot be applied by word")
 
     def __getstate__(self) -> dict:
         return {"_definition": self._definition, "_by_word": self._by_word}
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of texts that are not null."""
-        if not self._by_word:
-            return pa.array((self._ids([text.as_py()])[0] for text in texts), pa.binary())
+        ids = self._ids_by_word(texts) if self._by_word else self._ids(texts, 1)
+        ends, values = ids.offsets.to_numpy() * ID_BYTES, ids.values.to_numpy().astype("<u4")
+        buffers = [None, pa.py_buffer(ends), pa.py_buffer(values)]
+        return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+
+    def _ids(self, texts: pa.Array, at_once: int) -> pa.ListArray:
+        encode = self._tokenizer.encode_batch_fast
+        batches = (texts[at : at + at_once].to_pylist() for at in range(0, len(texts), at_once))
+        ids = (own.ids for batch in batches for own in encode(batch, add_special_tokens=False))
+        return pa.array(ids, pa.list_(pa.uint32()))
+
+    def _ids_by_word(self, texts: pa.Array) -> pa.ListArray:
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        known = self._known
-        if len(known) > _CACHED_WORDS:
-            known.clear()
-        new = [word for word in distinct if word not in known]
-        known.update(zip(new, self._ids(new)))
-        ids = pa.array([known[word] for word in distinct], pa.binary()).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encode = self._tokenizer.encode_batch_fast
-        return [
-            np.array(encoding.ids, "<u4").tobytes()
-            for start in range(0, len(texts), 4096)
-            for encoding in encode(texts[start : start + 4096], add_special_tokens=False)
-        ]
+        known = self._memory.filter(pc.is_in(self._memory["word"], coded.dictionary))
+        unknown = coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, known["word"])))
+        learnt = pa.table({"word": unknown, "ids": self._ids(unknown, _WORDS_AT_ONCE)})
+        # Common words were met first, so it is the later half of a full memory that goes.
+        kept = len(self._memory) // (2 if self._memory.nbytes > _MEMORY_BYTES else 1)
+        self._memory = pa.concat_tables([self._memory.slice(0, kept), learnt])
+
+        used = pa.concat_tables([known, learnt])
+        places = pc.index_in(coded.dictionary, used["word"]).take(coded.indices)
+        ids = used["ids"].combine_chunks().take(places)
+        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
     @cached_property
-    def _known(self) -> dict[str, bytes]:
-        return {}
+    def _memory(self) -> pa.Table:
+        return pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())}).empty_table()
 
     @cached_property
     def _tokenizer(self):
