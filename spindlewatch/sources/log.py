@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,22 +43,30 @@ class StoredLog(Table):
         return super()._keys(partitions, key).union(merged)
 
     def _commit(self, work: Location, replaces: list[str]) -> None:
-        news = Table(self.spark, str(work / "new"), STORED_LOG, self.partition).read()
-        if replaces:
-            # Inside a struct, null machines and products are equal. A compacted row is never new.
-            record = F.struct(*RECORD_KEY).alias("record")
-            known = self.read([name.partition("=")[2] for name in replaces]).select(record)
-            uncompacted = news.where(F.isnull("copies")).select("*", record)
-            news = uncompacted.join(known, "record", "left_anti").drop("record")
-        written_by_others = not self.is_empty() and not self.feed.exists()
-        if written_by_others:
-            news = news.unionByName(self.read())
-        if written_by_others or (work / "new").names():
-            news.select(*LOG.names).write.parquet(str(work / "feed"))
-        if not written_by_others:
+        news = self._new_records(work / "new", replaces)
+        if self.is_empty():
             self.feed.make()
+        elif not self.feed.exists():
+            # Another program has laid out this log, so its feed starts with all that it holds.
+            news.append(self.read())
+        if news:
+            reduce(DataFrame.unionByName, news).select(*LOG.names).write.parquet(str(work / "feed"))
         super()._commit(work, replaces)
 
+    def _new_records(self, staged: Location, replaces: list[str]) -> list[DataFrame]:
+        """The staged rows, if any, whose records are not on the days that they replace."""
+        if not staged.names():
+            return []
+        rows = self._reader().load(str(staged))
+        if not replaces:
+            return [rows]
+        if (uncompacted := rows.where(F.isnull("copies"))).isEmpty():
+            return []
+        # Inside a struct, null machines and products are equal.
+        record = F.struct(*RECORD_KEY).alias("record")
+        known = self.read([name.partition("=")[2] for name in replaces]).select(record)
+        return [uncompacted.select("*", record).join(known, "record", "left_anti").drop("record")]
+
 
 def log_table(spark: SparkSession, path: str) -> StoredLog:
     """The stored log with all its notes, for the jobs that maintain it."""
