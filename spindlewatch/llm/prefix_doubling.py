@@ -7,7 +7,8 @@ has become unique starts no repeat and leaves. The passes end when none is left,
 spans the length in question.
 
 A shard holds about `task_size` positions of whole passages. `ranks` are its distinct ranks in
-order, and `slots` give each position's place among them from 1, or 0 once it has left.
+order, and `slots` give each position's place among them from 1, or 0 once it has left. Before the
+first pass it holds only its text, from which the first ranks follow.
 """
 
 import hashlib
@@ -16,7 +17,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindlewatch.llm.arrays import dense_ranks, eight_bytes, last_positions, lists_of, offsets_of
@@ -29,23 +31,31 @@ _FIRST_WIDTH = 7
 _SAMPLES_PER_RANGE = 32
 _MAX_RANGES = 1 << 17
 _RANK_BITS = 40
+_DIGEST_BYTES = 16
 
 _SHARD = (
-    "passages binary, digests array<binary>, ranks binary, slots binary, pairs long, "
+    "passages binary, digests array<binary>, pairs long, "
     "sample array<struct<head: long, tail: long>>"
 )
+_FIRST_SHARD = f"{_SHARD}, text binary, width long"
+_RANKED_SHARD = f"shard long, {_SHARD}, ranks binary, slots binary"
+
+
+def digest(passage: Column | str) -> Column:
+    """The 128 bits by which `repeated_windows` names a passage."""
+    return F.substring(F.unhex(F.sha2(passage, 256)), 1, _DIGEST_BYTES)
 
 
 def repeated_windows(passages: DataFrame, length: int, task_size: int) -> Stored:
     """Where each (`doc_id`, `passage`) has `length` bytes that a smaller `doc_id` has too.
 
-    Returns a row for every passage: its `doc_id`, its SHA-256 `digest` and the `spans` in it.
+    Returns a row for every passage: its `doc_id`, its `digest` and the `spans` in it.
     """
     width = min(_FIRST_WIDTH, (length + 1) // 2)
     offset = min(width, length - width)
     stride = max(1, task_size // _SAMPLES_PER_RANGE)
-    begin = partial(_first_ranks, width, offset, stride, task_size)
-    shards = store_shards(passages.mapInArrow(begin, _SHARD))
+    begin = partial(_first_shards, width, offset, stride, task_size)
+    shards = store_shards(passages.mapInArrow(begin, _FIRST_SHARD))
     while True:
         pairs, limits = _range_limits(shards.rows)
         if width + offset == length or not pairs:
@@ -54,7 +64,7 @@ def repeated_windows(passages: DataFrame, length: int, task_size: int) -> Stored
         next_offset = min(width, length - width)
         ask = partial(_ask_ranks, offset, limits)
         rerank = partial(_rerank, offset, next_offset, stride)
-        ranked = exchange(shards.rows, ask, _rank_pairs, rerank, f"shard long, {_SHARD}")
+        ranked = exchange(shards.rows, ask, _rank_pairs, rerank, _RANKED_SHARD)
         shards.remove()
         shards, offset = ranked, next_offset
 
@@ -80,35 +90,35 @@ def _paired(slots: np.ndarray, offset: int) -> np.ndarray:
     return np.flatnonzero((slots[:-offset] > 0) & (slots[offset:] > 0))
 
 
-def _ranked(ranks: np.ndarray, slots: np.ndarray, offset: int, stride: int) -> dict:
-    """A shard's rank columns, with a sample of the pairs that it will form at `offset`."""
-    positions = _paired(slots, offset)
+def _pair_sample(ranks: np.ndarray, positions: np.ndarray, offset: int, stride: int) -> dict:
+    """How many pairs a shard will form at `offset`, and some of them, given a rank per position."""
     drawn = positions[::stride]
-    heads, tails = ranks[slots[drawn] - 1], ranks[slots[drawn + offset] - 1]
-    return {
-        "ranks": [pack(ranks, ascending=True)],
-        "slots": [pack(slots)],
-        "pairs": [len(positions)],
-        "sample": lists_of(np.zeros(len(drawn)), 1, head=heads, tail=tails),
-    }
+    sample = lists_of(np.zeros(len(drawn)), 1, head=ranks[drawn], tail=ranks[drawn + offset])
+    return {"pairs": [len(positions)], "sample": sample}
+
+
+def _first_ranks(text: bytes, sizes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The next `width` bytes of each position as a number, and whether they lie in one passage."""
+    prefixes = eight_bytes(text).copy().byteswap() >> np.uint64(64 - 8 * width)
+    inside = np.ones(len(text), bool)
+    inside[last_positions(np.cumsum(sizes), width)] = False
+    return prefixes.view(np.int64), inside
 
 
-def _first_ranks(
+def _first_shards(
     width: int, offset: int, stride: int, size: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for doc_ids, passages in _shardfuls(batches, size):
         # An unranked byte after each passage keeps pairs from reaching into the next one.
-        sizes = np.array([len(passage) + 1 for passage in passages])
-        words = eight_bytes(b"\0".join([*passages, b""])).copy().byteswap()
-        prefixes = (words >> np.uint64(64 - 8 * width)).astype(np.int64)
-        ranks, slots = dense_ranks(prefixes)
-        slots += 1
-        slots[last_positions(np.cumsum(sizes), width)] = 0
+        text, sizes = b"\0".join([*passages, b""]), np.array([len(own) + 1 for own in passages])
+        ranks, inside = _first_ranks(text, sizes, width)
         yield pa.record_batch(
             {
                 "passages": [pack(doc_ids, sizes)],
-                "digests": [[hashlib.sha256(passage).digest() for passage in passages]],
-                **_ranked(ranks, slots, offset, stride),
+                "digests": [[hashlib.sha256(own).digest()[:_DIGEST_BYTES] for own in passages]],
+                **_pair_sample(ranks, _paired(inside, offset), offset, stride),
+                "text": [zstandard.compress(text)],
+                "width": [width],
             }
         )
 
@@ -131,8 +141,14 @@ class _Pairs:
     """A shard's distinct rank pairs in order, and which of them starts at each position."""
 
     def __init__(self, shard: dict, offset: int):
-        [ranks], [slots] = unpack(shard["ranks"]), unpack(shard["slots"])
         self.doc_ids, self.sizes = unpack(shard["passages"])
+        if "text" in shard:
+            text = zstandard.decompress(shard["text"])
+            prefixes, inside = _first_ranks(text, self.sizes, shard["width"])
+            ranks, places = dense_ranks(prefixes)
+            slots = (places + 1) * inside
+        else:
+            [ranks], [slots] = unpack(shard["ranks"]), unpack(shard["slots"])
         self.positions = _paired(slots, offset)
         bits = len(ranks).bit_length()
         both = slots[self.positions] << bits | slots[self.positions + offset]
@@ -177,8 +193,16 @@ def _rerank(
     repeats = (answers & 1 == 1) | (np.bincount(pairs.pair_of) > 1)
     slots = np.zeros(pairs.sizes.sum(), np.int64)
     slots[pairs.positions] = (np.cumsum(repeats) * repeats)[pairs.pair_of]
-    kept = {name: [shard[name]] for name in ("shard", "passages", "digests")}
-    return pa.table(kept | _ranked(answers[repeats] >> 1, slots, next_offset, stride))
+    ranks = answers[repeats] >> 1
+    by_position = np.append(0, ranks)[slots]
+    return pa.table(
+        {
+            **{name: [shard[name]] for name in ("shard", "passages", "digests")},
+            **_pair_sample(by_position, _paired(slots, next_offset), next_offset, stride),
+            "ranks": [pack(ranks, ascending=True)],
+            "slots": [pack(slots)],
+        }
+    )
 
 
 def _ask_owners(offset: int, limits: np.ndarray, shard: dict):

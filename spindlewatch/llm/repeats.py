@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindlewatch.llm.frames import SPANS, merge_spans, store, utf8
-from spindlewatch.llm.prefix_doubling import repeated_windows
+from spindlewatch.llm.prefix_doubling import digest, repeated_windows
 from spindlewatch.llm.winnowing import shared_passages
 
 
@@ -97,7 +97,7 @@ def _document_spans(passages: DataFrame, windows: DataFrame) -> DataFrame:
         "doc_id",
         "version",
         F.col("start").alias("origin"),
-        F.unhex(F.sha2("passage", 256)).alias("digest"),
+        digest("passage").alias("digest"),
         F.array(whole).cast(SPANS).alias("whole"),
     )
     spans = (
