@@ -64,14 +64,14 @@ def repeated_windows(passages: DataFrame, length: int, task_size: int) -> Stored
         next_offset = min(width, length - width)
         ask = partial(_ask_ranks, offset, limits)
         rerank = partial(_rerank, offset, next_offset, stride)
-        ranked = exchange(shards.rows, ask, _rank_pairs, rerank, _RANKED_SHARD)
+        ranked = exchange(shards.rows, len(limits) + 1, ask, _rank_pairs, rerank, _RANKED_SHARD)
         shards.remove()
         shards, offset = ranked, next_offset
 
     ask = partial(_ask_owners, offset, limits)
     schema = "doc_id long, digest binary, spans array<struct<start: long, end: long>>"
     spans = partial(_spans, offset, length)
-    found = exchange(shards.rows, ask, _has_smaller_owner, spans, schema)
+    found = exchange(shards.rows, len(limits) + 1, ask, _has_smaller_owner, spans, schema)
     shards.remove()
     return found
 
@@ -155,8 +155,11 @@ class _Pairs:
         distinct, self.pair_of = dense_ranks(both)
         self.columns = [ranks[(distinct >> bits) - 1], ranks[(distinct & (1 << bits) - 1) - 1]]
 
-    def cuts(self, limits: np.ndarray) -> np.ndarray:
-        return np.searchsorted(np.rec.fromarrays(self.columns), limits)
+    def ranges(self, limits: np.ndarray) -> np.ndarray:
+        """The range of each pair: the number of limits up to it."""
+        cuts = np.searchsorted(np.rec.fromarrays(self.columns), limits)
+        sizes = np.diff(cuts, prepend=0, append=len(self.columns[0]))
+        return np.repeat(np.arange(len(sizes)), sizes)
 
     def owners(self) -> np.ndarray:
         """The `doc_id` of each position."""
@@ -177,7 +180,7 @@ def _smallest(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
 
 def _ask_ranks(offset: int, limits: np.ndarray, shard: dict):
     pairs = _Pairs(shard, offset)
-    return pairs.columns, pairs.cuts(limits)
+    return pairs.columns, pairs.ranges(limits)
 
 
 def _rank_pairs(key_range: int, columns: np.ndarray) -> np.ndarray:
@@ -207,7 +210,7 @@ def _rerank(
 
 def _ask_owners(offset: int, limits: np.ndarray, shard: dict):
     pairs = _Pairs(shard, offset)
-    return [*pairs.columns, _smallest(pairs.owners(), pairs.pair_of)], pairs.cuts(limits)
+    return [*pairs.columns, _smallest(pairs.owners(), pairs.pair_of)], pairs.ranges(limits)
 
 
 def _has_smaller_owner(_: int, columns: np.ndarray) -> np.ndarray:

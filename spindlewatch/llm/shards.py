@@ -1,4 +1,4 @@
-"""Compare the sorted keys of many shards through two shuffles.
+"""Compare the sorted keys of many shards by shuffling them into key ranges.
 
 Finding repeats takes about one key per byte of text, far too many for a Spark row each. So a
 *shard* is a row that holds arrays, and its distinct keys travel in one compressed packet per key
@@ -6,6 +6,8 @@ range. Positions never leave their shard, and however common a key is, each shar
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +15,11 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindlewatch.llm.arrays import offsets_of
+from spindlewatch.llm.arrays import offsets_of, scramble
 from spindlewatch.llm.frames import Stored, store
 
-_PACKETS = "shard long, key_range long, packet binary"
+_PACKETS = "target long, runs binary, values binary"
+_PACKETS_PER_GROUP = 512
 
 
 def pack(*columns: np.ndarray, ascending: bool = False) -> bytes:
@@ -48,46 +51,93 @@ def store_shards(rows: DataFrame) -> Stored:
 
 def exchange(
     shards: DataFrame,
+    ranges: int,
     ask: Callable[[dict], tuple[Sequence[np.ndarray], np.ndarray]],
     answer: Callable[[int, np.ndarray], np.ndarray],
     finish: Callable[[dict, np.ndarray], pa.Table],
     schema: str,
 ) -> Stored:
-    """Shuffle all shards' keys by range, and shuffle one answer per key back.
+    """Shuffle all shards' keys into so many `ranges`, and shuffle one answer per key back.
 
-    `ask(shard)` gives sorted key columns and the indexes at which the ranges part them.
+    `ask(shard)` gives sorted key columns and the range of each key.
     `answer(range, columns)` sees a range's keys from all shards and gives an integer for each.
     `finish(shard, answers)` gets those in the order of `ask` and returns rows of `schema`.
     """
+    # With many ranges, a packet per shard and range would be tiny. Keys then go to ever narrower
+    # bands of ranges, and the answers return the same way.
+    bands = [1]
+    while bands[0] * _PACKETS_PER_GROUP < ranges:
+        bands.insert(0, bands[0] * _PACKETS_PER_GROUP)
+    return_bands = [*bands[-2::-1], 0]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 [shard] = batch.slice(row, 1).to_pylist()
-                columns, cuts = ask(shard)
-                bounds = np.concatenate([[0], cuts, [len(columns[0])]])
-                used = np.flatnonzero(np.diff(bounds))
-                parts = ([column[bounds[n] : bounds[n + 1]] for column in columns] for n in used)
-                packets = pa.array((pack(*part, ascending=True) for part in parts), pa.binary())
-                sender = np.full(len(used), shard["shard"])
-                yield pa.record_batch({"shard": sender, "key_range": used, "packet": packets})
+                columns, range_of = ask(shard)
+                starts = np.flatnonzero(np.diff(range_of, prepend=-1))
+                sizes = np.diff(starts, append=len(range_of))
+                runs = np.array([np.full(len(starts), shard["shard"]), range_of[starts], sizes])
+                yield from _packets(runs, np.array(columns), bands[0]).to_batches()
 
     def reply(packets: pa.Table) -> pa.Table:
-        asked = [unpack(packet.as_py()) for packet in packets["packet"]]
-        cuts = offsets_of([columns.shape[1] for columns in asked])[1:-1]
-        asked = np.concatenate(asked, axis=1)
-        answers = np.split(answer(packets["key_range"][0].as_py(), asked), cuts)
-        replies = pa.array([pack(part, ascending=part.dtype != bool) for part in answers])
-        return packets.select(["shard", "key_range"]).append_column("packet", replies)
-
-    def receive(shard: pa.Table, replies: pa.Table) -> pa.Table:
-        parts = [unpack(packet.as_py())[0] for packet in replies.sort_by("key_range")["packet"]]
-        return finish(shard.to_pylist()[0], np.concatenate([np.empty(0, np.int64), *parts]))
-
-    replies = shards.mapInArrow(send, _PACKETS).groupBy("key_range").applyInArrow(reply, _PACKETS)
+        runs, columns = _contents(packets)
+        return _packets(runs, answer(int(runs[1, 0]), columns)[None], return_bands[0])
+
+    def receive(shard: pa.Table, packets: pa.Table) -> pa.Table:
+        answers = np.empty(0, np.int64)
+        if packets.num_rows:
+            runs, columns = _contents(packets)
+            [answers] = _reordered(columns, runs[2], np.argsort(runs[1]))
+        return finish(shard.to_pylist()[0], answers)
+
+    asked = reduce(_passed_on, bands[1:], shards.mapInArrow(send, _PACKETS))
+    answered = asked.groupBy("target").applyInArrow(reply, _PACKETS)
     # Answers are far smaller than keys, and storing them frees the keys' disk for the next step.
-    replies = store(replies)
-    together = shards.groupBy("shard").cogroup(replies.rows.groupBy("shard"))
+    replies = store(reduce(_passed_on, return_bands[1:], answered))
+    together = shards.groupBy("shard").cogroup(replies.rows.groupBy("target"))
     finished = store(together.applyInArrow(receive, schema))
     replies.remove()
     return finished
+
+
+def _passed_on(packets: DataFrame, band: int) -> DataFrame:
+    def regroup(group: pa.Table) -> pa.Table:
+        return _packets(*_contents(group), band)
+
+    return packets.groupBy("target").applyInArrow(regroup, _PACKETS)
+
+
+def _packets(runs: np.ndarray, columns: np.ndarray, band: int) -> pa.Table:
+    """Address columns that come in runs of (shard, range, size): to a band, or for 0 to the shard.
+
+    A band of n ranges is shared out to n groups by shard, so a group is as large as one range.
+    """
+    senders, ranges, sizes = runs
+    targets = senders
+    if band:
+        targets = ranges // band * band + (scramble(senders.view(np.uint64)) % band).view(np.int64)
+    order = np.argsort(targets, kind="stable")
+    columns, runs, targets = _reordered(columns, sizes, order), runs[:, order], targets[order]
+    starts, offsets = np.flatnonzero(np.diff(targets, prepend=-1)), offsets_of(runs[2])
+    bounds, rising = list(pairwise([*starts, len(targets)])), columns.dtype != bool
+    values = (pack(*columns[:, offsets[a] : offsets[b]], ascending=rising) for a, b in bounds)
+    return pa.table(
+        {
+            "target": targets[starts],
+            "runs": pa.array((pack(*runs[:, a:b]) for a, b in bounds), pa.binary()),
+            "values": pa.array(values, pa.binary()),
+        }
+    )
+
+
+def _contents(packets: pa.Table) -> list[np.ndarray]:
+    return [np.hstack([unpack(own.as_py()) for own in packets[key]]) for key in ("runs", "values")]
+
+
+def _reordered(columns: np.ndarray, sizes: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Columns that come in runs of these sizes, with the runs in another order."""
+    if (np.diff(order) > 0).all():
+        return columns
+    shifts = offsets_of(sizes)[order] - offsets_of(sizes[order])[:-1]
+    return columns.take(np.arange(columns.shape[1]) + np.repeat(shifts, sizes[order]), axis=1)

@@ -41,7 +41,7 @@ def shared_passages(texts: DataFrame, length: int, block_bytes: int) -> Stored:
     def ask(block: dict):
         keys = np.sort(_anchor_runs(block, length)[2])
         keys = keys[np.diff(keys, prepend=-1) > 0]
-        return [keys], np.searchsorted(keys, np.arange(1, ranges) * ((1 << _KEY_BITS) // ranges))
+        return [keys], keys // ((1 << _KEY_BITS) // ranges + 1)
 
     def in_several_blocks(_: int, columns: np.ndarray) -> np.ndarray:
         _, key_of, counts = np.unique(columns[0], return_inverse=True, return_counts=True)
@@ -49,7 +49,7 @@ def shared_passages(texts: DataFrame, length: int, block_bytes: int) -> Stored:
 
     schema = "doc_id long, version long, start long, anchor long, passage binary"
     cut = partial(_cut_passages, length)
-    passages = exchange(blocks.rows, ask, in_several_blocks, cut, schema)
+    passages = exchange(blocks.rows, ranges, ask, in_several_blocks, cut, schema)
     blocks.remove()
     return passages
 

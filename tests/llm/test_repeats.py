@@ -45,7 +45,8 @@ def assert_exact(spark, rows, length, **options):
     assert sorted(got, key=repr) == sorted(wanted, key=repr)
 
 
-def test_awkward_texts_over_many_shards_and_ranges(spark):
+def test_awkward_texts_over_many_shards_and_ranges(spark, monkeypatch):
+    monkeypatch.setattr("spindlewatch.llm.shards._PACKETS_PER_GROUP", 3)
     assert_exact(spark, AWKWARD, 50, task_size=1024)
 
 

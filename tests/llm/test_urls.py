@@ -19,6 +19,7 @@ from spindlewatch.llm.urls import (
 )
 from tests.llm.support import corpus, table, with_clashes
 
+# All hosts in these tests are made up.
 GOOD, BAD = "garden river music school".split(), "casino poker bonus pills".split()
 NEUTRAL = "best my city daily top".split()
 
