@@ -89,7 +89,7 @@ class _TreeBuilder:
 
     def add_text(self, raw: str) -> None:
         if raw and not self._open[-1].unseen:
-            text = unescape(_ENDLESS_REFERENCE.sub("�", raw)) if "&" in raw else raw
+            text = unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
             self._parts.append(text)
             self._after_break &= text.isspace()
             if self._open[-1].in_link:

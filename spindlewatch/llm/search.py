@@ -30,8 +30,9 @@ _TILE_QUERIES = 256
 _TILE_VECTORS = 4096
 _RESOLVED_AT_ONCE = 1 << 20
 _QUERIES_PER_BLOCK = 1 << 16
-# The inner product of two vectors below this norm fits a long.
-_MAX_NORM = 2.0**31
+_MAX_SCORE = 2**63 - 1
+# Lists hold scores times this, so that even those of the largest vectors fit single precision.
+_LIST_SCALE = 2.0**-40
 
 # The rows (queries) and columns (vectors) of some entries of a tile.
 _Entries = tuple[np.ndarray, np.ndarray]
@@ -53,7 +54,7 @@ def top_k(
 
     Ties go to the smaller `vec_id`, and a query with fewer candidates gets them all. A shorter
     vector counts as padded with zeros. A row takes no part if its id, its vector or a component is
-    null, or if its norm reaches 2^31, as its scores could then overflow. Repeated candidates are
+    null. A score too large for a long counts as 2^63 - 1, with its sign. Repeated candidates are
     listed repeatedly, and of queries with one id the smallest vector counts.
     """
     if k < 1 or lists < 1:
@@ -69,8 +70,7 @@ def top_k(
 
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") ** 2)
-    return typed.where(F.col("vec_id").isNotNull() & (squares < _MAX_NORM**2))
+    return typed.where(F.isnotnull("vec_id") & F.forall("vector", lambda x: x.isNotNull()))
 
 
 def _search(queries: DataFrame, vectors: DataFrame, k: int, lists: int) -> DataFrame:
@@ -86,7 +86,8 @@ def _search(queries: DataFrame, vectors: DataFrame, k: int, lists: int) -> DataF
         rank = F.row_number().over(by_score).alias("rank")
         return scored.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
-    kth = best(partial(_list_heads, k)).where(F.col("rank") == k).toArrow()
+    kth = best(partial(_list_heads, k)).where(F.col("rank") == k)
+    kth = kth.where(F.col("score") > -_MAX_SCORE).toArrow()
     cutoffs = np.full(len(ids), -np.inf)
     cutoffs[np.searchsorted(ids, kth["query_id"].to_numpy())] = kth["score"].to_numpy()
     shared_cutoffs = context.broadcast(cutoffs)
@@ -109,7 +110,7 @@ def _sufficient_entries(
     cutoffs: Broadcast, partials: np.ndarray, tile: slice, error: np.ndarray
 ) -> _Entries:
     """The vectors that pass the uniform threshold in a list, and may still reach the cutoff."""
-    cutoff = cutoffs.value[tile] - error
+    cutoff = (cutoffs.value[tile] - error) * _LIST_SCALE
     threshold = np.nextafter((cutoff / len(partials)).astype(np.float32), -np.inf)
     rows, columns = np.nonzero((partials >= threshold[:, None]).any(axis=0))
     in_reach = partials[:, rows, columns].sum(axis=0, dtype=float) >= cutoff[rows]
@@ -121,10 +122,10 @@ def _scan(
 ) -> Iterator[pa.RecordBatch]:
     """This task's k best per query among the entries that `choose` picks from the lists."""
     query_ids, queries = shared.value
-    width = queries.shape[1]
-    query_slices = np.array_split(queries.astype(np.float32), lists, axis=1)
+    width, norms = queries.shape[1], np.linalg.norm(queries, axis=1)
+    query_slices = np.array_split(queries.astype(np.float32) * _LIST_SCALE, lists, axis=1)
     # Rounding moves a score by less than this, times the norm of the vector.
-    errors = np.linalg.norm(queries, axis=1) * (width + lists + 2) * 2.0**-23
+    errors = norms * (width + lists + 2) * 2.0**-23
     tiles = [slice(start, start + _TILE_QUERIES) for start in range(0, len(queries), _TILE_QUERIES)]
     best = [np.empty((3, 0), np.int64) for _ in tiles]
     parts = (b.slice(at, _TILE_VECTORS) for b in batches for at in range(0, len(b), _TILE_VECTORS))
@@ -135,19 +136,24 @@ def _scan(
         for number, tile in enumerate(tiles):
             partials = np.stack([own[tile] @ other.T for own, other in zip(query_slices, slices)])
             rows, columns = choose(partials, tile, errors[tile] * longest)
-            scores = _exact_scores(queries[tile], rows, vectors, columns)
+            fits = norms[tile].max() * longest < _MAX_SCORE / 2
+            asking = queries[tile] if fits else queries[tile].astype(object)
+            scores = _exact_scores(asking, rows, vectors, columns)
             found = np.stack([query_ids[tile][rows], ids[columns], scores])
             best[number] = _k_best(np.hstack([best[number], found[:, found[0] != found[1]]]), k)
     for found in best:
         yield pa.record_batch(list(np.ascontiguousarray(found)), ["query_id", "vec_id", "score"])
 
 
-def _exact_scores(queries, rows, vectors, columns) -> np.ndarray:
+def _exact_scores(
+    queries: np.ndarray, rows: np.ndarray, vectors: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
     scores = np.empty(len(rows), np.int64)
     step = _RESOLVED_AT_ONCE // (queries.shape[1] + 1) + 1
     for start in range(0, len(rows), step):
         some = slice(start, start + step)
-        scores[some] = np.einsum("ij,ij->i", queries[rows[some]], vectors[columns[some]])
+        products = queries[rows[some]] * vectors[columns[some]]
+        scores[some] = products.sum(axis=1).clip(-_MAX_SCORE, _MAX_SCORE)
     return scores
 
 

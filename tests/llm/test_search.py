@@ -11,10 +11,14 @@ from spindlewatch.llm.search import quantize, top_k
 from tests.llm.support import stored_rows, table, with_clashes
 
 
+def product(a, b):
+    return max(1 - 2**63, min(sum(map(mul, a, b)), 2**63 - 1))
+
+
 def plain_top_k(asking, rows, k):
     found = []
     for query_id, query in asking:
-        scored = sorted((-sum(map(mul, query, v)), own) for own, v in rows if own != query_id)
+        scored = sorted((-product(query, v), own) for own, v in rows if own != query_id)
         found += [(query_id, rank, own, -score) for rank, (score, own) in enumerate(scored[:k], 1)]
     return sorted(found)
 
@@ -26,8 +30,8 @@ def search(spark, asking, rows, **options):
 
 @pytest.mark.parametrize(
     "low, high, lists",
-    [(-1000, 1000, 2), (-1, 2, 3), (10**8, 10**8 + 3, 2), (-9, 9, 20)],
-    ids=["spread", "many ties", "closer than floats can tell", "more lists than dimensions"],
+    [(-1000, 1000, 2), (-1, 2, 3), (10**8, 10**8 + 3, 2), (-9, 9, 20), (-(2**63), 2**62, 2)],
+    ids=["spread", "many ties", "closer than floats can tell", "many lists", "beyond a long"],
 )
 def test_the_result_is_exact(spark, low, high, lists):
     rows = list(enumerate(np.random.default_rng(0).integers(low, high, (400, 7)).tolist()))
@@ -43,7 +47,7 @@ def test_several_blocks_of_queries_and_a_vector_that_is_a_third_of_all(spark):
 
 def test_awkward_vectors(spark):
     usable = [(1, [1, 2, 3]), (2, [-4]), (3, []), (4, [0, 0, 0, 9]), (5, [2, 2]), (5, [2, 2])]
-    rows = [*usable, (6, None), (7, [1, None]), (None, [9, 9]), (8, [2**31])]
+    rows = [*usable, (6, None), (7, [1, None]), (None, [9, 9])]
     assert search(spark, rows, rows) == plain_top_k(usable[:-1], usable, 10)
 
 
@@ -52,9 +56,9 @@ def test_empty_tables(spark):
 
 
 def test_quantizing_rounds_down_and_voids_what_is_not_finite(spark):
-    rows = table(spark, "x array<float>", [([0.5, -1e-9, math.nan, -math.inf, None],), (None,)])
+    rows = table(spark, "x array<float>", [([0.5, -1e-9, math.nan, -math.inf, 1e30],), (None,)])
     found = [row[0] for row in rows.select(quantize("x")).collect()]
-    assert found == [[512, -1, None, None, None], None]
+    assert found == [[512, -1, None, None, 2**63 - 1], None]
 
 
 def test_the_query_searches_for_every_hundredth_embedding(spark, small_data):
