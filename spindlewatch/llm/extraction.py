@@ -20,6 +20,7 @@ from spindlewatch.llm.page_features import (
     node_features,
 )
 from spindlewatch.llm.tree_model import Forest, Potentials, content_marginals, fit_potentials
+from spindlewatch.operators.cleaning import with_column_once
 
 PRIOR = Potentials(
     np.array(list(PRIOR_WEIGHTS.values())),
@@ -104,12 +105,9 @@ def label_by_markup(pages: DataFrame, max_pages: int = 500) -> DataFrame:
         return pa.array((_declared_text(parse(html.as_py())) for html in sources), pa.string())
 
     drawn = pages.select("page_id").orderBy(F.xxhash64("page_id")).limit(max_pages)
-    return (
-        pages.join(F.broadcast(drawn), "page_id", "left_semi")
-        .groupBy("page_id")
-        .agg(F.min("html").alias("html"))
-        .select("html", F.explode(F.array(declared(readable("html")))).alias("main_text"))
-    )
+    sample = pages.join(F.broadcast(drawn), "page_id", "left_semi")
+    sample = sample.groupBy("page_id").agg(F.min("html").alias("html"))
+    return with_column_once(sample, "main_text", declared(readable("html")))
 
 
 def _declared_text(nodes: list[Node]) -> str | None:
