@@ -1,9 +1,10 @@
 """Encode texts with a Hugging Face `tokenizers` file."""
 
 import os
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tokenizers
@@ -12,7 +13,7 @@ ID_BYTES = 4
 PORTION_BYTES = 8 << 20
 
 _MEMORY_BYTES = 64 << 20
-_WORDS_AT_ONCE = 1024
+_WORDS_AT_ONCE = 128
 _SPACING_PROBES = ["one two", " one\ttwo\r\n\nthree  ", "it 's 12 3 !? \u0301e"]
 
 
@@ -30,7 +31,7 @@ class Encoder:
         self._definition = Path(path).read_text(encoding="utf-8")
         self._by_word = by_word
         probes = pa.array(_SPACING_PROBES)
-        if by_word and self._ids_by_word(probes) != self._ids(probes, 1):
+        if by_word and self._ids_by_word(probes) != self._ids_whole(probes):
             raise ValueError(f"{path} encodes white space, so it cannot be applied by word")
 
     def __getstate__(self) -> dict:
@@ -38,23 +39,32 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of texts that are not null."""
-        ids = self._ids_by_word(texts) if self._by_word else self._ids(texts, 1)
+        ids = self._ids_by_word(texts) if self._by_word else self._ids_whole(texts)
         ends, values = ids.offsets.to_numpy() * ID_BYTES, ids.values.to_numpy().astype("<u4")
         buffers = [None, pa.py_buffer(ends), pa.py_buffer(values)]
         return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
 
-    def _ids(self, texts: pa.Array, at_once: int) -> pa.ListArray:
-        encode = self._tokenizer.encode_batch_fast
-        batches = (texts[at : at + at_once].to_pylist() for at in range(0, len(texts), at_once))
-        ids = (own.ids for batch in batches for own in encode(batch, add_special_tokens=False))
-        return pa.array(ids, pa.list_(pa.uint32()))
+    def _ids_whole(self, texts: pa.Array) -> pa.ListArray:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return pa.array((encode([text.as_py()])[0].ids for text in texts), pa.list_(pa.uint32()))
+
+    def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
+        """Encode many words as one sequence, which spares an object for each."""
+        encode = partial(self._tokenizer.encode, is_pretokenized=True, add_special_tokens=False)
+        listed, ids, counts = words.to_numpy(zero_copy_only=False).tolist(), [], [[0]]
+        for start in range(0, len(listed), _WORDS_AT_ONCE):
+            encoding = encode(some := listed[start : start + _WORDS_AT_ONCE])
+            ids += encoding.ids
+            counts.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
+        offsets = np.cumsum(np.concatenate(counts), dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, np.array(ids, np.uint32))
 
     def _ids_by_word(self, texts: pa.Array) -> pa.ListArray:
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
         known = self._memory.filter(pc.is_in(self._memory["word"], coded.dictionary))
         unknown = coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, known["word"])))
-        learnt = pa.table({"word": unknown, "ids": self._ids(unknown, _WORDS_AT_ONCE)})
+        learnt = pa.table({"word": unknown, "ids": self._ids_of_words(unknown)})
         # Common words were met first, so it is the later half of a full memory that goes.
         kept = len(self._memory) // (2 if self._memory.nbytes > _MEMORY_BYTES else 1)
         self._memory = pa.concat_tables([self._memory.slice(0, kept), learnt])
