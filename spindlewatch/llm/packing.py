@@ -108,13 +108,13 @@ def cut_pieces(
     or empty text is one piece of one token. Every row is cut, also a repeated one or one without
     an id. Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = encoder.broadcast(docs.sparkSession)
     end, full = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for portion in portions(batch["text"], PORTION_BYTES):
-                encoded = shared.value.encode(batch["text"][portion]).to_pylist()
+                encoded = shared().encode(batch["text"][portion]).to_pylist()
                 rows, numbers, pieces = zip(
                     *(
                         (row, number, ids[start : start + full])

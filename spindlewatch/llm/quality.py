@@ -142,11 +142,12 @@ def grade_documents(
     """
     if not 1 <= min_grade <= len(model.thresholds):
         raise ValueError(f"min_grade must lie between 1 and {len(model.thresholds)}")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.thresholds))
 
     @F.arrow_udf("expected double, tail double")
     def grade(texts: pa.Array) -> pa.Array:
-        tails = np.hstack([_tails(texts[p], shared.value) for p in portions(texts, PORTION_BYTES)])
+        own = QualityModel(*shared.value)
+        tails = np.hstack([_tails(texts[part], own) for part in portions(texts, PORTION_BYTES)])
         columns = [tails.sum(axis=0), tails[min_grade - 1]]
         return pa.StructArray.from_arrays(columns, ["expected", "tail"])
 

@@ -26,11 +26,11 @@ def length_histogram(docs: DataFrame, encoder: Encoder) -> DataFrame:
     Every row counts, also a repeated one, with its whole text. Null and empty texts have length 0.
     Other columns are ignored, and an empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = encoder.broadcast(docs.sparkSession)
 
     @F.arrow_udf("long")
     def count_tokens(texts: pa.Array) -> pa.Array:
-        encoded = (shared.value.encode(texts[part]) for part in portions(texts, PORTION_BYTES))
+        encoded = (shared().encode(texts[part]) for part in portions(texts, PORTION_BYTES))
         sizes = pa.concat_arrays([pc.binary_length(ids) for ids in encoded])
         return pc.divide(sizes.cast(pa.int64()), ID_BYTES)
 

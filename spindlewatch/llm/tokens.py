@@ -1,6 +1,7 @@
 """Encode texts with a Hugging Face `tokenizers` file."""
 
 import os
+from collections.abc import Callable
 from functools import cached_property, partial
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tokenizers
+from pyspark.sql import SparkSession
 
 ID_BYTES = 4
 PORTION_BYTES = 8 << 20
@@ -34,8 +36,21 @@ class Encoder:
         if by_word and self._ids_by_word(probes) != self._ids_whole(probes):
             raise ValueError(f"{path} encodes white space, so it cannot be applied by word")
 
-    def __getstate__(self) -> dict:
-        return {"_definition": self._definition, "_by_word": self._by_word}
+    def broadcast(self, spark: SparkSession) -> Callable[[], "Encoder"]:
+        """Send this encoder to the executors; tasks call the result to get it.
+
+        Only plain values travel, so executors need not have this package. The tasks of one worker
+        share them, and with them the words that were encoded before.
+        """
+        plain = {"_definition": self._definition, "_by_word": self._by_word}
+        state = spark.sparkContext.broadcast(plain)
+
+        def in_task() -> Encoder:
+            encoder = Encoder.__new__(Encoder)
+            encoder.__dict__ = state.value
+            return encoder
+
+        return in_task
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of texts that are not null."""
