@@ -43,6 +43,8 @@ _KIND_TABLE = bytes(
 _STYLE_FEATURES = 258
 _WORD_BITS = 20
 FEATURES = _STYLE_FEATURES + (1 << _WORD_BITS)
+# A word's first bytes count as words too, so its forms share evidence in any language.
+_STEM_BYTES = (4, 6, 8)
 _FEATURE_LIST = "array<struct<feature: int, value: float>>"
 
 
@@ -65,7 +67,7 @@ def fit_quality_model(
     """Fit the model to `ratings` of (`doc_id`, `grade`), with grades from 0 to `grades` - 1.
 
     The fit takes at most `max_examples` rated documents, chosen by a hash of their id. It uses all
-    style features, and the `max_words` hashed words that best explain what style alone gets wrong.
+    style features, and the `max_words` words or stems that best explain what style gets wrong.
     These limits bound the values that are collected. A weight's prior is normal, with a deviation
     that nears `prior_scale` as the evidence for its feature grows, so chance findings stay small.
 
@@ -172,30 +174,38 @@ def keep_graded(
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """A row of style features per text, and the (text, feature, value) of each hashed word.
+    """A row of style features per text, and the (text, feature, value) of each word and stem.
 
     Style is measured in shares of the text. A word's value soon levels off with its uses, and a
     long text does not dilute it, as a few insults are enough.
     """
     words = Words(texts)
-    hashed = (words.hashes >> np.uint64(64 - _WORD_BITS)).astype(np.int64)
-    used = np.sort(words.owners << _WORD_BITS | hashed)
-    firsts = np.flatnonzero(np.diff(used, prepend=-1))
-    used, uses = used[firsts], np.diff(firsts, append=len(used))
+    whole = _in_text(words.owners, words.hashes)
+    stems = (_in_text(words.owners[at], hashes) for at, hashes in map(words.stems, _STEM_BYTES))
+    used, uses = _tally(np.concatenate([whole, *stems]))
     owners = used >> _WORD_BITS
 
     style = np.zeros((len(texts), _STYLE_FEATURES))
     for row, text in enumerate(texts.to_pylist()):
         kinds = np.frombuffer(text.translate(_KIND_TABLE), np.uint8)
         style[row, :256] = np.bincount(kinds[:-1] << 4 | kinds[1:], minlength=256)
-    stutters = words.owners[1:][(np.diff(hashed) == 0) & (np.diff(words.owners) == 0)]
+    stutters = words.owners[1:][np.diff(whole) == 0]
     style[:, 256] = np.bincount(stutters, minlength=len(texts))
-    style[:, 257] = words.counts - np.bincount(owners, minlength=len(texts))
+    style[:, 257] = words.counts - np.bincount(_tally(whole)[0] >> _WORD_BITS, minlength=len(texts))
     style[:, :256] /= np.maximum(style[:, :256].sum(axis=1, keepdims=True), 1)
     style[:, 256:] /= np.maximum(words.counts[:, None], 1)
     return np.sqrt(style), owners, _STYLE_FEATURES + used % (1 << _WORD_BITS), uses / (uses + 1)
 
 
+def _in_text(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """A text's number and a hash's bucket, as one integer."""
+    return owners << _WORD_BITS | (hashes >> np.uint64(64 - _WORD_BITS)).astype(np.int64)
+
+
+def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(keys, return_counts=True)
+
+
 def _tails(texts: pa.Array, model: QualityModel) -> np.ndarray:
     """For each grade above 0, each text's probability of that grade or a better one."""
     style, owners, words, values = _features(texts)

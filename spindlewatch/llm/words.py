@@ -30,7 +30,7 @@ class Words:
         self.owners = np.repeat(np.arange(len(raw)), self.counts)
 
         lengths = self.ends - self.starts
-        eights = eight_bytes(self.data)
+        eights = self._eights = eight_bytes(self.data)
         beyond_word = (8 * np.maximum(8 - lengths, 0)).astype(np.uint64)
         hashes = scramble(eights[self.starts] << beyond_word >> beyond_word)
         longer = np.flatnonzero(lengths > 8)
@@ -46,6 +46,11 @@ class Words:
         firsts = np.flatnonzero(self.owners[:count] == self.owners[size - 1 :])
         return firsts, hashes[firsts]
 
+    def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words of at least `size` bytes, which is 1 to 8, and the hash of their first ones."""
+        words = np.flatnonzero(self.ends - self.starts >= size)
+        return words, scramble(scramble(self._eights[self.starts[words]] & (1 << 8 * size) - 1))
+
     def phrases(self, firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The words from each first up to each end, with one or more spaces between them."""
         bounds = zip(self.starts[firsts].tolist(), self.ends[ends - 1].tolist())

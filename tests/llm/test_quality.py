@@ -43,6 +43,14 @@ def test_held_out_documents_are_kept_if_clean_and_rejected_if_not(spark):
     assert tested.groupby("grade").expected_grade.mean().is_monotonic_increasing
 
 
+def test_an_unseen_form_of_a_rated_insult_is_rejected(spark):
+    # Words that begin with "zonk" stand in for the forms of an insult.
+    docs = corpus(spark, [(n, prose(n, 40) + f" zonk{prose(-n, 1)}" * (n % 2)) for n in range(140)])
+    model = fit_quality_model(docs, ratings(spark, [(n, 1 - n % 2) for n in range(120)]), grades=2)
+    kept = keep_graded(docs.where("doc_id >= 120"), model, min_grade=1)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(120, 140, 2))
+
+
 def test_awkward_documents_and_ratings(spark):
     # The word "zonk" stands in for an insult.
     rows = [(n, prose(n, 40) + " zonk" * (n % 2)) for n in range(120)]
