@@ -3,7 +3,8 @@
 A message has `conv_id`, `turn`, `role` and `text`. One that calls tools also has `tool_calls`, and
 a tool's result has the `tool_call_id` that it answers. Either column may be absent. A message with
 the results of its calls is an *exchange*. Work is done per exchange, never per conversation, so a
-conversation may be of any length.
+conversation may be of any length. Links and positions are worked out on an outline of the messages,
+and their texts join in from a second scan.
 """
 
 import heapq
@@ -27,6 +28,7 @@ from spindlewatch.operators.ordered import running, total
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 ROLES = ("system", "user", "assistant", "tool")
 
+_MESSAGE = ["conv_id", "key"]
 _RENDERED = pa.struct(
     {"json": pa.string(), "n_messages": pa.int32(), "problems": pa.list_(pa.string())}
 )
@@ -47,27 +49,31 @@ def link_exchanges(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFram
     """
     for schema in tools.values():
         require_supported(schema)
-    distinct = store(_distinct_messages(messages))
-    rows = distinct.rows
-    calls = rows.select("conv_id", "key", F.posexplode("tool_calls").alias("index", "call"))
+    rows = _keyed_messages(messages)
+    outline = store(_outline(rows))
+    calls = outline.rows.select(*_MESSAGE, F.posexplode("calls").alias("index", "call"))
     first_calls = (
         calls.where("call.id IS NOT NULL")
         .groupBy("conv_id", "call.id")
         .agg(F.min(F.struct("key", "index")).alias("call"))
     )
     first_results = (
-        rows.where("tool_call_id IS NOT NULL AND size(tool_calls) = 0")
-        .groupBy("conv_id", F.col("tool_call_id").alias("id"))
-        .agg(F.min(F.struct("key", "text")).alias("result"))
+        outline.rows.where("answer IS NOT NULL")
+        .groupBy("conv_id", "answer.id")
+        .agg(F.min(F.struct("key", "answer.text")).alias("result"))
     )
     links = store(first_calls.hint("shuffle_hash").join(first_results, ["conv_id", "id"], "left"))
 
+    linked_results = links.rows.select("conv_id", "result.key")
+    openers = outline.rows.select(_MESSAGE).join(linked_results, _MESSAGE, "left_anti")
+    positions = running(openers, ["conv_id"], ["key"], before={"position": total(F.lit(1))})
     link = F.struct("call.index", "result.text", F.expr("result.key < call.key AS early"))
     own_links = links.rows.groupBy("conv_id", "call.key").agg(F.collect_list(link).alias("links"))
     exchanges = (
-        rows.join(links.rows.select("conv_id", "result.key"), ["conv_id", "key"], "left_anti")
-        .join(own_links, ["conv_id", "key"], "left")
-        .join(_met_dependencies(calls, links.rows), ["conv_id", "key"], "left")
+        rows.dropDuplicates(_MESSAGE)
+        .join(positions, _MESSAGE)
+        .join(own_links, _MESSAGE, "left")
+        .join(_met_dependencies(calls, links.rows), _MESSAGE, "left")
     )
 
     @F.arrow_udf("json string, n_messages int, problems array<string>")
@@ -75,15 +81,13 @@ def link_exchanges(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFram
         return pa.array((_render(exchange.as_py(), tools) for exchange in batch), _RENDERED)
 
     shown = render(F.struct("role", "text", "tool_calls", "tool_call_id", "links", "met"))
-    rendered = exchanges.select("conv_id", "key", F.size("tool_calls"), shown).toDF(
-        "conv_id", "key", "n_calls", "shown"
-    )
-    order = ["undated", "turn", "speaker", "digest"]
-    flat = rendered.select("conv_id.*", "key.*", "n_calls", "shown.*")
-    placed = running(flat, ["conv_id"], order, before={"position": total(F.lit(1))})
-    distinct.remove()
+    rendered = exchanges.select("conv_id.*", "position", F.size("tool_calls"), shown)
+    placed = store(rendered.toDF("conv_id", "position", "n_calls", "shown")).rows
+    outline.remove()
     links.remove()
-    return placed.select("conv_id", "position", "json", "n_messages", "n_calls", "problems")
+    return placed.select(
+        "conv_id", "position", "shown.json", "shown.n_messages", "n_calls", "shown.problems"
+    )
 
 
 def format_conversations(
@@ -126,8 +130,8 @@ def call_order(needs: list[set[int]]) -> tuple[list[int], list[int]]:
     return order, [index for index, count in enumerate(waiting) if count]
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    """Each message once, with a `key` that identifies and orders it in its conversation."""
+def _keyed_messages(messages: DataFrame) -> DataFrame:
+    """Each message with a `key` that identifies and orders it in its conversation."""
     calls, answers = (
         F.col(name) if name in messages.columns else F.lit(None)
         for name in ("tool_calls", "tool_call_id")
@@ -147,10 +151,20 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
         F.col("turn").isNull().alias("undated"),
         F.zeroifnull("turn").alias("turn"),
         F.zeroifnull(F.array_position(F.lit(list(ROLES)), F.col("role"))).alias("speaker"),
-        F.sha2(F.to_json(F.struct("*")), 256).alias("digest"),
+        F.unhex(F.sha2(F.to_json(F.struct("*")), 256).substr(1, 32)).alias("digest"),
     )
     # Wrapped in a struct, a null conversation id joins like any other.
-    return typed.distinct().withColumns({"key": key, "conv_id": F.struct("conv_id")})
+    return typed.withColumns({"key": key, "conv_id": F.struct("conv_id")})
+
+
+def _outline(rows: DataFrame) -> DataFrame:
+    """Each message once, with the identifiers of its `calls`, or the `answer` that it gives."""
+    calls = F.transform(
+        "tool_calls", lambda own: F.struct(own.id.alias("id"), own.depends_on.alias("depends_on"))
+    )
+    is_result = F.isnotnull("tool_call_id") & (F.size("tool_calls") == 0)
+    answer = F.when(is_result, F.struct(F.col("tool_call_id").alias("id"), "text"))
+    return rows.select(*_MESSAGE, calls.alias("calls"), answer.alias("answer")).distinct()
 
 
 def _met_dependencies(calls: DataFrame, links: DataFrame) -> DataFrame:
