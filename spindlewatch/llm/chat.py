@@ -28,7 +28,7 @@ from spindlewatch.operators.ordered import running, total
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 ROLES = ("system", "user", "assistant", "tool")
 
-_MESSAGE = ["conv_id", "key"]
+_CONTENT = ("role", "text", "tool_calls", "tool_call_id")
 _RENDERED = pa.struct(
     {"json": pa.string(), "n_messages": pa.int32(), "problems": pa.list_(pa.string())}
 )
@@ -51,7 +51,7 @@ def link_exchanges(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFram
         require_supported(schema)
     rows = _keyed_messages(messages)
     outline = store(_outline(rows))
-    calls = outline.rows.select(*_MESSAGE, F.posexplode("calls").alias("index", "call"))
+    calls = outline.rows.select("conv_id", "key", F.posexplode("calls").alias("index", "call"))
     first_calls = (
         calls.where("call.id IS NOT NULL")
         .groupBy("conv_id", "call.id")
@@ -64,24 +64,25 @@ def link_exchanges(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFram
     )
     links = store(first_calls.hint("shuffle_hash").join(first_results, ["conv_id", "id"], "left"))
 
-    linked_results = links.rows.select("conv_id", "result.key")
-    openers = outline.rows.select(_MESSAGE).join(linked_results, _MESSAGE, "left_anti")
+    keys = outline.rows.select("conv_id", "key", "key.digest")
+    openers = keys.join(links.rows.select("result.key.digest"), "digest", "anti").drop("digest")
     positions = running(openers, ["conv_id"], ["key"], before={"position": total(F.lit(1))})
     link = F.struct("call.index", "result.text", F.expr("result.key < call.key AS early"))
-    own_links = links.rows.groupBy("conv_id", "call.key").agg(F.collect_list(link).alias("links"))
+    own_links = links.rows.groupBy("call.key.digest").agg(F.collect_list(link).alias("links"))
     exchanges = (
-        rows.dropDuplicates(_MESSAGE)
-        .join(positions, _MESSAGE)
-        .join(own_links, _MESSAGE, "left")
-        .join(_met_dependencies(calls, links.rows), _MESSAGE, "left")
+        rows.select("key.digest", *_CONTENT)
+        .dropDuplicates(["digest"])
+        .join(positions.select("key.digest", "conv_id.*", "position"), "digest")
+        .join(own_links, "digest", "left")
+        .join(_met_dependencies(calls, links.rows), "digest", "left")
     )
 
     @F.arrow_udf("json string, n_messages int, problems array<string>")
     def render(batch: pa.Array) -> pa.Array:
         return pa.array((_render(exchange.as_py(), tools) for exchange in batch), _RENDERED)
 
-    shown = render(F.struct("role", "text", "tool_calls", "tool_call_id", "links", "met"))
-    rendered = exchanges.select("conv_id.*", "position", F.size("tool_calls"), shown)
+    shown = render(F.struct(*_CONTENT, "links", "met"))
+    rendered = exchanges.select("conv_id", "position", F.size("tool_calls"), shown)
     placed = store(rendered.toDF("conv_id", "position", "n_calls", "shown")).rows
     outline.remove()
     links.remove()
@@ -131,7 +132,7 @@ def call_order(needs: list[set[int]]) -> tuple[list[int], list[int]]:
 
 
 def _keyed_messages(messages: DataFrame) -> DataFrame:
-    """Each message with a `key` that identifies and orders it in its conversation."""
+    """Each message with a `key` that orders it in its conversation; its digest identifies it."""
     calls, answers = (
         F.col(name) if name in messages.columns else F.lit(None)
         for name in ("tool_calls", "tool_call_id")
@@ -164,7 +165,7 @@ def _outline(rows: DataFrame) -> DataFrame:
     )
     is_result = F.isnotnull("tool_call_id") & (F.size("tool_calls") == 0)
     answer = F.when(is_result, F.struct(F.col("tool_call_id").alias("id"), "text"))
-    return rows.select(*_MESSAGE, calls.alias("calls"), answer.alias("answer")).distinct()
+    return rows.select("conv_id", "key", calls.alias("calls"), answer.alias("answer")).distinct()
 
 
 def _met_dependencies(calls: DataFrame, links: DataFrame) -> DataFrame:
@@ -173,7 +174,7 @@ def _met_dependencies(calls: DataFrame, links: DataFrame) -> DataFrame:
         calls.select("conv_id", "key", F.explode("call.depends_on").alias("id"))
         .join(links.select("conv_id", "id", "call"), ["conv_id", "id"])
         .where("call.key < key")
-        .groupBy("conv_id", "key")
+        .groupBy("key.digest")
         .agg(F.collect_set("id").alias("met"))
     )
 

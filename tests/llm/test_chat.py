@@ -84,6 +84,13 @@ def test_a_long_conversation_goes_on_in_parts(spark, thin_slices):
     assert texts == list(map(str, range(250)))
 
 
+def test_equal_messages_of_different_conversations_stay_apart(spark):
+    turns = [(0, "user", "Time?"), (1, "assistant", "", None, [call("a")]), (2, "tool", "12", "a")]
+    found = formatted(spark, [(conv_id, *turn) for conv_id in (None, 1, 2, 2) for turn in turns])
+    assert [row.conv_id for row in found] == [None, 1, 2]
+    assert {(row.json, row.n_messages, row.valid) for row in found} == {(found[0].json, 3, True)}
+
+
 def test_an_empty_table(spark):
     assert formatted(spark, []) == []
 
