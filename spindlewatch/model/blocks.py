@@ -2,34 +2,49 @@
 
 Trees cannot tell apart examples whose features all fall into the same bins. Such examples form
 one *cell* and are only counted, so the work of a pass grows ever more slowly with the data.
+
+The blocks are an RDD of NumPy arrays. Spark hands those to a task as it has cached them, whereas
+a cached DataFrame is converted to rows and then to Arrow in every pass.
 """
 
 import math
+import zlib
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlewatch.model.kernels import as_matrix
-from spindlewatch.schemas import BIGINT, BINARY, BOOLEAN, FEATURES, LABEL, schema
-from spindlewatch.session import checkpointed, materialize
+from spindlewatch.schemas import BIGINT, BINARY, FEATURES, LABEL, schema
+from spindlewatch.session import shared_folder
 
 CELLS_PER_BLOCK = 50_000
-MAX_CELLS_PER_TASK = 5_000_000
+# A task holds one bucket in memory while it counts equal cells, and later one block per fit.
+CELLS_PER_BUCKET = 1_000_000
+MAX_CELLS_PER_TASK = 10_000_000
 MAX_PARTIAL_SUMS = 32
 # Storing the margins costs about as much as taking this many cells through one tree.
 CELL_STEPS_PER_STORE = 20_000_000
+# The stores since the last checkpoint are repeated for the blocks of a lost executor.
+STORES_PER_CHECKPOINT = 5
+# To tell the smaller side of a split from the larger, one cell in this many is tallied.
+_TALLY_STEP = 16
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-_BINNED_COLUMNS = schema(fit=BIGINT, cell=BINARY, failed=BOOLEAN)
-_BLOCK_COLUMNS = schema(fit=BIGINT, bins=BINARY, failures=BINARY, normals=BINARY, margins=BINARY)
-_SUM_COLUMNS = schema(fit=BIGINT, sums=BINARY)
+_PACKET_COLUMNS = schema(fit=BIGINT, bucket=BIGINT, cells=BINARY, counts=BINARY)
 
 Batches = Iterable[pa.RecordBatch]
+# Each block with its fit, as a plain tuple, which an executor can load without this package.
+FitBlocks = Iterable[tuple[int, tuple[np.ndarray, ...]]]
+FitSums = Iterable[tuple[int, np.ndarray]]
 Cuts = Mapping[int, Sequence[np.ndarray]]
 Parts = Mapping[int, Collection[int]]
 
@@ -49,30 +64,37 @@ class BinnedTree(NamedTuple):
     left_bin: np.ndarray
     depth: int
 
-    def leaf_nodes(self) -> np.ndarray:
-        return np.flatnonzero(self.children[:, 0] == np.arange(len(self.children)))
-
     def route(self, bins: np.ndarray) -> np.ndarray:
-        """The node at which each cell ends.
+        """The node at which each cell ends."""
+        return self.label(bins, range(len(self.value))).astype(np.intp)
+
+    def reaches(self, leaves: Collection[int], bins: np.ndarray) -> np.ndarray:
+        """Whether each cell ends at one of these leaves."""
+        return self.label(bins, [int(node in leaves) for node in range(len(self.value))]) > 0
+
+    def label(self, bins: np.ndarray, labels: Sequence[int]) -> np.ndarray:
+        """For each cell, the label of the node at which it ends.
 
         Every split is tested on every cell. On single bytes and without branches, that is
         several times faster than following each cell's own path.
         """
-        node_type = np.min_scalar_type(len(self.value)).type
+        label_type = np.min_scalar_type(max(labels)).type
         columns = self.feature, self.cut, self.left_bin, self.children
-        nodes = list(zip(*(column.tolist() for column in columns)))
+        nodes = list(zip(*(column.tolist() for column in columns), map(label_type, labels)))
+        return np.broadcast_to(_label_below(0, nodes, bins), bins.shape[1])
 
-        def end_below(node: int) -> np.ndarray:
-            feature, cut, left_bin, children = nodes[node]
-            if node in children:
-                return node_type(node)
-            left, right = map(end_below, children)
-            goes_right = bins[feature] > cut
-            if left_bin:
-                goes_right &= bins[feature] != left_bin
-            return left ^ goes_right.view(np.uint8) * (left ^ right)
 
-        return np.broadcast_to(end_below(0), bins.shape[1]).astype(np.intp)
+def _label_below(node: int, nodes: Sequence[tuple], bins: np.ndarray) -> np.ndarray:
+    feature, cut, left_bin, children, label = nodes[node]
+    if node in children:
+        return label
+    left, right = [_label_below(child, nodes, bins) for child in children]
+    if left.ndim == right.ndim == 0 and left == right:
+        return left
+    goes_right = bins[feature] > cut
+    if left_bin:
+        goes_right &= bins[feature] != left_bin
+    return left ^ goes_right.view(np.uint8) * (left ^ right)
 
 
 class Block(NamedTuple):
@@ -83,72 +105,93 @@ class Block(NamedTuple):
     normals: np.ndarray
     margins: np.ndarray
 
+    def only(self, wanted: np.ndarray) -> "Block":
+        places = np.flatnonzero(wanted)
+        # No place is out of range; this mode merely skips NumPy's slow check of that.
+        return Block(*(field.take(places, axis=-1, mode="wrap") for field in self))
+
     def after(self, trees: Sequence[BinnedTree]) -> "Block":
-        steps = (tree.value[tree.route(self.bins)] for tree in trees)
+        steps = (tree.value.take(tree.route(self.bins), mode="wrap") for tree in trees)
         return self._replace(margins=sum(steps, self.margins))
 
     def weights(self, failure_weight: float) -> np.ndarray:
-        return failure_weight * self.failures + self.normals
+        return float(failure_weight) * self.failures + self.normals
 
-    def derivatives(self, failure_weight: float) -> np.ndarray:
+    def derivatives(self, failure_weight: float) -> tuple[np.ndarray, np.ndarray]:
         """The weighted log loss's downhill slope and its curvature, for each cell."""
         risk = 1 / (1 + np.exp(-self.margins))
-        expected = self.weights(failure_weight) * risk
-        return np.array([failure_weight * self.failures - expected, expected * (1 - risk)])
+        failed = float(failure_weight) * self.failures
+        expected = (failed + self.normals) * risk
+        return failed - expected, expected * (1 - risk)
 
     def node_sums(self, tree: BinnedTree, values: Sequence[np.ndarray]) -> np.ndarray:
         """Each row of `values`, summed by the node at which the cells end."""
         nodes = tree.route(self.bins)
         return np.array([np.bincount(nodes, row, len(tree.value)) for row in values])
 
-    def histograms(self, tree: BinnedTree, values: np.ndarray, bin_count: int) -> np.ndarray:
-        """Each row of `values`, summed by leaf, feature and bin."""
-        leaves = tree.leaf_nodes()
-        starts = np.zeros(len(tree.value), dtype=np.intp)
-        starts[leaves] = np.arange(len(leaves)) * bin_count
-        starts = starts[tree.route(self.bins)]
-        sums = np.empty((len(values), len(leaves), len(self.bins), bin_count))
+    def histograms(
+        self, tree: BinnedTree, leaves: Sequence[int], pairs: np.ndarray, bin_count: int
+    ) -> np.ndarray:
+        """By leaf, feature and bin: the sums of both columns of `pairs`, and a tally of cells.
+
+        Every cell must end at one of `leaves`. The sums cover all cells; the tally is rough.
+        """
+        places = [leaves.index(node) if node in leaves else 0 for node in range(len(tree.value))]
+        starts = tree.label(self.bins, places).astype(np.intp) * bin_count
+        # As a complex number, a pair is added in one step.
+        values = pairs.view(complex).ravel()
+        sums = np.zeros((len(self.bins), len(leaves) * bin_count), dtype=complex)
+        tallies = np.empty(sums.shape)
         for feature, bins in enumerate(self.bins):
-            slots = starts + bins
-            for index, row in enumerate(values):
-                counted = np.bincount(slots, row, len(leaves) * bin_count)
-                sums[index, :, feature] = counted.reshape(-1, bin_count)
-        return sums
+            slots = starts + bins if len(leaves) > 1 else bins.astype(np.intp)
+            np.add.at(sums[feature], slots, values)
+            tallies[feature] = np.bincount(slots[::_TALLY_STEP], minlength=sums.shape[1])
+        by_feature = np.array([sums.real, sums.imag, tallies])
+        return by_feature.reshape(3, len(self.bins), -1, bin_count).swapaxes(1, 2)
+
+
+class Measure(NamedTuple):
+    """What a pass adds up: `size` sums over all cells, or over those whose bins are `wanted`."""
+
+    sums: Callable[[Block], np.ndarray]
+    size: int = 0
+    wanted: Callable[[np.ndarray], np.ndarray] | None = None
+
+    def cells_of(self, block: Block) -> Block:
+        return block.only(self.wanted(block.bins)) if self.wanted else block
 
 
 class ExampleBlocks:
     """The cells of one or more fits, with their margins under the trees added so far.
 
-    `examples` has the features, the label and a `part`, and each fit uses some `parts`. A bin is
-    the number of the feature's `cuts` below the value, or of all for a missing one. The blocks are
-    checkpointed to the shared folder and cached, so a lost executor costs one reread of its own.
-    `lone_fits` are those whose cells make a single block.
+    `examples` has the features, the label and a `part`. Each fit uses some `parts`, which hold
+    its `sizes` examples. A bin is the number of the feature's `cuts` below the value, or of all for
+    a missing one. The blocks are cached and checkpointed to the shared folder, so those of a lost
+    executor are soon made anew. `lone_fits` are those whose cells make a single block.
     """
 
-    def __init__(self, examples: DataFrame, cuts: Cuts, parts: Parts):
-        binned = examples.select("part", LABEL, *FEATURES).mapInArrow(
-            partial(_bin, cuts, parts), _BINNED_COLUMNS
-        )
-        cells = materialize(
-            binned.groupBy("fit", "cell").agg(
-                F.count_if("failed").alias("failures"),
-                F.count_if(~F.col("failed")).alias("normals"),
-            )
-        )
-        sizes = dict(cells.groupBy("fit").count().collect())
+    def __init__(self, examples: DataFrame, cuts: Cuts, parts: Parts, sizes: Mapping[int, int]):
         cores = examples.sparkSession.sparkContext.defaultParallelism
-        per_task = min(max(sum(sizes.values()) // cores + 1, CELLS_PER_BLOCK), MAX_CELLS_PER_TASK)
-        # Each task works on a single fit, so that it returns a single array per pass.
-        choices, self._tasks = [], 0
         self.lone_fits = [fit for fit, size in sizes.items() if size <= CELLS_PER_BLOCK]
-        for fit, size in sorted(sizes.items()):
-            share = 1 if fit in self.lone_fits else math.ceil(size / per_task)
-            choices.append(F.when(F.col("fit") == fit, self._tasks + F.pmod(F.hash("cell"), share)))
-            self._tasks += share
-        self._blocks = _stored(cells.repartitionById(self._tasks, F.coalesce(*choices)), _pack)
-        # Trees are applied anew in every pass until their effect is stored. Storing takes a job
-        # of its own, which pays off sooner the more cells a task has.
+        self._tasks = tasks = max(task_count(sum(sizes.values()), cores), len(self.lone_fits))
+        # Every task has an equal share of each larger fit, so none waits for a slower fit.
+        buckets = {
+            fit: 1 if fit in self.lone_fits else tasks * math.ceil(size / tasks / CELLS_PER_BUCKET)
+            for fit, size in sizes.items()
+        }
+        packets = (
+            examples.select("part", LABEL, *FEATURES)
+            .mapInArrow(partial(_bin, cuts, parts, buckets), _PACKET_COLUMNS)
+            .repartitionById(tasks, F.pmod(F.col("fit") + F.col("bucket"), tasks).cast("int"))
+            .sortWithinPartitions("bucket", "fit")
+        )
+        shared_folder(examples.sparkSession)
+        self._stores = 0
+        self._store(packets.rdd.mapPartitions(_first_blocks))
+        # Trees are applied anew in every pass until their effect is stored. Storing copies all
+        # blocks, which pays off sooner the more cells a task has.
         self._unstored: dict[int, list[BinnedTree]] = {fit: [] for fit in sizes}
+        per_task = max(sum(sizes.values()) / self._tasks, CELLS_PER_BLOCK)
         self._store_after = max(5, math.sqrt(2 * CELL_STEPS_PER_STORE / per_task))
 
     def __enter__(self) -> "ExampleBlocks":
@@ -161,110 +204,125 @@ class ExampleBlocks:
         """Add a tree's values to the margins that later passes see."""
         self._unstored[fit].append(tree)
 
-    def total(self, measures: Mapping[int, Callable[[Block], np.ndarray]]) -> dict[int, np.ndarray]:
+    def total(self, measures: Mapping[int, Measure]) -> dict[int, np.ndarray]:
         """One pass: for each given fit, the sum of its measure over its blocks, flattened.
 
         The tasks' sums are merged on the cluster until at most `MAX_PARTIAL_SUMS` remain.
         """
+        earlier = self._blocks
         if max(map(len, self._unstored.values())) >= self._store_after:
-            earlier = self._blocks
-            self._blocks = _stored(earlier, partial(_advance, self._unstored))
+            self._store(earlier.mapPartitions(partial(_advance, self._unstored)))
             self._unstored = {fit: [] for fit in self._unstored}
-            earlier.unpersist()
-        sums = self._blocks.mapInArrow(partial(_measure, self._unstored, measures), _SUM_COLUMNS)
+        sums = self._blocks.mapPartitions(partial(_measure, self._unstored, measures))
         tasks = self._tasks
         while tasks > MAX_PARTIAL_SUMS:
-            # The target depends on the task alone, so a retried task's sums go to the same place.
             tasks = math.ceil(tasks / MAX_PARTIAL_SUMS)
-            target = (F.spark_partition_id() / MAX_PARTIAL_SUMS).cast("int")
-            gathered = sums.withColumn("target", target).repartitionById(tasks, "target")
-            sums = gathered.drop("target").mapInArrow(_merge, _SUM_COLUMNS)
-        return _add_up(_unpack_sums(sums.toArrow().to_batches()))
+            gathered = sums.mapPartitionsWithIndex(_address).partitionBy(tasks, int)
+            sums = gathered.values().mapPartitions(_add_up)
+        arrived = sums.mapValues(lambda own: zlib.compress(own, 1)).collect()
+        if earlier is not self._blocks:
+            earlier.unpersist()
+        return dict(_add_up((fit, np.frombuffer(zlib.decompress(own))) for fit, own in arrived))
 
+    def _store(self, blocks: RDD) -> None:
+        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        if self._stores % STORES_PER_CHECKPOINT == 0:
+            blocks.checkpoint()
+        self._stores += 1
 
-def _stored(rows: DataFrame, to_blocks: Callable[[Batches], Batches]) -> DataFrame:
-    return checkpointed(rows.mapInArrow(to_blocks, _BLOCK_COLUMNS)).persist()
 
+def task_count(cells: int, cores: int) -> int:
+    """The tasks of a pass: at most one per block, and in whole waves, which leave no core idle."""
+    waves = math.ceil(cells / (cores * MAX_CELLS_PER_TASK))
+    return min(waves * cores, math.ceil(cells / CELLS_PER_BLOCK))
 
-def _bin(cuts: Cuts, parts: Parts, batches: Batches) -> Batches:
+
+def _bin(cuts: Cuts, parts: Parts, buckets: Mapping[int, int], batches: Batches) -> Batches:
+    """Each batch's cells with their counts, packed into one row per fit and bucket of hashes."""
     for batch in batches:
         matrix = as_matrix(batch.columns)
         for fit, own_cuts in cuts.items():
-            _, labels, *features = matrix[:, np.isin(matrix[0], list(parts[fit]))]
-            bins = np.column_stack([edges.searchsorted(x) for edges, x in zip(own_cuts, features)])
-            bins = bins.astype(np.min_scalar_type(max(map(len, own_cuts))), order="C")
-            width = pa.binary(bins.itemsize * len(FEATURES))
-            cells = pa.Array.from_buffers(width, len(bins), [None, pa.py_buffer(bins.tobytes())])
-            columns = [np.full(len(bins), fit), cells.cast("binary"), labels == 1]
-            yield pa.record_batch(columns, _BINNED_COLUMNS.names)
-
-
-def _pack(batches: Batches) -> Batches:
-    def block(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        fits, cells, *counts = pa.Table.from_batches(held).columns
-        bins = _as_bins(b"".join(cells.to_pylist()), len(cells)).reshape(len(cells), -1).T
-        failures, normals = as_matrix(counts)
-        fresh = Block(bins, failures, normals, margins=np.zeros(len(cells)))
-        return _row(fits[0].as_py(), **fresh._asdict())
-
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= CELLS_PER_BLOCK:
-            yield block(held)
-            held = []
-    if held:
-        yield block(held)
-
-
-def _advance(trees: Mapping[int, Sequence[BinnedTree]], batches: Batches) -> Batches:
-    for fit, block in _unpack_blocks(batches):
-        yield _row(fit, **block.after(trees[fit])._asdict())
+            _, labels, *features = matrix.compress(np.isin(matrix[0], list(parts[fit])), axis=1)
+            if not len(labels):
+                continue
+            bin_type = np.min_scalar_type(max(map(len, own_cuts)))
+            bins = [edges.searchsorted(x).astype(bin_type) for edges, x in zip(own_cuts, features)]
+            outcomes = np.column_stack([labels == 1, labels != 1])
+            hashes, cells, counts = _counted(np.column_stack(bins), outcomes)
+            found, starts = np.unique((hashes >> 32) * buckets[fit] >> 32, return_index=True)
+            packed = [_packed(own, starts) for own in (cells, counts.astype(np.uint32))]
+            columns = [np.full(len(found), fit), found.astype(np.int64), *packed]
+            yield pa.record_batch(columns, _PACKET_COLUMNS.names)
+
+
+def _counted(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct rows of `cells` in the order of their hashes: hash, row and summed `counts`."""
+    words = cells.view(np.uint64)
+    hashes = np.zeros(len(cells), dtype=np.uint64)
+    for word in words.T:
+        hashes = (hashes ^ word) * _HASH_FACTOR
+    order = hashes.argsort()
+    words = words.take(order, axis=0)
+    starts = np.flatnonzero(np.append(True, (words[1:] != words[:-1]).any(axis=1)))
+    sums = np.add.reduceat(counts.take(order, axis=0), starts, dtype=np.int64)
+    return hashes[order[starts]], cells.take(order[starts], axis=0), sums
+
+
+def _packed(rows: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of each run of rows."""
+    offsets = (np.append(starts, len(rows)) * rows[0].nbytes).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(rows.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+
+def _first_blocks(packets: Iterable[tuple]) -> FitBlocks:
+    for (fit, _), bucket in groupby(packets, itemgetter(0, 1)):
+        cells, counts = map(b"".join, zip(*(packet[2:] for packet in bucket)))
+        counts = np.frombuffer(counts, np.uint32).reshape(-1, 2)
+        cells = np.frombuffer(cells, f"u{len(cells) // (len(FEATURES) * len(counts))}")
+        _, cells, counts = _counted(cells.reshape(len(counts), -1), counts)
+        pieces = max(1, len(cells) // CELLS_PER_BLOCK)
+        for bins, own in zip(np.array_split(cells, pieces), np.array_split(counts, pieces)):
+            failures, normals = (row.astype(np.min_scalar_type(row.max())) for row in own.T)
+            yield fit, tuple(Block(bins.T.copy(), failures, normals, np.zeros(len(bins))))
+
+
+def _filled(pieces: Iterable[tuple[int, Block]]) -> Iterator[tuple[int, Block]]:
+    """Join each fit's pieces into blocks of `CELLS_PER_BLOCK` or more, and one for the rest."""
+
+    def joined(own: list[Block]) -> Block:
+        return own[0] if len(own) == 1 else Block(*map(np.hstack, zip(*own)))
+
+    held, sizes = defaultdict(list), defaultdict(int)
+    for fit, piece in pieces:
+        held[fit].append(piece)
+        sizes[fit] += len(piece.margins)
+        if sizes[fit] >= CELLS_PER_BLOCK:
+            sizes[fit] = 0
+            yield fit, joined(held.pop(fit))
+    yield from ((fit, joined(own)) for fit, own in held.items())
+
+
+def _advance(trees: Mapping[int, Sequence[BinnedTree]], blocks: FitBlocks) -> FitBlocks:
+    return ((fit, tuple(Block(*own).after(trees[fit]))) for fit, own in blocks)
 
 
 def _measure(
-    trees: Mapping[int, Sequence[BinnedTree]], measures: Mapping[int, Callable], batches: Batches
-) -> Batches:
-    totals = _add_up(
-        (fit, measures[fit](block.after(trees[fit])))
-        for fit, block in _unpack_blocks(batches)
-        if fit in measures
+    trees: Mapping[int, Sequence[BinnedTree]], measures: Mapping[int, Measure], blocks: FitBlocks
+) -> FitSums:
+    wanted = ((fit, measures[fit].cells_of(Block(*own))) for fit, own in blocks if fit in measures)
+    return _add_up(
+        (fit, measures[fit].sums(block.after(trees[fit])).ravel()) for fit, block in _filled(wanted)
     )
-    return (_row(fit, sums=sums) for fit, sums in totals.items())
 
 
-def _merge(batches: Batches) -> Batches:
-    return (_row(fit, sums=sums) for fit, sums in _add_up(_unpack_sums(batches)).items())
+def _address(task: int, sums: FitSums) -> Iterator[tuple]:
+    # The target depends on the task alone, so a retried task's sums go to the same place.
+    return ((task // MAX_PARTIAL_SUMS, own) for own in sums)
 
 
-def _add_up(parts: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
+def _add_up(parts: FitSums) -> FitSums:
     totals = defaultdict(float)
     for fit, part in parts:
         totals[fit] += part
-    return dict(totals)
-
-
-def _row(fit: int, **arrays: np.ndarray) -> pa.RecordBatch:
-    packed = {name: [array.tobytes()] for name, array in arrays.items()}
-    return pa.RecordBatch.from_pydict({"fit": [fit], **packed})
-
-
-def _buffers(batches: Batches) -> Iterator[tuple]:
-    for batch in batches:
-        for fit, *fields in zip(*batch.columns):
-            yield fit.as_py(), *(field.as_buffer() for field in fields)
-
-
-def _as_bins(buffer: bytes, cells: int) -> np.ndarray:
-    return np.frombuffer(buffer, f"u{len(buffer) // (len(FEATURES) * cells)}")
-
-
-def _unpack_blocks(batches: Batches) -> Iterator[tuple[int, Block]]:
-    for fit, bins, *numbers in _buffers(batches):
-        failures, normals, margins = map(np.frombuffer, numbers)
-        bins = _as_bins(bins, len(margins)).reshape(len(FEATURES), -1)
-        yield fit, Block(bins, failures, normals, margins)
-
-
-def _unpack_sums(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
-    return ((fit, np.frombuffer(sums)) for fit, sums in _buffers(batches))
+    return list(totals.items())

@@ -7,6 +7,9 @@ and splits are chosen from the merged histograms. Examples never leave the execu
 Trees grow one after another, a level per pass. Several fits, such as the folds of a
 cross-validation, share every pass. A missing feature is never filled in: each split learns the
 branch that it takes.
+
+Below the root, a pass sums only the smaller side of each split. The other side's histograms are
+the parent's less those.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlewatch.functions.features import FAILURE_WEIGHT
-from spindlewatch.model.blocks import BinnedTree, Block, ExampleBlocks
+from spindlewatch.model.blocks import BinnedTree, Block, ExampleBlocks, Measure
 from spindlewatch.model.ensemble import MAX_NODES, Node, TreeEnsemble
 from spindlewatch.operators.features import feature_values
 from spindlewatch.operators.ordered import cumulative_counts, quantiles_reached
@@ -79,9 +82,10 @@ def train_classifiers(
     if not forests:
         return {}
     cuts = {fit: forest.cuts for fit, forest in forests.items()}
-    with ExampleBlocks(examples, cuts, parts) as blocks:
+    sizes = {fit: forest.examples for fit, forest in forests.items()}
+    with ExampleBlocks(examples, cuts, parts, sizes) as blocks:
         # The histograms of a lone block need no merging, so its task need not return after each.
-        if alone := {fit: forests[fit].grow_on for fit in blocks.lone_fits}:
+        if alone := {fit: Measure(forests[fit].grow_on) for fit in blocks.lone_fits}:
             for fit, trees in blocks.total(alone).items():
                 forests[fit].take_over(trees)
         while growing := {fit: forest for fit, forest in forests.items() if forest.growing}:
@@ -98,17 +102,18 @@ def refit_leaves(
     examples: DataFrame, model: TreeEnsemble, settings: BoostingSettings = BoostingSettings()
 ) -> TreeEnsemble:
     """Keep the model's splits and covers, and fit its leaf values anew, one pass per tree."""
-    if examples.isEmpty():
+    if not (size := examples.count()):
         return TreeEnsemble((n._replace(leaf_value=0.0) for n in model.nodes), model.default_left)
     cuts = [
         np.unique([node.threshold for node in model.nodes if node.feature_index == index])
         for index in range(len(FEATURES))
     ]
-    refitted = []
-    with ExampleBlocks(examples.withColumn("part", F.lit(0)), {0: cuts}, {0: [0]}) as blocks:
+    refitted, examples = [], examples.withColumn("part", F.lit(0))
+    with ExampleBlocks(examples, {0: cuts}, {0: [0]}, {0: size}) as blocks:
         for nodes in model.trees.values():
             tree = _binned(nodes, cuts)
-            sums = blocks.total({0: partial(_derivative_sums, tree, settings.failure_weight)})
+            by_node = partial(_derivative_sums, tree, settings.failure_weight)
+            sums = blocks.total({0: Measure(by_node, 2 * len(nodes))})
             values = settings.newton_step(*sums[0].reshape(2, -1))
             blocks.add_tree(0, tree._replace(value=values))
             refitted += [n._replace(leaf_value=v) for n, v in zip(nodes.values(), values.tolist())]
@@ -134,15 +139,16 @@ def _empty_forests(
     is_cut = (F.col("distinct_values") <= bins) | (
         quantiles_reached(F.col("rows_up_to"), bins) > quantiles_reached(F.col("rows_below"), bins)
     )
-    forests = {}
-    for fit, found in counts.where(is_cut).select(*group, "value").toPandas().groupby("fit"):
+    forests, edges = {}, counts.where(is_cut).select(*group, "value", "all_rows").toPandas()
+    for fit, found in edges.groupby("fit"):
         cuts, missing_bins = [], []
         for _, rows in found.groupby("feature_index"):
             # The largest value is always among those found. It separates only the missing ones.
             ends, gaps = np.sort(rows["value"][~rows["missing"]]), rows["missing"].any()
             cuts.append(ends if gaps else ends[:-1])
             missing_bins.append(len(ends) if gaps else 0)
-        forests[int(fit)] = _Forest(settings[fit], cuts, np.array(missing_bins))
+        size = found[found["feature_index"] == 0].drop_duplicates("missing")["all_rows"].sum()
+        forests[int(fit)] = _Forest(settings[fit], int(size), cuts, np.array(missing_bins))
     return forests
 
 
@@ -150,37 +156,59 @@ class _Forest:
     """The finished trees of one fit and the growing one. A missing bin of 0 stands for none."""
 
     def __init__(
-        self, settings: BoostingSettings, cuts: Sequence[np.ndarray], missing_bins: np.ndarray
+        self,
+        settings: BoostingSettings,
+        examples: int,
+        cuts: Sequence[np.ndarray],
+        missing_bins: np.ndarray,
     ):
         self.settings = settings
+        self.examples = examples
         self.cuts = cuts
         self.missing_bins = missing_bins
         self.bin_count = max(map(len, cuts)) + 1
         self.finished: list[BinnedTree] = []
         self.growing: BinnedTree | None = _lone_leaf()
+        # For the newest splits: their histograms, and the child of each that the next pass sums.
+        self._parents = np.empty(0)
+        self._summed = [0]
 
-    def histograms(self) -> partial:
+    def histograms(self) -> Measure:
         """The measure that `grow` needs."""
-        return partial(_histograms, self.growing, self.settings.failure_weight, self.bin_count)
+        tree, leaves = self.growing, self._summed
+        return Measure(
+            partial(_histograms, tree, leaves, self.settings.failure_weight, self.bin_count),
+            size=3 * len(leaves) * len(FEATURES) * self.bin_count,
+            wanted=partial(tree.reaches, leaves) if tree.depth else None,
+        )
 
-    def leaf_covers(self) -> partial:
+    def leaf_covers(self) -> Measure:
         """The measure that `to_model` needs."""
-        return partial(_leaf_covers, self.finished, self.settings.failure_weight)
+        covers = partial(_leaf_covers, self.finished, self.settings.failure_weight)
+        return Measure(covers, sum(len(tree.value) for tree in self.finished))
 
     def grow(self, histograms: np.ndarray) -> BinnedTree | None:
         """Add a level to the growing tree, and return the tree if this finishes it."""
-        by_leaf = histograms.reshape(2, -1, len(FEATURES), self.bin_count)
-        tree = self.growing = self._split_leaves(self.growing, by_leaf)
-        if tree.depth < self.settings.max_depth:
+        leaves = np.array(self._summed)
+        by_leaf = histograms.reshape(3, len(leaves), len(FEATURES), self.bin_count)
+        if self.growing.depth:
+            # Children are born in pairs, of which the left one has the odd number.
+            leaves = np.append(leaves, np.where(leaves % 2, leaves + 1, leaves - 1))
+            by_leaf = np.concatenate([by_leaf, self._parents - by_leaf], axis=1)
+        order = leaves.argsort()
+        tree = self.growing = self._split_leaves(self.growing, leaves[order], by_leaf[:, order])
+        if self._summed and tree.depth < self.settings.max_depth:
             return None
         self.finished.append(tree)
         self.growing = _lone_leaf() if len(self.finished) < self.settings.trees else None
+        self._summed = [0]
         return tree
 
     def grow_on(self, block: Block) -> np.ndarray:
         """Grow all trees on a block that holds the whole fit, and return a row for each node."""
         while self.growing:
-            if tree := self.grow(self.histograms()(block)):
+            measure = self.histograms()
+            if tree := self.grow(measure.sums(measure.cells_of(block))):
                 block = block.after([tree])
         numbered = (np.column_stack([np.arange(len(t.value)), *t[:-1]]) for t in self.finished)
         return np.vstack(list(numbered))
@@ -194,8 +222,9 @@ class _Forest:
             self.finished.append(BinnedTree(*shape, self.settings.max_depth))
         self.growing = None
 
-    def _split_leaves(self, tree: BinnedTree, histograms: np.ndarray) -> BinnedTree:
-        """Split each leaf where that lowers the loss most, if anything does."""
+    def _split_leaves(self, tree: BinnedTree, leaves: np.ndarray, sums: np.ndarray) -> BinnedTree:
+        """Split each of the newest `leaves` where that lowers the loss most, if anything does."""
+        histograms, tallies = sums[:2], sums[2]
         # Missing values are the last bin and so go right. Features that have any are tried again.
         gappy = np.flatnonzero(self.missing_bins)
         tried = np.concatenate([np.arange(len(FEATURES)), gappy])
@@ -212,7 +241,6 @@ class _Forest:
         tries, cuts = np.divmod(gains[chosen].argmax(axis=1), self.bin_count)
         features = tried[tries]
 
-        leaves = tree.leaf_nodes()
         parents, born = leaves[chosen], len(tree.value) + np.arange(2 * len(chosen))
         sides = np.stack([side[:, chosen, tries, cuts] for side in (left, right)], axis=-1)
         grown = BinnedTree(
@@ -231,6 +259,11 @@ class _Forest:
         learnt, heavier = tries >= len(FEATURES), sides[1, :, 0] >= sides[1, :, 1]
         grown.default_left[parents] = np.where(missing[1, chosen, features], learnt, heavier)
         grown.left_bin[parents] = grown.default_left[parents] * self.missing_bins[features]
+
+        bins, tallies = np.arange(self.bin_count), tallies[chosen, features]
+        goes_left = (bins <= cuts[:, None]) | (bins == grown.left_bin[parents, None])
+        right_is_smaller = 2 * tallies.sum(axis=1, where=goes_left) > tallies.sum(axis=1)
+        self._parents, self._summed = sums[:, chosen], (born[::2] + right_is_smaller).tolist()
         return grown
 
     def to_model(self, leaf_covers: np.ndarray) -> TreeEnsemble:
@@ -272,8 +305,11 @@ def _binned(nodes: Mapping[int, Node], cuts: Sequence[np.ndarray]) -> BinnedTree
     return BinnedTree(feature, cut, children, np.zeros(len(nodes)), unused, unused, depth)
 
 
-def _histograms(tree: BinnedTree, weight: float, bin_count: int, block: Block) -> np.ndarray:
-    return block.histograms(tree, np.rint(block.derivatives(weight) * _GRID) / _GRID, bin_count)
+def _histograms(
+    tree: BinnedTree, leaves: Sequence[int], weight: float, bin_count: int, block: Block
+) -> np.ndarray:
+    pairs = np.column_stack([np.rint(row * _GRID) / _GRID for row in block.derivatives(weight)])
+    return block.histograms(tree, leaves, pairs, bin_count)
 
 
 def _leaf_covers(trees: Sequence[BinnedTree], failure_weight: float, block: Block) -> np.ndarray:
