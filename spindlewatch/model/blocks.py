@@ -204,6 +204,10 @@ class ExampleBlocks:
         """Add a tree's values to the margins that later passes see."""
         self._unstored[fit].append(tree)
 
+    def release(self, fit: int) -> None:
+        """Give up the cells of a fit that needs no more passes."""
+        del self._unstored[fit]
+
     def total(self, measures: Mapping[int, Measure]) -> dict[int, np.ndarray]:
         """One pass: for each given fit, the sum of its measure over its blocks, flattened.
 
@@ -304,7 +308,7 @@ def _filled(pieces: Iterable[tuple[int, Block]]) -> Iterator[tuple[int, Block]]:
 
 
 def _advance(trees: Mapping[int, Sequence[BinnedTree]], blocks: FitBlocks) -> FitBlocks:
-    return ((fit, tuple(Block(*own).after(trees[fit]))) for fit, own in blocks)
+    return ((fit, tuple(Block(*own).after(trees[fit]))) for fit, own in blocks if fit in trees)
 
 
 def _measure(

@@ -83,17 +83,25 @@ def train_classifiers(
         return {}
     cuts = {fit: forest.cuts for fit, forest in forests.items()}
     sizes = {fit: forest.examples for fit, forest in forests.items()}
+    covers = {}
     with ExampleBlocks(examples, cuts, parts, sizes) as blocks:
         # The histograms of a lone block need no merging, so its task need not return after each.
         if alone := {fit: Measure(forests[fit].grow_on) for fit in blocks.lone_fits}:
             for fit, trees in blocks.total(alone).items():
                 forests[fit].take_over(trees)
-        while growing := {fit: forest for fit, forest in forests.items() if forest.growing}:
-            totals = blocks.total({fit: forest.histograms() for fit, forest in growing.items()})
-            for fit, forest in growing.items():
-                if tree := forest.grow(totals[fit]):
+        while busy := {fit: forest for fit, forest in forests.items() if fit not in covers}:
+            totals = blocks.total(
+                {
+                    fit: forest.histograms() if forest.growing else forest.leaf_covers()
+                    for fit, forest in busy.items()
+                }
+            )
+            for fit, forest in busy.items():
+                if not forest.growing:
+                    covers[fit] = totals[fit]
+                    blocks.release(fit)
+                elif tree := forest.grow(totals[fit]):
                     blocks.add_tree(fit, tree)
-        covers = blocks.total({fit: forest.leaf_covers() for fit, forest in forests.items()})
     return {fit: forest.to_model(covers[fit]) for fit, forest in forests.items()}
 
 

@@ -69,3 +69,12 @@ def test_blocks_that_are_lost_between_checkpoints_are_made_anew(spark, examples,
     monkeypatch.setattr(blocks, "STORES_PER_CHECKPOINT", 2)
     monkeypatch.setattr(blocks.ExampleBlocks, "add_tree", add_tree_and_forget)
     assert train_classifier(examples, settings).nodes == expected.nodes
+
+
+def test_a_finished_fit_gives_up_its_cells(examples, passes, monkeypatch):
+    monkeypatch.setattr(blocks, "CELL_STEPS_PER_STORE", 1)
+    settings = {fit: replace(SETTINGS, trees=n, max_depth=1) for fit, n in enumerate([1, 6])}
+    models = train_classifiers(examples, settings, {0: [0, 1], 1: [0, 1]})
+    assert [len(model.trees) for model in models.values()] == [1, 6]
+    assert models[0].trees[0] == models[1].trees[0]
+    assert {fit for task in passes[-1][1] for fit, _ in task} == {1}
