@@ -78,3 +78,14 @@ def test_a_finished_fit_gives_up_its_cells(examples, passes, monkeypatch):
     assert [len(model.trees) for model in models.values()] == [1, 6]
     assert models[0].trees[0] == models[1].trees[0]
     assert {fit for task in passes[-1][1] for fit, _ in task} == {1}
+
+
+def test_fits_of_unequal_size_are_spread_evenly_over_one_wave_of_tasks(spark, examples, passes):
+    weeks = {week: range(week + 1) for week in range(3)}
+    train_classifiers(examples, dict.fromkeys(weeks, replace(SETTINGS, trees=1)), weeks)
+    tasks = passes[0][1]
+    assert len(tasks) <= spark.sparkContext.defaultParallelism
+    for task in tasks:
+        held = sum((Counter({fit: len(block.margins)}) for fit, block in task), Counter())
+        even = np.array([1, 2, 3]) * EXAMPLES / 3 / len(tasks)
+        assert [held[week] for week in weeks] == pytest.approx(even, rel=0.4)
