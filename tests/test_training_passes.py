@@ -89,3 +89,15 @@ def test_fits_of_unequal_size_are_spread_evenly_over_one_wave_of_tasks(spark, ex
         held = sum((Counter({fit: len(block.margins)}) for fit, block in task), Counter())
         even = np.array([1, 2, 3]) * EXAMPLES / 3 / len(tasks)
         assert [held[week] for week in weeks] == pytest.approx(even, rel=0.4)
+
+
+def test_missing_values_count_for_the_side_that_they_take(examples, passes, monkeypatch):
+    first = F.col(FEATURES[0])
+    gappy = examples.withColumn(FEATURES[0], F.when(first > 850, first))
+    model = train_classifier(gappy, SETTINGS)
+    measures, tasks = passes[1]
+    summed = sum(len(measures[0].cells_of(block).margins) for task in tasks for _, block in task)
+    assert model.default_left[0, 0]
+    assert summed == examples.where(first > model.trees[0][0].threshold).count() < EXAMPLES / 8
+    monkeypatch.setattr(blocks, "CELLS_PER_BLOCK", EXAMPLES)
+    assert train_classifier(gappy, SETTINGS).nodes == model.nodes
