@@ -35,6 +35,8 @@ MAX_PARTIAL_SUMS = 32
 CELL_STEPS_PER_STORE = 20_000_000
 # The stores since the last checkpoint are repeated for the blocks of a lost executor.
 STORES_PER_CHECKPOINT = 5
+# Merging takes a stage of its own, so sums that are smaller in all go straight to the caller.
+MAX_UNMERGED_BYTES = 600_000
 # To tell the smaller side of a split from the larger, one cell in this many is tallied.
 _TALLY_STEP = 16
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -211,15 +213,18 @@ class ExampleBlocks:
     def total(self, measures: Mapping[int, Measure]) -> dict[int, np.ndarray]:
         """One pass: for each given fit, the sum of its measure over its blocks, flattened.
 
-        The tasks' sums are merged on the cluster until at most `MAX_PARTIAL_SUMS` remain.
+        The tasks' sums are merged on the cluster until at most `MAX_PARTIAL_SUMS` remain, and
+        further until they take at most `MAX_UNMERGED_BYTES` or there is one per fit.
         """
         earlier = self._blocks
         if max(map(len, self._unstored.values())) >= self._store_after:
             self._store(earlier.mapPartitions(partial(_advance, self._unstored)))
             self._unstored = {fit: [] for fit in self._unstored}
         sums = self._blocks.mapPartitions(partial(_measure, self._unstored, measures))
+        task_bytes = 8 * sum(measure.size for measure in measures.values())
+        affordable = max(1, MAX_UNMERGED_BYTES // max(task_bytes, 1))
         tasks = self._tasks
-        while tasks > MAX_PARTIAL_SUMS:
+        while tasks > min(MAX_PARTIAL_SUMS, affordable):
             tasks = math.ceil(tasks / MAX_PARTIAL_SUMS)
             gathered = sums.mapPartitionsWithIndex(_address).partitionBy(tasks, int)
             sums = gathered.values().mapPartitions(_add_up)
