@@ -61,3 +61,9 @@ def received(monkeypatch):
 def test_training_per_grade(spark, fleet, received):
     training.train_per_grade(spark, fleet.readings_path, fleet.output("models"), settings=SETTINGS)
     assert 0 < max(received) <= blocks.MAX_UNMERGED_BYTES
+
+
+def test_training_scoring_and_explaining(spark, fleet, received):
+    paths = fleet.exports_folder(), fleet.readings_path, fleet.output("models"), fleet.output("log")
+    training.train_score_explain(spark, *paths, SETTINGS)
+    assert 0 < max(received) <= blocks.MAX_UNMERGED_BYTES
