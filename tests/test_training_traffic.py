@@ -67,3 +67,8 @@ def test_training_scoring_and_explaining(spark, fleet, received):
     paths = fleet.exports_folder(), fleet.readings_path, fleet.output("models"), fleet.output("log")
     training.train_score_explain(spark, *paths, SETTINGS)
     assert 0 < max(received) <= blocks.MAX_UNMERGED_BYTES
+
+
+def test_training_from_exports(spark, fleet, received):
+    training.train_and_evaluate(spark, fleet.exports_folder(), fleet.output("models"), SETTINGS)
+    assert 0 < max(received) <= blocks.MAX_UNMERGED_BYTES
