@@ -72,3 +72,9 @@ def test_training_scoring_and_explaining(spark, fleet, received):
 def test_training_from_exports(spark, fleet, received):
     training.train_and_evaluate(spark, fleet.exports_folder(), fleet.output("models"), SETTINGS)
     assert 0 < max(received) <= blocks.MAX_UNMERGED_BYTES
+
+
+def test_training_an_early_warning(spark, fleet, received):
+    store = fleet.output("models")
+    training.train_early_warning(spark, fleet.readings_path, store, settings=SETTINGS)
+    assert 0 < max(received) <= blocks.MAX_UNMERGED_BYTES
