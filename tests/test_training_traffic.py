@@ -78,3 +78,9 @@ def test_training_an_early_warning(spark, fleet, received):
     store = fleet.output("models")
     training.train_early_warning(spark, fleet.readings_path, store, settings=SETTINGS)
     assert 0 < max(received) <= blocks.MAX_UNMERGED_BYTES
+
+
+def test_retraining_from_the_log(spark, fleet, received):
+    save_model(spark, fleet.model(), store := fleet.output("models"))
+    model_updates.retrain_and_promote(spark, fleet.log_path, store, settings=SETTINGS)
+    assert 0 < max(received) <= blocks.MAX_UNMERGED_BYTES
