@@ -39,6 +39,8 @@ INGESTED_READING = schema(schema(file_id=BIGINT), EXPORTED_READING)
 _STORED_READING = schema(READING, landed_at=TIMESTAMP, file_id=BIGINT, udi_stripe=INT)
 # The exports that each run has read. A run counts once the table holds the receipt of its write.
 _LEDGER = schema(export_id=BIGINT, run=STRING)
+# A task can sort this many full stripes, half a million readings, without spilling.
+_STRIPES_PER_TASK = 8
 
 
 @short_lived_work()
@@ -58,11 +60,12 @@ def ingest_exports(
 
 def store_history(spark: SparkSession, readings_path: str, table_path: str) -> None:
     """Copy readings, once each, into a table that `upsert_exports` can update."""
-    readings = read_history(spark, readings_path).distinct()
+    readings = _with_stripe(read_history(spark, readings_path))
     table = _history_table(spark, table_path)
     if not (ledger := _ledger(table)).is_empty():
         ledger.replace(ledger.read([]))
-    table.replace(_with_stripe(readings))
+    gathered = _by_stripe(readings, len(table.partitions_of(readings)))
+    table.replace(gathered.distinct(), gathered=True)
 
 
 @short_lived_work()
@@ -81,19 +84,20 @@ def upsert_exports(
     stripes = table.partitions_of(incoming)
     versions = table.read(stripes).unionByName(incoming, allowMissingColumns=True)
     exported = F.struct(*EXPORTED_READING.names[1:], "landed_at", "file_id")
-    merged = versions.groupBy("udi").agg(
+    merged = _by_stripe(versions, len(stripes)).groupBy("udi_stripe", "udi").agg(
         F.max_by(exported, F.struct("landed_at", "file_id", "line_no")).alias("winner"),
         F.max("event_ts").alias("event_ts"),
         F.max("fleet_machine_id").alias("fleet_machine_id"),
     )
-    table.replace(_with_stripe(merged.select("*", "winner.*")), stripes, write_id)
+    table.replace(merged.select("*", "winner.*"), stripes, write_id, gathered=True)
     return table.read().select(*READING.names)
 
 
 def reading_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The readings of `after`, each marked as inserted, updated or unchanged since `before`."""
     whole = F.struct(*READING.names)
-    earlier = before.distinct().select("udi", whole.alias("earlier"))
+    # One shuffle by udi serves both to drop the copies and to join.
+    earlier = before.repartition("udi").distinct().select("udi", whole.alias("earlier"))
     change = (
         F.when(F.isnull("earlier"), "inserted")
         .when(F.col("earlier") == whole, "unchanged")
@@ -171,3 +175,10 @@ def _history_table(spark: SparkSession, path: str) -> Table:
 
 def _with_stripe(readings: DataFrame) -> DataFrame:
     return readings.withColumn("udi_stripe", stripe_of("udi"))
+
+
+def _by_stripe(readings: DataFrame, stripes: int) -> DataFrame:
+    """Gather each stripe in one task, so that one shuffle serves both to merge and to write."""
+    usual = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(usual, stripes), stripes // _STRIPES_PER_TASK, 1)
+    return readings.repartition(tasks, "udi_stripe")

@@ -4,6 +4,7 @@ import gzip
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from spindlewatch.operators.features import labelled_rows
 from spindlewatch.operators.sampling import stratified_split
@@ -16,10 +17,13 @@ from tests.support import (
     HEADER,
     Stopped,
     assert_same_rows,
+    data_files,
+    reading,
     setting,
     stated,
     stopped_at_move,
     values,
+    write_rows,
 )
 
 
@@ -143,6 +147,35 @@ def test_exports_can_be_upserted_in_any_order_twice_and_across_stops(spark, awkw
     assert_same_rows(merged, expected.select(READING.names))
 
 
+def test_an_upsert_shuffles_the_history_once_per_step(spark, tmp_path, monkeypatch, capsys):
+    original = [reading(udi) for udi in (1, 1, 2, 70_000)]
+    source = write_rows(tmp_path / "readings.parquet", original, READING)
+    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports" / "a.csv").write_text("\n".join([HEADER, _line(2, 9), _line(200_000)]))
+    save, shuffles = DataFrameWriter.save, []
+
+    def count_shuffles(rows):
+        rows.explain()
+        shuffles.append(capsys.readouterr().out.count("Exchange hashpartitioning"))
+
+    def watched_save(writer, *arguments):
+        if "udi_stripe" in writer._df.columns:
+            count_shuffles(writer._df)
+        save(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "save", watched_save)
+    table = f"{tmp_path}/table"
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        ingestion.store_history(spark, source, table)
+        merged = ingestion.upsert_exports(spark, f"{tmp_path}/exports", table, f"{tmp_path}/bad")
+        changes = ingestion.reading_changes(spark.read.parquet(source), merged)
+        count_shuffles(changes)
+    assert shuffles == [1, 1, 2]
+    assert len(data_files(table)) == 3
+    expected = [(1, "unchanged"), (2, "updated"), (70_000, "unchanged"), (200_000, "inserted")]
+    assert values(changes, "udi", "change") == expected
+
+
 def test_train_and_test_sets_can_be_read_alone(spark, small_data, tmp_path):
     readings = Fleet(spark, small_data).readings_path
     both = ingestion.write_training_sets(spark, readings, str(tmp_path))
