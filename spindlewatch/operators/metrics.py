@@ -1,12 +1,18 @@
 """Exact, unweighted measures of a binary classifier."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from spindlewatch.functions.numbers import ratio_or_zero
 from spindlewatch.operators.ordered import running, total
+from spindlewatch.schemas import DOUBLE, schema
+from spindlewatch.session import materialize
 
 _CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 
@@ -70,14 +76,16 @@ def binary_metrics(
 
     The area under the ROC curve is the share of failure-normal pairs in which the failure has
     the higher score, ties counting half; null without both labels. No pair is ever formed: rows
-    are counted per distinct score, and each score learns how many normal rows lie below it.
+    are counted per distinct score, neighbouring scores are summed up in stretches, and each
+    stretch learns how many normal rows lie below it.
     """
     failures, normals = F.col("tp") + F.col("fn"), F.col("fp") + F.col("tn")
     per_score = df.groupBy(*by, score.alias("score")).agg(*confusion_counts(label, prediction))
-    ranked = running(per_score, by, ["score"], before={"normals_below": total(normals)})
+    stretches = _stretches(per_score, by)
+    ranked = running(stretches, by, ["score"], before={"normals_below": total(normals)})
     sums = ranked.groupBy(*by).agg(
         *[F.zeroifnull(F.sum(name)).alias(name) for name in _CELLS],
-        F.sum(failures * (F.col("normals_below") + normals / 2)).alias("wins"),
+        F.sum(F.col("wins") + failures.cast(DOUBLE) * F.col("normals_below")).alias("wins"),
     )
     return sums.withColumns(
         {
@@ -87,3 +95,31 @@ def binary_metrics(
             **class_scores(),
         }
     ).drop("wins", "support")
+
+
+def _stretches(per_score: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Runs of a group's scores: the lowest `score`, the counts and the `wins` within the run."""
+    if not all(isinstance(per_score.schema[name].dataType, AtomicType) for name in by):
+        # Arrow cannot group by nested values, so each score stays a stretch of its own.
+        return per_score.withColumn("wins", F.expr("(tp + fn) * ((fp + tn) / 2)"))
+    in_order = materialize(per_score).repartitionByRange(*by, "score").sortWithinPartitions("score")
+    return in_order.mapInArrow(partial(_sum_up, list(by)), schema(in_order.schema, wins=DOUBLE))
+
+
+def _sum_up(by: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One stretch for each group in each batch of rising scores."""
+    for batch in filter(len, batches):
+        order, starts = np.arange(len(batch)), np.array([0])
+        if by:
+            numbered = pa.table(batch.select(by)).append_column("_row", pa.array(order))
+            groups = numbered.group_by(by, use_threads=False).aggregate([("_row", "list")])
+            rows = groups["_row_list"].combine_chunks()
+            order, starts = rows.flatten().to_numpy(), rows.offsets.to_numpy()[:-1]
+        counts = {name: batch[name].to_numpy()[order] for name in _CELLS}
+        failures, normals = counts["tp"] + counts["fn"], counts["fp"] + counts["tn"]
+        below = normals.cumsum() - normals
+        below -= below[starts].repeat(np.diff(starts, append=len(order)))
+        summed = {**counts, "wins": failures * (below + normals / 2)}
+        lowest = batch.select([*by, "score"]).take(order[starts])
+        sums = [np.add.reduceat(column, starts) for column in summed.values()]
+        yield pa.record_batch([*lowest.columns, *sums], [*by, "score", *summed])

@@ -51,7 +51,7 @@ def margin_function(
     @F.arrow_udf(DOUBLE)
     def margin(*columns: pa.Array) -> pa.Array:
         features = as_matrix(columns)
-        margins = np.concatenate([router().margins(chunk) for chunk in chunks(features)])
+        margins = router().margins(features)
         return pa.array(margins, mask=None if follow_defaults else np.isnan(features).any(axis=0))
 
     return margin

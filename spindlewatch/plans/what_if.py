@@ -184,13 +184,16 @@ def permutation_importance(readings: DataFrame, model: TreeEnsemble, seed: int =
     """Per sensor, the ROC AUC that the model loses when its values are shuffled among readings."""
     examples = build_features(labelled_readings(readings)).select("udi", *SENSORS, LABEL)
     paired = shuffle_columns(examples, SENSORS, ["udi"], seed)
-    variants = {s: feature_expressions(paired, {s: F.col(f"shuffled.{s}")}) for s in SENSORS}
-    scored = _score_variants(paired, model, {"baseline": feature_expressions(paired), **variants})
+    shuffled = [feature_expressions(paired, {s: F.col(f"shuffled.{s}")}) for s in SENSORS]
+    # Numbered variants are quicker to group and to sort than named ones.
+    names = ["baseline", *SENSORS]
+    variants = dict(enumerate([feature_expressions(paired), *shuffled]))
+    scored = _score_variants(paired, model, variants)
     margin = F.col("variant_margin")
     scored = scored.withColumns({"margin": margin, "probability": sigmoid(margin)})
 
     def auc_of(variant: str) -> Column:
-        return F.max(F.when(F.col("variant") == variant, F.col("roc_auc")))
+        return F.max(F.when(F.col("variant") == names.index(variant), F.col("roc_auc")))
 
     side_by_side = scored_metrics(scored, "variant").agg(
         *[F.zeroifnull(F.max(name)).alias(name) for name in ("failures", "normals")],
@@ -210,7 +213,7 @@ def _in_celsius(readings: DataFrame) -> DataFrame:
 
 
 def _score_variants(
-    df: DataFrame, model: TreeEnsemble, variants: Mapping[str, Mapping[str, Column]]
+    df: DataFrame, model: TreeEnsemble, variants: Mapping[str | int, Mapping[str, Column]]
 ) -> DataFrame:
     """One row per input row and `variant` of its features, with `margin` and `variant_margin`."""
     margin = margin_function(df.sparkSession, model)

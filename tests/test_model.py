@@ -3,6 +3,7 @@
 import json
 import math
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -262,3 +263,18 @@ def test_missing_and_foreign_models_are_refused(spark, small_model, tmp_path):
     (foreign / "model.json").write_text(json.dumps(reordered))
     with pytest.raises(BrokenModelError, match="other features"):
         models.load_model(spark, str(tmp_path))
+
+
+def test_scoring_many_rows_takes_little_memory(small_model):
+    copies = (n._replace(tree_no=n.tree_no + 3 * k) for k in range(50) for n in small_model.nodes)
+    router = TreeEnsemble(copies).router
+    ranges = np.array([[30], [40], [15], [3000], [80], [250], [1], [1]])
+    features = np.random.default_rng(0).random((8, 10_001)) * ranges
+    tracemalloc.start()
+    try:
+        margins = router.margins(features)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2.5e6
+    assert margins.tolist() == (50 * small_model.router.staged_margins(features)[:, -1]).tolist()
