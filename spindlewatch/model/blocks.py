@@ -5,6 +5,9 @@ one *cell* and are only counted, so the work of a pass grows ever more slowly wi
 
 The blocks are an RDD of NumPy arrays. Spark hands those to a task as it has cached them, whereas
 a cached DataFrame is converted to rows and then to Arrow in every pass.
+
+Cells are sorted, by the features with the fewest bins first. Many splits then send a whole block
+one way, and long runs of cells share the bins of those features.
 """
 
 import math
@@ -22,11 +25,12 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindlewatch.model.kernels import as_matrix
-from spindlewatch.schemas import BIGINT, BINARY, FEATURES, LABEL, schema
+from spindlewatch.schemas import BIGINT, BINARY, DOUBLE, FEATURES, LABEL, schema
 from spindlewatch.session import shared_folder
 
 CELLS_PER_BLOCK = 50_000
+# Each batch sends a packet to every bucket, so small batches are joined first.
+EXAMPLES_PER_BATCH = 100_000
 # A task holds one bucket in memory while it counts equal cells, and later one block per fit.
 CELLS_PER_BUCKET = 1_000_000
 MAX_CELLS_PER_TASK = 10_000_000
@@ -39,6 +43,8 @@ STORES_PER_CHECKPOINT = 5
 MAX_UNMERGED_BYTES = 600_000
 # To tell the smaller side of a split from the larger, one cell in this many is tallied.
 _TALLY_STEP = 16
+# Adding up runs of cells that share a bin pays off from this mean length.
+_MIN_RUN = 6
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 _PACKET_COLUMNS = schema(fit=BIGINT, bucket=BIGINT, cells=BINARY, counts=BINARY)
@@ -77,8 +83,8 @@ class BinnedTree(NamedTuple):
     def label(self, bins: np.ndarray, labels: Sequence[int]) -> np.ndarray:
         """For each cell, the label of the node at which it ends.
 
-        Every split is tested on every cell. On single bytes and without branches, that is
-        several times faster than following each cell's own path.
+        Splits are tested on all cells at once. On single bytes and without branches, that is
+        several times faster than following each cell's own path. A side that none takes is skipped.
         """
         label_type = np.min_scalar_type(max(labels)).type
         columns = self.feature, self.cut, self.left_bin, self.children
@@ -90,12 +96,14 @@ def _label_below(node: int, nodes: Sequence[tuple], bins: np.ndarray) -> np.ndar
     feature, cut, left_bin, children, label = nodes[node]
     if node in children:
         return label
-    left, right = [_label_below(child, nodes, bins) for child in children]
-    if left.ndim == right.ndim == 0 and left == right:
-        return left
     goes_right = bins[feature] > cut
     if left_bin:
         goes_right &= bins[feature] != left_bin
+    if (going_right := np.count_nonzero(goes_right)) in (0, len(goes_right)):
+        return _label_below(children[bool(going_right)], nodes, bins)
+    left, right = [_label_below(child, nodes, bins) for child in children]
+    if left.ndim == right.ndim == 0 and left == right:
+        return left
     return left ^ goes_right.view(np.uint8) * (left ^ right)
 
 
@@ -139,19 +147,30 @@ class Block(NamedTuple):
         Every cell must end at one of `leaves`. The sums cover all cells; the tally is rough.
         """
         places = [leaves.index(node) if node in leaves else 0 for node in range(len(tree.value))]
-        starts = tree.label(self.bins, places).astype(np.intp) * bin_count
+        slots, size = self.bins, len(leaves) * bin_count
+        if len(leaves) > 1:
+            slots = slots + tree.label(slots, places).astype(np.min_scalar_type(size)) * bin_count
         # As a complex number, a pair is added in one step.
-        values = pairs.view(complex).ravel()
-        sums = np.zeros((len(self.bins), len(leaves) * bin_count), dtype=complex)
-        tallies = np.empty(sums.shape)
-        for feature, bins in enumerate(self.bins):
-            slots = starts + bins if len(leaves) > 1 else bins.astype(np.intp)
-            np.add.at(sums[feature], slots, values)
-            tallies[feature] = np.bincount(slots[::_TALLY_STEP], minlength=sums.shape[1])
+        terms = _terms(slots, pairs.view(complex).ravel())
+        sums = np.zeros((len(slots), size), dtype=complex)
+        for own, (targets, values) in zip(sums, terms):
+            np.add.at(own, targets.astype(np.intp), values)
+        tallies = [np.bincount(row[::_TALLY_STEP], minlength=size) for row in slots]
         by_feature = np.array([sums.real, sums.imag, tallies])
         return by_feature.reshape(3, len(self.bins), -1, bin_count).swapaxes(1, 2)
 
 
+def _terms(slots: np.ndarray, values: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each row of `slots` with the values to add there. Rows that seldom change get one per run."""
+    changes = slots[:, 1:] != slots[:, :-1]
+    steady = np.array([np.count_nonzero(row) * _MIN_RUN < len(values) for row in changes])
+    if not steady.any():
+        return [(row, values) for row in slots]
+    starts = np.flatnonzero(np.append(True, changes[steady].any(axis=0)))
+    runs = np.add.reduceat(values, starts)
+    return [(row[starts], runs) if held else (row, values) for row, held in zip(slots, steady)]
+
+
 class Measure(NamedTuple):
     """What a pass adds up: `size` sums over all cells, or over those whose bins are `wanted`."""
 
@@ -181,8 +200,10 @@ class ExampleBlocks:
             fit: 1 if fit in self.lone_fits else tasks * math.ceil(size / tasks / CELLS_PER_BUCKET)
             for fit, size in sizes.items()
         }
+        # Spark sizes up every Arrow column after every row, so an example travels as one array.
+        example = F.array(*[F.col(name).cast(DOUBLE) for name in ("part", LABEL, *FEATURES)])
         packets = (
-            examples.select("part", LABEL, *FEATURES)
+            examples.select(example.alias("example"))
             .mapInArrow(partial(_bin, cuts, parts, buckets), _PACKET_COLUMNS)
             .repartitionById(tasks, F.pmod(F.col("fit") + F.col("bucket"), tasks).cast("int"))
             .sortWithinPartitions("bucket", "fit")
@@ -234,7 +255,8 @@ class ExampleBlocks:
         return dict(_add_up((fit, np.frombuffer(zlib.decompress(own))) for fit, own in arrived))
 
     def _store(self, blocks: RDD) -> None:
-        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        # At the other levels PySpark compresses the cache, and every pass would have to unpack it.
+        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         if self._stores % STORES_PER_CHECKPOINT == 0:
             blocks.checkpoint()
         self._stores += 1
@@ -246,18 +268,35 @@ def task_count(cells: int, cores: int) -> int:
     return min(waves * cores, math.ceil(cells / CELLS_PER_BLOCK))
 
 
+def _joined(batches: Batches) -> Batches:
+    """The rows in batches of `EXAMPLES_PER_BATCH` or more, and one for the rest."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows >= EXAMPLES_PER_BATCH:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, rows = [], 0
+    if rows:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def _bin(cuts: Cuts, parts: Parts, buckets: Mapping[int, int], batches: Batches) -> Batches:
     """Each batch's cells with their counts, packed into one row per fit and bucket of hashes."""
-    for batch in batches:
-        matrix = as_matrix(batch.columns)
+    for batch in _joined(batches):
+        numbers = batch["example"].flatten().to_numpy(zero_copy_only=False)
+        own_parts, labels, *columns = numbers.reshape(len(batch), -1).T.copy()
+        outcomes = np.column_stack([labels == 1, labels != 1])
+        features = [pa.array(column).dictionary_encode() for column in columns]
         for fit, own_cuts in cuts.items():
-            _, labels, *features = matrix.compress(np.isin(matrix[0], list(parts[fit])), axis=1)
-            if not len(labels):
+            if not len(rows := np.flatnonzero(np.isin(own_parts, list(parts[fit])))):
                 continue
-            bin_type = np.min_scalar_type(max(map(len, own_cuts)))
-            bins = [edges.searchsorted(x).astype(bin_type) for edges, x in zip(own_cuts, features)]
-            outcomes = np.column_stack([labels == 1, labels != 1])
-            hashes, cells, counts = _counted(np.column_stack(bins), outcomes)
+            bins = np.empty((len(rows), len(features)), np.min_scalar_type(max(map(len, own_cuts))))
+            for own, edges, feature in zip(bins.T, own_cuts, features):
+                # A value's bin is looked up once, however many examples have that value.
+                by_value = edges.searchsorted(feature.dictionary.to_numpy())
+                own[:] = by_value.take(feature.indices.to_numpy().take(rows))
+            hashes, cells, counts = _counted(bins, outcomes.take(rows, axis=0))
             found, starts = np.unique((hashes >> 32) * buckets[fit] >> 32, return_index=True)
             packed = [_packed(own, starts) for own in (cells, counts.astype(np.uint32))]
             columns = [np.full(len(found), fit), found.astype(np.int64), *packed]
@@ -290,10 +329,11 @@ def _first_blocks(packets: Iterable[tuple]) -> FitBlocks:
         counts = np.frombuffer(counts, np.uint32).reshape(-1, 2)
         cells = np.frombuffer(cells, f"u{len(cells) // (len(FEATURES) * len(counts))}")
         _, cells, counts = _counted(cells.reshape(len(counts), -1), counts)
-        pieces = max(1, len(cells) // CELLS_PER_BLOCK)
-        for bins, own in zip(np.array_split(cells, pieces), np.array_split(counts, pieces)):
-            failures, normals = (row.astype(np.min_scalar_type(row.max())) for row in own.T)
-            yield fit, tuple(Block(bins.T.copy(), failures, normals, np.zeros(len(bins))))
+        bins = cells.T.copy()
+        order = np.lexsort(bins[bins.max(axis=1).argsort()[::-1]])
+        for own in np.array_split(order, max(1, len(cells) // CELLS_PER_BLOCK)):
+            failures, normals = (row.astype(np.min_scalar_type(row.max())) for row in counts[own].T)
+            yield fit, tuple(Block(bins.take(own, axis=1), failures, normals, np.zeros(len(own))))
 
 
 def _filled(pieces: Iterable[tuple[int, Block]]) -> Iterator[tuple[int, Block]]:

@@ -4,6 +4,7 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,3 +102,52 @@ def test_missing_values_count_for_the_side_that_they_take(examples, passes, monk
     assert summed == examples.where(first > model.trees[0][0].threshold).count() < EXAMPLES / 8
     monkeypatch.setattr(blocks, "CELLS_PER_BLOCK", EXAMPLES)
     assert train_classifier(gappy, SETTINGS).nodes == model.nodes
+
+
+def test_passes_read_the_cache_without_unpacking_it(examples, monkeypatch):
+    total, levels = blocks.ExampleBlocks.total, []
+
+    def watched(self, measures):
+        levels.append(self._blocks.getStorageLevel())
+        return total(self, measures)
+
+    monkeypatch.setattr(blocks.ExampleBlocks, "total", watched)
+    train_classifier(examples, SETTINGS)
+    assert levels and all(level.deserialized and level.useDisk for level in levels)
+
+
+def test_features_with_few_bins_are_summed_in_runs(examples, passes):
+    flags = {name: F.col(name) % 2 for name in (FEATURES[2], FEATURES[7])}
+    train_classifier(examples.withColumns(flags), replace(SETTINGS, trees=1, max_depth=1))
+    for task in passes[0][1]:
+        for _, block in task:
+            terms = [len(values) for _, values in blocks._terms(block.bins, block.weights(1))]
+            assert terms[2] == terms[7] <= 4
+
+
+@pytest.mark.parametrize("bin_count", [100, 256, 1000])
+@pytest.mark.parametrize("leaves", [[1], [2], [2, 1]])
+@pytest.mark.parametrize("cells", [0, 1, 3000])
+def test_histograms_of_runs_equal_those_of_single_cells(bin_count, leaves, cells):
+    draw = np.random.default_rng(0)
+    bins = draw.integers([[2], [1], [3], [5], *[[bin_count]] * 4], size=(8, cells))
+    bins = bins[:, np.lexsort(bins[::-1])].astype(np.min_scalar_type(bin_count - 1))
+    zeros, children = np.zeros(3, dtype=int), np.array([[1, 2], [1, 1], [2, 2]])
+    tree = blocks.BinnedTree(zeros + 2, zeros, children, zeros, zeros, zeros, depth=1)
+    block = blocks.Block(bins, *np.ones((3, cells))).only(tree.reaches(leaves, bins))
+    assert len(block.margins) == np.isin(1 + (bins[2] > 0), leaves).sum()
+    pairs = draw.integers(-9, 9, (len(block.margins), 2)).astype(float)
+    expected = np.zeros((2, len(leaves), 8, bin_count))
+    for cell, pair in zip(block.bins.T, pairs):
+        expected[:, leaves.index(1 + (cell[2] > 0)), range(8), cell] += pair[:, None]
+    assert np.array_equal(block.histograms(tree, leaves, pairs, bin_count)[:2], expected)
+
+
+def test_small_batches_share_their_packets():
+    values = [0.0, -0.0, 1.0, 1.5, None, np.nan]
+    rows = [[0.0, label, *[value] * 8] for label, value in zip([0, 1, 0, 0, 1, 1], values)]
+    cuts, batches = {0: [np.arange(3.0)] * 8}, [pa.record_batch({"example": rows})] * 20
+    [packets] = blocks._bin(cuts, {0: [0]}, {0: 1}, batches)
+    [(_, block)] = blocks._first_blocks(zip(*packets.to_pydict().values()))
+    bins, failures, normals, _ = (field.tolist() for field in block)
+    assert (bins, failures, normals) == ([[0, 1, 2, 3]] * 8, [20, 0, 0, 40], [20, 20, 20, 0])
