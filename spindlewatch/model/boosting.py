@@ -76,8 +76,10 @@ def train_classifiers(
     """Fit several classifiers in the same passes, each to the examples of its own `part` values.
 
     An example is stored once, however many fits use it. Nothing is shared between fits, not even
-    bin edges. A fit without examples gets no model. `examples` is read twice.
+    bin edges. A fit without examples gets no model. The parts in use are read twice.
     """
+    used = sorted({part for fit in settings for part in parts[fit]})
+    examples = examples.where(F.col("part").isin(used))
     forests = _empty_forests(examples, settings, parts)
     if not forests:
         return {}

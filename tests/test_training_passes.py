@@ -151,3 +151,9 @@ def test_small_batches_share_their_packets():
     [(_, block)] = blocks._first_blocks(zip(*packets.to_pydict().values()))
     bins, failures, normals, _ = (field.tolist() for field in block)
     assert (bins, failures, normals) == ([[0, 1, 2, 3]] * 8, [20, 0, 0, 40], [20, 20, 20, 0])
+
+
+def test_held_out_examples_are_neither_counted_nor_binned(examples):
+    first = F.when(F.col("part") == 2, F.raise_error("held out")).otherwise(F.col(FEATURES[0]))
+    models = train_classifiers(examples.withColumn(FEATURES[0], first), {0: SETTINGS}, {0: [0, 1]})
+    assert models[0].nodes == train_classifier(examples.where("part < 2"), SETTINGS).nodes
